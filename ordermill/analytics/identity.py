@@ -1,9 +1,9 @@
 """Finding customer accounts that belong to one person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.frames import lookup
+from ordermill.frames import lookup, union_all
 from ordermill.operators.graphs import connected_components
 from ordermill.operators.staging import contacts_used
 from ordermill.sources.scratch import materialize
@@ -33,72 +33,86 @@ def customer_identity_clusters(staged_orders: DataFrame, placeholder_above: int
 
 
 def match_similar_customers(staged_orders: DataFrame) -> DataFrame:
-    """Accounts whose name and whose phone or email are each at most one typing slip from an earlier account's.
+    """Accounts whose name, and also whose phone or email, are a typing slip away from an earlier account's.
 
-    A slip is one character added, dropped or replaced, or two neighbours swapped. Case, punctuation and
-    "Surname, Name" don't count. Each match comes with the values that it rests on. Accounts that have used the
-    very same name and contact are left to :func:`customer_identity_clusters`.
+    Two values count as alike if dropping at most one character from each makes them equal, which covers an
+    added, a lost, a wrong and two swapped characters. Case, punctuation and "Surname, Name" don't matter.
+    Each match comes with the values that it rests on. Accounts that have used the very same name and contact
+    are left to :func:`customer_identity_clusters`.
 
-    Values are never compared in pairs. Each yields keys that it shares with exactly those within one slip, and
-    the accounts under a shared name and contact key are all matched to the one with the smallest id.
+    Accounts are never compared in pairs. Those that share a shortened name and a shortened contact are alike
+    by definition, and are all matched to the one among them with the smallest id.
     """
-    used = contacts_used(staged_orders.where(F.col("customer_id").isNotNull()), "customer_id", "customer_name")
-    plain_contact = F.when(F.col("contact_kind") == "phone", F.regexp_replace("contact", "[^0-9]", ""))
-    profiles = materialize(
-        used.distinct()
-        .withColumns({"plain_name": _plain_name(F.col("customer_name")), "plain_contact": F.coalesce(plain_contact, "contact")})
-        .where((F.length("plain_name") >= SHORTEST_NAME) & (F.length("plain_contact") >= SHORTEST_CONTACT))
-        .where(~F.col("plain_contact").rlike(r"^(.)\1*+$"))
+    profiles = materialize(_profiles(staged_orders))
+    blocks = materialize(
+        lookup(profiles, materialize(_contact_keys(profiles)), ["contact_id"], "inner")
+        .withColumn("name_key", F.explode(_slip_keys("plain_name")))
+        .select("account", "name_key", F.explode("contact_keys").alias("contact_key"))
+    )
+    earliest = blocks.groupBy("contact_key", "name_key").agg(F.min("account").alias("match"))
+    links = lookup(blocks, earliest, ["contact_key", "name_key"]).select("account", "match")
+    matches = links.where(F.col("account.customer_id") != F.col("match.customer_id")).distinct()
+    described = profiles.select("account", F.struct("*"))
+    return _best_evidence(
+        lookup(lookup(matches, described.toDF("account", "own"), ["account"]), described.toDF("match", "other"), ["match"])
     )
-    # Few contacts are near another customer's, and only those need the keys of their names as well.
-    keyed = profiles.withColumn("contact_key", F.explode(_slip_keys(F.col("plain_contact"))))
-    is_shared = F.min("customer_id") != F.max("customer_id")
-    shared_keys = materialize(keyed.groupBy("contact_key").agg(is_shared.alias("is_shared")).where("is_shared"))
-    suspects = materialize(lookup(keyed, shared_keys, ["contact_key"], "left_semi"))
-
-    account = F.struct("customer_id", "customer_name", "contact", "plain_name", "plain_contact")
-    blocks = suspects.select("contact_kind", "contact_key", F.explode(_slip_keys(F.col("plain_name"))).alias("name_key"), account.alias("account"))
-    block_key = ["contact_kind", "contact_key", "name_key"]
-    earliest = blocks.groupBy(*block_key).agg(F.min("account").alias("match"))
-    matches = lookup(blocks, earliest, block_key).where(F.col("account.customer_id") != F.col("match.customer_id"))
-    return _best_evidence(matches.select("contact_kind", "account", "match").distinct())
-
-
-def _plain_name(name: Column) -> Column:
-    given_name_first = F.regexp_replace(name, r"^([^,]*+),([^,]*+)$", "$2 $1")
-    return F.regexp_replace(F.lower(given_name_first), r"[^\p{L}\p{N}]+", "")
-
 
-def _slip_keys(text: Column) -> Column:
-    """Hashes of the text with a hole at each position, so that equal hashes mean at most one slip."""
 
-    def keys_at(position: Column) -> Column:
-        def rest(skipped: int) -> Column:
-            return F.substr(text, position + skipped + 1)
+def _profiles(staged_orders: DataFrame) -> DataFrame:
+    """Each name and contact that a customer has used together, in the plain forms that are compared."""
+    used = contacts_used(staged_orders.where(F.col("customer_id").isNotNull()), "customer_id", "customer_name")
+    given_name_first = F.regexp_replace("customer_name", r"^([^,]*+),([^,]*+)$", "$2 $1")
+    digits = F.when(F.col("contact_kind") == "phone", F.regexp_replace("contact", "[^0-9]", ""))
+    plain = used.distinct().withColumns(
+        {
+            "plain_name": F.regexp_replace(F.lower(given_name_first), r"[^\p{L}\p{N}]+", ""),
+            "plain_contact": F.coalesce(digits, "contact"),
+        }
+    )
+    is_telling = (
+        (F.length("plain_name") >= SHORTEST_NAME)
+        & (F.length("plain_contact") >= SHORTEST_CONTACT)
+        & ~F.col("plain_contact").rlike(r"^(.)\1*+$")
+    )
+    # These short ids go through the shuffles in place of the texts.
+    account = F.struct("customer_id", F.xxhash64("customer_name", "contact_kind", "contact").alias("profile"))
+    return plain.where(is_telling).withColumns({"account": account, "contact_id": F.xxhash64("plain_contact")})
+
+
+def _contact_keys(profiles: DataFrame) -> DataFrame:
+    """For the few contacts that are shared or like another, the keys under which they meet."""
+    contacts = profiles.groupBy("contact_id", "plain_contact").agg(F.count("*").alias("profiles"))
+    shared = contacts.where(F.col("profiles") > 1).select("contact_id", F.col("contact_id").alias("key"))
+    # These are distinct texts, so only as many can share a key as there are ways to insert one character.
+    alike = (
+        contacts.select("contact_id", F.explode(_slip_keys("plain_contact")).alias("key"))
+        .withColumn("contacts", F.count("*").over(Window.partitionBy("key")))
+        .where(F.col("contacts") > 1)
+    )
+    return union_all([shared, alike]).groupBy("contact_id").agg(F.collect_set("key").alias("contact_keys"))
 
-        before, this, following = F.left(text, position), F.left(rest(0), F.lit(1)), F.left(rest(1), F.lit(1))
-        inserted = F.xxhash64(position, before, rest(0))
-        replaced = F.xxhash64(position, before, rest(1))
-        swapped = F.xxhash64(position, before, F.least(this, following), F.greatest(this, following), rest(2))
-        return F.array(inserted, replaced, swapped)
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(text)), keys_at))
+def _slip_keys(text: str) -> Column:
+    """Hashes of the text as it is and without each one of its characters."""
+    positions = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(positions, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1))))
 
 
 def _best_evidence(matches: DataFrame) -> DataFrame:
+    own, other = F.col("own"), F.col("other")
+
     def similarity(name: str) -> Column:
-        own, other = F.col(f"account.{name}"), F.col(f"match.{name}")
-        return 1 - F.levenshtein(own, other) / F.greatest(F.length(own), F.length(other))
+        return 1 - F.levenshtein(own[name], other[name]) / F.greatest(F.length(own[name]), F.length(other[name]))
 
     evidence = F.struct(
         ((similarity("plain_name") + similarity("plain_contact")) / 2).alias("similarity"),
-        F.col("account.customer_name"),
-        F.col("match.customer_name").alias("matched_name"),
-        "contact_kind",
-        F.col("account.contact"),
-        F.col("match.contact").alias("matched_contact"),
+        own["customer_name"].alias("customer_name"),
+        other["customer_name"].alias("matched_name"),
+        own["contact_kind"].alias("contact_kind"),
+        own["contact"].alias("contact"),
+        other["contact"].alias("matched_contact"),
     )
-    identical = (F.col("account.customer_name") == F.col("match.customer_name")) & (F.col("account.contact") == F.col("match.contact"))
+    identical = (own["customer_name"] == other["customer_name"]) & (own["contact"] == other["contact"])
     pairs = matches.groupBy("account.customer_id", F.col("match.customer_id").alias("matched_customer_id")).agg(
         F.max(evidence).alias("evidence"), F.bool_or(identical).alias("identical")
     )

@@ -20,8 +20,8 @@ REASONS = ("quantity", "price", "basket_size")
 # A product's or customer's own norm counts as much as the general one once it rests on this many observations.
 PRIOR_OBSERVATIONS = 3
 
-# The most that one order can add to its customer's habits, and the least variation that is taken for normal.
-HABIT_LIMIT = 2.0
+# The largest deviation that an order brings into what is normal, and the least variation that is taken for normal.
+LARGEST_INFLUENCE = 2.0
 SMALLEST_SPREAD = 0.15
 
 
@@ -39,8 +39,8 @@ def unusual_orders(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
     orders = materialize(_orders_against_products(lines.where(is_accepted), overall["log_quantity"]))
     surprises, stats = materialize_observing(
         _against_customers(orders),
-        **{f"mean_{reason}": F.avg(reason) for reason in REASONS},
-        **{f"spread_{reason}": F.greatest(F.stddev_pop(reason), F.lit(SMALLEST_SPREAD)) for reason in REASONS},
+        **{f"mean_{reason}": F.avg(_limited(reason)) for reason in REASONS},
+        **{f"spread_{reason}": F.greatest(F.stddev_pop(_limited(reason)), F.lit(SMALLEST_SPREAD)) for reason in REASONS},
     )
 
     def finding(reason: str) -> Column:
@@ -78,9 +78,13 @@ def _orders_against_products(lines: DataFrame, overall_log_quantity: float | Non
     )
 
 
+def _limited(deviation: str) -> Column:
+    return F.least(deviation, F.lit(LARGEST_INFLUENCE))
+
+
 def _against_customers(orders: DataFrame) -> DataFrame:
     """Add a column per reason: what is left of each deviation after the customer's habits."""
-    limited = {name: F.least(name, F.lit(HABIT_LIMIT)) for name in ("mean_excess", "log_lines")}
+    limited = {name: _limited(name) for name in ("mean_excess", "log_lines")}
     customers = orders.groupBy("customer_id").agg(
         F.count("*").alias("orders"), *[F.sum(value).alias(f"total_{name}") for name, value in limited.items()]
     )

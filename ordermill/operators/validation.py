@@ -23,11 +23,12 @@ def inspect_files(parts: DataFrame) -> DataFrame:
     is_malformed = is_data & ~F.col("well_formed")
     has_column_names = F.concat_ws(",", *RAW_COLUMNS) == ",".join(RAW_COLUMNS)
     is_header = (F.col("record_number") == 0) & F.col("well_formed") & has_column_names
-    rows = parse_items(records(parts.withColumn("is_utf8", F.col("text").isNotNull())))
-    rows = rows.withColumn("fault", F.when(is_malformed, "malformed").when(is_data, items_fault("order_items")))
+    fault_of_record = F.when(is_malformed, "malformed").when(is_data, items_fault("order_items"))
+    rows = records(parts.withColumn("is_utf8", F.col("text").isNotNull())).withColumn("is_header", is_header)
+    rows = parse_items(rows).withColumn("fault", fault_of_record)
     return rows.groupBy(*FILE_COLUMNS).agg(
         F.bool_and("is_utf8").alias("is_utf8"),
-        (F.count_if(is_header) > 0).alias("has_header"),
+        (F.count_if("is_header") > 0).alias("has_header"),
         F.count_if(is_data).alias("data_records"),
         F.count_if(is_malformed).alias("malformed_records"),
         *[

@@ -23,6 +23,11 @@ WEEKLY_SCHEMA = (
     "week_start date, product_id string, product_name string, units_sold decimal(28,0), order_count bigint, "
     "revenue decimal(30,2), is_top_seller int"
 )
+WEEKLY_FIGURES = (
+    "sum(quantity) AS units_sold",
+    "count(DISTINCT order_id) AS order_count",
+    "sum(line_revenue) AS revenue",
+)
 BY_REVENUE = {"is_top_seller": "revenue"}
 LEDGER_SUMS = ("units_sold", "order_count", "revenue", "lines", "lines_with_units", "lines_with_revenue")
 
@@ -50,11 +55,7 @@ def top_sellers(sales: DataFrame, measure: str = "revenue", within: Sequence[str
 
 def weekly_figures() -> list[Column]:
     """The aggregates over lines that the report shows."""
-    return [
-        F.sum("quantity").alias("units_sold"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("line_revenue").alias("revenue"),
-    ]
+    return [F.expr(figure) for figure in WEEKLY_FIGURES]
 
 
 def weekly_sales(lines: DataFrame, *more_figures: Column) -> DataFrame:

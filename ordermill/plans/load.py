@@ -13,8 +13,23 @@ from ordermill.frames import literal_rows
 from ordermill.operators.validation import LOAD_ORDER, data_records, judge_loads, validate_snapshot
 from ordermill.plans.warehouse import RAW_TABLE, Warehouse
 from ordermill.schema import RAW_COLUMNS
+from ordermill.sources.csv_folder import delivery_at
+from ordermill.sources.csv_records import Deliveries
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Draft, TableStore
 
+REPORT_COLUMNS = (
+    "load_id",
+    "source_kind",
+    "status",
+    "files",
+    "bad_files",
+    "source_rows",
+    "rows_loaded",
+    "live_load_id",
+    "is_repeat",
+)
+
 
 class CountMismatchError(RuntimeError):
     """Rows were lost or gained between two steps that should both have had all of them."""
@@ -26,6 +41,13 @@ class CandidateCounts(NamedTuple):
     rows_read_back: int
 
 
+class LoadOutcome(NamedTuple):
+    """The one-row report on a load, and the verdict and SHA-256 of each of its files."""
+
+    report: DataFrame
+    files: DataFrame
+
+
 @dataclass(frozen=True)
 class SoundLoad:
     """A load that asks to be published and whose files have all passed validation."""
@@ -39,8 +61,8 @@ class SoundLoad:
         """Tells loads apart, and also two states of one load if its files have changed in between."""
         return f"{self.load_id}:{self.fingerprint}"
 
-    def records(self, parts: DataFrame) -> DataFrame:
-        return data_records(parts.where(F.col("load_id") == self.load_id)).select(*RAW_COLUMNS)
+    def records(self, deliveries: Deliveries) -> DataFrame:
+        return data_records(deliveries.parts.where(F.col("load_id") == self.load_id)).select(*RAW_COLUMNS)
 
 
 def stage_candidate(draft: Draft, records: DataFrame, expected_rows: int) -> CandidateCounts:
@@ -61,55 +83,61 @@ def publish_snapshot(store: TableStore, records: DataFrame, expected_rows: int,
     return counts
 
 
-def validate_loads(loads: DataFrame, parts: DataFrame, audit: TableStore) -> list[SoundLoad]:
+def validate_loads(deliveries: Deliveries, audit: TableStore) -> list[SoundLoad]:
     """Judge all files and requests, and return the loads to publish, oldest first.
 
     The findings are kept in the audit tables ``file_verdicts``, with each file's SHA-256, and ``loads``.
     """
     with audit.draft() as draft:
-        draft.write("file_verdicts", validate_snapshot(parts))
-        draft.write("loads", judge_loads(loads, draft.read("file_verdicts")))
+        draft.write("file_verdicts", validate_snapshot(deliveries.parts))
+        draft.write("loads", judge_loads(deliveries.loads, draft.read("file_verdicts")))
         draft.publish()
     publishable = draft.read("loads").where(F.col("status") == "published").orderBy(*LOAD_ORDER)
     return [SoundLoad(*row) for row in publishable.select("load_id", "source_rows", "fingerprint").collect()]
 
 
-def load_latest(loads: DataFrame, parts: DataFrame, warehouse: Warehouse) -> list[SoundLoad]:
+def load_latest(deliveries: Deliveries, warehouse: Warehouse) -> list[SoundLoad]:
     """Make the newest sound load the live snapshot, and return all sound loads, oldest first.
 
     Each load replaces the table whole, so publishing the ones before it would be wasted work.
     """
-    sound = validate_loads(loads, parts, warehouse.audit)
+    sound = validate_loads(deliveries, warehouse.audit)
     if sound and warehouse.raw.current().marks.get("load") != sound[-1].key:
-        publish_snapshot(warehouse.raw, sound[-1].records(parts), sound[-1].source_rows, load=sound[-1].key)
+        publish_snapshot(warehouse.raw, sound[-1].records(deliveries), sound[-1].source_rows, load=sound[-1].key)
     warehouse.register()
     return sound
 
 
-def load_report(loads: DataFrame, parts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_report(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Publish every sound load in turn, and report on each request with the recount of its candidate.
 
     A rerun goes on where the last one stopped, and never puts an older snapshot in place of a newer one.
     """
-    sound = validate_loads(loads, parts, warehouse.audit)
+    sound = validate_loads(deliveries, warehouse.audit)
     marks = warehouse.raw.current().marks
     recounts = dict(marks.get("recounts", {}))
     live = next((position for position, load in enumerate(sound) if load.key == marks.get("load")), -1)
     for position, load in enumerate(sound):
         if position > live or load.key not in recounts:
             with warehouse.raw.draft() as draft:
-                recounts[load.key] = stage_candidate(draft, load.records(parts), load.source_rows).rows_read_back
+                recounts[load.key] = stage_candidate(draft, load.records(deliveries), load.source_rows).rows_read_back
                 if position > live:
                     draft.publish(load=load.key, recounts=recounts)
     warehouse.register()
 
     rows_loaded = [(load.load_id, recounts[load.key]) for load in sound]
     loaded = literal_rows(warehouse.spark, rows_loaded, "load_id bigint, rows_loaded bigint")
-    return (
-        warehouse.audit.read("loads")
-        .join(loaded, "load_id", "left")
-        .select(
-            *("load_id", "source_kind", "status", "files", "bad_files"),
-            *("source_rows", "rows_loaded", "live_load_id", "is_repeat"),
-        )
-    )
+    return warehouse.audit.read("loads").join(loaded, "load_id", "left").select(*REPORT_COLUMNS)
+
+
+def load_snapshot(source: str, warehouse: Warehouse, validate_only: bool = False, load_id: int = 0) -> LoadOutcome:
+    """Load a CSV file, or a folder of them, as the new raw table. One bad file gets all of them rejected.
+
+    With ``validate_only`` the files are judged in the same way, and nothing in the warehouse is written.
+    """
+    delivery = delivery_at(warehouse.spark, source, load_id, validate_only)
+    if not validate_only:
+        return LoadOutcome(load_report(delivery, warehouse), warehouse.audit.read("file_verdicts"))
+    verdicts = materialize(validate_snapshot(delivery.parts))
+    report = judge_loads(delivery.loads, verdicts).withColumn("rows_loaded", F.lit(None).cast("bigint"))
+    return LoadOutcome(report.select(*REPORT_COLUMNS), verdicts)

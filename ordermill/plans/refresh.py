@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from ordermill.frames import labelled, literal_rows
 from ordermill.operators.check_suite import check_summary
 from ordermill.operators.models import WEEKLY_VIEW
+from ordermill.operators.validation import LOAD_ORDER
 from ordermill.operators.weekly import WEEKLY_SCHEMA
 from ordermill.plans.build import write_marts
 from ordermill.plans.load import SoundLoad, load_latest, stage_candidate
 from ordermill.plans.warehouse import RAW_TABLE, Warehouse
+from ordermill.sources.csv_records import Deliveries
 from ordermill.sources.scratch import materialize_observing, scratch_scope
 from ordermill.sources.tables import spread_for_parsing
 
 
-def refresh_warehouse(loads: DataFrame, parts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_warehouse(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Bring a warehouse up to date with its deliveries, and return the weekly view with its ``load_id``.
 
     The raw table gets the newest sound load, and the marts the newest one that also passes all checks. Trying
     them newest first ends in the same state as applying each in turn, without building marts that would be
     replaced at once. Check results are kept per load in the audit table ``check_results``.
     """
-    for load in reversed(load_latest(loads, parts, warehouse)):
+    for load in reversed(load_latest(deliveries, warehouse)):
         if load.key in warehouse.audit.current().marks.get("failed_loads", []):
             continue
-        if load.key == warehouse.marts.current().marks.get("checked_load") or _build_and_test(load, parts, warehouse):
+        if load.key == warehouse.marts.current().marks.get("checked_load") or _build_and_test(load, deliveries, warehouse):
             break
     warehouse.register()
     return served_weekly_view(warehouse)
@@ -37,11 +39,18 @@ def served_weekly_view(warehouse: Warehouse) -> DataFrame:
     return weekly.select(F.lit(release.marks.get("load_id")).cast("bigint").alias("load_id"), "*")
 
 
-def _build_and_test(load: SoundLoad, parts: DataFrame, warehouse: Warehouse) -> bool:
+def serves_newest_request(warehouse: Warehouse) -> bool:
+    """Whether the marts hold the last load that asked to be published, as opposed to an older, better one."""
+    requests = warehouse.audit.read("loads").where(~F.col("validate_only"))
+    newest = requests.orderBy(*map(F.desc, LOAD_ORDER)).select("load_id", "source_rows", "fingerprint").first()
+    return newest is None or SoundLoad(*newest).key == warehouse.marts.current().marks.get("checked_load")
+
+
+def _build_and_test(load: SoundLoad, deliveries: Deliveries, warehouse: Warehouse) -> bool:
     """Write a load's marts privately, test those very files, and publish them if they pass."""
     with scratch_scope(warehouse.spark), warehouse.raw.draft() as raw, warehouse.marts.draft() as marts:
         if raw.marks["load"] != load.key:
-            stage_candidate(raw, load.records(parts), load.source_rows)
+            stage_candidate(raw, load.records(deliveries), load.source_rows)
         models = write_marts(marts, spread_for_parsing(raw.read(RAW_TABLE)))
         results, totals = materialize_observing(
             labelled(check_summary(models), load_id=F.lit(load.load_id).cast("bigint")).repartition(1),

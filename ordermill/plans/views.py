@@ -52,7 +52,7 @@ def define_weekly_view(catalog: Catalog) -> None:
     """Define ``agg_weekly_product`` over the catalog's line fact and product dimension."""
     query = f"""
         WITH sales AS (
-            SELECT {_sql(week_start("order_date"))} AS week_start, product_id, {", ".join(map(_sql, weekly.weekly_figures()))}
+            SELECT {_sql(week_start("order_date"))} AS week_start, product_id, {", ".join(weekly.WEEKLY_FIGURES)}
             FROM {catalog.name("fct_order_items")}
             GROUP BY ALL
         ),
@@ -69,4 +69,5 @@ def _select(names: Sequence[str], computed: Mapping[str, Column]) -> str:
 
 
 def _sql(column: Column) -> str:
+    """The SQL text of a scalar expression. Not for aggregates, whose ``DISTINCT`` Spark leaves out."""
     return SparkSession.active()._jsparkSession.expression(column._jc).sql()

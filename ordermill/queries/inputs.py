@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.models import Models
 from ordermill.operators.staging import stg_order_items, stg_orders
 from ordermill.plans.warehouse import Warehouse
-from ordermill.sources.csv_records import file_parts
+from ordermill.sources.csv_records import Deliveries, file_parts
 from ordermill.sources.scratch import scratch_path
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import read_table, spread_for_parsing
@@ -38,8 +38,9 @@ def read_models(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) ->
     return Models(read_raw(spark, data_dir, snapshot)).prepared("dim_product", "stg_customers")
 
 
-def read_file_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_parts(spread_for_parsing(read_table(spark, data_dir, "snapshot_files")))
+def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    files = spread_for_parsing(read_table(spark, data_dir, "snapshot_files"))
+    return Deliveries(read_table(spark, data_dir, "snapshot_loads"), file_parts(files))
 
 
 def open_store(spark: SparkSession, target: str | None) -> TableStore:

@@ -6,28 +6,26 @@ from ordermill.frames import literal_rows
 from ordermill.operators import validation
 from ordermill.plans import load, refresh
 from ordermill.plans.warehouse import RAW_TABLE
-from ordermill.queries.inputs import CURRENT, open_store, open_warehouse, read_file_parts
+from ordermill.queries.inputs import CURRENT, open_store, open_warehouse, read_deliveries
 from ordermill.schema import RAW_SCHEMA
 from ordermill.sources.tables import read_table
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load, rebuild and test, and return the weekly view of the last load that passed everything."""
-    loads = read_table(spark, data_dir, "snapshot_loads")
-    return refresh.refresh_warehouse(loads, read_file_parts(spark, data_dir), open_warehouse(spark, target))
+    return refresh.refresh_warehouse(read_deliveries(spark, data_dir), open_warehouse(spark, target))
 
 
 def load_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw table by the last sound delivery, and return what it then holds."""
     warehouse = open_warehouse(spark, target)
-    load.load_latest(read_table(spark, data_dir, "snapshot_loads"), read_file_parts(spark, data_dir), warehouse)
+    load.load_latest(read_deliveries(spark, data_dir), warehouse)
     return literal_rows(spark, [], RAW_SCHEMA) if warehouse.raw.is_empty() else warehouse.raw.read(RAW_TABLE)
 
 
 def load_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Carry out every load request, and report its outcome, its row counts and the snapshot live after it."""
-    loads = read_table(spark, data_dir, "snapshot_loads")
-    return load.load_report(loads, read_file_parts(spark, data_dir), open_warehouse(spark, target))
+    return load.load_report(read_deliveries(spark, data_dir), open_warehouse(spark, target))
 
 
 def stage_candidate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -48,19 +46,19 @@ def publish_snapshot(spark: SparkSession, data_dir: str, target: str | None = No
 
 def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each file, name its first bad record and fingerprint its bytes, without changing any table."""
-    return validation.validate_snapshot(read_file_parts(spark, data_dir)).select(
+    return validation.validate_snapshot(read_deliveries(spark, data_dir).parts).select(
         "file_id", "load_id", "verdict", "bad_record", "source_rows", "sha256"
     )
 
 
 def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every structural fault of each delivery."""
-    return validation.validate_structure(read_table(spark, data_dir, "snapshot_loads"), read_file_parts(spark, data_dir))
+    return validation.validate_structure(*read_deliveries(spark, data_dir))
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records of all well-formed files as text, each with its file and position."""
-    return validation.read_snapshot(read_file_parts(spark, data_dir))
+    return validation.read_snapshot(read_deliveries(spark, data_dir).parts)
 
 
 def validate_item_arrays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. All of them have ended by the time a failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each call copies the caller's job group and settings. Threads that shared one copy would overwrite each other's.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

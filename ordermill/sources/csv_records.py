@@ -8,6 +8,8 @@ The input is a DataFrame of *file parts*: runs of whole records, with the column
 one part.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,20 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The CSV dialect. A quote inside a bare field and a carriage return on its own are text. Every repetition is
 # possessive, so matching takes linear time and constant stack however long a field is.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
 BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-FIELD = rf"(?>{QUOTED_FIELD}|{BARE_FIELD})"
+FIELD = rf'(?>"{QUOTED_TEXT}"|{BARE_FIELD})'
 FIELDS = rf"{FIELD}(?:,{FIELD})*+"
 RECORD_END = r"(?:\r?\n|\z)"
 
 
+class Deliveries(NamedTuple):
+    """Load requests, and the parts of the files that came with them."""
+
+    loads: DataFrame
+    parts: DataFrame
+
+
 def decoded(content: Column) -> Column:
     """Bytes as text, or null unless they are UTF-8."""
     return F.try_validate_utf8(content.cast("string"))

@@ -1,8 +1,15 @@
 """The few file operations that DataFrames don't offer, on whatever file system Spark is set up to reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """Keep Spark's readers from taking any character of a path for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class SharedPath:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
 

@@ -1,10 +1,9 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schema import INPUT_SCHEMAS
+from ordermill.sources.filesystem import escape_glob
 
 # Spark cuts no scan finer than the first size, yet the second already holds enough text to be worth a task.
 SMALLEST_SCAN_SPLIT_BYTES = 4 << 20
@@ -35,6 +34,5 @@ def spread_for_parsing(scan: DataFrame) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read an input table as a stream of its Parquet files, present and future."""
     # A file stream takes a folder or a glob. As a glob, the table may also be a single file.
-    escaped_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(escaped_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
