@@ -11,12 +11,11 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import literal_rows, lookup, union_all
-from ordermill.operators.graphs import clique_page_rank
-from ordermill.session import in_parallel
+from ordermill.frames import having_values, literal_rows, lookup, union_all
+from ordermill.operators.graphs import PooledGraph
 from ordermill.sources.scratch import materialize, materialize_observing
 
 # A large basket is cut into blocks of about this many products, and each two blocks go to a task of their own.
@@ -29,7 +28,7 @@ class Baskets:
     """The baskets of a line fact, stored once for the several passes that each report needs."""
 
     def __init__(self, order_items: DataFrame):
-        self.items = materialize(order_items.select("order_id", "product_id").dropna().distinct())
+        self.items = _basket_items(order_items)
         sizes, totals = materialize_observing(self.items.groupBy("order_id").count(), baskets=F.count("*"))
         self.count = totals["baskets"]
         # Baskets compare by size, then by id.
@@ -69,16 +68,10 @@ def product_pairs(order_items: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
 
 def product_centrality(order_items: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each co-purchased product's number of neighbours, and its PageRank with shared baskets as weights."""
-    baskets = Baskets(order_items)
-    cliques = baskets.members.where(F.col("basket.size") > 1).select(
-        F.col("product_id").alias("node"), F.col("basket.order_id").alias("clique"), "basket.size"
-    )
-    neighbours, scores = in_parallel(
-        order_items.sparkSession,
-        lambda: materialize(_count_neighbours(baskets)),
-        lambda: clique_page_rank(cliques, damping),
-    )
-    return neighbours.join(scores.withColumnRenamed("node", "product_id"), "product_id")
+    graph = _co_purchase_graph(Baskets(order_items))
+    sizes = graph.pools.groupBy("pool").count()
+    neighbours = lookup(graph.links, sizes, ["pool"]).groupBy("node").agg(F.sum(F.col("news") * F.col("count")).alias("neighbours"))
+    return neighbours.join(graph.page_rank(damping), "node").withColumnRenamed("node", "product_id")
 
 
 def frequent_product_sets(order_items: DataFrame, min_share: float = 0.002, min_baskets: int = 5) -> DataFrame:
@@ -87,7 +80,7 @@ def frequent_product_sets(order_items: DataFrame, min_share: float = 0.002, min_
     A basket is gathered only from products that are frequent on their own. There can't be more of those than
     the mean basket size divided by ``min_share``, which bounds every basket that FP-growth gets to see.
     """
-    items = materialize(order_items.select("order_id", "product_id").dropna().distinct())
+    items = _basket_items(order_items)
     basket_count = items.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * basket_count))
     frequent = items.groupBy("product_id").count().where(F.col("count") >= needed)
@@ -107,6 +100,10 @@ def frequent_product_sets(order_items: DataFrame, min_share: float = 0.002, min_
     )
 
 
+def _basket_items(order_items: DataFrame) -> DataFrame:
+    return materialize(having_values(order_items, "order_id", "product_id").select("order_id", "product_id").distinct())
+
+
 def _count_pairs(visits: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.col("basket.size") / block_size)
     copies = visits.select(
@@ -129,15 +126,33 @@ def _count_pairs(visits: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _count_neighbours(baskets: Baskets) -> DataFrame:
-    """Add up a product's three separate kinds of neighbour, of which only the last has to be listed."""
-    in_its_home = baskets.products.select("product_id", (F.col("home.size") - 1).alias("count"))
-    residents = baskets.products.groupBy("home.order_id").count()
-    at_home_where_it_visits = lookup(baskets.visits().select("product_id", "basket.order_id"), residents, ["order_id"], "inner")
-    met_away_only = (
-        baskets.meetings()
-        .where(~F.col("share_home"))
-        .select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("count"))
+def _co_purchase_graph(baskets: Baskets) -> PooledGraph:
+    """The products as a graph in which each shared basket adds one to an edge's weight.
+
+    Two products meet in the home of the one, in the home of the other, or away from both, and only the last has to
+    be listed pair by pair. ``news`` is a link's weight if each neighbour is to count just once.
+    """
+    residents = baskets.products.select("product_id", "home.order_id")
+    visitors = materialize(
+        lookup(baskets.visits().select("product_id", "basket.order_id"), residents.select("order_id").distinct(), ["order_id"], "left_semi")
     )
-    kinds = union_all([in_its_home, at_home_where_it_visits, met_away_only])
-    return kinds.groupBy("product_id").agg(F.sum("count").alias("neighbours"))
+
+    def pool(kind: str, key: str) -> Column:
+        return F.concat(F.lit(f"{kind} "), F.col(key).cast("string")).alias("pool")
+
+    def link(node: str, to: Column, weight: Column | int = 1, news: Column | int = 1) -> Column:
+        return F.struct(F.col(node).alias("node"), to, F.lit(weight).alias("weight"), F.lit(news).alias("news"))
+
+    itself, everyone, at_home = pool("product", "product_id"), pool("basket", "order_id"), pool("residents", "order_id")
+    pools = [
+        residents.select("product_id", F.explode(F.array(itself, everyone, at_home)).alias("pool")),
+        visitors.select("product_id", everyone),
+    ]
+    is_news = (~F.col("share_home")).cast("int")
+    both_ways = [link(f"product_{a}", pool("product", f"product_{b}"), F.col("away"), is_news) for a, b in ("ab", "ba")]
+    links = [
+        residents.select(F.inline(F.array(link("product_id", everyone), link("product_id", itself, -1, -1)))),
+        visitors.select(F.inline(F.array(link("product_id", at_home)))),
+        baskets.meetings().select(F.inline(F.array(*both_ways))),
+    ]
+    return PooledGraph(materialize(union_all(pools).toDF("node", "pool")), materialize(union_all(links)))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.frames import labelled, union_all
+from ordermill.frames import having_values, labelled, union_all
 from ordermill.functions.items import item_codes
 from ordermill.functions.periods import month_start, week_start
 from ordermill.functions.text import trimmed
@@ -50,7 +50,7 @@ def approx_snapshot_overview(staged_orders: Mapping[str, DataFrame], together: s
 def approx_product_reach(order_items: DataFrame) -> DataFrame:
     """Estimated distinct buyers per week and product, and over the 13 calendar weeks that end with it."""
     weeks = (
-        order_items.dropna(subset=["order_date", "product_id", "customer_id"])
+        having_values(order_items, "order_date", "product_id", "customer_id")
         .groupBy(week_start("order_date").alias("week_start"), "product_id")
         .agg(
             F.count("*").alias("lines"),

@@ -81,8 +81,8 @@ def _profiles(staged_orders: DataFrame) -> DataFrame:
 
 def _contact_keys(profiles: DataFrame) -> DataFrame:
     """For the few contacts that are shared or like another, the keys under which they meet."""
-    contacts = profiles.groupBy("contact_id", "plain_contact").agg(F.count("*").alias("profiles"))
-    shared = contacts.where(F.col("profiles") > 1).select("contact_id", F.col("contact_id").alias("key"))
+    contacts = profiles.groupBy("contact_id", "plain_contact").agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
+    shared = contacts.where("is_shared").select("contact_id", F.col("contact_id").alias("key"))
     # These are distinct texts, so only as many can share a key as there are ways to insert one character.
     alike = (
         contacts.select("contact_id", F.explode(_slip_keys("plain_contact")).alias("key"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.frames import filter_in_place, having_values
 from ordermill.functions.periods import week_start
 from ordermill.operators.ranking import with_sums_before
 from ordermill.operators.weekly import latest_line, weekly_sales
@@ -13,7 +14,7 @@ from ordermill.sources.scratch import materialize_observing
 def product_price_history(order_items: DataFrame) -> DataFrame:
     """Each product's runs of sales weeks with the same usual price, which is the one on most of a week's lines."""
     prices = (
-        order_items.dropna(subset=["product_id", "order_date", "unit_price"])
+        having_values(order_items, "product_id", "order_date", "unit_price")
         .groupBy("product_id", week_start("order_date").alias("week"), "unit_price")
         .count()
     )
@@ -44,7 +45,7 @@ def product_abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int =
     Products that earned nothing, or less, are left out.
     """
     earnings = (
-        lines.where(F.col("product_id").isNotNull())
+        having_values(lines, "product_id")
         .groupBy("product_id")
         .agg(latest_line(), F.sum("line_revenue").alias("revenue"))
         .where(F.col("revenue") > 0)
@@ -70,7 +71,7 @@ def price_elasticity(order_items: DataFrame, min_weeks: int = 8, min_spread_perc
     A product needs ``min_weeks`` with sales, and a highest price more than the given spread above its lowest.
     """
     sold = F.col("order_date").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
-    weeks = weekly_sales(order_items.where(sold)).withColumn(
+    weeks = weekly_sales(filter_in_place(order_items, sold)).withColumn(
         "price", F.col("revenue").cast("double") / F.col("units_sold").cast("double")
     )
     by_price = F.struct("price", "revenue", "units_sold")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.frames import join_null_safe, lookup
+from ordermill.frames import having_values, join_null_safe, lookup
 from ordermill.functions.periods import month_start, week_start
 from ordermill.operators.weekly import WEEKLY_KEY, top_sellers, weekly_figures, weekly_revenue
 from ordermill.schema import REVENUE_SUM
@@ -36,7 +36,7 @@ def weekly_order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def monthly_top_sellers(order_items: DataFrame) -> DataFrame:
     """Each month's leading products by ``revenue``, ``units`` and ``orders``, ties included."""
     sales = (
-        order_items.dropna(subset=["order_date", "product_id"])
+        having_values(order_items, "order_date", "product_id")
         .groupBy(month_start("order_date").alias("month_start"), "product_id")
         .agg(*weekly_figures())
     )
@@ -49,7 +49,7 @@ def monthly_top_sellers(order_items: DataFrame) -> DataFrame:
 
 def sales_rollup(order_items: DataFrame) -> DataFrame:
     """Sales at each of ``GRAINS``. Orders and customers are counted anew at every grain, as they don't add up."""
-    lines = order_items.dropna(subset=["order_date", "product_id"]).withColumns(
+    lines = having_values(order_items, "order_date", "product_id").withColumns(
         {"year": F.trunc("order_date", "year"), "month": month_start("order_date")}
     )
     dimensions = ("year", "month", "product_id")

@@ -43,6 +43,11 @@ def filter_in_place(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
 
 
+def having_values(frame: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the columns is null, by :func:`filter_in_place`."""
+    return filter_in_place(frame, reduce(and_, map(F.isnotnull, columns)))
+
+
 def latest_by(frame: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``preference`` columns. Null loses every comparison.
 

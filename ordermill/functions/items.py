@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.functions.text import as_column, to_decimal, to_money, trimmed
-from ordermill.schema import ITEM_KEYS, LINE_REVENUE, QUANTITY
+from ordermill.functions.text import as_column, to_money, to_quantity
+from ordermill.schema import LINE_REVENUE
 
 _WIDEST_MONEY = DecimalType(38, 2)
 
@@ -26,9 +26,14 @@ def unseal(sealed: Column | str, text: Column | str) -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
+def item_list(items: Column | str) -> Column:
+    """The elements of a parsed array; null for any other value."""
+    return F.try_variant_get(items, "$", "array<variant>")
+
+
 def item_count(items: Column | str) -> Column:
     """Length of a parsed array; null for any other value."""
-    return F.array_size(F.try_variant_get(items, "$", "array<variant>"))
+    return F.array_size(item_list(items))
 
 
 def json_kind(value: Column | str) -> Column:
@@ -40,38 +45,24 @@ def json_kind(value: Column | str) -> Column:
     )
 
 
-def item_fields(items: Column | str, field_type: str = "string") -> Column:
-    """A parsed array as an array of structs with the four item keys, by default as untrimmed text.
+def item_text(item: Column | str, key: str) -> Column:
+    """The untrimmed text of an item's value. Null for JSON's null, a missing key or an item that is no object.
 
-    A value that is no array gives null, and so do an element that is no object and a missing key.
+    This is the costliest step after the parse itself, so each key has an expression of its own that Catalyst can
+    drop when nothing uses it.
     """
-    fields = ",".join(f"{key}:{field_type}" for key in ITEM_KEYS)
-    return F.try_variant_get(items, "$", f"array<struct<{fields}>>")
-
-
-def item_codes(items: Column | str) -> Column:
-    """Just the untrimmed product codes of :func:`item_fields`, at a quarter of the work."""
-    return F.try_variant_get(items, "$", "array<struct<product_id:string>>")["product_id"]
-
-
-def typed_item(item: Column) -> dict[str, Column]:
-    """The line columns for one element of :func:`item_fields`."""
-    return {
-        "product_id": trimmed(item["product_id"]),
-        "product_name": trimmed(item["product_name"]),
-        "quantity": to_decimal(item["quantity"], QUANTITY),
-        "unit_price": to_money(item["price"]),
-    }
+    return F.try_variant_get(item, f"$.{key}", "string")
 
 
-def typed_items(items: Column | str, *names: str) -> Column:
-    """A parsed array as an array of structs with the named line columns, for work within one order."""
+def item_texts(items: Column | str, *keys: str) -> Column:
+    """A parsed array as an array of structs with the :func:`item_text` of each key, for work within one row."""
+    fields = ",".join(f"{key}:string" for key in keys)
+    return F.try_variant_get(items, "$", f"array<struct<{fields}>>")
 
-    def pick(item: Column) -> Column:
-        line = typed_item(item)
-        return F.struct(*[line[name].alias(name) for name in names])
 
-    return F.transform(item_fields(items), pick)
+def item_codes(items: Column | str) -> Column:
+    """The untrimmed product codes of a parsed array."""
+    return item_texts(items, "product_id")["product_id"]
 
 
 def line_revenue(quantity: Column | str, unit_price: Column | str) -> Column:
@@ -90,10 +81,10 @@ def array_sum(values: Column, data_type: DecimalType) -> Column:
     )
 
 
-def own_item_total(items: Column | str) -> Column:
-    """What the items of one row add up to, without a shuffle.
+def own_item_total(texts: Column | str) -> Column:
+    """What one row's items add up to, from :func:`item_texts` with at least ``quantity`` and ``price``.
 
     The sum is kept wide, so that an absurd line shows up as a mismatch instead of stopping a screening job.
     """
-    lines = typed_items(items, "quantity", "unit_price")
-    return array_sum(F.transform(lines, lambda line: line["quantity"] * line["unit_price"]), _WIDEST_MONEY)
+    amounts = F.transform(texts, lambda item: to_quantity(item["quantity"]) * to_money(item["price"]))
+    return array_sum(amounts, _WIDEST_MONEY)

@@ -1,7 +1,6 @@
 """The business rules for one row: what a sound order looks like, and who counts as top seller.
 
 The contract rules are stricter than the casts in staging, which forgive padding, signs and extra decimals.
-No rule gives null.
 """
 
 from decimal import Decimal
@@ -10,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.functions.items import item_count, item_fields
+from ordermill.functions.items import item_texts
 from ordermill.functions.text import as_column, matches, to_day, trimmed
-from ordermill.schema import MONEY, QUANTITY
+from ordermill.schema import ITEM_KEYS, MONEY, QUANTITY
 
 # How the source is meant to write ids, amounts and quantities, and how far a total may be from its lines.
 ID_PATTERN = r"[0-9]+"
@@ -20,6 +19,9 @@ AMOUNT_PATTERN = r"[0-9]+([.][0-9]{1,2})?"
 QUANTITY_PATTERN = r"[0-9]+([.]0+)?"
 TOTAL_TOLERANCE = Decimal("0.01")
 
+# How the text of a JSON number, boolean, array or object can begin.
+_LIKE_OTHER_JSON = r"\A(?:[-0-9\[{]|true|false|Infinity)"
+
 
 def has_bad_header() -> Column:
     """Whether a raw row's ids, name, date or total break the source contract."""
@@ -43,24 +45,43 @@ def items_fault(items: Column | str) -> Column:
     return F.when(as_column(items).isNull(), "invalid_json").when(has_no_items(items), "not_array")
 
 
-def is_bad_item(item: Column) -> Column:
-    """Whether one element of ``item_fields(items, "variant")`` breaks the item contract.
+def bad_item_flags(items: Column | str, texts: Column | str | None = None) -> Column:
+    """For each element of a parsed array, whether it breaks the item contract. Null for any other value.
+
+    Code and name must be JSON strings that aren't blank, the quantity whole and positive, and the price whole
+    cents and not negative. Numbers may be quoted. A caller that has all four ``item_texts`` can pass them.
 
-    Code and name must be JSON strings that aren't blank, the quantity whole and positive, and the price
-    whole cents and not negative. Numbers may be quoted.
+    The texts settle nearly every case. A value's JSON type is looked up only where they leave a doubt.
     """
-    sound = (
-        _is_label(item["product_id"])
-        & _is_label(item["product_name"])
-        & (_strict_number(item["quantity"], QUANTITY_PATTERN, QUANTITY) > 0)
-        & (_strict_number(item["price"], AMOUNT_PATTERN, MONEY) >= 0)
-    )
-    return ~F.coalesce(sound, F.lit(False))
+
+    def is_bad(item: Column, position: Column) -> Column:
+        def has_type(key: str, json_type: str) -> Column:
+            value = F.try_variant_get(items, F.format_string(f"$[%d].{key}", position), "variant")
+            return F.schema_of_variant(value) == json_type
+
+        def is_label(key: str) -> Column:
+            return (F.trim(item[key]) != "") & (~item[key].rlike(_LIKE_OTHER_JSON) | has_type(key, "STRING"))
+
+        def number(key: str, pattern: str, data_type: DecimalType) -> Column:
+            # Spark prints a JSON number such as 1e7 with its exponent, so those are judged by their value.
+            value = item[key].try_cast(data_type)
+            fits_exactly = has_type(key, "DOUBLE") & (value == item[key].try_cast("double"))
+            return F.when(matches(item[key], pattern) | fits_exactly, value)
+
+        is_sound = (
+            is_label("product_id")
+            & is_label("product_name")
+            & (number("quantity", QUANTITY_PATTERN, QUANTITY) > 0)
+            & (number("price", AMOUNT_PATTERN, MONEY) >= 0)
+        )
+        return ~F.coalesce(is_sound, F.lit(False))
+
+    return F.transform(item_texts(items, *ITEM_KEYS) if texts is None else texts, is_bad)
 
 
-def bad_item_count(items: Column | str) -> Column:
-    """How many elements of a parsed array break the item contract; 0 for a value that is no array."""
-    return F.coalesce(F.array_size(F.filter(item_fields(items, "variant"), is_bad_item)), F.lit(0))
+def bad_item_count(items: Column | str, texts: Column | str | None = None) -> Column:
+    """How many of :func:`bad_item_flags` are set; 0 for a value that is no array."""
+    return F.coalesce(F.array_size(F.array_remove(bad_item_flags(items, texts), False)), F.lit(0))
 
 
 def totals_disagree(
@@ -74,21 +95,3 @@ def totals_disagree(
 def top_seller_flag(measure: Column | str, best: Column | str) -> Column:
     """1 where a measure equals the best of its period, so for every tied leader. Else 0, also for null."""
     return F.when(as_column(measure) == as_column(best), 1).otherwise(0)
-
-
-def _is_json_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
-def _is_label(value: Column) -> Column:
-    return _is_json_string(value) & (F.trim(value.try_cast("string")) != "")
-
-
-def _strict_number(value: Column, pattern: str, data_type: DecimalType) -> Column:
-    """The value as ``data_type`` if it is written as ``pattern`` asks, else null.
-
-    Spark prints a JSON number such as ``1e7`` with its exponent, so those are judged by value instead.
-    """
-    number = value.try_cast(data_type)
-    fits_exactly = (F.schema_of_variant(value) == "DOUBLE") & (number == value.try_cast("double"))
-    return F.when(matches(value.try_cast("string"), pattern) | fits_exactly, number)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.schema import ID, MONEY
+from ordermill.schema import ID, MONEY, QUANTITY
 
 # Spark's casts alone are too lenient: they take non-ASCII digits for numbers, and "2024" for a date.
 DECIMAL_NOTATION = r"\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*"
@@ -37,6 +37,11 @@ def to_id(text: Column | str) -> Column:
     return to_decimal(text, ID)
 
 
+def to_quantity(text: Column | str) -> Column:
+    """Read a whole number of units."""
+    return to_decimal(text, QUANTITY)
+
+
 def to_money(text: Column | str) -> Column:
     """Read an amount to the cent."""
     return to_decimal(text, MONEY)

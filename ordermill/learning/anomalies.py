@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import weekly_leader_margin
-from ordermill.frames import lookup
+from ordermill.frames import labelled, lookup
 from ordermill.functions.periods import week_start
+from ordermill.operators.changes import withdrawn_orders
 from ordermill.operators.screening import screen_orders
 from ordermill.operators.staging import stg_order_items
 from ordermill.operators.weekly import WEEKLY_KEY, top_sellers, weekly_revenue
@@ -24,16 +25,24 @@ PRIOR_OBSERVATIONS = 3
 LARGEST_INFLUENCE = 2.0
 SMALLEST_SPREAD = 0.15
 
+_ORDER_COLUMNS = ("order_id", "is_withdrawn", "customer_id", "order_date", "order_total")
 
-def unusual_orders(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
+
+def unusual_orders(raw: DataFrame, prior: DataFrame | None = None, threshold: float = 6.0) -> DataFrame:
     """Score each accepted order of a snapshot by its largest surprise, in standard deviations.
 
     ``reason`` says which of ``REASONS`` that is, and the line columns show the line most to blame.
     ``decides_top_seller`` is true if that line's product would not lead its week without it.
+
+    Given the ``prior`` snapshot, the orders withdrawn since are scored too, as if they were still there, and marked
+    by ``is_withdrawn``. They are the closest thing to known mistakes that the scores can be judged by.
     """
+    rows = labelled(raw, is_withdrawn=False)
+    if prior is not None:
+        rows = rows.unionByName(labelled(withdrawn_orders(prior, raw), is_withdrawn=True))
     is_accepted = ~F.col("quarantined")
     lines, overall = materialize_observing(
-        stg_order_items(screen_orders(raw), "quarantined", "order_total").drop("order_item_id", "product_name"),
+        stg_order_items(screen_orders(rows), "is_withdrawn", "quarantined", "order_total").drop("order_item_id", "product_name"),
         log_quantity=F.avg(F.when(is_accepted, F.log("quantity"))),
     )
     orders = materialize(_orders_against_products(lines.where(is_accepted), overall["log_quantity"]))
@@ -49,11 +58,13 @@ def unusual_orders(raw: DataFrame, threshold: float = 6.0) -> DataFrame:
         return F.struct(score.alias("score"), F.lit(reason).alias("reason"), line.alias("line"))
 
     scored = surprises.withColumn("finding", F.greatest(*map(finding, REASONS))).select(
-        *("order_id", "customer_id", "order_date", "order_total", "finding.score"),
+        *_ORDER_COLUMNS,
+        "finding.score",
         (F.col("finding.score") >= threshold).alias("is_unusual"),
         *("finding.reason", "finding.line.*"),
     )
-    return _with_top_seller_effect(scored, weekly_revenue(lines))
+    current = _with_top_seller_effect(scored.where(~F.col("is_withdrawn")), lines.where(~F.col("is_withdrawn")))
+    return current.unionByName(_with_top_seller_effect(scored.where("is_withdrawn"), lines))
 
 
 def _orders_against_products(lines: DataFrame, overall_log_quantity: float | None) -> DataFrame:
@@ -68,7 +79,7 @@ def _orders_against_products(lines: DataFrame, overall_log_quantity: float | Non
     line = F.struct("line_number", "product_id", "quantity", "usual_quantity", "unit_price", "usual_price", "line_revenue")
     return (
         lookup(lines, norms, ["product_id"])
-        .groupBy("order_id", "customer_id", "order_date", "order_total")
+        .groupBy(*_ORDER_COLUMNS)
         .agg(
             F.avg(excess).alias("mean_excess"),
             F.log(F.count("*")).alias("log_lines"),
@@ -103,7 +114,8 @@ def _against_customers(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_top_seller_effect(scored: DataFrame, revenue: DataFrame) -> DataFrame:
+def _with_top_seller_effect(scored: DataFrame, lines: DataFrame) -> DataFrame:
+    revenue = weekly_revenue(lines)
     lead = F.when(F.col("leaders") > 1, 0).otherwise(F.col("margin")).alias("lead")
     leads = top_sellers(revenue).join(weekly_leader_margin(revenue), "week_start").select(*WEEKLY_KEY, lead)
     placed = lookup(scored.withColumn("week_start", week_start("order_date")), leads, WEEKLY_KEY)

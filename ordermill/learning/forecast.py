@@ -7,9 +7,10 @@ of products that sell in fewer than half of the weeks.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.frames import filter_in_place
 from ordermill.schema import QUANTITY_SUM
 from ordermill.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def forecast_weekly_units(order_items: DataFrame, first_week: date, horizon: int
     earliest, end = first_week - timedelta(weeks=HISTORY_WEEKS + horizon), first_week + timedelta(weeks=horizon)
     day = F.col("order_date")
     sales = materialize(
-        order_items.where(F.col("product_id").isNotNull() & (F.col("quantity") > 0) & (day >= earliest) & (day < end))
+        filter_in_place(order_items.where((day >= earliest) & (day < end)), F.isnotnull("product_id") & (F.col("quantity") > 0))
         .groupBy("product_id", F.floor(F.datediff(day, F.lit(first_week)) / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )
@@ -54,7 +55,7 @@ def _forecast(sales: DataFrame, horizon: int, decays: Sequence[float]) -> DataFr
     share_at_least = F.sum(share).over(Window.partitionBy("product_id", "decay").orderBy(units.desc()))
     weighed = sales.withColumn("decay", F.explode(F.lit(list(decays)))).withColumn("share_at_least", share_at_least)
 
-    def units_where(condition):
+    def units_where(condition: Column) -> Column:
         return F.coalesce(F.max(F.when(condition, units)), F.lit(0)).cast(QUANTITY_SUM)
 
     products = weighed.groupBy("product_id", "decay").agg(

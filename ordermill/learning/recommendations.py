@@ -9,7 +9,7 @@ products, and without a shortlist that a customer with many products could exhau
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.frames import lookup, union_all
+from ordermill.frames import having_values, lookup, union_all
 from ordermill.operators.ranking import with_sums_before
 from ordermill.session import in_parallel
 from ordermill.sources.scratch import materialize, materialize_observing
@@ -21,7 +21,7 @@ PRIOR_PURCHASES = 200.0
 def recommend_products(order_items: DataFrame, per_customer: int = 5, tastes: int = 16) -> DataFrame:
     """For each customer of the lines, the best products that they haven't bought, by ``place`` and ``score``."""
     purchases = materialize(
-        order_items.dropna(subset=["customer_id", "product_id"])
+        having_values(order_items, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.log1p(F.count("*")).alias("strength"))
     )

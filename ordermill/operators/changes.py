@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import join_null_safe, labelled, lookup, union_all
-from ordermill.functions.items import typed_items
+from ordermill.functions.items import item_texts
 from ordermill.functions.periods import week_start
-from ordermill.functions.text import digest, to_day, to_id
+from ordermill.functions.text import digest, to_day, to_id, to_money, to_quantity, trimmed
 from ordermill.operators.staging import CUSTOMER_ATTRIBUTES, line_key, stg_orders
 from ordermill.operators.weekly import WEEKLY_KEY, flag_top_sellers
 from ordermill.schema import RAW_COLUMNS, REVENUE_SUM
@@ -39,6 +39,14 @@ def snapshot_diff(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_orders(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """The prior snapshot's raw rows whose typed order id is no longer in the current one."""
+    typed_id = to_id("order_id").alias("typed_id")
+    ids = _both(prior, current).groupBy(typed_id).agg(F.bool_or("is_current").alias("remains"))
+    gone = materialize(ids.where(~F.col("remains")))
+    return lookup(prior.select("*", typed_id), gone, ["typed_id"], "left_semi").drop("typed_id")
+
+
 def touched_weeks(prior: DataFrame, current: DataFrame) -> DataFrame:
     """The weeks, the null week included, whose raw rows aren't the same in both snapshots."""
     week = week_start(to_day("order_date")).alias("week_start")
@@ -86,7 +94,10 @@ def line_key_drift(prior: DataFrame, current: DataFrame) -> DataFrame:
     rewritten = versions.groupBy("typed_id").agg(is_rewritten.alias("rewritten")).where("rewritten")
     orders = stg_orders(lookup(rows, materialize(rewritten.select("typed_id")), ["typed_id"], "left_semi"))
 
-    lines = typed_items("order_items", "product_id", "quantity", "unit_price")
+    def typed(item: Column) -> Column:
+        return F.struct(trimmed(item["product_id"]).alias("product_id"), to_quantity(item["quantity"]), to_money(item["price"]))
+
+    lines = F.transform(item_texts("order_items", "product_id", "quantity", "price"), typed)
     paired = (
         orders.select("order_id", "is_current", lines.alias("lines"))
         .groupBy("order_id")

@@ -1,15 +1,22 @@
 """The 65 data checks that a snapshot and its models must pass, as listings of failures and as a summary."""
 
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import starmap
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import labelled, union_all
+from ordermill.frames import having_values, labelled, union_all
 from ordermill.functions.rules import bad_item_count, has_bad_header, has_no_items
 from ordermill.operators import checks
 from ordermill.operators.marts import LINE_FACT_COLUMNS, ORDER_FACT_COLUMNS
-from ordermill.operators.models import Models
+from ordermill.operators.models import WEEKLY_VIEW, Models
 from ordermill.operators.staging import LINE_COLUMNS
 from ordermill.operators.weekly import WEEKLY_COLUMNS
+from ordermill.session import in_parallel
 from ordermill.sources.scratch import materialize
 
 # The declared column checks: required columns, unique keys, foreign keys and lists of allowed values.
@@ -46,8 +53,13 @@ ACCEPTED_VALUES = {("agg_weekly_product", "is_top_seller"): (0, 1)}
 # What identifies a row of each relation in a listing.
 ROW_KEYS = {**UNIQUE_KEYS, "agg_weekly_product": "product_id"}
 
-# The column name of a check that concerns more than one column.
-WHOLE_ROW = "*"
+
+class Check(NamedTuple):
+    """What a row of the summary is about. ``*`` stands for more than one column."""
+
+    relation: str
+    check_name: str
+    column_name: str = "*"
 
 
 def null_values(models: Models) -> DataFrame:
@@ -95,62 +107,94 @@ def as_listing(offenders: DataFrame, relation: str, column: str, value_name: str
 def check_summary(models: Models) -> DataFrame:
     """One row per check, with its number of ``failures`` and its ``status``. All checks are always evaluated.
 
-    The rules about single rows share one scan per relation, so the items are parsed once for all of them.
+    The rules about single rows share one scan per relation, and those about keys one shuffle per key.
     """
-    rules = _row_rules()
-    scans = {
-        relation: models[relation].agg(_as_results(relation_rules))
-        for relation, relation_rules in rules.items()
-        if relation != "stg_orders"
+    groups = (_raw_and_order_results, _other_row_results, _key_results, _line_results, _weekly_results)
+
+    def evaluate(group: Callable[[Models], list[DataFrame]]) -> DataFrame:
+        return materialize(union_all(group(models)).coalesce(1))
+
+    results = union_all(in_parallel(models.raw_orders.sparkSession, *[partial(evaluate, group) for group in groups]))
+    return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def _raw_and_order_results(models: Models) -> list[DataFrame]:
+    """Everything that needs the orders' JSON, in a single parse."""
+    order_rules = {
+        **_not_null_rules("stg_orders"),
+        Check("stg_orders", "items_are_arrays"): F.count_if(has_no_items("order_items")),
+        Check("stg_orders", "item_contract"): F.sum(bad_item_count("order_items")),
     }
-    scans["stg_orders"] = materialize(models.stg_orders.agg(_as_results(rules["stg_orders"]), *checks.source_figures()))
-    row_results = [labelled(scan.select(F.inline("results")), relation=relation) for relation, scan in scans.items()]
-    table_results = [
-        labelled(failures, relation=relation, check_name=name, column_name=column)
-        for (relation, name, column), failures in _table_checks(models, scans["stg_orders"]).items()
+    scan = materialize(models.stg_orders.agg(_as_results(order_rules).alias("results"), *checks.source_figures()))
+    counts = checks.reconcile_counts(scan, models.fct_orders, models.fct_order_items)
+    raw_rules = {**_not_null_rules("raw_orders"), Check("raw_orders", "raw_contract"): F.count_if(has_bad_header())}
+    return [
+        scan.select(F.inline("results")),
+        _results(models.raw_orders, raw_rules),
+        _counted(counts.where("failed"), Check("raw_orders", "source_counts")),
     ]
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return union_all(row_results + table_results).withColumn("status", status)
 
 
-def _row_rules() -> dict[str, dict[tuple[str, str], Column]]:
-    """Per relation and (check, column), the aggregate that counts failures."""
-    rules = {
-        relation: {("not_null", column): F.count_if(F.isnull(column)) for column in columns}
-        for relation, columns in REQUIRED_COLUMNS.items()
-    }
-    rules["raw_orders"]["raw_contract", WHOLE_ROW] = F.count_if(has_bad_header())
-    rules["stg_orders"]["items_are_arrays", WHOLE_ROW] = F.count_if(has_no_items("order_items"))
-    rules["stg_orders"]["item_contract", WHOLE_ROW] = F.coalesce(F.sum(bad_item_count("order_items")), F.lit(0))
-    return rules
+def _other_row_results(models: Models) -> list[DataFrame]:
+    relations = [relation for relation in REQUIRED_COLUMNS if relation not in ("raw_orders", "stg_orders")]
+    return [_results(models[relation], _not_null_rules(relation)) for relation in relations]
 
 
-def _as_results(rules: dict[tuple[str, str], Column]) -> Column:
-    results = [
-        F.struct(F.lit(name).alias("check_name"), F.lit(column).alias("column_name"), failures.alias("failures"))
-        for (name, column), failures in rules.items()
-    ]
-    return F.array(*results).alias("results")
-
-
-def _table_checks(models: Models, source_figures: DataFrame) -> dict[tuple[str, str, str], DataFrame]:
-    """Per (relation, check, column), the one-row count of failures of a check that compares rows."""
-    orders, order_items, weekly = models.fct_orders, models.fct_order_items, models.agg_weekly_product
-    counts = checks.reconcile_counts(source_figures, orders, order_items)
-    found = {
-        ("raw_orders", "source_counts", WHOLE_ROW): counts.where("failed"),
-        ("fct_orders", "order_totals", WHOLE_ROW): checks.check_order_totals(orders, order_items),
-        ("fct_order_items", "order_item_grain", WHOLE_ROW): checks.check_order_item_grain(order_items),
-        ("agg_weekly_product", "weekly_grain", WHOLE_ROW): checks.check_weekly_grain(weekly),
-        ("agg_weekly_product", "weekly_results", WHOLE_ROW): checks.check_weekly_results(order_items, weekly),
-    }
+def _key_results(models: Models) -> list[DataFrame]:
+    """Count each key's rows in all the relations that hold it, and read uniqueness and parentage off those counts."""
+    holders, rules = defaultdict(set), defaultdict(dict)
     for relation, column in UNIQUE_KEYS.items():
-        found[relation, "unique", column] = checks.check_unique(models[relation], column)
-    for (relation, column), values in ACCEPTED_VALUES.items():
-        found[relation, "accepted_values", column] = checks.check_accepted_values(models[relation], column, values)
-    failures = {check: offenders.agg(F.count("*").alias("failures")) for check, offenders in found.items()}
-    for (relation, column), parent in FOREIGN_KEYS.items():
-        orphans = checks.check_relationship(models[relation], column, models[parent])
-        orphaned_rows = F.coalesce(F.sum("child_rows"), F.lit(0))
-        failures[relation, "relationships", column] = orphans.agg(orphaned_rows.alias("failures"))
-    return failures
+        key = column, models[relation].schema[column].dataType
+        holders[key].add(relation)
+        rules[key][Check(relation, "unique", column)] = F.count_if(F.col(relation) > 1)
+    for (child, column), parent in FOREIGN_KEYS.items():
+        key = column, models[child].schema[column].dataType
+        holders[key] |= {child, parent}
+        rules[key][Check(child, "relationships", column)] = F.sum(F.when(F.col(parent) == 0, F.col(child)))
+
+    def census(column: str, relations: list[str]) -> DataFrame:
+        uses = union_all(labelled(models[relation].select(column), holder=n) for n, relation in enumerate(relations))
+        counts = [F.count_if(F.col("holder") == n).alias(relation) for n, relation in enumerate(relations)]
+        return having_values(uses, column).groupBy(column).agg(*counts)
+
+    return [_results(census(key[0], sorted(holders[key])), rules[key]) for key in rules]
+
+
+def _line_results(models: Models) -> list[DataFrame]:
+    return [
+        _counted(checks.check_order_totals(models.fct_orders, models.fct_order_items), Check("fct_orders", "order_totals")),
+        _counted(checks.check_order_item_grain(models.fct_order_items), Check("fct_order_items", "order_item_grain")),
+    ]
+
+
+def _weekly_results(models: Models) -> list[DataFrame]:
+    weekly = models.agg_weekly_product
+    return [
+        _counted(checks.check_weekly_grain(weekly), Check(WEEKLY_VIEW, "weekly_grain")),
+        _counted(checks.check_weekly_results(models.fct_order_items, weekly), Check(WEEKLY_VIEW, "weekly_results")),
+        *(
+            _counted(checks.check_accepted_values(models[relation], column, values), Check(relation, "accepted_values", column))
+            for (relation, column), values in ACCEPTED_VALUES.items()
+        ),
+    ]
+
+
+def _not_null_rules(relation: str) -> dict[Check, Column]:
+    return {Check(relation, "not_null", column): F.count_if(F.isnull(column)) for column in REQUIRED_COLUMNS[relation]}
+
+
+def _counted(offenders: DataFrame, check: Check) -> DataFrame:
+    return _results(offenders, {check: F.count("*")})
+
+
+def _results(rows: DataFrame, rules: Mapping[Check, Column]) -> DataFrame:
+    """One summary row per rule, each rule being an aggregate that counts failures."""
+    return rows.agg(_as_results(rules).alias("results")).select(F.inline("results"))
+
+
+def _as_results(rules: Mapping[Check, Column]) -> Column:
+    def result(check: Check, failures: Column) -> Column:
+        labels = [F.lit(value).alias(name) for name, value in check._asdict().items()]
+        return F.struct(*labels, F.coalesce(failures, F.lit(0)).alias("failures"))
+
+    return F.array(*starmap(result, rules.items()))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import filter_in_place, join_null_safe, lookup, side_by_side
-from ordermill.functions.items import item_count, item_fields
-from ordermill.functions.rules import TOTAL_TOLERANCE, has_bad_header, has_no_items, is_bad_item, totals_disagree
+from ordermill.functions.items import item_count
+from ordermill.functions.rules import TOTAL_TOLERANCE, bad_item_flags, has_bad_header, has_no_items, totals_disagree
 from ordermill.operators.weekly import WEEKLY_KEY, weekly_figures
 
 
@@ -66,8 +66,8 @@ def check_items_are_arrays(orders: DataFrame) -> DataFrame:
 
 def check_item_contract(orders: DataFrame) -> DataFrame:
     """Order id and position of each item whose JSON types or values are wrong."""
-    items = F.posexplode(item_fields("order_items", "variant")).alias("line_number", "item")
-    return orders.select("order_id", items).where(is_bad_item(F.col("item"))).drop("item")
+    flags = F.posexplode(bad_item_flags("order_items")).alias("line_number", "is_bad")
+    return orders.select("order_id", flags).where("is_bad").drop("is_bad")
 
 
 def check_order_totals(orders: DataFrame, order_items: DataFrame, tolerance: Decimal = TOTAL_TOLERANCE) -> DataFrame:

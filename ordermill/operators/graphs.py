@@ -1,6 +1,7 @@
 """Iterative graph algorithms made of joins and aggregations. Every step is stored, so a lost executor costs one."""
 
 from itertools import cycle
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,42 +27,57 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.drop("moved")
 
 
-def clique_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """PageRank ``score`` per ``node``, where two nodes are joined with a weight of one per ``clique`` they share.
+class PooledGraph(NamedTuple):
+    """An undirected weighted graph that can hold large cliques without listing their edges.
 
-    ``members`` lists each node once per clique, with that clique's ``size`` of at least two. No edge is ever
-    listed: what a node receives from a clique is the clique's total less its own part.
-
-    The graph is undirected, so in terms of score per unit of weight the PageRank equations are symmetric and
-    positive definite. Conjugate gradients solve them in a fraction of the passes that power iteration needs.
+    ``pools`` names sets of nodes, in rows of ``node`` and ``pool``. A row of ``links`` adds its ``weight`` to the
+    edges from its ``node`` to every member of its ``pool``. Both should be stored, as they are read many times.
     """
-    members = materialize(members)
-    nodes = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("weight"))
-    weight, solution, residual = F.col("weight"), F.col("solution"), F.col("residual")
-    direction, effect = F.col("direction"), F.col("effect")
-    state, totals = materialize_observing(
-        nodes.withColumns({"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight}),
-        nodes=F.count("*"),
-        error=F.sum(1 / weight),
-    )
-    error = totals["error"] or 0.0
-    small_enough = error * tolerance**2
-    while error > small_enough:
-        moved = state.join(_inflow(members, state), "node")
-        state, sums = materialize_observing(
-            moved.withColumn("effect", weight * direction - damping * F.col("inflow")).drop("inflow"),
-            error=F.sum(residual * residual / weight),
-            curvature=F.sum(direction * effect),
-            overlap=F.sum(residual * effect / weight),
-            effect=F.sum(effect * effect / weight),
+
+    pools: DataFrame
+    links: DataFrame
+
+    def inflow(self, values: DataFrame, name: str) -> DataFrame:
+        """Per node, the sum of its neighbours' values, each times the weight of their edge."""
+        pooled = lookup(self.pools, values.select("node", name), ["node"]).groupBy("pool").agg(F.sum(name).alias("total"))
+        received = lookup(self.links, pooled, ["pool"])
+        return received.groupBy("node").agg(F.sum(F.col("weight") * F.col("total")).alias("inflow"))
+
+    def page_rank(self, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+        """The PageRank ``score`` of each node that has an edge.
+
+        In terms of score per unit of weight, the PageRank equations of an undirected graph are symmetric and
+        positive definite. Conjugate gradients solve them in a fraction of the passes that power iteration needs,
+        and all the sums that a step depends on are taken while its table is written.
+        """
+        weight, solution, residual = F.col("weight"), F.col("solution"), F.col("residual")
+        direction, effect = F.col("direction"), F.col("effect")
+        ones = self.pools.select("node", F.lit(1).alias("one")).distinct()
+        nodes = self.inflow(ones, "one").toDF("node", "weight").where(weight > 0)
+        state, start = materialize_observing(
+            nodes.withColumns({"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight}),
+            nodes=F.count("*"),
+            error=F.sum(1 / weight),
         )
-        if sums["error"] <= small_enough:
-            break
-        step = sums["error"] / sums["curvature"]
-        error = sums["error"] - 2 * step * sums["overlap"] + step**2 * sums["effect"]
-        state = state.withColumns({"solution": solution + step * direction, "residual": residual - step * effect})
-        state = state.withColumn("direction", residual / weight + error / sums["error"] * direction)
-    return state.select("node", (solution * weight * (1 - damping) / totals["nodes"]).alias("score"))
+        error = start["error"] or 0.0
+        small_enough = error * tolerance**2
+        measures = {
+            "error": F.sum(residual * residual / weight),
+            "curvature": F.sum(direction * effect),
+            "overlap": F.sum(residual * effect / weight),
+            "effect": F.sum(effect * effect / weight),
+        }
+        while error > small_enough:
+            moved = state.join(self.inflow(state, "direction"), "node")
+            moved = moved.withColumn("effect", weight * direction - damping * F.col("inflow")).drop("inflow")
+            state, sums = materialize_observing(moved, **measures)
+            if sums["error"] <= small_enough:
+                break
+            step = sums["error"] / sums["curvature"]
+            error = sums["error"] - 2 * step * sums["overlap"] + step**2 * sums["effect"]
+            state = state.withColumns({"solution": solution + step * direction, "residual": residual - step * effect})
+            state = state.withColumn("direction", residual / weight + error / sums["error"] * direction)
+        return state.select("node", (solution * weight * (1 - damping) / start["nodes"]).alias("score"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -82,11 +98,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.col("lowest").alias("root"),
         moved.alias("moved"),
     )
-
-
-def _inflow(members: DataFrame, state: DataFrame) -> DataFrame:
-    """Per node, the sum of ``direction`` over the other members of each of its cliques."""
-    sent = lookup(members, state.select("node", "direction"), ["node"])
-    pooled = sent.groupBy("clique").agg(F.sum("direction").alias("pool"))
-    received = lookup(sent, pooled, ["clique"])
-    return received.groupBy("node").agg(F.sum(F.col("pool") - F.col("direction")).alias("inflow"))

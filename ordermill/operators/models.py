@@ -1,6 +1,7 @@
 """All models of one snapshot under their names, for the jobs that need several of them."""
 
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,17 @@ from ordermill.sources.scratch import materialize
 STAGING_VIEWS = ("stg_orders", "stg_customers", "stg_order_items")
 MART_TABLES = ("dim_customer", "dim_product", "fct_orders", "fct_order_items")
 WEEKLY_VIEW = "agg_weekly_product"
+MODELS = (*STAGING_VIEWS, *MART_TABLES, WEEKLY_VIEW)
+
+
+class _Derived(cached_property):
+    """A cached model that is derived only once even if several threads ask for it at the same time."""
+
+    def __get__(self, models: "Models | None", owner: type | None = None):
+        if models is None:
+            return self
+        with models._locks[self.attrname]:
+            return super().__get__(models, owner)
 
 
 class Models:
@@ -22,52 +34,53 @@ class Models:
     """
 
     def __init__(self, raw_orders: DataFrame, **given: DataFrame):
-        unknown = given.keys() - {*STAGING_VIEWS, *MART_TABLES, WEEKLY_VIEW}
-        if unknown:
+        if unknown := given.keys() - set(MODELS):
             raise ValueError(f"No such models: {sorted(unknown)}")
         self.raw_orders = raw_orders
+        self._locks = {name: Lock() for name in MODELS}
         vars(self).update(given)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def prepared(self, *names: str) -> "Models":
-        """Derive the named models now, side by side. None of them may depend on another that is still missing."""
+        """Derive the named models now, side by side."""
         in_parallel(self.raw_orders.sparkSession, *[partial(getattr, self, name) for name in names])
         return self
 
     def replacing(self, **given: DataFrame) -> "Models":
         """These models with some swapped out. What has been derived so far is kept as it is."""
-        return Models(**{**vars(self), **given})
+        derived = {name: model for name, model in vars(self).items() if name in MODELS}
+        return Models(self.raw_orders, **{**derived, **given})
 
-    @cached_property
+    @_Derived
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.raw_orders)
 
-    @cached_property
+    @_Derived
     def stg_customers(self) -> DataFrame:
         return materialize(staging.stg_customers(self.stg_orders))
 
-    @cached_property
+    @_Derived
     def stg_order_items(self) -> DataFrame:
         return materialize(staging.stg_order_items(self.stg_orders))
 
-    @cached_property
+    @_Derived
     def dim_customer(self) -> DataFrame:
         return marts.dim_customer(self.stg_customers)
 
-    @cached_property
+    @_Derived
     def dim_product(self) -> DataFrame:
         return materialize(marts.dim_product(self.stg_order_items))
 
-    @cached_property
+    @_Derived
     def fct_orders(self) -> DataFrame:
         return marts.fct_orders(self.stg_orders)
 
-    @cached_property
+    @_Derived
     def fct_order_items(self) -> DataFrame:
         return marts.fct_order_items(self.stg_order_items)
 
-    @cached_property
+    @_Derived
     def agg_weekly_product(self) -> DataFrame:
         return materialize(weekly.agg_weekly_product(self.fct_order_items, self.dim_product))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import filter_in_place, labelled, literal_rows, side_by_side, union_all
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import array_sum, item_codes, item_count, item_fields, own_item_total, typed_item
+from ordermill.functions.items import array_sum, item_codes, item_count, item_texts, own_item_total
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import totals_disagree
-from ordermill.functions.text import digest, to_day, to_money, trimmed
+from ordermill.functions.text import digest, to_day, to_money, to_quantity, trimmed
 from ordermill.operators.checks import check_order_totals
 from ordermill.operators.staging import explode_items, parse_items, stg_orders
 from ordermill.operators.weekly import WEEKLY_KEY, top_sellers
@@ -69,7 +69,7 @@ def profile_products(raw: DataFrame) -> DataFrame:
     """Lines and distinct prices per code and name, which exposes renames and price drift."""
     return (
         explode_items(parse_items(raw))
-        .groupBy("item.product_id", "item.product_name")
+        .groupBy(F.col("raw_product_id").alias("product_id"), F.col("raw_product_name").alias("product_name"))
         .agg(F.count("*").alias("line_items"), F.count_distinct("unit_price").alias("distinct_prices"))
     )
 
@@ -117,7 +117,7 @@ def profile_snapshot(raw: DataFrame) -> DataFrame:
 def exact_total_gaps(orders: DataFrame) -> DataFrame:
     """The staged orders whose total isn't exactly the sum of their own items, and by how much."""
     totals = orders.select(
-        "order_id", "order_total", own_item_total("order_items").cast(REVENUE_SUM).alias("item_total")
+        "order_id", "order_total", _own_total().cast(REVENUE_SUM).alias("item_total")
     )
     return filter_in_place(totals, totals_disagree("order_total", "item_total", NO_TOLERANCE)).withColumns(
         {
@@ -129,14 +129,14 @@ def exact_total_gaps(orders: DataFrame) -> DataFrame:
 
 def repeated_product_orders(orders: DataFrame) -> DataFrame:
     """One row per staged order and trimmed code that it lists more than once, worked out within the row."""
-    with_items = orders.select("order_id", item_fields("order_items").alias("items"))
+    with_items = orders.select("order_id", item_texts("order_items", "product_id", "quantity", "price").alias("items"))
     with_codes = with_items.withColumn("codes", F.transform("items", lambda item: trimmed(item["product_id"])))
     listed_before = F.filter("codes", lambda code, index: F.array_position("codes", code) <= index)
 
     def summary(code: Column) -> Column:
         lines = F.filter("items", lambda _, index: F.get("codes", index) == code)
-        quantities = F.transform(lines, lambda item: typed_item(item)["quantity"])
-        prices = F.transform(lines, lambda item: typed_item(item)["unit_price"])
+        quantities = F.transform(lines, lambda item: to_quantity(item["quantity"]))
+        prices = F.transform(lines, lambda item: to_money(item["price"]))
         return F.struct(
             code.alias("product_id"),
             F.array_size(lines).cast("bigint").alias("lines"),
@@ -183,12 +183,16 @@ def _with_codes(orders: DataFrame) -> DataFrame:
     return orders.withColumn("codes", F.array_compact(item_codes("order_items")))
 
 
+def _own_total() -> Column:
+    return own_item_total(item_texts("order_items", "quantity", "price"))
+
+
 def _invalid_emails() -> Column:
     return F.count_if(clean_email("customer_email").isNull()).alias("invalid_emails")
 
 
 def _exact_total_mismatches() -> Column:
-    differs = totals_disagree("order_total", own_item_total("order_items"), NO_TOLERANCE)
+    differs = totals_disagree("order_total", _own_total(), NO_TOLERANCE)
     return F.count_if(differs).alias("exact_total_mismatches")
 
 
@@ -201,7 +205,7 @@ def _revenue_by_week_and_code(raw: DataFrame) -> DataFrame:
     """Revenue per week and untrimmed code, either of which may be null."""
     return (
         explode_items(stg_orders(raw))
-        .groupBy(week_start("order_date").alias("week_start"), "item.product_id")
+        .groupBy(week_start("order_date").alias("week_start"), F.col("raw_product_id").alias("product_id"))
         .agg(F.sum("line_revenue").alias("revenue"))
     )
 

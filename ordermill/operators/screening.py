@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import lookup
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import own_item_total
+from ordermill.functions.items import item_texts, own_item_total
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import bad_item_count, has_bad_header, has_no_items, totals_disagree
 from ordermill.functions.text import to_id
 from ordermill.operators.checks import check_unique
 from ordermill.operators.staging import stg_order_items, stg_orders
 from ordermill.operators.weekly import WEEKLY_KEY, flag_top_sellers, weekly_sales
-from ordermill.schema import RAW_COLUMNS
+from ordermill.schema import ITEM_KEYS, RAW_COLUMNS
 from ordermill.sources.scratch import materialize
 
 FAULTS = ("bad_header", "no_items", "bad_item", "bad_total", "repeated_id")
@@ -27,19 +27,20 @@ def screen_orders(raw: DataFrame) -> DataFrame:
     keyed = raw.withColumn("typed_id", to_id("order_id"))
     repeated = materialize(check_unique(keyed, "typed_id"))
     marked = lookup(keyed, repeated, ["typed_id"]).select(
-        *RAW_COLUMNS,
+        *raw.columns,
         F.struct(*RAW_COLUMNS).alias("source"),
         has_bad_header().alias("bad_header"),
         F.col("n").isNotNull().alias("repeated_id"),
     )
-    flagged = stg_orders(marked).withColumns(
+    orders = stg_orders(marked).withColumn("texts", item_texts("order_items", *ITEM_KEYS))
+    flagged = orders.withColumns(
         {
             "no_items": has_no_items("order_items"),
-            "bad_item": bad_item_count("order_items") > 0,
-            "bad_total": totals_disagree("order_total", own_item_total("order_items")),
+            "bad_item": bad_item_count("order_items", "texts") > 0,
+            "bad_total": totals_disagree("order_total", own_item_total("texts")),
         }
     )
-    return flagged.withColumn("quarantined", F.greatest(*FAULTS))
+    return flagged.withColumn("quarantined", F.greatest(*FAULTS)).drop("texts")
 
 
 def weekly_quality_trend(screened: DataFrame) -> DataFrame:

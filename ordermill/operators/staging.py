@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import item_fields, line_revenue, parse_sealed, typed_item, unseal
-from ordermill.functions.text import to_day, to_id, to_money, trimmed
+from ordermill.functions.items import item_list, item_text, line_revenue, parse_sealed, unseal
+from ordermill.functions.text import to_day, to_id, to_money, to_quantity, trimmed
 from ordermill.frames import latest_by
+from ordermill.schema import ITEM_KEYS
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "customer_phone", "customer_email")
 
@@ -46,9 +47,18 @@ def cleaned_contacts() -> dict[str, Column]:
     return {"customer_phone": clean_phone("customer_phone"), "customer_email": clean_email("customer_email")}
 
 
-def line_key_and_revenue() -> dict[str, Column]:
-    """The columns that follow from a line's typed values."""
-    return {"order_item_id": line_key(), "line_revenue": line_revenue("quantity", "unit_price")}
+def line_steps() -> list[dict[str, Column]]:
+    """The columns that turn an ``item`` into a line: its texts, their typed values, and what follows from those."""
+    return [
+        {f"raw_{key}": item_text("item", key) for key in ITEM_KEYS},
+        {
+            "product_id": trimmed("raw_product_id"),
+            "product_name": trimmed("raw_product_name"),
+            "quantity": to_quantity("raw_quantity"),
+            "unit_price": to_money("raw_price"),
+        },
+        {"order_item_id": line_key(), "line_revenue": line_revenue("quantity", "unit_price")},
+    ]
 
 
 def line_key() -> Column:
@@ -91,9 +101,11 @@ def stg_customers(orders: DataFrame) -> DataFrame:
 
 
 def explode_items(orders: DataFrame) -> DataFrame:
-    """One row per element of the parsed ``order_items``: its typed line columns, and its texts in ``item``."""
-    exploded = orders.select("*", F.posexplode(item_fields("order_items")).alias("line_number", "item"))
-    return exploded.withColumns(typed_item(F.col("item"))).withColumns(line_key_and_revenue())
+    """One row per element of the parsed ``order_items``, with ``line_number`` and all of :func:`line_steps`."""
+    lines = orders.select("*", F.posexplode(item_list("order_items")).alias("line_number", "item"))
+    for step in line_steps():
+        lines = lines.withColumns(step)
+    return lines
 
 
 def stg_order_items(orders: DataFrame, *carried: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import top_seller_flag
 from ordermill.operators.marts import PRODUCT_PREFERENCE
-from ordermill.frames import join_null_safe
+from ordermill.frames import having_values, join_null_safe
 from ordermill.schema import QUANTITY_SUM, REVENUE_SUM
 from ordermill.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def weekly_sales(lines: DataFrame, *more_figures: Column) -> DataFrame:
     added across products. Selecting only some figures drops the work for the others.
     """
     return (
-        lines.where(F.col("product_id").isNotNull())
+        having_values(lines, "product_id")
         .groupBy(week_start("order_date").alias("week_start"), "product_id")
         .agg(*weekly_figures(), *more_figures)
     )

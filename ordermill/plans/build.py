@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import labelled, union_all
-from ordermill.operators.models import MART_TABLES, STAGING_VIEWS, WEEKLY_VIEW, Models
+from ordermill.operators.models import MART_TABLES, MODELS, Models
 from ordermill.plans.warehouse import Warehouse
 from ordermill.session import in_parallel
 from ordermill.sources.scratch import scratch_scope
@@ -15,7 +15,7 @@ from ordermill.sources.store import Draft
 
 def write_marts(draft: Draft, raw: DataFrame) -> Models:
     """Write the four mart tables into a draft. Returns the models as they will be if it is published."""
-    models = Models(raw).prepared("stg_order_items", "stg_customers")
+    models = Models(raw)
 
     def write(table: str) -> None:
         draft.write(table, models[table])
@@ -41,5 +41,5 @@ def materialize_marts(warehouse: Warehouse) -> DataFrame:
             model=model,
             kind="table" if model in MART_TABLES else "view",
         )
-        for model in (*STAGING_VIEWS, *MART_TABLES, WEEKLY_VIEW)
+        for model in MODELS
     )

@@ -8,10 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 
-from ordermill.functions.items import item_fields, parse_sealed, typed_item, unseal
+from ordermill.functions.items import item_list, parse_sealed, unseal
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import top_seller_flag
-from ordermill.functions.text import as_column
 from ordermill.operators import staging, weekly
 from ordermill.schema import RAW_COLUMNS
 from ordermill.sources.catalog import Catalog
@@ -36,16 +35,13 @@ def define_staging_views(catalog: Catalog) -> None:
     """
     catalog.define_view("stg_customers", ("customer_id", *staging.CUSTOMER_ATTRIBUTES), customers)
 
-    typed_line = typed_item(as_column("item"))
     lines = f"""
-        WITH typed AS (
-            SELECT *, {_select(list(typed_line), typed_line)}
-            FROM {catalog.name("stg_orders")}
-            LATERAL VIEW posexplode({_sql(item_fields("order_items"))}) items AS line_number, item
-        )
-        SELECT {_select(staging.LINE_COLUMNS, staging.line_key_and_revenue())} FROM typed
+        SELECT * FROM {catalog.name("stg_orders")}
+        LATERAL VIEW posexplode({_sql(item_list("order_items"))}) items AS line_number, item
     """
-    catalog.define_view("stg_order_items", staging.LINE_COLUMNS, lines)
+    for step in staging.line_steps():
+        lines = f"SELECT *, {_select(list(step), step)} FROM ({lines})"
+    catalog.define_view("stg_order_items", staging.LINE_COLUMNS, f"SELECT {', '.join(staging.LINE_COLUMNS)} FROM ({lines})")
 
 
 def define_weekly_view(catalog: Catalog) -> None:

@@ -1,17 +1,15 @@
 """Models learned from ``raw_orders``. By default the last weeks are held out, to judge each model by."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analytics.customers import rfm_measures
-from ordermill.frames import labelled
 from ordermill.learning import anomalies, forecast, recommendations, repeat_purchase, segments
 from ordermill.queries.analytics import REPORT_DATE
-from ordermill.queries.inputs import CURRENT, PRIOR, read_headers, read_lines, read_raw
-from ordermill.session import in_parallel
+from ordermill.queries.inputs import PRIOR, read_headers, read_lines, read_raw
+from ordermill.sources.tables import read_table
 
 FIRST_FORECAST_WEEK = date(2025, 6, 2)
 HELD_OUT_FROM = date(2025, 4, 1)
@@ -39,7 +37,4 @@ def recommend_products(spark: SparkSession, data_dir: str, as_of: date = HELD_OU
 
 def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how wrong each accepted order looks, also those of the prior snapshot that were withdrawn since."""
-    snapshots = [read_raw(spark, data_dir, snapshot) for snapshot in (CURRENT, PRIOR)]
-    current, prior = in_parallel(spark, *[partial(anomalies.unusual_orders, raw) for raw in snapshots])
-    withdrawn = prior.join(read_headers(spark, data_dir).select("order_id").distinct(), "order_id", "left_anti")
-    return labelled(current, snapshot="current").unionByName(labelled(withdrawn, snapshot="prior"))
+    return anomalies.unusual_orders(read_raw(spark, data_dir), read_table(spark, data_dir, PRIOR))

@@ -25,7 +25,7 @@ from ordermill.sources.tables import read_table
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 65 data checks on the snapshot and its models, and count the failures of each."""
-    return check_suite.check_summary(read_models(spark, data_dir))
+    return check_suite.check_summary(Models(read_raw(spark, data_dir)))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import item_count, json_kind, own_item_total
+from ordermill.functions.items import item_count, item_texts, json_kind, own_item_total
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import bad_item_count, has_bad_header, items_fault, totals_disagree
 from ordermill.functions.text import digest, to_day, to_id, to_money, trimmed
@@ -109,7 +109,7 @@ def test_own_total_skips_unreadable_lines_and_survives_absurd_ones(assert_maps):
         "[]": None,
         '[{"quantity": 100000000000000000, "price": 1000}]': 10**20,
     }
-    assert_maps(own_item_total("order_items"), cases)
+    assert_maps(own_item_total(item_texts("order_items", "quantity", "price")), cases)
 
 
 def test_a_gap_of_exactly_one_cent_is_tolerated(assert_maps):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows
 from ordermill.operators import marts, weekly
-from ordermill.operators.models import MART_TABLES, STAGING_VIEWS, WEEKLY_VIEW, Models
+from ordermill.operators.models import MART_TABLES, MODELS, STAGING_VIEWS, Models
 from ordermill.operators.profiling import profile_winning_weeks
 from ordermill.operators.staging import stg_customers
 from ordermill.operators.verification import verify_week_leaderboard, verify_winning_weeks
@@ -112,7 +112,7 @@ def test_catalog_models_are_documented_and_equal_the_dataframe_ones(spark, wareh
         return frame.withColumn("order_items", F.to_json("order_items")) if "order_items" in frame.columns else frame
 
     models = Models(raw)
-    for model in (*STAGING_VIEWS, *MART_TABLES, WEEKLY_VIEW):
+    for model in MODELS:
         served, name = warehouse.table(model), warehouse.catalog.name(model)
         assert served.dtypes == models[model].dtypes
         assert bag(comparable(served)) == bag(comparable(models[model]))
