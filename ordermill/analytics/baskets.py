@@ -70,7 +70,11 @@ def product_centrality(order_items: DataFrame, damping: float = 0.85) -> DataFra
     """Each co-purchased product's number of neighbours, and its PageRank with shared baskets as weights."""
     graph = _co_purchase_graph(Baskets(order_items))
     sizes = graph.pools.groupBy("pool").count()
-    neighbours = lookup(graph.links, sizes, ["pool"]).groupBy("node").agg(F.sum(F.col("news") * F.col("count")).alias("neighbours"))
+    neighbours = (
+        lookup(graph.links, sizes, ["pool"])
+        .groupBy("node")
+        .agg(F.sum(F.col("news") * F.col("count")).alias("neighbours"))
+    )
     return neighbours.join(graph.page_rank(damping), "node").withColumnRenamed("node", "product_id")
 
 
@@ -134,7 +138,12 @@ def _co_purchase_graph(baskets: Baskets) -> PooledGraph:
     """
     residents = baskets.products.select("product_id", "home.order_id")
     visitors = materialize(
-        lookup(baskets.visits().select("product_id", "basket.order_id"), residents.select("order_id").distinct(), ["order_id"], "left_semi")
+        lookup(
+            baskets.visits().select("product_id", "basket.order_id"),
+            residents.select("order_id").distinct(),
+            ["order_id"],
+            "left_semi",
+        )
     )
 
     def pool(kind: str, key: str) -> Column:

@@ -38,7 +38,9 @@ def approx_snapshot_overview(staged_orders: Mapping[str, DataFrame], together: s
         lines = clean_contacts(orders).withColumn("code", F.explode_outer(item_codes("order_items")))
         return lines.agg(*[F.hll_sketch_agg(value, HLL_LOG_REGISTERS).alias(name) for name, value in entities.items()])
 
-    sketches = union_all(labelled(sketched(orders), scopes=[scope, together]) for scope, orders in staged_orders.items())
+    sketches = union_all(
+        labelled(sketched(orders), scopes=[scope, together]) for scope, orders in staged_orders.items()
+    )
     return (
         sketches.withColumn("scope", F.explode("scopes"))
         .unpivot("scope", list(entities), "entity", "sketch")

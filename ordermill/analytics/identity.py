@@ -21,7 +21,9 @@ def customer_identity_clusters(staged_orders: DataFrame, placeholder_above: int
     """
     orders = staged_orders.where(F.col("customer_id").isNotNull())
     uses = materialize(contacts_used(orders, "customer_id").distinct())
-    contacts = uses.groupBy("contact_kind", "contact").agg(F.min("customer_id").alias("first_user"), F.count("*").alias("users"))
+    contacts = uses.groupBy("contact_kind", "contact").agg(
+        F.min("customer_id").alias("first_user"), F.count("*").alias("users")
+    )
     shared = contacts.where(F.col("users").between(2, placeholder_above))
     links = lookup(uses, shared, ["contact_kind", "contact"], "inner").select("customer_id", "first_user")
     roots = connected_components(links).toDF("customer_id", "root")
@@ -54,7 +56,9 @@ def match_similar_customers(staged_orders: DataFrame) -> DataFrame:
     matches = links.where(F.col("account.customer_id") != F.col("match.customer_id")).distinct()
     described = profiles.select("account", F.struct("*"))
     return _best_evidence(
-        lookup(lookup(matches, described.toDF("account", "own"), ["account"]), described.toDF("match", "other"), ["match"])
+        lookup(
+            lookup(matches, described.toDF("account", "own"), ["account"]), described.toDF("match", "other"), ["match"]
+        )
     )
 
 
@@ -81,7 +85,9 @@ def _profiles(staged_orders: DataFrame) -> DataFrame:
 
 def _contact_keys(profiles: DataFrame) -> DataFrame:
     """For the few contacts that are shared or like another, the keys under which they meet."""
-    contacts = profiles.groupBy("contact_id", "plain_contact").agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
+    contacts = profiles.groupBy("contact_id", "plain_contact").agg(
+        (F.min("customer_id") < F.max("customer_id")).alias("is_shared")
+    )
     shared = contacts.where("is_shared").select("contact_id", F.col("contact_id").alias("key"))
     # These are distinct texts, so only as many can share a key as there are ways to insert one character.
     alike = (

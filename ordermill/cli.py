@@ -118,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run, raw=None)
         return added
 
-    loader, refresher, builder, checker, profiler, verifier = map(command, (_load, _refresh, _build, _check, _profile, _verify))
+    loader, refresher, builder, checker, profiler, verifier = map(
+        command, (_load, _refresh, _build, _check, _profile, _verify)
+    )
     runner = command(_query)
     command(_list)
 
@@ -133,7 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     for added in (loader, refresher, builder, profiler, verifier, runner):
         added.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of a result to print")
     loader.add_argument("--validate-only", action="store_true", help="judge the files and change nothing")
-    refresher.add_argument("--landing-tables", action="store_true", help="the source holds snapshot_loads and snapshot_files, not CSV files")
+    refresher.add_argument(
+        "--landing-tables",
+        action="store_true",
+        help="the source holds snapshot_loads and snapshot_files, not CSV files",
+    )
     verifier.add_argument("--week", type=date.fromisoformat, required=True, help="a day of the week to show in full")
     runner.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the command 'list'")
     runner.add_argument("data_dir", help="the folder that holds the input tables")

@@ -42,14 +42,18 @@ def unusual_orders(raw: DataFrame, prior: DataFrame | None = None, threshold: fl
         rows = rows.unionByName(labelled(withdrawn_orders(prior, raw), is_withdrawn=True))
     is_accepted = ~F.col("quarantined")
     lines, overall = materialize_observing(
-        stg_order_items(screen_orders(rows), "is_withdrawn", "quarantined", "order_total").drop("order_item_id", "product_name"),
+        stg_order_items(screen_orders(rows), "is_withdrawn", "quarantined", "order_total").drop(
+            "order_item_id", "product_name"
+        ),
         log_quantity=F.avg(F.when(is_accepted, F.log("quantity"))),
     )
     orders = materialize(_orders_against_products(lines.where(is_accepted), overall["log_quantity"]))
     surprises, stats = materialize_observing(
         _against_customers(orders),
         **{f"mean_{reason}": F.avg(_limited(reason)) for reason in REASONS},
-        **{f"spread_{reason}": F.greatest(F.stddev_pop(_limited(reason)), F.lit(SMALLEST_SPREAD)) for reason in REASONS},
+        **{
+            f"spread_{reason}": F.greatest(F.stddev_pop(_limited(reason)), F.lit(SMALLEST_SPREAD)) for reason in REASONS
+        },
     )
 
     def finding(reason: str) -> Column:
@@ -76,7 +80,9 @@ def _orders_against_products(lines: DataFrame, overall_log_quantity: float | Non
     )
     excess = F.log(F.col("quantity") / F.col("usual_quantity"))
     mispricing = F.abs(F.log((F.col("unit_price") + 0.01) / (F.col("usual_price") + 0.01)))
-    line = F.struct("line_number", "product_id", "quantity", "usual_quantity", "unit_price", "usual_price", "line_revenue")
+    line = F.struct(
+        "line_number", "product_id", "quantity", "usual_quantity", "unit_price", "usual_price", "line_revenue"
+    )
     return (
         lookup(lines, norms, ["product_id"])
         .groupBy(*_ORDER_COLUMNS)

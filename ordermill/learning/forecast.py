@@ -30,7 +30,9 @@ def forecast_weekly_units(order_items: DataFrame, first_week: date, horizon: int
     earliest, end = first_week - timedelta(weeks=HISTORY_WEEKS + horizon), first_week + timedelta(weeks=horizon)
     day = F.col("order_date")
     sales = materialize(
-        filter_in_place(order_items.where((day >= earliest) & (day < end)), F.isnotnull("product_id") & (F.col("quantity") > 0))
+        filter_in_place(
+            order_items.where((day >= earliest) & (day < end)), F.isnotnull("product_id") & (F.col("quantity") > 0)
+        )
         .groupBy("product_id", F.floor(F.datediff(day, F.lit(first_week)) / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )

@@ -54,7 +54,10 @@ def _learn_tastes(purchases: DataFrame, customers: DataFrame, tastes: int) -> Da
     names = [f"taste_{taste}" for taste in range(tastes)]
     strengths = lookup(purchases, customers, ["customer_id"]).groupBy("product_id").agg(
         F.sum("strength").alias("overall"),
-        *[F.sum(F.when(F.col("taste") == taste, F.col("strength")).otherwise(0)).alias(name) for taste, name in enumerate(names)],
+        *[
+            F.sum(F.when(F.col("taste") == taste, F.col("strength")).otherwise(0)).alias(name)
+            for taste, name in enumerate(names)
+        ],
     )
     strengths, totals = materialize_observing(
         strengths, **{name: F.coalesce(F.sum(name), F.lit(1.0)) for name in ("overall", *names)}
@@ -66,7 +69,9 @@ def _learn_tastes(purchases: DataFrame, customers: DataFrame, tastes: int) -> Da
 
 def _likeliest_tastes(purchases: DataFrame, profiles: DataFrame, tastes: int) -> DataFrame:
     def fit(taste: int) -> Column:
-        return F.struct(F.sum(F.col("strength") * F.log(F.col("chances")[taste])).alias("fit"), F.lit(taste).alias("taste"))
+        return F.struct(
+            F.sum(F.col("strength") * F.log(F.col("chances")[taste])).alias("fit"), F.lit(taste).alias("taste")
+        )
 
     return (
         lookup(purchases, profiles, ["product_id"])

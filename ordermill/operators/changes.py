@@ -95,7 +95,9 @@ def line_key_drift(prior: DataFrame, current: DataFrame) -> DataFrame:
     orders = stg_orders(lookup(rows, materialize(rewritten.select("typed_id")), ["typed_id"], "left_semi"))
 
     def typed(item: Column) -> Column:
-        return F.struct(trimmed(item["product_id"]).alias("product_id"), to_quantity(item["quantity"]), to_money(item["price"]))
+        return F.struct(
+            trimmed(item["product_id"]).alias("product_id"), to_quantity(item["quantity"]), to_money(item["price"])
+        )
 
     lines = F.transform(item_texts("order_items", "product_id", "quantity", "price"), typed)
     paired = (

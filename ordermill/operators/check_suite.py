@@ -162,7 +162,9 @@ def _key_results(models: Models) -> list[DataFrame]:
 
 def _line_results(models: Models) -> list[DataFrame]:
     return [
-        _counted(checks.check_order_totals(models.fct_orders, models.fct_order_items), Check("fct_orders", "order_totals")),
+        _counted(
+            checks.check_order_totals(models.fct_orders, models.fct_order_items), Check("fct_orders", "order_totals")
+        ),
         _counted(checks.check_order_item_grain(models.fct_order_items), Check("fct_order_items", "order_item_grain")),
     ]
 
@@ -173,7 +175,10 @@ def _weekly_results(models: Models) -> list[DataFrame]:
         _counted(checks.check_weekly_grain(weekly), Check(WEEKLY_VIEW, "weekly_grain")),
         _counted(checks.check_weekly_results(models.fct_order_items, weekly), Check(WEEKLY_VIEW, "weekly_results")),
         *(
-            _counted(checks.check_accepted_values(models[relation], column, values), Check(relation, "accepted_values", column))
+            _counted(
+                checks.check_accepted_values(models[relation], column, values),
+                Check(relation, "accepted_values", column),
+            )
             for (relation, column), values in ACCEPTED_VALUES.items()
         ),
     ]

@@ -39,7 +39,9 @@ class PooledGraph(NamedTuple):
 
     def inflow(self, values: DataFrame, name: str) -> DataFrame:
         """Per node, the sum of its neighbours' values, each times the weight of their edge."""
-        pooled = lookup(self.pools, values.select("node", name), ["node"]).groupBy("pool").agg(F.sum(name).alias("total"))
+        pooled = (
+            lookup(self.pools, values.select("node", name), ["node"]).groupBy("pool").agg(F.sum(name).alias("total"))
+        )
         received = lookup(self.links, pooled, ["pool"])
         return received.groupBy("node").agg(F.sum(F.col("weight") * F.col("total")).alias("inflow"))
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import filter_in_place, labelled, literal_rows, side_by_side, union_all
+from ordermill.frames import filter_in_place, having_values, labelled, literal_rows, side_by_side, union_all
 from ordermill.functions.contacts import clean_email, clean_phone
 from ordermill.functions.items import array_sum, item_codes, item_count, item_texts, own_item_total
 from ordermill.functions.periods import week_start
@@ -76,7 +76,7 @@ def profile_products(raw: DataFrame) -> DataFrame:
 
 def profile_winning_weeks(raw: DataFrame) -> DataFrame:
     """How many weeks each code had the highest revenue. A tie is a full win for each leader."""
-    leaders = top_sellers(_revenue_by_week_and_code(raw).dropna(subset=list(WEEKLY_KEY)))
+    leaders = top_sellers(having_values(_revenue_by_week_and_code(raw), *WEEKLY_KEY))
     return leaders.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller"))
 
 
@@ -162,7 +162,10 @@ def profile_columns(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     ).count()
     counts = {
         "row_count": F.sum("count"),
-        **{f"{kind}_rows": F.sum(F.when(F.col("shape") == kind, F.col("count"))) for kind in ("null", "blank", "padded")},
+        **{
+            f"{kind}_rows": F.sum(F.when(F.col("shape") == kind, F.col("count")))
+            for kind in ("null", "blank", "padded")
+        },
         "distinct_values": F.count("length"),
     }
     profiles = values.groupBy("relation", "column_name").agg(
@@ -211,7 +214,7 @@ def _revenue_by_week_and_code(raw: DataFrame) -> DataFrame:
 
 
 def _weekly_figures(revenue: DataFrame) -> DataFrame:
-    levels = revenue.dropna(subset=list(WEEKLY_KEY)).groupBy("week_start", "revenue").agg(F.count("*").alias("codes"))
+    levels = having_values(revenue, *WEEKLY_KEY).groupBy("week_start", "revenue").agg(F.count("*").alias("codes"))
     weeks = levels.groupBy("week_start").agg(
         F.sum("codes").alias("codes"), F.max(F.struct("revenue", "codes")).alias("top")
     )

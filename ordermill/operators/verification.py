@@ -61,15 +61,21 @@ def compare_winning_weeks(weekly: DataFrame, profiled_wins: DataFrame) -> DataFr
     return both.withColumn("agrees", F.col("weeks_as_top_seller") == F.col("raw_weeks"))
 
 
+def lines_of_week(order_items: DataFrame, day: date) -> DataFrame:
+    """The lines of the week that holds ``day``, as a range of dates that the scan can skip files by."""
+    monday = day - timedelta(days=day.weekday())
+    return order_items.where(F.col("order_date").between(monday, monday + timedelta(days=6)))
+
+
 def verify_week_leaderboard(order_items: DataFrame, products: DataFrame, week: date) -> DataFrame:
     """The weekly report for the week that holds the given day, by descending revenue. Ties share a ``place``.
 
     It takes the star, not the report, because only a filter on ``order_date`` itself reaches the scan.
     """
-    monday = week - timedelta(days=week.weekday())
-    in_week = order_items.where(F.col("order_date").between(monday, monday + timedelta(days=6)))
-    report = materialize(agg_weekly_product(in_week, products))
+    report = materialize(agg_weekly_product(lines_of_week(order_items, week), products))
     levels = report.groupBy("revenue").count()
     places = with_sums_before(levels, [F.desc_nulls_last("revenue")], ahead=F.col("count"))
     placed = join_null_safe(report, places, ["revenue"], "left")
-    return placed.select(*WEEKLY_COLUMNS, (F.col("ahead") + 1).cast("int").alias("place")).orderBy("place", "product_id")
+    return placed.select(
+        *WEEKLY_COLUMNS, (F.col("ahead") + 1).cast("int").alias("place")
+    ).orderBy("place", "product_id")

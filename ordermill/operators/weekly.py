@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.frames import having_values, join_null_safe
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import top_seller_flag
 from ordermill.operators.marts import PRODUCT_PREFERENCE
-from ordermill.frames import having_values, join_null_safe
 from ordermill.schema import QUANTITY_SUM, REVENUE_SUM
 from ordermill.sources.scratch import materialize
 
@@ -32,7 +32,9 @@ BY_REVENUE = {"is_top_seller": "revenue"}
 LEDGER_SUMS = ("units_sold", "order_count", "revenue", "lines", "lines_with_units", "lines_with_revenue")
 
 
-def flag_top_sellers(sales: DataFrame, measures: Mapping[str, str] = BY_REVENUE, period: str = "week_start") -> DataFrame:
+def flag_top_sellers(
+    sales: DataFrame, measures: Mapping[str, str] = BY_REVENUE, period: str = "week_start"
+) -> DataFrame:
     """Add each flag of ``measures``: 1 for the rows that lead their calendar period by its measure, else 0.
 
     A window would bring a period's whole catalogue into one task. The periods' best values are broadcast
@@ -111,7 +113,9 @@ def net_ledger(entries: DataFrame) -> DataFrame:
     Order counts add up as long as each order is entered and taken back as a whole. The line counts tell a sum
     that has come to zero from one that has nothing left to sum.
     """
-    net = entries.groupBy(*WEEKLY_KEY).agg(*[F.sum(name).alias(name) for name in LEDGER_SUMS], F.max("latest_line").alias("latest_line"))
+    net = entries.groupBy(*WEEKLY_KEY).agg(
+        *[F.sum(name).alias(name) for name in LEDGER_SUMS], F.max("latest_line").alias("latest_line")
+    )
     return net.where(F.col("lines") > 0).withColumns(
         {
             "units_sold": F.when(F.col("lines_with_units") > 0, F.col("units_sold")).cast(QUANTITY_SUM),

@@ -58,7 +58,11 @@ def merge_feed(store: TableStore, messages: DataFrame) -> None:
             store.spark,
             partial(record_versions, draft, winners),
             partial(set_aside_unusable, draft, messages),
-            *[partial(draft.replace_keys, fact, keys, rows(orders)) for fact, rows in FACT_ROWS.items() if fact in draft],
+            *[
+                partial(draft.replace_keys, fact, keys, rows(orders))
+                for fact, rows in FACT_ROWS.items()
+                if fact in draft
+            ],
         )
         draft.publish()
 

@@ -26,7 +26,9 @@ def refresh_warehouse(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame
     for load in reversed(load_latest(deliveries, warehouse)):
         if load.key in warehouse.audit.current().marks.get("failed_loads", []):
             continue
-        if load.key == warehouse.marts.current().marks.get("checked_load") or _build_and_test(load, deliveries, warehouse):
+        if load.key == warehouse.marts.current().marks.get("checked_load") or _build_and_test(
+            load, deliveries, warehouse
+        ):
             break
     warehouse.register()
     return served_weekly_view(warehouse)

@@ -30,7 +30,9 @@ def accept_marts(warehouse: Warehouse, week: date) -> dict[str, DataFrame]:
             warehouse.audit,
             verify_marts=verification.verify_marts(models),
             verify_winning_weeks=verification.compare_winning_weeks(models.agg_weekly_product, profiled_wins),
-            verify_week_leaderboard=verification.verify_week_leaderboard(models.fct_order_items, models.dim_product, week),
+            verify_week_leaderboard=verification.verify_week_leaderboard(
+                models.fct_order_items, models.dim_product, week
+            ),
         )
 
 

@@ -60,7 +60,9 @@ def refresh_weekly_incremental(store: TableStore, prior: DataFrame, current: Dat
         changed = in_weeks(current.withColumn("week_start", week_start(to_day("order_date"))), weeks)
         write_weeks(draft, _ledger(changed), replacing=weeks)
         draft.publish()
-    marked = join_null_safe(read_weekly_report(draft), weeks.withColumn("refreshed", F.lit(True)), ["week_start"], "left")
+    marked = join_null_safe(
+        read_weekly_report(draft), weeks.withColumn("refreshed", F.lit(True)), ["week_start"], "left"
+    )
     return marked.fillna(False, subset=["refreshed"])
 
 

@@ -25,9 +25,10 @@ def define_staging_views(catalog: Catalog) -> None:
     """
     catalog.define_view("stg_orders", RAW_COLUMNS, orders)
 
+    preference = _select(staging.CUSTOMER_PREFERENCE, staging.cleaned_contacts())
     customers = f"""
         WITH chosen AS (
-            SELECT customer_id, max(struct({_select(staging.CUSTOMER_PREFERENCE, staging.cleaned_contacts())})) AS latest
+            SELECT customer_id, max(struct({preference})) AS latest
             FROM {catalog.name("stg_orders")}
             GROUP BY customer_id
         )
@@ -41,7 +42,9 @@ def define_staging_views(catalog: Catalog) -> None:
     """
     for step in staging.line_steps():
         lines = f"SELECT *, {_select(list(step), step)} FROM ({lines})"
-    catalog.define_view("stg_order_items", staging.LINE_COLUMNS, f"SELECT {', '.join(staging.LINE_COLUMNS)} FROM ({lines})")
+    catalog.define_view(
+        "stg_order_items", staging.LINE_COLUMNS, f"SELECT {', '.join(staging.LINE_COLUMNS)} FROM ({lines})"
+    )
 
 
 def define_weekly_view(catalog: Catalog) -> None:

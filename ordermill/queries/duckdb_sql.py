@@ -30,7 +30,10 @@ def duckdb_sql(query: str) -> str:
 
 def with_models(select: str) -> str:
     """Put the shared relations in front of a ``SELECT``."""
-    models = {prefix: Template(_shared("models")).safe_substitute(p=prefix, source=source) for prefix, source in _MODELLED.items()}
+    models = {
+        prefix: Template(_shared("models")).safe_substitute(p=prefix, source=source)
+        for prefix, source in _MODELLED.items()
+    }
     definitions = [
         "distinct_messages AS (SELECT DISTINCT * FROM order_feed)",
         models[""],

@@ -20,7 +20,9 @@ def profile_source(spark: SparkSession, data_dir: str, target: str | None = None
     return reports.explore_source(read_raw(spark, data_dir), open_store(spark, target))["profile_source"]
 
 
-def verify_marts(spark: SparkSession, data_dir: str, target: str | None = None, week: date = SPOT_CHECK_WEEK) -> DataFrame:
+def verify_marts(
+    spark: SparkSession, data_dir: str, target: str | None = None, week: date = SPOT_CHECK_WEEK
+) -> DataFrame:
     """Build the marts, store their three acceptance reports, and return the one with counts and coverage."""
     warehouse = open_warehouse(spark, target, raw_path=table_path(data_dir, CURRENT))
     build.publish_marts(warehouse)
@@ -94,7 +96,9 @@ def repeated_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the raw snapshot and of its two dimensions and two facts."""
-    return verification.verify_row_counts(Models(read_raw(spark, data_dir), stg_order_items=read_lines(spark, data_dir)))
+    return verification.verify_row_counts(
+        Models(read_raw(spark, data_dir), stg_order_items=read_lines(spark, data_dir))
+    )
 
 
 def verify_week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     children, parents = in_parallel(
         spark,
         lambda: read_models(spark, data_dir).prepared("agg_weekly_product"),
-        lambda: Models(read_raw(spark, data_dir, PRIOR), stg_order_items=read_lines(spark, data_dir, PRIOR)).prepared("dim_product", "stg_customers"),
+        lambda: Models(read_raw(spark, data_dir, PRIOR), stg_order_items=read_lines(spark, data_dir, PRIOR)).prepared(
+            "dim_product", "stg_customers"
+        ),
     )
     return check_suite.orphaned_keys(children, parents)
 
@@ -86,7 +88,9 @@ def check_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_orders(spark, data_dir)
     return union_all(
         labelled(
-            checks.check_source_counts(source, read_headers(spark, data_dir, snapshot), read_lines(spark, data_dir, snapshot)),
+            checks.check_source_counts(
+                source, read_headers(spark, data_dir, snapshot), read_lines(spark, data_dir, snapshot)
+            ),
             facts=facts,
         )
         for facts, snapshot in (("current", CURRENT), ("prior", PRIOR))

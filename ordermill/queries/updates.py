@@ -29,7 +29,9 @@ def line_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the current snapshot's customers into the prior one's dimension, and say what happened to each."""
-    prior, current = (dim_customer(stg_customers(read_headers(spark, data_dir, snapshot))) for snapshot in (PRIOR, CURRENT))
+    prior, current = (
+        dim_customer(stg_customers(read_headers(spark, data_dir, snapshot))) for snapshot in (PRIOR, CURRENT)
+    )
     store = open_store(spark, target)
     if store.is_empty():
         store.replace(dim_customer=prior)
@@ -50,7 +52,9 @@ def refresh_weekly_incremental(spark: SparkSession, data_dir: str, target: str |
     """Bring the prior snapshot's stored weekly report up to the current one, redoing only the changed weeks."""
     store = open_store(spark, target)
     stored_weekly.start_weekly_report(store, read_raw(spark, data_dir, PRIOR))
-    return stored_weekly.refresh_weekly_incremental(store, read_table(spark, data_dir, PRIOR), read_raw(spark, data_dir))
+    return stored_weekly.refresh_weekly_incremental(
+        store, read_table(spark, data_dir, PRIOR), read_raw(spark, data_dir)
+    )
 
 
 def _merged_fact(spark: SparkSession, data_dir: str, target: str | None, fact: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows, union_all
@@ -16,9 +16,13 @@ WHOLE_FILE_BYTES = 64 << 20
 
 
 def delivery_at(
-    spark: SparkSession, source: str, load_id: int = 0, validate_only: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    source: str,
+    load_id: int = 0,
+    validate_only: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Deliveries:
-    """One request to load all files at ``source``. As always in Spark, names starting with ``.`` or ``_`` don't count."""
+    """One request to load all files at ``source``, except the hidden ones, whose names begin with ``.`` or ``_``."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     files = scan.select(F.col("_metadata.file_path").alias("file_name"), "length", "content")
     sizes = dict(files.select("file_name", "length").collect())
@@ -27,7 +31,12 @@ def delivery_at(
     # A scan passes over files without bytes, but they too must get their load rejected.
     scanned = {_plain_path(name) for name in sizes}
     empty = [(name, b"") for name in scan.inputFiles() if _plain_path(name) not in scanned]
-    whole = union_all([files.where(F.col("length") <= whole_file_bytes), literal_rows(spark, empty, "file_name string, content binary")])
+    whole = union_all(
+        [
+            files.where(F.col("length") <= whole_file_bytes),
+            literal_rows(spark, empty, "file_name string, content binary"),
+        ]
+    )
     parts = [file_parts(whole.withColumns(ids))]
     if large := {name: size for name, size in sizes.items() if size > whole_file_bytes}:
         parts.append(large_file_parts(spark, large).withColumns(ids))

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import compute, fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows
@@ -42,7 +42,9 @@ def large_file_parts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame
     overhang = F.when(F.col("begins_part"), F.regexp_extract(text, _REST_OF_RECORD, 0)).otherwise(text)
     endings = (
         placed.where("starts_inside")
-        .select("file_name", F.col("previous_part").alias("chunk"), F.struct("chunk", overhang.alias("text")).alias("piece"))
+        .select(
+            "file_name", F.col("previous_part").alias("chunk"), F.struct("chunk", overhang.alias("text")).alias("piece")
+        )
         .groupBy(*_CHUNK_KEY)
         .agg(F.sort_array(F.collect_list("piece"))["text"].alias("ending"))
     )
@@ -60,7 +62,11 @@ def _chunks_of_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            runs = pa.table(batch).group_by(["file_path", "file_block_start"], use_threads=False).aggregate([("line", "list")])
+            runs = (
+                pa.table(batch)
+                .group_by(["file_path", "file_block_start"], use_threads=False)
+                .aggregate([("line", "list")])
+            )
             yield from pa.table(
                 {
                     "file_name": runs["file_path"],
@@ -75,7 +81,9 @@ def _chunks_of_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("line")
     )
     return lines.mapInArrow(join_lines, "file_name string, split bigint, batch bigint, content binary").select(
-        "file_name", F.struct("split", "batch").alias("chunk"), F.concat(decoded(F.col("content")), F.lit("\n")).alias("text")
+        "file_name",
+        F.struct("split", "batch").alias("chunk"),
+        F.concat(decoded(F.col("content")), F.lit("\n")).alias("text"),
     )
 
 
@@ -112,7 +120,8 @@ def _placements(chunks: DataFrame) -> DataFrame:
         .withColumn("begins_part", is_undecodable | ~starts_inside | (actual["records"] > 0))
         .withColumns(
             {
-                "first_record": F.coalesce(F.sum(actual["records"]).over(earlier), F.lit(0)) + starts_inside.cast("int"),
+                "first_record": F.coalesce(F.sum(actual["records"]).over(earlier), F.lit(0))
+                + starts_inside.cast("int"),
                 "previous_part": F.max(F.when(F.col("begins_part"), F.col("chunk"))).over(earlier),
                 "is_needed": is_undecodable | (F.count_if(is_undecodable | actual["is_broken"]).over(earlier) == 0),
             }

@@ -59,7 +59,9 @@ def stream_dim_customer(
     An order counts even if it is corrected or removed afterwards, and no removal removes a customer.
     """
     if store.is_empty():
-        unversioned = raw.withColumns({name: F.lit(None).cast(messages.schema[name].dataType) for name in feed.VERSION_ORDER})
+        unversioned = raw.withColumns(
+            {name: F.lit(None).cast(messages.schema[name].dataType) for name in feed.VERSION_ORDER}
+        )
         store.replace(**{CURRENT_CUSTOMERS: _latest_observations(staging.stg_orders(unversioned))})
     return start_into_store(messages, store, _upsert_customers, interval)
 

@@ -29,7 +29,9 @@ def daily_feed_quality(deliveries: DataFrame) -> DataFrame:
     }
     # Judging a message before dropping its repeats keeps the texts out of the shuffle.
     judged = parse_items(dated).select("feed_id", "change_date", *[kind.alias(name) for name, kind in kinds.items()])
-    counted = union_all([dated.select("change_date", F.lit(True).alias("deliveries")), judged.dropDuplicates(["feed_id"])])
+    counted = union_all(
+        [dated.select("change_date", F.lit(True).alias("deliveries")), judged.dropDuplicates(["feed_id"])]
+    )
     return counted.groupBy("change_date").agg(*[F.count_if(name).alias(name) for name in ("deliveries", *kinds)])
 
 

@@ -42,7 +42,9 @@ def order(order_id=1, *items: dict, day="2024-01-03", customer=1, **texts) -> di
         "customer_email": f"c{customer}@shop.example",
         "order_id": None if order_id is None else str(order_id),
         "order_date": None if day is None else str(day),
-        "order_total": None if "order_total" in texts else str(sum(Decimal(str(i["quantity"])) * Decimal(str(i["price"])) for i in items)),
+        "order_total": None
+        if "order_total" in texts
+        else str(sum(Decimal(str(i["quantity"])) * Decimal(str(i["price"])) for i in items)),
         "order_items": json.dumps(items),
         **texts,
     }
@@ -50,7 +52,13 @@ def order(order_id=1, *items: dict, day="2024-01-03", customer=1, **texts) -> di
 
 def message(feed_id: int, row: dict, change_type="upsert", minute=None, delay=timedelta(seconds=5)) -> dict:
     changed_at = NOON + timedelta(minutes=feed_id if minute is None else minute)
-    return {"feed_id": feed_id, "changed_at": changed_at, "received_at": changed_at + delay, "change_type": change_type, **row}
+    return {
+        "feed_id": feed_id,
+        "changed_at": changed_at,
+        "received_at": changed_at + delay,
+        "change_type": change_type,
+        **row,
+    }
 
 
 def raw_frame(spark, *rows: dict):
@@ -182,7 +190,9 @@ DAMAGED_ITEMS = [
 
 def random_order(rng: random.Random, order_id: int, damage: float = 0.08) -> dict:
     """An order from so few days, customers, products and prices that ties and repeats are common."""
-    items = [item(rng.choice("ABCDEF"), rng.randint(1, 2), rng.choice([10, 10, 10.1, 20])) for _ in range(rng.randint(1, 4))]
+    items = [
+        item(rng.choice("ABCDEF"), rng.randint(1, 2), rng.choice([10, 10, 10.1, 20])) for _ in range(rng.randint(1, 4))
+    ]
     day = date(2024, 5, 26) + timedelta(days=rng.choice([0, 1, 2, 8, 9, 15, 30, 60, 90, 217, 218, 220, 365, 366]))
     row = order(order_id, *items, day=day, customer=rng.choice([1, 1, 1, *range(2, 25)]))
     row["order_items"] = json.dumps([{**i, **rng.choice(DAMAGED_ITEMS)} if rng.random() < damage else i for i in items])

@@ -26,6 +26,8 @@ def assert_matches_sql(result, data_dir: Path, statement: str) -> None:
         return [(value is None, value) for value, (_, kind) in zip(row, result.dtypes) if kind != "double"]
 
     actual, expected = (sorted(map(tuple, rows), key=exact_part) for rows in (result.collect(), cursor.fetchall()))
-    close = [tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
+    close = [
+        tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in row) for row in expected
+    ]
     assert len(actual) == len(close)
     assert [pair for pair in zip(actual, close) if pair[0] != pair[1]][:3] == []

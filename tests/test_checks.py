@@ -18,14 +18,18 @@ from tests.builders import bag, item, order, random_order, raw_frame
 
 @pytest.fixture(scope="module")
 def clean(spark) -> Models:
-    rows = [order(1, item("A"), item("B", price=5)), order(2, item("A"), customer=2), order(3, item("C"), day="2024-02-01")]
+    rows = [
+        order(1, item("A"), item("B", price=5)), order(2, item("A"), customer=2), order(3, item("C"), day="2024-02-01")
+    ]
     return Models(raw_frame(spark, *rows)).prepared("agg_weekly_product", "dim_customer", "fct_orders")
 
 
 def failing(models: Models) -> dict:
     results = check_summary(models).collect()
     assert len({result[:3] for result in results}) == len(results) == 65
-    return {f"{row.relation}.{row.column_name} {row.check_name}": row.failures for row in results if row.status == "fail"}
+    return {
+        f"{row.relation}.{row.column_name} {row.check_name}": row.failures for row in results if row.status == "fail"
+    }
 
 
 def test_clean_data_passes_everything(spark):
@@ -61,7 +65,9 @@ def test_damaged_marts_fail_the_checks_that_guard_the_build(clean):
 
 def test_a_doubled_product_doubles_its_weekly_rows(clean):
     doubled = clean.dim_product.union(clean.dim_product.where("product_id = 'C'"))
-    assert bag(checks.check_weekly_grain(agg_weekly_product(clean.fct_order_items, doubled))) == {(date(2024, 1, 29), "C", 2): 1}
+    assert bag(checks.check_weekly_grain(agg_weekly_product(clean.fct_order_items, doubled))) == {
+        (date(2024, 1, 29), "C", 2): 1
+    }
 
 
 @pytest.mark.parametrize("figure", ["units_sold", "order_count", "revenue", "is_top_seller"])
@@ -82,7 +88,9 @@ def test_ids_that_differ_as_text_clash_once_typed(spark):
     assert bag(checks.check_unique(models.raw_orders, "order_id")) == {}
     assert bag(checks.check_unique(models.stg_orders, "order_id")) == {(7, 2): 1}
     assert bag(checks.check_order_item_grain(models.fct_order_items)) == {(7, 0, 2): 1, (None, 0, 2): 1}
-    assert bag(checks.check_order_totals(models.fct_orders, models.fct_order_items)) == {(7, 10, 20): 2, (None, 10, None): 2}
+    assert bag(checks.check_order_totals(models.fct_orders, models.fct_order_items)) == {
+        (7, 10, 20): 2, (None, 10, None): 2
+    }
 
 
 def test_quarantine_gives_reasons_and_loses_no_row(spark, store):

@@ -17,7 +17,9 @@ from ordermill.sources.csv_folder import delivery_at
 from tests.builders import HEADER, bag, csv_bytes, deliveries, order, settings
 
 ROW = "1,Name,,,1,2024-01-01,1,[1]"
-AWKWARD_TEXTS = ["", " ", "NULL", "\\N", "back\\", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", '",\n"', "\n\n\n", "Zoë 😀", " "]
+AWKWARD_TEXTS = [
+    "", " ", "NULL", "\\N", "back\\", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", '",\n"', "\n\n\n", "Zoë 😀", " "
+]
 
 
 def text_file(*lines: str) -> bytes:
@@ -55,11 +57,20 @@ def mutated_files(seed: int, count: int) -> list[bytes]:
     rng = random.Random(seed)
     files = []
     for _ in range(count):
-        rows = [order(n, customer_name=rng.choice(AWKWARD_TEXTS).replace("\r", ""), order_items=rng.choice(["[1]", '[\n"a",\n2\n]'])) for n in range(6)]
+        rows = [
+            order(
+                n,
+                customer_name=rng.choice(AWKWARD_TEXTS).replace("\r", ""),
+                order_items=rng.choice(["[1]", '[\n"a",\n2\n]']),
+            )
+            for n in range(6)
+        ]
         content = csv_bytes(*rows, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         for _ in range(rng.choice([0, 1, 1, 2])):
             at = rng.randrange(len(HEADER) - 5, len(content))
-            content = content[:at] + rng.choice([b'"', b'"', b'""', b",", b"\n", b"", b"x", b"\xe9"]) + content[at + rng.randrange(2) :]
+            content = content[:at] + rng.choice([b'"', b'"', b'""', b",", b"\n", b"", b"x", b"\xe9"]) + content[
+                at + rng.randrange(2) :
+            ]
         files.append(content.replace(b"\n", rng.choice([b"\n", b"\r\n"])))
     return files
 
@@ -112,10 +123,17 @@ def test_one_malformed_record_hides_its_whole_file_but_bad_json_does_not(spark):
 
 
 def test_all_structural_faults_are_counted_and_broken_quoting_counts_once(spark):
-    files = [text_file(HEADER, "short", ROW, "", '"a"b', "short", "short"), text_file("wrong", "short"), text_file(HEADER), b"\xff"]
+    files = [
+        text_file(HEADER, "short", ROW, "", '"a"b', "short", "short"),
+        text_file("wrong", "short"),
+        text_file(HEADER),
+        b"\xff",
+    ]
     failures = validate_structure(*deliveries(spark, {1: files, 2: []}))
     assert failures.count() == 10
-    assert set(bag(failures.where("failures > 0"))) == {(1, "malformed", 3), (1, "header", 1), (1, "no_rows", 1), (1, "encoding", 1), (2, "no_files", 1)}
+    assert set(bag(failures.where("failures > 0"))) == {
+        (1, "malformed", 3), (1, "header", 1), (1, "no_rows", 1), (1, "encoding", 1), (2, "no_files", 1)
+    }
 
 
 def test_a_folder_includes_nested_and_empty_files_but_no_markers(spark, tmp_path):
@@ -128,7 +146,9 @@ def test_a_folder_includes_nested_and_empty_files_but_no_markers(spark, tmp_path
 @pytest.mark.parametrize("lines_per_chunk", [1, 3])
 def test_large_files_cut_anywhere_read_the_same_as_whole_ones(spark, tmp_path, lines_per_chunk):
     long_file = csv_bytes(*[dict.fromkeys(RAW_COLUMNS, text) | {"order_items": "[1]"} for text in AWKWARD_TEXTS * 20])
-    files = [*mutated_files(seed=lines_per_chunk, count=60), codecs.BOM_UTF8 + long_file, long_file[:-1], text_file(HEADER)]
+    files = [
+        *mutated_files(seed=lines_per_chunk, count=60), codecs.BOM_UTF8 + long_file, long_file[:-1], text_file(HEADER)
+    ]
     for number, content in enumerate(files):
         (tmp_path / f"export [{number}].csv").write_bytes(content)
     whole = delivery_at(spark, str(tmp_path)).parts

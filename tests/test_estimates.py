@@ -37,26 +37,41 @@ def test_snapshot_overview(spark, data_dir):
     }
     expected = {}
     for entity, source in columns.items():
-        current, prior = (set(exact(data_dir, f"SELECT {source.format(prefix)}")) - {(None,)} for prefix in ("", "prior_"))
-        expected |= {("current", entity): len(current), ("prior", entity): len(prior), ("both", entity): len(current | prior)}
-    estimates = {(row.scope, row.entity): row.estimate for row in analytics.approx_snapshot_overview(spark, str(data_dir)).collect()}
+        current, prior = (
+            set(exact(data_dir, f"SELECT {source.format(prefix)}")) - {(None,)} for prefix in ("", "prior_")
+        )
+        expected |= {
+            ("current", entity): len(current), ("prior", entity): len(prior), ("both", entity): len(current | prior)
+        }
+    estimates = {
+        (row.scope, row.entity): row.estimate
+        for row in analytics.approx_snapshot_overview(spark, str(data_dir)).collect()
+    }
     assert estimates == pytest.approx(expected, rel=0.03)
 
 
 def test_product_reach(spark, data_dir):
-    sales = "SELECT week_start, product_id, list(customer_id) FROM lines WHERE COLUMNS('^(week_start|product_id|customer_id)$') IS NOT NULL GROUP BY ALL"
+    sales = """
+        SELECT week_start, product_id, list(customer_id) FROM lines
+        WHERE week_start IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+        GROUP BY ALL
+    """
     buyers = {(week, product): customers for week, product, customers in exact(data_dir, sales)}
     rows = analytics.approx_product_reach(spark, str(data_dir)).collect()
     assert sorted(row[:2] for row in rows) == sorted(buyers)
     for week, product, lines, in_week, in_quarter in rows:
-        quarter = {customer for back in range(13) for customer in buyers.get((week - timedelta(weeks=back), product), [])}
+        quarter = {
+            customer for back in range(13) for customer in buyers.get((week - timedelta(weeks=back), product), [])
+        }
         assert lines == len(buyers[week, product])
         assert (in_week, in_quarter) == pytest.approx((len(set(buyers[week, product])), len(quarter)), rel=0.04)
 
 
 def test_order_total_quantiles(spark, data_dir):
     totals = defaultdict(list)
-    for day, total in exact(data_dir, "SELECT order_date, order_total FROM typed WHERE order_date IS NOT NULL AND order_total IS NOT NULL"):
+    for day, total in exact(
+        data_dir, "SELECT order_date, order_total FROM typed WHERE order_date IS NOT NULL AND order_total IS NOT NULL"
+    ):
         totals[day.replace(day=1)].append(total)
         totals[None].append(total)
     rows = analytics.approx_order_total_quantiles(spark, str(data_dir)).collect()
@@ -71,4 +86,6 @@ def test_order_total_quantiles(spark, data_dir):
 
 def test_quantiles_keep_every_digit_of_a_huge_total(spark):
     total = "-9999999999999999.97"
-    assert set(bag(approx_order_total_quantiles(orders_frame(spark, order(order_total=total))), "p50")) == {(Decimal(total),)}
+    assert set(
+        bag(approx_order_total_quantiles(orders_frame(spark, order(order_total=total))), "p50")
+    ) == {(Decimal(total),)}

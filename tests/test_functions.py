@@ -28,23 +28,48 @@ def assert_maps(spark):
 
 
 def test_ids_are_read_from_any_decimal_notation(assert_maps):
-    readable = {"007": 7, " 7\t\n": 7, "+7": 7, "7.0": 7, "7.": 7, "6.5": 7, "-6.5": -7, ".4": 0, "7e2": 700, "9" * 38: 10**38 - 1}
+    readable = {
+        "007": 7,
+        " 7\t\n": 7,
+        "+7": 7,
+        "7.0": 7,
+        "7.": 7,
+        "6.5": 7,
+        "-6.5": -7,
+        ".4": 0,
+        "7e2": 700,
+        "9" * 38: 10**38 - 1,
+    }
     unreadable = dict.fromkeys([None, "", " ", "C7", "7 7", "1_0", "0x7", "NaN", "7d", "٧", "9" * 39, "1e999999999"])
     assert_maps(to_id("text"), readable | unreadable)
 
 
 def test_money_goes_to_the_cent_with_halves_away_from_zero(assert_maps):
-    cases = {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1.0049": Decimal("1.00"), "1,5": None, "9" * 16 + ".995": None}
+    cases = {
+        "1.005": Decimal("1.01"),
+        "-1.005": Decimal("-1.01"),
+        "1.0049": Decimal("1.00"),
+        "1,5": None,
+        "9" * 16 + ".995": None,
+    }
     assert_maps(to_money("text"), cases)
 
 
 def test_days_must_be_real_and_written_in_full(assert_maps):
-    wrong = ["2023-02-29", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00", "0000-01-01", "", None]
+    wrong = [
+        "2023-02-29", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00", "0000-01-01", "", None
+    ]
     assert_maps(to_day("text"), {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min} | dict.fromkeys(wrong))
 
 
 def test_weeks_start_on_monday_across_year_ends(assert_maps):
-    cases = {"2023-01-01": date(2022, 12, 26), "2024-12-29": date(2024, 12, 23), "2024-12-30": date(2024, 12, 30), "1970-01-01": date(1969, 12, 29), None: None}
+    cases = {
+        "2023-01-01": date(2022, 12, 26),
+        "2024-12-29": date(2024, 12, 23),
+        "2024-12-30": date(2024, 12, 30),
+        "1970-01-01": date(1969, 12, 29),
+        None: None,
+    }
     assert_maps(week_start(to_day("text")), cases)
 
 
@@ -60,7 +85,10 @@ def test_phones_lose_quotes_before_they_are_trimmed(assert_maps):
 
 
 def test_emails_must_match_as_a_whole(assert_maps):
-    cases = {" A@Example.TEST ": "a@example.test"} | dict.fromkeys(["a@example", "a@example.test\n", "a b@example.test", "", None])
+    cases = (
+        {" A@Example.TEST ": "a@example.test"}
+        | dict.fromkeys(["a@example", "a@example.test\n", "a b@example.test", "", None])
+    )
     assert_maps(clean_email("text"), cases)
     assert_maps(clean_email(clean_email("text")), cases)
 
@@ -73,7 +101,9 @@ def test_json_must_be_exactly_one_standard_value(assert_maps):
 
 
 def test_only_arrays_have_an_item_count(assert_maps):
-    assert_maps(item_count("order_items"), {"[]": 0, "[null, 5, [1, 2]]": 3, '{"a": 1}': None, '"[1]"': None, "null": None})
+    assert_maps(
+        item_count("order_items"), {"[]": 0, "[null, 5, [1, 2]]": 3, '{"a": 1}': None, '"[1]"': None, "null": None}
+    )
 
 
 def test_the_loader_looks_at_the_array_but_not_into_it(assert_maps):
@@ -131,5 +161,7 @@ def test_header_contract_is_stricter_than_the_casts(spark):
 
 
 def test_digest_tells_boundaries_and_nulls_apart(spark):
-    pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("", ""), ("-1", None), ("1:a", ""), ("", "1:a")]
+    pairs = [
+        ("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("", ""), ("-1", None), ("1:a", ""), ("", "1:a")
+    ]
     assert literal_rows(spark, pairs, "x string, y string").select(digest("x", "y")).distinct().count() == len(pairs)

@@ -55,7 +55,9 @@ def test_product_centrality(spark, contents):
     pairs = subset_counts(contents, 2)
     nodes = sorted({product for pair in pairs for product in pair})
     weights = np.array([[pairs[a, b] + pairs[b, a] for b in nodes] for a in nodes])
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     result = sorted(baskets.product_centrality(basket_lines(spark, contents)).collect())
     assert [row[:2] for row in result] == list(zip(nodes, (weights > 0).sum(axis=0)))
     assert [row.score for row in result] == pytest.approx(scores, rel=1e-7)
@@ -74,7 +76,10 @@ def test_frequent_product_sets(spark, share, needed):
     rng = random.Random(5)
     contents = [rng.sample("abcdefgh", rng.randint(1, 6)) for _ in range(190)] + [[f"rare{n}"] for n in range(10)]
     expected = Counter(
-        ("|".join(subset), size, n, n / 200) for size in range(2, 7) for subset, n in subset_counts(contents, size).items() if n >= needed
+        ("|".join(subset), size, n, n / 200)
+        for size in range(2, 7)
+        for subset, n in subset_counts(contents, size).items()
+        if n >= needed
     )
     assert any(n == needed for _, _, n, _ in expected)
     assert bag(baskets.frequent_product_sets(basket_lines(spark, contents), share)) == expected
@@ -110,9 +115,14 @@ def test_similar_customers_need_both_a_like_name_and_a_like_contact(spark):
         9: (None, "+999-1234-5678", ""),
         10: ("Long" + " name" * 500, "+999-1234-5678", ""),
     }
-    rows = [order(n, customer=n, customer_name=name, customer_phone=phone, customer_email=email) for n, (name, phone, email) in people.items()]
+    rows = [
+        order(n, customer=n, customer_name=name, customer_phone=phone, customer_email=email)
+        for n, (name, phone, email) in people.items()
+    ]
     matches = match_similar_customers(orders_frame(spark, *rows, *rows)).collect()
-    assert sorted((row.customer_id, row.matched_customer_id, row.contact_kind) for row in matches) == [(2, 1, "email"), (3, 1, "phone")]
+    assert sorted((row.customer_id, row.matched_customer_id, row.contact_kind) for row in matches) == [
+        (2, 1, "email"), (3, 1, "phone")
+    ]
     assert all(0.85 < row.similarity < 1 for row in matches)
 
 
@@ -122,4 +132,7 @@ def test_sums_before_carry_over_from_range_to_range(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = with_sums_before(frame, [F.desc("value")], ["parity"], before=F.col("value"))
     groups = [sorted((value for value in values if value % 2 == parity), reverse=True) for parity in (0, 1)]
-    assert bag(result, "value", "before") == Counter(pair for group in groups for pair in zip(group, accumulate(group, initial=0)))
+    assert (
+        bag(result, "value", "before")
+        == Counter(pair for group in groups for pair in zip(group, accumulate(group, initial=0)))
+    )

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.analytics.customers import rfm_measures
 from ordermill.learning.anomalies import unusual_orders
 from ordermill.learning.forecast import forecast_weekly_units
 from ordermill.learning.recommendations import recommend_products
 from ordermill.learning.repeat_purchase import repeat_purchase_scores
 from ordermill.learning.segments import MEASURES, customer_segments
-from ordermill.analytics.customers import rfm_measures
 from ordermill.queries import learning
 from ordermill.queries.inputs import read_headers, read_lines
 from tests.builders import bag, item, lines_frame, order, orders_frame, raw_frame
@@ -25,24 +25,38 @@ def data_dir(request, data_root) -> str:
 
 def area_under_curve(scores, outcomes) -> float:
     positives = outcomes.sum()
-    return (scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
+    return (
+        (scores.rank()[outcomes == 1].sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
+    )
 
 
 def test_forecast_beats_repeating_last_week_without_seeing_the_future(spark, data_dir):
     forecast = learning.forecast_weekly_units(spark, data_dir)
-    learned, naive = forecast.agg(*[F.sum(F.abs(F.col(name) - F.col("actual_units"))) for name in ("forecast_units", "naive_units")]).first()
+    learned, naive = forecast.agg(
+        *[F.sum(F.abs(F.col(name) - F.col("actual_units"))) for name in ("forecast_units", "naive_units")]
+    ).first()
     assert learned < 0.9 * float(naive)
     past = read_lines(spark, data_dir).where(F.col("order_date") < learning.FIRST_FORECAST_WEEK)
-    assert bag(forecast_weekly_units(past, learning.FIRST_FORECAST_WEEK).drop("actual_units")) == bag(forecast.drop("actual_units"))
+    assert (
+        bag(forecast_weekly_units(past, learning.FIRST_FORECAST_WEEK).drop("actual_units"))
+        == bag(forecast.drop("actual_units"))
+    )
 
 
 def test_forecast_covers_the_products_of_the_last_364_days_and_ignores_a_spike(spark):
     monday = date(2025, 6, 2)
-    rows = [order(week, item("steady", 1111 if week == 1 else 3), day=monday - timedelta(weeks=week)) for week in range(30)]
-    rows += [order(40, item("just in"), day=monday - timedelta(days=364)), order(41, item("too old"), day=monday - timedelta(days=365))]
+    rows = [
+        order(week, item("steady", 1111 if week == 1 else 3), day=monday - timedelta(weeks=week)) for week in range(30)
+    ]
+    rows += [
+        order(40, item("just in"), day=monday - timedelta(days=364)),
+        order(41, item("too old"), day=monday - timedelta(days=365)),
+    ]
     rows += [order(42, item("new"), day=monday), order(43, item("returned", -1), day="2025-05-01"), order(44, day=None)]
     forecast = forecast_weekly_units(lines_frame(spark, *rows), monday)
-    assert bag(forecast.drop("week_start")) == {("steady", 3, 1111, 3): 1, ("steady", 3, 1111, 0): 3, ("just in", 0, 0, 0): 4}
+    assert bag(forecast.drop("week_start")) == {
+        ("steady", 3, 1111, 3): 1, ("steady", 3, 1111, 0): 3, ("just in", 0, 0, 0): 4
+    }
 
 
 def test_repeat_scores_rank_and_calibrate_without_seeing_the_future(spark, data_dir):
@@ -57,8 +71,20 @@ def test_repeat_scores_rank_and_calibrate_without_seeing_the_future(spark, data_
 
 
 def test_repeat_scores_with_too_little_history_to_learn_from(spark):
-    days = [(1, "2025-03-31"), (1, "2025-06-29"), (2, "2025-03-01"), (2, "2025-06-30"), (3, "2025-04-01"), (4, None), ("x", "2025-03-01")]
-    scores = sorted(repeat_purchase_scores(orders_frame(spark, *[order(customer=c, day=day) for c, day in days]), date(2025, 4, 1)).collect())
+    days = [
+        (1, "2025-03-31"),
+        (1, "2025-06-29"),
+        (2, "2025-03-01"),
+        (2, "2025-06-30"),
+        (3, "2025-04-01"),
+        (4, None),
+        ("x", "2025-03-01"),
+    ]
+    scores = sorted(
+        repeat_purchase_scores(
+            orders_frame(spark, *[order(customer=c, day=day) for c, day in days]), date(2025, 4, 1)
+        ).collect()
+    )
     assert [(row.customer_id, row.recency_days, row.ordered_again) for row in scores] == [(1, 1, 1), (2, 31, 0)]
     assert 1 > scores[0].score > scores[1].score > 0
 
@@ -83,10 +109,14 @@ def test_recommendations_get_more_hits_than_the_best_sellers(spark, data_dir):
     lines = read_lines(spark, data_dir).select("customer_id", "product_id", "order_date").dropna().toPandas()
     is_past = lines.order_date < learning.HELD_OUT_FROM
     owned, later = (part.groupby("customer_id").product_id.agg(set) for part in (lines[is_past], lines[~is_past]))
-    popular = list(lines[is_past].groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    popular = list(
+        lines[is_past].groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index
+    )
     baseline = {customer: [product for product in popular if product not in has][:5] for customer, has in owned.items()}
 
-    by_customer = learning.recommend_products(spark, data_dir).toPandas().sort_values("place").groupby("customer_id").agg(list)
+    by_customer = (
+        learning.recommend_products(spark, data_dir).toPandas().sort_values("place").groupby("customer_id").agg(list)
+    )
     assert set(by_customer.index) == set(owned.index)
     for customer, places, products, scores in by_customer.itertuples():
         assert places == list(range(1, len(baseline[customer]) + 1))
@@ -103,19 +133,34 @@ def test_recommendations_reach_the_end_of_the_catalogue(spark):
     products = [f"p{n}" for n in range(40)]
     owned = {1: products, 2: products[:-2], 3: products[:-5], 4: products[-1:], "x": ["unowned"]}
     lines = lines_frame(spark, *[order(1, *map(item, has), customer=customer) for customer, has in owned.items()])
-    picks = dict(recommend_products(lines).groupBy("customer_id").agg(F.sort_array(F.collect_list("product_id"))).collect())
+    picks = dict(
+        recommend_products(lines).groupBy("customer_id").agg(F.sort_array(F.collect_list("product_id"))).collect()
+    )
     assert len(picks.pop(4)) == 5
     assert picks == {2: products[-2:], 3: products[-5:]}
 
 
 def test_unusual_orders_are_judged_against_their_customer_and_products(spark):
     rng = random.Random(8)
-    usual = [order(n, item("A", rng.randint(1, 2), 10), item("B", rng.randint(1, 2), 100), customer=n % 40) for n in range(1500)]
+    usual = [
+        order(n, item("A", rng.randint(1, 2), 10), item("B", rng.randint(1, 2), 100), customer=n % 40)
+        for n in range(1500)
+    ]
     wholesale = [order(n, item("A", 8, 10), item("B", 8, 100), customer=99) for n in range(2000, 2030)]
-    slips = [order(3000, item("B", 1, 100), item("A", 111_111, 10)), order(3001, item("B", 1, 1)), order(3002, item("A", 8, 10))]
+    slips = [
+        order(3000, item("B", 1, 100), item("A", 111_111, 10)),
+        order(3001, item("B", 1, 1)),
+        order(3002, item("A", 8, 10)),
+    ]
     quarantined = order(4000, item("A", 1111, 10), order_total="1")
-    scored = {row.order_id: row for row in unusual_orders(raw_frame(spark, *usual, *wholesale, *slips, quarantined)).collect()}
-    flagged = {order_id: (row.reason, row.line_number, row.decides_top_seller) for order_id, row in scored.items() if row.is_unusual}
+    scored = {
+        row.order_id: row for row in unusual_orders(raw_frame(spark, *usual, *wholesale, *slips, quarantined)).collect()
+    }
+    flagged = {
+        order_id: (row.reason, row.line_number, row.decides_top_seller)
+        for order_id, row in scored.items()
+        if row.is_unusual
+    }
     assert flagged == {3000: ("quantity", 1, True), 3001: ("price", 0, False)}
     assert scored[3002].score > scored[2000].score + 2
     assert len(scored) == 1533

@@ -57,19 +57,25 @@ def test_a_candidate_with_the_wrong_count_is_discarded(spark, store):
     assert publish_snapshot(store, raw_frame(spark, order(1)), 1) == (1, 1, 1)
     with pytest.raises(CountMismatchError, match="rows_written=1"):
         publish_snapshot(store, raw_frame(spark, order(2)), 2)
-    with patch.object(Draft, "read", lambda *_: raw_frame(spark)), pytest.raises(CountMismatchError, match="rows_read_back=0"):
+    with patch.object(Draft, "read", lambda *_: raw_frame(spark)), pytest.raises(
+        CountMismatchError, match="rows_read_back=0"
+    ):
         publish_snapshot(store, raw_frame(spark, order(2)), 1)
     assert bag(store.read(RAW_TABLE), "order_id") == {("1",): 1}
     assert len(store.data.child_names()) == 1
 
 
 def test_load_report_follows_request_order_and_resumes_after_a_stop(spark, warehouse):
-    requests = deliveries(spark, {9: [], 8: [OLD, NEW], 7: [UNREADABLE], 6: [NEW, OLD], 5: [NEW, OLD, OLD], 4: [OLD]}, validate_only=[4])
+    requests = deliveries(
+        spark, {9: [], 8: [OLD, NEW], 7: [UNREADABLE], 6: [NEW, OLD], 5: [NEW, OLD, OLD], 4: [OLD]}, validate_only=[4]
+    )
     with stopping_at_publish(3):
         load_report(requests, warehouse)
     assert warehouse.raw.read(RAW_TABLE).count() == 3
     for _ in range(2):
-        assert bag(load_report(requests, warehouse), "load_id", "status", "rows_loaded", "live_load_id", "is_repeat") == Counter(
+        assert bag(
+            load_report(requests, warehouse), "load_id", "status", "rows_loaded", "live_load_id", "is_repeat"
+        ) == Counter(
             [
                 (9, "rejected", None, None, False),
                 (8, "published", 3, 8, False),

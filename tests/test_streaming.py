@@ -26,7 +26,10 @@ SET_ASIDE = {
 def arrivals(spark, tmp_path):
     """A data folder that gets a third of its feed and of its files at each step."""
     write_dirty_tables(tmp_path / "all", seed=4)
-    rows = {table: pq.read_table(tmp_path / "all" / f"{table}.parquet").to_pylist() for table in ("raw_orders", "order_feed", "snapshot_files")}
+    rows = {
+        table: pq.read_table(tmp_path / "all" / f"{table}.parquet").to_pylist()
+        for table in ("raw_orders", "order_feed", "snapshot_files")
+    }
     folder = tmp_path / "arriving"
     write_rows(folder, "raw_orders", rows.pop("raw_orders"))
     for arriving in rows.values():
@@ -42,7 +45,14 @@ def arrivals(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_snapshot_files", "stream_current_orders", "stream_dim_customer", "stream_weekly_product", "stream_feed_quality"]
+    "name",
+    [
+        "stream_snapshot_files",
+        "stream_current_orders",
+        "stream_dim_customer",
+        "stream_weekly_product",
+        "stream_feed_quality",
+    ],
 )
 def test_stops_before_and_after_publishing_change_nothing(spark, store, arrivals, name):
     job, target = named_queries()[name], str(store.root)

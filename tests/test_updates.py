@@ -22,7 +22,9 @@ def data_dir(spark, tmp_path_factory):
 
 def test_snapshot_diff_compares_multisets_of_exact_texts(spark):
     prior = raw_frame(spark, order(1), order(2), order(3), order(4, customer_phone=None), order(5), order("x"))
-    current = raw_frame(spark, order(1), order(2), order(2), order("03", day="2024-01-04"), order(4, customer_phone=""), order(6))
+    current = raw_frame(
+        spark, order(1), order(2), order(2), order("03", day="2024-01-04"), order(4, customer_phone=""), order(6)
+    )
     assert sorted(bag(changes.snapshot_diff(prior, current))) == [
         (2, "changed", 1, 2, ""),
         (3, "changed", 1, 1, "order_id,order_date"),
@@ -70,5 +72,7 @@ def test_incremental_refresh_renames_everywhere_but_rewrites_touched_weeks_only(
         stored_weekly.refresh_weekly_incremental(store, *snapshots)
     report = stored_weekly.refresh_weekly_incremental(store, *snapshots)
     assert bag(report.drop("refreshed")) == bag(weekly_report(lines_frame(spark, *current)))
-    assert bag(report.where(F.col("product_id") == "A"), "product_name", "refreshed") == {("New", False): 12, ("New", True): 1}
+    assert bag(report.where(F.col("product_id") == "A"), "product_name", "refreshed") == {
+        ("New", False): 12, ("New", True): 1
+    }
     assert files_before & set(store.read(stored_weekly.WEEKLY_LEDGER).inputFiles())
