@@ -73,7 +73,7 @@ def product_centrality(order_items: DataFrame, damping: float = 0.85) -> DataFra
     neighbours = (
         lookup(graph.links, sizes, ["pool"])
         .groupBy("node")
-        .agg(F.sum(F.col("news") * F.col("count")).alias("neighbours"))
+        .agg(F.sum(F.col("unit_weight") * F.col("count")).alias("neighbours"))
     )
     return neighbours.join(graph.page_rank(damping), "node").withColumnRenamed("node", "product_id")
 
@@ -134,31 +134,29 @@ def _co_purchase_graph(baskets: Baskets) -> PooledGraph:
     """The products as a graph in which each shared basket adds one to an edge's weight.
 
     Two products meet in the home of the one, in the home of the other, or away from both, and only the last has to
-    be listed pair by pair. ``news`` is a link's weight if each neighbour is to count just once.
+    be listed pair by pair. ``unit_weight`` is a link's weight if each neighbour is to count just once.
     """
     residents = baskets.products.select("product_id", "home.order_id")
-    visitors = materialize(
-        lookup(
-            baskets.visits().select("product_id", "basket.order_id"),
-            residents.select("order_id").distinct(),
-            ["order_id"],
-            "left_semi",
-        )
-    )
+    visits = baskets.visits().select("product_id", "basket.order_id")
+    visitors = materialize(lookup(visits, residents.select("order_id").distinct(), ["order_id"], "left_semi"))
 
     def pool(kind: str, key: str) -> Column:
         return F.concat(F.lit(f"{kind} "), F.col(key).cast("string")).alias("pool")
 
-    def link(node: str, to: Column, weight: Column | int = 1, news: Column | int = 1) -> Column:
-        return F.struct(F.col(node).alias("node"), to, F.lit(weight).alias("weight"), F.lit(news).alias("news"))
+    def link(node: str, to: Column, weight: Column | int = 1, unit_weight: Column | int = 1) -> Column:
+        return F.struct(
+            F.col(node).alias("node"), to, F.lit(weight).alias("weight"), F.lit(unit_weight).alias("unit_weight")
+        )
 
     itself, everyone, at_home = pool("product", "product_id"), pool("basket", "order_id"), pool("residents", "order_id")
     pools = [
         residents.select("product_id", F.explode(F.array(itself, everyone, at_home)).alias("pool")),
         visitors.select("product_id", everyone),
     ]
-    is_news = (~F.col("share_home")).cast("int")
-    both_ways = [link(f"product_{a}", pool("product", f"product_{b}"), F.col("away"), is_news) for a, b in ("ab", "ba")]
+    only_away = (~F.col("share_home")).cast("int")
+    both_ways = [
+        link(f"product_{a}", pool("product", f"product_{b}"), F.col("away"), only_away) for a, b in ("ab", "ba")
+    ]
     links = [
         residents.select(F.inline(F.array(link("product_id", everyone), link("product_id", itself, -1, -1)))),
         visitors.select(F.inline(F.array(link("product_id", at_home)))),

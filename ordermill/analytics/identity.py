@@ -55,11 +55,8 @@ def match_similar_customers(staged_orders: DataFrame) -> DataFrame:
     links = lookup(blocks, earliest, ["contact_key", "name_key"]).select("account", "match")
     matches = links.where(F.col("account.customer_id") != F.col("match.customer_id")).distinct()
     described = profiles.select("account", F.struct("*"))
-    return _best_evidence(
-        lookup(
-            lookup(matches, described.toDF("account", "own"), ["account"]), described.toDF("match", "other"), ["match"]
-        )
-    )
+    matches = lookup(matches, described.toDF("account", "own"), ["account"])
+    return _best_evidence(lookup(matches, described.toDF("match", "other"), ["match"]))
 
 
 def _profiles(staged_orders: DataFrame) -> DataFrame:

@@ -6,19 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.frames import having_values, join_null_safe, lookup
 from ordermill.functions.periods import month_start, week_start
 from ordermill.operators.weekly import WEEKLY_KEY, top_sellers, weekly_figures, weekly_revenue
-from ordermill.schema import REVENUE_SUM
+from ordermill.schema import QUANTITY_SUM, REVENUE_SUM
 from ordermill.sources.scratch import materialize
 
-# The grains of the rollup, by name.
-GRAINS = {
-    "all": (),
-    "year": ("year",),
-    "month": ("month",),
-    "product": ("product_id",),
-    "year_product": ("year", "product_id"),
-    "month_product": ("month", "product_id"),
-}
-
 
 def weekly_order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Orders, customers and sales per week. Each fact is summed on its own, so no header counts once per line."""
@@ -48,20 +38,45 @@ def monthly_top_sellers(order_items: DataFrame) -> DataFrame:
 
 
 def sales_rollup(order_items: DataFrame) -> DataFrame:
-    """Sales at each of ``GRAINS``. Orders and customers are counted anew at every grain, as they don't add up."""
-    lines = having_values(order_items, "order_date", "product_id").withColumns(
-        {"year": F.trunc("order_date", "year"), "month": month_start("order_date")}
+    """Sales of all time, each year and each month, in total and per product: six values of ``grain``.
+
+    Distinct orders and customers don't add up over months, but *first appearances* in the year or ever do. Marking
+    those once gives every period its exact counts, where grouping sets would shuffle each line 18 times.
+    """
+    lines = having_values(order_items, "order_date", "product_id").withColumn("month", month_start("order_date"))
+    appearances = (
+        lines.unpivot(["month", "product_id", "quantity", "line_revenue"], ["order_id", "customer_id"], "of", "id")
+        .withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
+        .groupBy((F.col("of") == "order_id").alias("is_order"), "id", "product_id", "month")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
+    )
+    last_seen = F.lag("month").over(Window.partitionBy("id", "product_id", "is_order").orderBy("month"))
+    # The longest of the three periods below in which this is the id's first month.
+    first_in = F.when(last_seen.isNull(), 2).when(F.year(last_seen) < F.year("month"), 1).otherwise(0)
+    months = (
+        appearances.withColumn("first_in", first_in)
+        .groupBy("month", "product_id", "is_order", "first_in")
+        .agg(F.count("id").alias("ids"), *[F.sum(name).alias(name) for name in ("lines", "units", "revenue")])
     )
-    dimensions = ("year", "month", "product_id")
-    totals = lines.groupingSets(list(GRAINS.values()), *dimensions).agg(
-        F.count("*").alias("lines"), *weekly_figures(), F.count_distinct("customer_id").alias("customer_count")
+    starts = F.array("month", F.trunc("month", "year"), F.lit(None))
+    grains = F.when(F.isnull("product_id"), F.lit(["month", "year", "all"])).otherwise(
+        F.lit(["month_product", "year_product", "product"])
     )
-    filled = F.array_compact(F.array(*[F.when(F.col(name).isNotNull(), name) for name in dimensions]))
-    grain = F.coalesce(*[F.when(filled == F.lit(list(names)), grain) for grain, names in GRAINS.items()])
-    return totals.select(
-        grain.alias("grain"),
-        F.coalesce("month", "year").alias("period_start"),
-        *("product_id", "lines", "units_sold", "revenue", "order_count", "customer_count"),
+    is_order, is_first = F.col("is_order"), F.col("first_in") >= F.col("period")
+
+    def total(name: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(name)))
+
+    return (
+        months.select("*", F.posexplode(starts).alias("period", "period_start"))
+        .groupBy(F.get(grains, "period").alias("grain"), "period_start", "product_id")
+        .agg(
+            total("lines", is_order).alias("lines"),
+            total("units", is_order).cast(QUANTITY_SUM).alias("units_sold"),
+            total("revenue", is_order).cast(REVENUE_SUM).alias("revenue"),
+            total("ids", is_order & is_first).alias("order_count"),
+            total("ids", ~is_order & is_first).alias("customer_count"),
+        )
     )
 
 

@@ -41,11 +41,9 @@ def unusual_orders(raw: DataFrame, prior: DataFrame | None = None, threshold: fl
     if prior is not None:
         rows = rows.unionByName(labelled(withdrawn_orders(prior, raw), is_withdrawn=True))
     is_accepted = ~F.col("quarantined")
+    lines = stg_order_items(screen_orders(rows), "is_withdrawn", "quarantined", "order_total")
     lines, overall = materialize_observing(
-        stg_order_items(screen_orders(rows), "is_withdrawn", "quarantined", "order_total").drop(
-            "order_item_id", "product_name"
-        ),
-        log_quantity=F.avg(F.when(is_accepted, F.log("quantity"))),
+        lines.drop("order_item_id", "product_name"), log_quantity=F.avg(F.when(is_accepted, F.log("quantity")))
     )
     orders = materialize(_orders_against_products(lines.where(is_accepted), overall["log_quantity"]))
     surprises, stats = materialize_observing(

@@ -10,6 +10,7 @@ from ordermill.frames import filter_in_place, join_null_safe, lookup, side_by_si
 from ordermill.functions.items import item_count
 from ordermill.functions.rules import TOTAL_TOLERANCE, bad_item_flags, has_bad_header, has_no_items, totals_disagree
 from ordermill.operators.weekly import WEEKLY_KEY, weekly_figures
+from ordermill.sources.scratch import materialize
 
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -115,7 +116,7 @@ def check_weekly_results(order_items: DataFrame, weekly: DataFrame) -> DataFrame
     A null week or product matches nothing and is therefore always reported. Names aren't compared.
     """
     monday = F.date_sub("order_date", F.weekday("order_date"))
-    sales = order_items.groupBy(monday.alias("week_start"), "product_id").agg(*weekly_figures())
+    sales = materialize(order_items.groupBy(monday.alias("week_start"), "product_id").agg(*weekly_figures()))
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc_nulls_last("revenue")))
     first = sales.withColumn("place", place).where(F.col("place") == 1)
     to_beat = first.select("week_start", F.col("revenue").alias("to_beat"))

@@ -76,6 +76,5 @@ def verify_week_leaderboard(order_items: DataFrame, products: DataFrame, week: d
     levels = report.groupBy("revenue").count()
     places = with_sums_before(levels, [F.desc_nulls_last("revenue")], ahead=F.col("count"))
     placed = join_null_safe(report, places, ["revenue"], "left")
-    return placed.select(
-        *WEEKLY_COLUMNS, (F.col("ahead") + 1).cast("int").alias("place")
-    ).orderBy("place", "product_id")
+    place = (F.col("ahead") + 1).cast("int").alias("place")
+    return placed.select(*WEEKLY_COLUMNS, place).orderBy("place", "product_id")

@@ -78,6 +78,11 @@ def weekly_revenue(lines: DataFrame) -> DataFrame:
     return weekly_sales(lines).select(*WEEKLY_KEY, "revenue")
 
 
+def weekly_flags(lines: DataFrame) -> DataFrame:
+    """The report's keys, revenue and top-seller flag, without the order counts and names that cost the most."""
+    return flag_top_sellers(materialize(weekly_revenue(lines)))
+
+
 def agg_weekly_product(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """The report over a line fact and a product dimension.
 

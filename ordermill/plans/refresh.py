@@ -23,12 +23,10 @@ def refresh_warehouse(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame
     them newest first ends in the same state as applying each in turn, without building marts that would be
     replaced at once. Check results are kept per load in the audit table ``check_results``.
     """
+    served = warehouse.marts.current().marks.get("checked_load")
+    failed = warehouse.audit.current().marks.get("failed_loads", [])
     for load in reversed(load_latest(deliveries, warehouse)):
-        if load.key in warehouse.audit.current().marks.get("failed_loads", []):
-            continue
-        if load.key == warehouse.marts.current().marks.get("checked_load") or _build_and_test(
-            load, deliveries, warehouse
-        ):
+        if load.key == served or (load.key not in failed and _build_and_test(load, deliveries, warehouse)):
             break
     warehouse.register()
     return served_weekly_view(warehouse)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import profiling, verification
 from ordermill.operators.models import Models
-from ordermill.operators.weekly import weekly_report
+from ordermill.operators.weekly import weekly_flags, weekly_sales
 from ordermill.plans import build, reports
 from ordermill.queries.inputs import CURRENT, PRIOR, open_store, open_warehouse, read_lines, read_orders, read_raw
 from ordermill.queries.modelling import stg_customers
@@ -96,14 +96,13 @@ def repeated_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the raw snapshot and of its two dimensions and two facts."""
-    return verification.verify_row_counts(
-        Models(read_raw(spark, data_dir), stg_order_items=read_lines(spark, data_dir))
-    )
+    models = Models(read_raw(spark, data_dir), stg_order_items=read_lines(spark, data_dir))
+    return verification.verify_row_counts(models.prepared("dim_product", "dim_customer"))
 
 
 def verify_week_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the weeks and the rows of the weekly report."""
-    return verification.verify_week_coverage(weekly_report(read_lines(spark, data_dir)))
+    return verification.verify_week_coverage(weekly_sales(read_lines(spark, data_dir)))
 
 
 def verify_missing_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +112,7 @@ def verify_missing_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_winning_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each product's flagged weeks in the weekly report with its wins in the raw snapshot."""
-    weekly = weekly_report(read_lines(spark, data_dir))
+    weekly = weekly_flags(read_lines(spark, data_dir))
     return verification.compare_winning_weeks(weekly, profile_winning_weeks(spark, data_dir))
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.frames import labelled, union_all
+from ordermill.frames import labelled
 from ordermill.operators import check_suite, checks, screening
 from ordermill.operators.feed import CHANGE_TYPES
 from ordermill.operators.models import Models
-from ordermill.operators.weekly import weekly_report
+from ordermill.operators.weekly import weekly_flags, weekly_report
 from ordermill.plans import quarantine
 from ordermill.queries.inputs import (
     CURRENT,
@@ -19,7 +19,6 @@ from ordermill.queries.inputs import (
     read_raw,
 )
 from ordermill.session import in_parallel
-from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import read_table
 
 
@@ -40,19 +39,19 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the foreign keys that would have no parent if their parent table were still the prior snapshot's."""
-    children, parents = in_parallel(
+    children = Models(read_raw(spark, data_dir))
+    parents = Models(read_raw(spark, data_dir, PRIOR), stg_order_items=read_lines(spark, data_dir, PRIOR))
+    in_parallel(
         spark,
-        lambda: read_models(spark, data_dir).prepared("agg_weekly_product"),
-        lambda: Models(read_raw(spark, data_dir, PRIOR), stg_order_items=read_lines(spark, data_dir, PRIOR)).prepared(
-            "dim_product", "stg_customers"
-        ),
+        lambda: children.prepared("agg_weekly_product"),
+        lambda: parents.prepared("dim_product", "dim_customer"),
     )
     return check_suite.orphaned_keys(children, parents)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the top-seller flags and the feed's change types that aren't among the allowed values."""
-    models = Models(read_raw(spark, data_dir), agg_weekly_product=weekly_report(read_lines(spark, data_dir)))
+    models = Models(read_raw(spark, data_dir), agg_weekly_product=weekly_flags(read_lines(spark, data_dir)))
     unknown_types = checks.check_accepted_values(read_table(spark, data_dir, "order_feed"), "change_type", CHANGE_TYPES)
     in_feed = check_suite.as_listing(unknown_types, "order_feed", "change_type", "bad_value")
     return check_suite.unaccepted_values(models).unionByName(in_feed)
@@ -86,22 +85,17 @@ def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the snapshot's row counts against its own facts and against the prior snapshot's, which are stale."""
     source = read_orders(spark, data_dir)
-    return union_all(
-        labelled(
-            checks.check_source_counts(
-                source, read_headers(spark, data_dir, snapshot), read_lines(spark, data_dir, snapshot)
-            ),
-            facts=facts,
-        )
-        for facts, snapshot in (("current", CURRENT), ("prior", PRIOR))
-    )
+
+    def against(snapshot: str) -> DataFrame:
+        facts = read_headers(spark, data_dir, snapshot), read_lines(spark, data_dir, snapshot)
+        return checks.check_source_counts(source, *facts)
+
+    return labelled(against(CURRENT), facts="current").unionByName(labelled(against(PRIOR), facts="prior"))
 
 
 def check_weekly_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where the prior snapshot's weekly report disagrees with figures recomputed from the current lines."""
-    lines = read_lines(spark, data_dir).select("order_date", "product_id", "order_id", "quantity", "line_revenue")
-    inputs = in_parallel(spark, lambda: materialize(lines), lambda: weekly_report(read_lines(spark, data_dir, PRIOR)))
-    return checks.check_weekly_results(*inputs)
+    return checks.check_weekly_results(read_lines(spark, data_dir), weekly_report(read_lines(spark, data_dir, PRIOR)))
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -30,13 +30,9 @@ def delivery_at(
 
     # A scan passes over files without bytes, but they too must get their load rejected.
     scanned = {_plain_path(name) for name in sizes}
-    empty = [(name, b"") for name in scan.inputFiles() if _plain_path(name) not in scanned]
-    whole = union_all(
-        [
-            files.where(F.col("length") <= whole_file_bytes),
-            literal_rows(spark, empty, "file_name string, content binary"),
-        ]
-    )
+    unscanned = [(name, b"") for name in scan.inputFiles() if _plain_path(name) not in scanned]
+    empty = literal_rows(spark, unscanned, "file_name string, content binary")
+    whole = union_all([files.where(F.col("length") <= whole_file_bytes), empty])
     parts = [file_parts(whole.withColumns(ids))]
     if large := {name: size for name, size in sizes.items() if size > whole_file_bytes}:
         parts.append(large_file_parts(spark, large).withColumns(ids))

@@ -114,14 +114,14 @@ def _placements(chunks: DataFrame) -> DataFrame:
     starts_inside = F.col("starts_inside")
     actual = F.when(starts_inside, F.col("inside")).otherwise(F.col("between"))
     is_undecodable = actual["records"].isNull()
+    records_ended = F.coalesce(F.sum(actual["records"]).over(earlier), F.lit(0))
     return (
         chunks.withColumn("flips", F.count_if(if_between & ~if_inside).over(earlier))
         .withColumn("starts_inside", (flips + F.coalesce(settled, F.lit(0))) % 2 == 1)
         .withColumn("begins_part", is_undecodable | ~starts_inside | (actual["records"] > 0))
         .withColumns(
             {
-                "first_record": F.coalesce(F.sum(actual["records"]).over(earlier), F.lit(0))
-                + starts_inside.cast("int"),
+                "first_record": records_ended + starts_inside.cast("int"),
                 "previous_part": F.max(F.when(F.col("begins_part"), F.col("chunk"))).over(earlier),
                 "is_needed": is_undecodable | (F.count_if(is_undecodable | actual["is_broken"]).over(earlier) == 0),
             }

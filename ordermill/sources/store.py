@@ -51,6 +51,10 @@ class Release:
         paths = self._entry(table)["paths"]
         return f"{self._store.data}/{paths[0] if len(paths) == 1 else '{' + ','.join(paths) + '}'}"
 
+    def folders(self) -> set[str]:
+        """The names of the data folders that hold rows of this release."""
+        return {path.partition("/")[0] for entry in self._tables.values() for path in entry["paths"]}
+
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise LookupError(f"No table {table} has been published in {self._store.root}")
@@ -153,6 +157,21 @@ class TableStore:
             in_parallel(self.spark, *[partial(draft.write, table, rows) for table, rows in tables.items()])
             draft.publish()
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small merges or appends have scattered, without changing its rows."""
+        with self.draft() as draft:
+            draft.write(table, draft.read(table).hint("rebalance"))
+            draft.publish()
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current release doesn't use, for a retention job to remove in its own time.
+
+        They stem from earlier releases, or from jobs that were killed. Drafts that may still be running are left out.
+        """
+        release = self.current()
+        finished = {name for name in self.data.child_names() if int(name.partition("-")[0]) <= release.number}
+        return [f"{self.data}/{name}" for name in sorted(finished - release.folders())]
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Begin the next release. Its files are discarded unless the block publishes it."""

@@ -31,8 +31,9 @@ def spread_for_parsing(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks >= 2 * splits else scan
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read an input table as a stream of its Parquet files, present and future."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """Read an input table as a stream of its Parquet files, present and future, in micro-batches of bounded size."""
+    # By default Spark would skip a file that is moved in with a modification time over a week old.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A file stream takes a folder or a glob. As a glob, the table may also be a single file.
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))

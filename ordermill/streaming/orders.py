@@ -1,15 +1,18 @@
 """Tables that follow the order feed: a log of all lines, the current orders and the current customers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.frames import latest_by, literal_rows
+from ordermill.frames import latest_by, literal_rows, union_all
 from ordermill.operators import feed, staging
 from ordermill.operators.marts import LINE_FACT_COLUMNS
 from ordermill.plans.merge import UNUSABLE_MESSAGES
 from ordermill.schema import FEED_SCHEMA
 from ordermill.session import in_parallel
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Draft, TableStore
 from ordermill.streaming.runner import no_rows_of, start_into_store, triggered
 
@@ -59,10 +62,8 @@ def stream_dim_customer(
     An order counts even if it is corrected or removed afterwards, and no removal removes a customer.
     """
     if store.is_empty():
-        unversioned = raw.withColumns(
-            {name: F.lit(None).cast(messages.schema[name].dataType) for name in feed.VERSION_ORDER}
-        )
-        store.replace(**{CURRENT_CUSTOMERS: _latest_observations(staging.stg_orders(unversioned))})
+        unversioned = staging.stg_orders(union_all([raw, no_rows_of(messages)]))
+        store.replace(**{CURRENT_CUSTOMERS: _latest_observations(_observations(unversioned))})
     return start_into_store(messages, store, _upsert_customers, interval)
 
 
@@ -90,25 +91,29 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return per_order.select("order_id", "latest.*", "versions")
 
 
+def _upsert(draft: Draft, table: str, key: str, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Combine the arrived rows with the stored ones of the same keys, and store the outcome in their place."""
+    arrived = materialize(combine(arrived))
+    known = draft.read(table).join(arrived, key, "left_semi")
+    draft.replace_keys(table, arrived.select(key), combine(known.unionByName(arrived)))
+
+
 def _upsert_orders(draft: Draft, new_messages: DataFrame) -> None:
-    arrived = _order_versions(new_messages)
-    keys = arrived.select("order_id").distinct()
-    known = draft.read(CURRENT_ORDERS).join(keys, "order_id", "left_semi")
     in_parallel(
         new_messages.sparkSession,
-        lambda: draft.replace_keys(CURRENT_ORDERS, keys, _latest_versions(known.unionByName(arrived))),
+        lambda: _upsert(draft, CURRENT_ORDERS, "order_id", _order_versions(new_messages), _latest_versions),
         lambda: draft.append(UNUSABLE_MESSAGES, feed.unusable_messages(new_messages)),
     )
 
 
-def _latest_observations(orders: DataFrame) -> DataFrame:
-    observations = staging.clean_contacts(orders.where(F.col("customer_id").isNotNull()))
+def _observations(orders: DataFrame) -> DataFrame:
+    return staging.clean_contacts(orders.where(F.col("customer_id").isNotNull()))
+
+
+def _latest_observations(observations: DataFrame) -> DataFrame:
     return latest_by(observations, ["customer_id"], _OBSERVATION_PREFERENCE)
 
 
 def _upsert_customers(draft: Draft, messages: DataFrame) -> None:
-    arrived = _latest_observations(feed.usable_messages(messages).where(feed.is_upsert()))
-    keys = arrived.select("customer_id")
-    known = draft.read(CURRENT_CUSTOMERS).join(keys, "customer_id", "left_semi")
-    latest = latest_by(known.unionByName(arrived), ["customer_id"], _OBSERVATION_PREFERENCE)
-    draft.replace_keys(CURRENT_CUSTOMERS, keys, latest)
+    upserts = feed.usable_messages(messages).where(feed.is_upsert())
+    _upsert(draft, CURRENT_CUSTOMERS, "customer_id", _observations(upserts), _latest_observations)

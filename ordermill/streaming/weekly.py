@@ -71,12 +71,9 @@ def _with_live_latest_lines(ledger: DataFrame, changed_orders: DataFrame, lines:
     Unlike a sum, a maximum can't be taken back, so for those rows alone it is found again among ``lines``.
     """
     owned = ledger.withColumn("order_id", F.col("latest_line.order_id"))
-    marked = lookup(owned, changed_orders.withColumn("is_stale", F.lit(True)), ["order_id"])
-    kept = marked.withColumn("latest_line", F.when(F.isnull("is_stale"), F.col("latest_line")))
+    marked = materialize(lookup(owned, changed_orders.withColumn("is_stale", F.lit(True)), ["order_id"]))
+    kept = marked.withColumn("latest_line", F.when(F.isnull("is_stale"), F.col("latest_line"))).select(*ledger.columns)
+    stale_keys = materialize(marked.where("is_stale").select(*weekly.WEEKLY_KEY))
     dated_lines = lines.withColumn("week_start", week_start("order_date"))
-    in_stale_rows = join_null_safe(
-        dated_lines, marked.where("is_stale").select(*weekly.WEEKLY_KEY), weekly.WEEKLY_KEY, "left_semi"
-    )
-    return union_all(
-        [kept.select(*ledger.columns), in_stale_rows.groupBy(*weekly.WEEKLY_KEY).agg(weekly.latest_line())]
-    )
+    contenders = join_null_safe(dated_lines, stale_keys, weekly.WEEKLY_KEY, "left_semi")
+    return union_all([kept, contenders.groupBy(*weekly.WEEKLY_KEY).agg(weekly.latest_line())])

@@ -35,7 +35,7 @@ EXPECTED = {
     "top_seller_streaks": (1, 3),
     "product_price_history": (1, 3),
     "price_elasticity": (1, 2),
-    "sales_rollup": (1, 2),
+    "sales_rollup": (1, 4),
     "approx_product_reach": (1, 2),
     "customer_contact_history": (0, 2),
 }

@@ -59,6 +59,18 @@ def test_replacing_keys_rewrites_only_the_files_that_hold_them(store, rows):
     assert len(before & set(store.read("t").inputFiles())) == 1
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(store, rows):
+    for key in range(3):
+        with store.draft() as draft:
+            draft.append("t", rows((key, "a")))
+            draft.publish(last=key)
+    assert store.superseded_folders() == []
+    store.compact("t")
+    assert (store.read("t").count(), len(store.read("t").inputFiles()), store.current().marks) == (3, 1, {"last": 2})
+    with store.draft():
+        assert len(store.superseded_folders()) == 3
+
+
 def test_empty_and_missing_tables_differ(store, rows):
     store.replace(empty=rows())
     assert store.read("empty").dtypes == rows().dtypes
