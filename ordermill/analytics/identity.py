@@ -39,7 +39,7 @@ def match_similar_customers(staged_orders: DataFrame) -> DataFrame:
 
     Two values count as alike if dropping at most one character from each makes them equal, which covers an
     added, a lost, a wrong and two swapped characters. Case, punctuation and "Surname, Name" don't matter.
-    Each match comes with the values that it rests on. Accounts that have used the very same name and contact
+    Each match comes with the values that it rests on. Accounts that have used the same name and the very same contact
     are left to :func:`customer_identity_clusters`.
 
     Accounts are never compared in pairs. Those that share a shortened name and a shortened contact are alike
@@ -115,7 +115,7 @@ def _best_evidence(matches: DataFrame) -> DataFrame:
         own["contact"].alias("contact"),
         other["contact"].alias("matched_contact"),
     )
-    identical = (own["customer_name"] == other["customer_name"]) & (own["contact"] == other["contact"])
+    identical = (own["plain_name"] == other["plain_name"]) & (own["contact"] == other["contact"])
     pairs = matches.groupBy("account.customer_id", F.col("match.customer_id").alias("matched_customer_id")).agg(
         F.max(evidence).alias("evidence"), F.bool_or(identical).alias("identical")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.check_suite import check_summary
+from ordermill.operators.models import Models
 from ordermill.plans import build, load, refresh, reports
 from ordermill.plans.warehouse import Warehouse
 from ordermill.queries import analytics, learning, loading, modelling, profiles, quality, streams, updates
@@ -67,8 +68,10 @@ def _build(args: argparse.Namespace) -> int:
 
 
 def _check(args: argparse.Namespace) -> int:
-    """Run the 65 data checks on the raw table and the stored marts."""
-    results = check_summary(_warehouse(args).models()).collect()
+    """Run the 65 data checks on the raw table and the stored marts, or those it would give if there are none."""
+    warehouse = _warehouse(args)
+    models = Models(warehouse.raw_orders()) if warehouse.marts.is_empty() else warehouse.models()
+    results = check_summary(models).collect()
     for result in sorted(results, key=lambda result: (result.status == "fail", *result)):
         print(f"{result.status}  {result.relation}.{result.column_name}  {result.check_name}  {result.failures}")
     failed = sum(result.status == "fail" for result in results)

@@ -71,13 +71,15 @@ def unusual_orders(raw: DataFrame, prior: DataFrame | None = None, threshold: fl
 
 def _orders_against_products(lines: DataFrame, overall_log_quantity: float | None) -> DataFrame:
     """Per order, how far its lines are from what is usual for their products."""
+    # A price of zero is a gift, not a slip.
+    price_paid = F.when(F.col("unit_price") > 0, F.col("unit_price"))
     trust = F.count("*") / (F.count("*") + PRIOR_OBSERVATIONS)
     log_quantity = trust * F.percentile_approx(F.log("quantity"), 0.5, 1000) + (1 - trust) * F.lit(overall_log_quantity)
     norms = lines.groupBy("product_id").agg(
-        F.exp(log_quantity).alias("usual_quantity"), F.percentile_approx("unit_price", 0.5, 1000).alias("usual_price")
+        F.exp(log_quantity).alias("usual_quantity"), F.percentile_approx(price_paid, 0.5, 1000).alias("usual_price")
     )
     excess = F.log(F.col("quantity") / F.col("usual_quantity"))
-    mispricing = F.abs(F.log((F.col("unit_price") + 0.01) / (F.col("usual_price") + 0.01)))
+    mispricing = F.coalesce(F.abs(F.log(price_paid) - F.log("usual_price")), F.lit(0.0))
     line = F.struct(
         "line_number", "product_id", "quantity", "usual_quantity", "unit_price", "usual_price", "line_revenue"
     )

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.frames import join_null_safe
 from ordermill.session import in_parallel
-from ordermill.sources.filesystem import OwnFolder, SharedPath
+from ordermill.sources.filesystem import OwnFolder, SharedPath, escape_glob
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -62,7 +62,7 @@ class Release:
 
     def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
         reader = self._store.spark.read.schema(StructType.fromJson(self._entry(table)["schema"]))
-        return reader.parquet(*[f"{self._store.data}/{path}" for path in paths])
+        return reader.parquet(*[escape_glob(f"{self._store.data}/{path}") for path in paths])
 
 
 class Draft(Release):
@@ -96,6 +96,7 @@ class Draft(Release):
             self.write(table, rows)
             return
         stored = self.read(table)
+        rows = rows.to(stored.schema)
         located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
         holding_keys = join_null_safe(located, keys, keys.columns, "left_semi").select("_file").distinct()
         touched = {_stored_path(row["_file"]) for row in holding_keys.collect()}
@@ -103,7 +104,7 @@ class Draft(Release):
             survivors = join_null_safe(self._read_paths(table, sorted(touched)), keys, keys.columns, "left_anti")
             rows = survivors.unionByName(rows)
         untouched = {_stored_path(file) for file in stored.inputFiles()} - touched
-        self._write(table, rows.to(stored.schema), sorted(untouched))
+        self._write(table, rows, sorted(untouched))
 
     def publish(self, **marks: Any) -> None:
         """Make all changes and the given marks visible at once."""

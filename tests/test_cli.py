@@ -27,6 +27,7 @@ def test_step_by_step_from_a_csv_file_to_checked_marts(run, tmp_path):
     source.write_bytes(csv_bytes(order(1, item("LAMP")), order(2, order_total="99")))
     code, output = run("load", source)
     assert (code, json.loads(output.splitlines()[-1])["rows_loaded"]) == (0, 2)
+    assert run("check")[0] == 1
     for command in (["profile"], ["build"], ["verify", "--week", "2024-01-03"]):
         code, output = run(*command)
         assert code == 0

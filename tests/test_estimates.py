@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ordermill.analytics.estimates import QUANTILES, approx_order_total_quantiles
+from ordermill.analytics.estimates import QUANTILES, approx_frequent_contacts, approx_order_total_quantiles
 from ordermill.queries import analytics
 from ordermill.queries.duckdb_sql import with_models
 from tests.builders import bag, order, orders_frame, write_dirty_tables
@@ -84,6 +84,15 @@ def test_order_total_quantiles(spark, data_dir):
             assert below <= (rank + 0.005) * row.n and up_to >= (rank - 0.005) * row.n
 
 
+@pytest.mark.parametrize("is_placeholder", ["id < 500", "id >= 99500", "id % 200 = 0"])
+def test_a_contact_just_at_the_threshold_is_found_wherever_its_rows_lie(spark, is_placeholder):
+    raw = spark.range(100_000, numPartitions=50).selectExpr(
+        f"if({is_placeholder}, 'placeholder', string(id)) AS customer_phone",
+        "concat(id % 201, '@shop.example') AS customer_email",
+    )
+    assert bag(approx_frequent_contacts(raw)) == {("phone", "placeholder", 500): 1}
+
+
 def test_quantiles_keep_every_digit_of_a_huge_total(spark):
     total = "-9999999999999999.97"
     assert set(

@@ -152,6 +152,7 @@ def test_unusual_orders_are_judged_against_their_customer_and_products(spark):
         order(3001, item("B", 1, 1)),
         order(3002, item("A", 8, 10)),
     ]
+    usual.append(order(2999, item("A", 1, 10), item("B", 1, 0)))
     quarantined = order(4000, item("A", 1111, 10), order_total="1")
     scored = {
         row.order_id: row for row in unusual_orders(raw_frame(spark, *usual, *wholesale, *slips, quarantined)).collect()
@@ -163,4 +164,4 @@ def test_unusual_orders_are_judged_against_their_customer_and_products(spark):
     }
     assert flagged == {3000: ("quantity", 1, True), 3001: ("price", 0, False)}
     assert scored[3002].score > scored[2000].score + 2
-    assert len(scored) == 1533
+    assert len(scored) == 1534

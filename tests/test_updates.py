@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import changes
+from ordermill.operators.models import Models
 from ordermill.operators.weekly import weekly_report
 from ordermill.plans import merge, stored_weekly
+from ordermill.plans.build import materialize_marts
+from ordermill.plans.load import publish_snapshot
 from ordermill.queries import updates
 from ordermill.queries.duckdb_sql import duckdb_sql, with_models
 from ordermill.sources.tables import read_table
@@ -59,6 +62,18 @@ def test_merged_dimension_equals_a_rebuild_and_a_second_merge_keeps_all(spark, s
     assert_matches_sql(store.read("dim_customer"), data_dir, duckdb_sql("dim_customer"))
 
 
+def test_the_catalog_follows_a_merge_into_a_warehouse(spark, warehouse):
+    rows = [order(n, customer=n) for n in range(40)]
+    publish_snapshot(warehouse.raw, raw_frame(spark, *rows), len(rows))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        materialize_marts(warehouse)
+    customers = Models(raw_frame(spark, *rows[1:], order(99, customer=99))).dim_customer
+    merge.merge_dim_customer(warehouse.marts, customers)
+    warehouse.register()
+    assert "," in warehouse.marts.current().location("dim_customer")
+    assert bag(warehouse.table("dim_customer")) == bag(customers)
+
+
 def test_incremental_refresh_renames_everywhere_but_rewrites_touched_weeks_only(spark, store):
     untouched = [order(month, item("A", name="Old"), day=f"2023-{month:02d}-15") for month in range(1, 13)]
     prior = [*untouched, order(20, item("B"), day="2024-01-03"), order(21, item("B"), day=None)]
