@@ -35,7 +35,7 @@ def approx_snapshot_overview(staged_orders: Mapping[str, DataFrame], together: s
     }
 
     def sketched(orders: DataFrame) -> DataFrame:
-        lines = clean_contacts(orders).withColumn("code", F.explode_outer(item_codes("order_items")))
+        lines = clean_contacts(orders).withColumn("code", F.explode_outer(item_codes("order_items", "items_text")))
         return lines.agg(*[F.hll_sketch_agg(value, HLL_LOG_REGISTERS).alias(name) for name, value in entities.items()])
 
     sketches = union_all(

@@ -21,6 +21,7 @@ COLUMNS = {
     "order_date": "The day on which the order was placed.",
     "order_total": "The amount on the order header, in the shop's one currency.",
     "order_items": "The item list as parsed JSON; null unless the text is exactly one JSON value.",
+    "items_text": "The item list as delivered.",
     "order_item_id": "order_id:line_number. It can name another product after the next load.",
     "line_number": "Position in the order's item list, counted from 0.",
     "product_id": "The shop's product code. Case matters.",

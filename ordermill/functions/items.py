@@ -60,9 +60,20 @@ def item_texts(items: Column | str, *keys: str) -> Column:
     return F.try_variant_get(items, "$", f"array<struct<{fields}>>")
 
 
-def item_codes(items: Column | str) -> Column:
-    """The untrimmed product codes of a parsed array."""
-    return item_texts(items, "product_id")["product_id"]
+def intact_label(label: Column | str, source: Column | str, position: Column | str, key: str) -> Column:
+    """A text that was taken from a variant, read again from the JSON ``source`` if it may have been garbled.
+
+    Spark 4.1 decodes a variant's strings in the JVM's default charset. On Java 17 in a container without a locale
+    that is ASCII, and every other character comes out as the replacement character.
+    """
+    from_source = F.call_function("get_json_object", source, F.format_string(f"$[%d].{key}", position))
+    return F.when(as_column(label).contains("\N{REPLACEMENT CHARACTER}"), from_source).otherwise(as_column(label))
+
+
+def item_codes(items: Column | str, source: Column | str) -> Column:
+    """The untrimmed product codes of a parsed array, whose JSON text is ``source``."""
+    codes = item_texts(items, "product_id")["product_id"]
+    return F.transform(codes, lambda code, position: intact_label(code, source, position, "product_id"))
 
 
 def line_revenue(quantity: Column | str, unit_price: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import filter_in_place, having_values, labelled, literal_rows, side_by_side, union_all
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import array_sum, item_codes, item_count, item_texts, own_item_total
+from ordermill.functions.items import array_sum, intact_label, item_codes, item_count, item_texts, own_item_total
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import totals_disagree
 from ordermill.functions.text import digest, to_day, to_money, to_quantity, trimmed
@@ -128,24 +128,37 @@ def exact_total_gaps(orders: DataFrame) -> DataFrame:
 
 
 def repeated_product_orders(orders: DataFrame) -> DataFrame:
-    """One row per staged order and trimmed code that it lists more than once, worked out within the row."""
-    with_items = orders.select("order_id", item_texts("order_items", "product_id", "quantity", "price").alias("items"))
-    with_codes = with_items.withColumn("codes", F.transform("items", lambda item: trimmed(item["product_id"])))
-    listed_before = F.filter("codes", lambda code, index: F.array_position("codes", code) <= index)
-
-    def summary(code: Column) -> Column:
-        lines = F.filter("items", lambda _, index: F.get("codes", index) == code)
-        quantities = F.transform(lines, lambda item: to_quantity(item["quantity"]))
-        prices = F.transform(lines, lambda item: to_money(item["price"]))
-        return F.struct(
-            code.alias("product_id"),
-            F.array_size(lines).cast("bigint").alias("lines"),
-            (F.array_position("codes", code) - 1).cast("int").alias("first_line"),
-            array_sum(quantities, QUANTITY_SUM).alias("units"),
-            F.array_size(F.array_distinct(F.array_compact(prices))).cast("bigint").alias("distinct_prices"),
-        )
-
-    return with_codes.select("order_id", F.inline(F.transform(F.array_distinct(listed_before), summary)))
+    """One row per staged order and trimmed code that it lists more than once.
+
+    Sorting an order's items by code brings the repeats together within the row, so nothing is shuffled.
+    """
+
+    def keyed(item: Column, position: Column) -> Column:
+        code = intact_label(item["product_id"], "items_text", position, "product_id")
+        return F.struct(trimmed(code).alias("code"), position.alias("position"), item.alias("item"))
+
+    def code_at(index: Column) -> Column:
+        return F.get("lines", index)["code"]
+
+    lines = F.transform(item_texts("order_items", "product_id", "quantity", "price"), keyed)
+    indexes = F.sequence(F.lit(0), F.array_size("lines"))
+    boundaries = F.filter(indexes, lambda index: ~code_at(index).eqNullSafe(code_at(index - 1)))
+    ends = F.slice("boundaries", 2, F.array_size("boundaries"))
+    runs = F.zip_with("boundaries", ends, lambda start, end: F.slice("lines", start + 1, end - start))
+    repeats = (
+        orders.select("order_id", F.sort_array(F.filter(lines, lambda line: line["code"].isNotNull())).alias("lines"))
+        .withColumn("boundaries", boundaries)
+        .select("order_id", F.explode(F.filter(runs, lambda run: F.array_size(run) > 1)).alias("run"))
+    )
+    prices = F.array_compact(F.transform("run.item.price", to_money))
+    return repeats.select(
+        "order_id",
+        F.col("run.code")[0].alias("product_id"),
+        F.array_size("run").cast("bigint").alias("lines"),
+        F.col("run.position")[0].alias("first_line"),
+        array_sum(F.transform("run.item.quantity", to_quantity), QUANTITY_SUM).alias("units"),
+        F.array_size(F.array_distinct(prices)).cast("bigint").alias("distinct_prices"),
+    )
 
 
 def profile_columns(snapshots: Mapping[str, DataFrame]) -> DataFrame:
@@ -183,7 +196,7 @@ def _orders_with_text_ids(raw: DataFrame) -> DataFrame:
 
 
 def _with_codes(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("codes", F.array_compact(item_codes("order_items")))
+    return orders.withColumn("codes", F.array_compact(item_codes("order_items", "items_text")))
 
 
 def _own_total() -> Column:

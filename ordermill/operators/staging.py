@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import latest_by
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import item_list, item_text, line_revenue, parse_sealed, unseal
+from ordermill.functions.items import intact_label, item_list, item_text, line_revenue, parse_sealed, unseal
 from ordermill.functions.text import to_day, to_id, to_money, to_quantity, trimmed
 from ordermill.schema import ITEM_KEYS
 
@@ -50,12 +50,16 @@ def cleaned_contacts() -> dict[str, Column]:
 def line_steps() -> list[dict[str, Column]]:
     """The columns that turn an ``item`` into a line: its texts, their typed values, and what follows from those."""
     return [
-        {f"raw_{key}": item_text("item", key) for key in ITEM_KEYS},
+        {f"item_{key}": item_text("item", key) for key in ITEM_KEYS},
+        {
+            "raw_product_id": intact_label("item_product_id", "items_text", "line_number", "product_id"),
+            "raw_product_name": intact_label("item_product_name", "items_text", "line_number", "product_name"),
+        },
         {
             "product_id": trimmed("raw_product_id"),
             "product_name": trimmed("raw_product_name"),
-            "quantity": to_quantity("raw_quantity"),
-            "unit_price": to_money("raw_price"),
+            "quantity": to_quantity("item_quantity"),
+            "unit_price": to_money("item_price"),
         },
         {"order_item_id": line_key(), "line_revenue": line_revenue("quantity", "unit_price")},
     ]
@@ -67,8 +71,8 @@ def line_key() -> Column:
 
 
 def parse_items(raw: DataFrame) -> DataFrame:
-    """Replace the text in ``order_items`` by its variant, which is null unless the text is one JSON value."""
-    sealed = raw.withColumn("_sealed", parse_sealed("order_items"))
+    """Make ``order_items`` a variant, null unless it is exactly one JSON value, and keep its ``items_text``."""
+    sealed = raw.withColumns({"items_text": F.col("order_items"), "_sealed": parse_sealed("order_items")})
     return sealed.withColumn("order_items", unseal("_sealed", "order_items")).drop("_sealed")
 
 

@@ -78,7 +78,7 @@ def read_snapshot(parts: DataFrame) -> DataFrame:
 
 
 def validate_item_arrays(raw: DataFrame) -> DataFrame:
-    """Every raw row whose items the loader refuses, with the ``reason`` in place of the items."""
+    """Every raw row whose items the loader refuses, with the ``reason`` and their ``items_text``."""
     judged = parse_items(raw).withColumn("reason", items_fault("order_items")).drop("order_items")
     return filter_in_place(judged, F.col("reason").isNotNull())
 

@@ -21,9 +21,9 @@ def define_staging_views(catalog: Catalog) -> None:
     typed_order = {**staging.typed_header(), "order_items": unseal("sealed", "order_items")}
     orders = f"""
         WITH parsed AS (SELECT *, {_sql(parse_sealed("order_items"))} AS sealed FROM {catalog.name("raw_orders")})
-        SELECT {_select(RAW_COLUMNS, typed_order)} FROM parsed
+        SELECT {_select(RAW_COLUMNS, typed_order)}, parsed.order_items AS items_text FROM parsed
     """
-    catalog.define_view("stg_orders", RAW_COLUMNS, orders)
+    catalog.define_view("stg_orders", (*RAW_COLUMNS, "items_text"), orders)
 
     preference = _select(staging.CUSTOMER_PREFERENCE, staging.cleaned_contacts())
     customers = f"""

@@ -23,7 +23,7 @@ def read_raw(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> Dat
 
 def read_headers(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> DataFrame:
     """A snapshot's staged orders without their items, which are then not even scanned."""
-    return stg_orders(read_table(spark, data_dir, snapshot)).drop("order_items")
+    return stg_orders(read_table(spark, data_dir, snapshot)).drop("order_items", "items_text")
 
 
 def read_orders(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> DataFrame:

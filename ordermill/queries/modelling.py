@@ -20,7 +20,7 @@ def materialize_marts(spark: SparkSession, data_dir: str, target: str | None = N
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every order, and say what kind of JSON its items are and how many there are."""
     described = {"items_kind": json_kind("order_items"), "item_count": item_count("order_items")}
-    return read_orders(spark, data_dir).withColumns(described).drop("order_items")
+    return read_orders(spark, data_dir).withColumns(described).drop("order_items", "items_text")
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:

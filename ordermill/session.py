@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spare executors the slow way round Spark's decoding of variants; see ``functions.items.intact_label``.
+    "spark.executorEnv.LC_CTYPE": "C.UTF-8",
     # A check run has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # A batch application has one user, and doesn't need what these cost on every plan.

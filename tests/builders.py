@@ -171,9 +171,11 @@ DAMAGED_ITEMS = [
     {"product_id": "a"},
     {"product_id": ""},
     {"product_id": 41},
+    {"product_id": "é"},
+    {"product_id": "è"},
     {"product_id": None},
     {"product_name": None},
-    {"product_name": "Renamed"},
+    {"product_name": "Crème ☀"},
     {"quantity": 0},
     {"quantity": -3},
     {"quantity": 2.5},
@@ -224,8 +226,8 @@ def write_dirty_tables(data_dir: Path, seed: int = 1, orders: int = 300) -> None
     current = [row for row in prior if row["order_date"] != "2024-06-25"]
     for position in rng.sample(range(len(current)), 25):
         current[position] = {**current[position], **dict(rng.sample(list(random_order(rng, position).items()), 3))}
-    prior.append(order(9001, item("A"), item("B"), item("C")))
-    current += [order(9001, item("B"), item("A"), item("C")), current[0]]
+    prior.append(order(9001, item("A"), item("é"), item("é"), item("è")))
+    current += [order(9001, item("é"), item("A"), item("è"), item("é")), current[0]]
     current += [random_order(rng, order_id) for order_id in range(orders, orders + 30)]
 
     clean = [random_order(rng, order_id, damage=0) for order_id in range(40)]

@@ -16,10 +16,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, so that any dependence on the session's time zone shows.
+            # Neither UTC nor UTF-8, so that any dependence on the time zone or the default charset shows.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
