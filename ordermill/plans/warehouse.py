@@ -47,11 +47,12 @@ class Warehouse:
 
         The stores are the record, so this also repairs a catalog after a stop, or fills that of a new session.
         """
-        if self._raw_path or RAW_TABLE in self.raw.current():
-            self.catalog.point_table(RAW_TABLE, StructType.fromDDL(RAW_SCHEMA), self._raw_location())
-            views.define_staging_views(self.catalog)
+        if not self._raw_path and self.raw.is_empty():
+            return
+        self.catalog.point_table(RAW_TABLE, StructType.fromDDL(RAW_SCHEMA), self._raw_location())
         release = self.marts.current()
         if all(table in release for table in MART_TABLES):
+            views.define_staging_views(self.catalog)
             for table in MART_TABLES:
                 self.catalog.point_table(table, release.read(table).schema, release.location(table))
             views.define_weekly_view(self.catalog)

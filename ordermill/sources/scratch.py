@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
+_folders_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,9 +67,10 @@ def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFram
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
-    parent = shared_folder(spark)
-    if parent not in _application_folders:
-        folder = OwnFolder(SharedPath(spark, parent), f"ordermill-{uuid4().hex}")
-        folder.delete_on_exit()
-        _application_folders[parent] = folder
-    return _application_folders[parent]
+    with _folders_lock:
+        parent = shared_folder(spark)
+        if parent not in _application_folders:
+            folder = OwnFolder(SharedPath(spark, parent), f"ordermill-{uuid4().hex}")
+            folder.delete_on_exit()
+            _application_folders[parent] = folder
+        return _application_folders[parent]

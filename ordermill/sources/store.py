@@ -49,7 +49,8 @@ class Release:
     def location(self, table: str) -> str:
         """Where the table's rows are: a folder, or a glob once merges have spread them over several."""
         paths = self._entry(table)["paths"]
-        return f"{self._store.data}/{paths[0] if len(paths) == 1 else '{' + ','.join(paths) + '}'}"
+        pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
+        return f"{self._store.data}/{pattern}"
 
     def folders(self) -> set[str]:
         """The names of the data folders that hold rows of this release."""

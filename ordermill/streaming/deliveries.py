@@ -10,6 +10,7 @@ from ordermill.session import in_parallel
 from ordermill.sources.csv_records import file_parts
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Draft, TableStore
+from ordermill.sources.tables import spread_for_parsing
 from ordermill.streaming.runner import start_into_store
 
 CANDIDATE_RECORDS = "candidate_records"
@@ -36,7 +37,8 @@ def load_progress(store: TableStore) -> DataFrame:
     return release.read(LOAD_TALLIES).join(staged, "load_id", "left").fillna(0, subset=["staged_rows"])
 
 
-def _stage_files(draft: Draft, files: DataFrame) -> None:
+def _stage_files(draft: Draft, batch: DataFrame) -> None:
+    files = spread_for_parsing(batch)
     verdicts = materialize(validate_snapshot(file_parts(files)))
     is_bad = F.col("verdict") != "ok"
     sound_files = files.join(verdicts.where(is_bad), "file_id", "left_anti")

@@ -37,21 +37,26 @@ def stream_weekly_product(
 
 
 def _report_lines(orders: DataFrame) -> DataFrame:
-    return stg_order_items(orders).drop("order_item_id", "customer_id", "unit_price")
+    lines = stg_order_items(orders).drop("order_item_id", "customer_id", "unit_price")
+    return lines.withColumn("week_start", week_start("order_date"))
 
 
-def _current_lines(release: Release) -> DataFrame:
-    lines = release.read(SNAPSHOT_LINES)
+def _current_lines(release: Release, keys: DataFrame) -> DataFrame:
+    """The live lines that match a row of ``keys``. They are picked first, so that the others are never shuffled."""
+
+    def picked(table: str) -> DataFrame:
+        return join_null_safe(release.read(table), keys, keys.columns, "left_semi")
+
     if ORDER_VERSIONS not in release:
-        return lines
-    untouched = lookup(lines, release.read(ORDER_VERSIONS), ["order_id"], "left_anti")
-    return untouched.unionByName(release.read(FEED_LINES))
+        return picked(SNAPSHOT_LINES)
+    untouched = picked(SNAPSHOT_LINES).join(release.read(ORDER_VERSIONS), "order_id", "left_anti")
+    return untouched.unionByName(picked(FEED_LINES))
 
 
 def _apply_messages(draft: Draft, messages: DataFrame) -> None:
     winners = unapplied_winners(draft, messages)
     changed_orders = winners.select("order_id")
-    old_lines = lookup(_current_lines(draft.base), changed_orders, ["order_id"], "left_semi")
+    old_lines = _current_lines(draft.base, changed_orders)
     new_lines = _report_lines(feed.upserted_orders(winners))
     entries = union_all([weekly.weekly_ledger(new_lines), weekly.reversed_entries(weekly.weekly_ledger(old_lines))])
     entries, *_ = in_parallel(
@@ -61,19 +66,17 @@ def _apply_messages(draft: Draft, messages: DataFrame) -> None:
         lambda: draft.replace_keys(FEED_LINES, changed_orders, new_lines),
     )
     weeks = entries.select("week_start").distinct()
-    stored = _with_live_latest_lines(in_weeks(draft.read(WEEKLY_LEDGER), weeks), changed_orders, _current_lines(draft))
+    stored = _with_live_latest_lines(in_weeks(draft.read(WEEKLY_LEDGER), weeks), changed_orders, draft)
     write_weeks(draft, weekly.net_ledger(union_all([stored, entries])), replacing=weeks)
 
 
-def _with_live_latest_lines(ledger: DataFrame, changed_orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_live_latest_lines(ledger: DataFrame, changed_orders: DataFrame, draft: Draft) -> DataFrame:
     """Ledger entries equal to ``ledger``, but for latest lines that belonged to a changed order.
 
-    Unlike a sum, a maximum can't be taken back, so for those rows alone it is found again among ``lines``.
+    Unlike a sum, a maximum can't be taken back, so for those rows alone it is found again among the draft's lines.
     """
     owned = ledger.withColumn("order_id", F.col("latest_line.order_id"))
     marked = materialize(lookup(owned, changed_orders.withColumn("is_stale", F.lit(True)), ["order_id"]))
     kept = marked.withColumn("latest_line", F.when(F.isnull("is_stale"), F.col("latest_line"))).select(*ledger.columns)
-    stale_keys = materialize(marked.where("is_stale").select(*weekly.WEEKLY_KEY))
-    dated_lines = lines.withColumn("week_start", week_start("order_date"))
-    contenders = join_null_safe(dated_lines, stale_keys, weekly.WEEKLY_KEY, "left_semi")
+    contenders = _current_lines(draft, materialize(marked.where("is_stale").select(*weekly.WEEKLY_KEY)))
     return union_all([kept, contenders.groupBy(*weekly.WEEKLY_KEY).agg(weekly.latest_line())])

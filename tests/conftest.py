@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+from ordermill.cli import named_queries
 from ordermill.plans.warehouse import Warehouse
 from ordermill.session import build_session
 from ordermill.sources.store import TableStore
@@ -35,6 +38,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def query_result(request, spark):
+    """Get the column types and rows of a query, in a module whose tests are parametrized by query ``name``.
+
+    On small tables a query keeps few cores busy, so the selected ones are run ahead, a few at a time.
+    """
+    selected = dict.fromkeys(
+        test.callspec.params["name"] for test in request.session.items if test.path == request.path
+    )
+
+    def run(name: str, data_dir: Path) -> tuple[list, list]:
+        result = named_queries()[name](spark, str(data_dir))
+        return result.dtypes, result.collect()
+
+    @cache
+    def started(data_dir: Path) -> dict[str, Future]:
+        return {name: pool.submit(run, name, data_dir) for name in selected}
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda name, data_dir: started(data_dir)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

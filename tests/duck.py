@@ -18,14 +18,18 @@ def run_sql(data_dir: Path, statement: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result, data_dir: Path, statement: str) -> None:
+    assert_rows_match_sql(result.dtypes, result.collect(), data_dir, statement)
+
+
+def assert_rows_match_sql(dtypes: list[tuple[str, str]], rows: list, data_dir: Path, statement: str) -> None:
     """Same columns and the same multiset of rows. Only floats may differ, in their last digits."""
     cursor = run_sql(data_dir, statement)
-    assert result.columns == [column[0] for column in cursor.description]
+    assert [name for name, _ in dtypes] == [column[0] for column in cursor.description]
 
     def exact_part(row) -> list:
-        return [(value is None, value) for value, (_, kind) in zip(row, result.dtypes) if kind != "double"]
+        return [(value is None, value) for value, (_, kind) in zip(row, dtypes) if kind != "double"]
 
-    actual, expected = (sorted(map(tuple, rows), key=exact_part) for rows in (result.collect(), cursor.fetchall()))
+    actual, expected = (sorted(map(tuple, side), key=exact_part) for side in (rows, cursor.fetchall()))
     close = [
         tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in row) for row in expected
     ]

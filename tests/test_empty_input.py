@@ -30,17 +30,16 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def data_dir(spark, tmp_path_factory) -> str:
+def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in INPUT_SCHEMAS:
         write_rows(folder, table, [])
-    return str(folder)
+    return folder
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir)
-    rows = result.collect()
+def test_query_on_empty_tables(query_result, data_dir, name):
+    dtypes, rows = query_result(name, data_dir)
     assert len(rows) == FIXED_ROWS.get(name, 0)
-    counts = [column for column, kind in result.dtypes if kind == "bigint" and column not in ("failures", "fact_count")]
+    counts = [column for column, kind in dtypes if kind == "bigint" and column not in ("failures", "fact_count")]
     assert all(row[column] == 0 for row in rows for column in counts)

@@ -2,10 +2,9 @@
 
 import pytest
 
-from ordermill.cli import named_queries
 from ordermill.queries.duckdb_sql import duckdb_sql, stated_queries
 from tests.builders import write_dirty_tables
-from tests.duck import assert_matches_sql
+from tests.duck import assert_rows_match_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "dirty"])
@@ -18,5 +17,5 @@ def data_dir(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, str(data_dir)), data_dir, duckdb_sql(name))
+def test_query_matches_its_sql(query_result, data_dir, name):
+    assert_rows_match_sql(*query_result(name, data_dir), data_dir, duckdb_sql(name))
