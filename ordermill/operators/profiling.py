@@ -46,13 +46,7 @@ def profile_invalid_emails(raw: DataFrame) -> DataFrame:
 
 def profile_total_mismatches(raw: DataFrame) -> DataFrame:
     """One row: the number of raw rows whose total isn't within a cent of all lines with the same id text."""
-    orders = _orders_with_text_ids(raw)
-    return check_order_totals(orders, explode_items(orders)).agg(F.count("*").alias("mismatching_orders"))
-
-
-def profile_source(raw: DataFrame) -> DataFrame:
-    """The overview, the invalid emails and the mismatching totals in one row."""
-    return side_by_side(profile_overview(raw), profile_invalid_emails(raw), profile_total_mismatches(raw))
+    return _total_mismatches(raw, _raw_lines(raw))
 
 
 def profile_top_phones(raw: DataFrame, k: int = 20) -> DataFrame:
@@ -67,17 +61,24 @@ def profile_top_phones(raw: DataFrame, k: int = 20) -> DataFrame:
 
 def profile_products(raw: DataFrame) -> DataFrame:
     """Lines and distinct prices per code and name, which exposes renames and price drift."""
-    return (
-        explode_items(parse_items(raw))
-        .groupBy(F.col("raw_product_id").alias("product_id"), F.col("raw_product_name").alias("product_name"))
-        .agg(F.count("*").alias("line_items"), F.count_distinct("unit_price").alias("distinct_prices"))
-    )
+    return _products(_raw_lines(raw))
 
 
 def profile_winning_weeks(raw: DataFrame) -> DataFrame:
     """How many weeks each code had the highest revenue. A tie is a full win for each leader."""
-    leaders = top_sellers(having_values(_revenue_by_week_and_code(raw), *WEEKLY_KEY))
-    return leaders.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller"))
+    return _winning_weeks(_raw_lines(raw))
+
+
+def source_profiles(raw: DataFrame) -> dict[str, DataFrame]:
+    """All profiles above by name, from one parse. Those of a single row are combined as ``profile_source``."""
+    lines = materialize(_raw_lines(raw))
+    figures = profile_overview(raw), profile_invalid_emails(raw), _total_mismatches(raw, lines)
+    return {
+        "profile_source": side_by_side(*figures),
+        "profile_top_phones": profile_top_phones(raw),
+        "profile_products": _products(lines),
+        "profile_winning_weeks": _winning_weeks(lines),
+    }
 
 
 def profile_exact_mismatches(raw: DataFrame) -> DataFrame:
@@ -92,20 +93,20 @@ def profile_repeated_products(raw: DataFrame) -> DataFrame:
 
 def profile_tied_weeks(raw: DataFrame) -> DataFrame:
     """One row: the number of weeks in which several codes share the highest revenue."""
-    return _weekly_figures(_revenue_by_week_and_code(raw)).select("tied_weeks")
+    return _weekly_figures(_weekly_revenue(_raw_lines(raw))).select("tied_weeks")
 
 
 def profile_snapshot(raw: DataFrame) -> DataFrame:
     """All control figures of a snapshot in one row."""
     overview = profile_overview(raw).toDF("orders", "distinct_orders", "customers", "date_min", "date_max")
-    per_order = _with_codes(_orders_with_text_ids(raw)).agg(
+    per_order = _with_codes(stg_orders(raw)).agg(
         F.coalesce(F.sum(item_count("order_items")), F.lit(0)).alias("line_items"),
         _exact_total_mismatches(),
         _duplicate_product_orders(),
         _invalid_emails(),
         F.count_if(clean_phone("customer_phone").isNull()).alias("phone_sentinels"),
     )
-    revenue = materialize(_revenue_by_week_and_code(raw))
+    revenue = materialize(_weekly_revenue(_raw_lines(raw)))
     products = revenue.agg(F.count_distinct("product_id").alias("products"))
     return side_by_side(overview, per_order, products, _weekly_figures(revenue)).select(
         *("orders", "distinct_orders", "customers", "products", "date_min", "date_max", "line_items"),
@@ -191,8 +192,32 @@ def profile_columns(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     return all_columns.join(profiles, ["relation", "column_name"], "left").fillna(0, subset=list(counts))
 
 
-def _orders_with_text_ids(raw: DataFrame) -> DataFrame:
-    return parse_items(raw.withColumn("order_total", to_money("order_total")))
+def _raw_lines(raw: DataFrame) -> DataFrame:
+    """Lines with typed dates and amounts, whose order id, code and name are the delivered texts."""
+    return explode_items(parse_items(raw.withColumn("week_start", week_start(to_day("order_date"))))).select(
+        "order_id",
+        "week_start",
+        F.col("raw_product_id").alias("product_id"),
+        F.col("raw_product_name").alias("product_name"),
+        "unit_price",
+        "line_revenue",
+    )
+
+
+def _total_mismatches(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    headers = raw.withColumn("order_total", to_money("order_total"))
+    return check_order_totals(headers, lines).agg(F.count("*").alias("mismatching_orders"))
+
+
+def _products(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("product_id", "product_name").agg(
+        F.count("*").alias("line_items"), F.count_distinct("unit_price").alias("distinct_prices")
+    )
+
+
+def _winning_weeks(lines: DataFrame) -> DataFrame:
+    leaders = top_sellers(having_values(_weekly_revenue(lines), *WEEKLY_KEY))
+    return leaders.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller"))
 
 
 def _with_codes(orders: DataFrame) -> DataFrame:
@@ -217,13 +242,9 @@ def _duplicate_product_orders() -> Column:
     return F.count_if(repeats).alias("duplicate_product_orders")
 
 
-def _revenue_by_week_and_code(raw: DataFrame) -> DataFrame:
-    """Revenue per week and untrimmed code, either of which may be null."""
-    return (
-        explode_items(stg_orders(raw))
-        .groupBy(week_start("order_date").alias("week_start"), F.col("raw_product_id").alias("product_id"))
-        .agg(F.sum("line_revenue").alias("revenue"))
-    )
+def _weekly_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue per week and code, either of which may be null."""
+    return lines.groupBy(*WEEKLY_KEY).agg(F.sum("line_revenue").alias("revenue"))
 
 
 def _weekly_figures(revenue: DataFrame) -> DataFrame:

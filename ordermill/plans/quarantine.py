@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.screening import FAULTS, screen_orders
 from ordermill.plans.load import CountMismatchError
+from ordermill.schema import RAW_COLUMNS
 from ordermill.session import in_parallel
-from ordermill.sources.scratch import materialize, scratch_scope
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.store import TableStore
 
 ACCEPTED = "accepted_orders"
@@ -19,11 +20,10 @@ def quarantine_orders(raw: DataFrame, store: TableStore) -> DataFrame:
     Both keep the raw texts unchanged. Returns the quarantine, which has a flag for each reason.
     """
     with scratch_scope(store.spark), store.draft() as draft:
-        screened = materialize(screen_orders(raw).select("source.*", *FAULTS, "quarantined"))
-        in_parallel(
-            store.spark,
-            lambda: draft.write(ACCEPTED, screened.where(~F.col("quarantined")).drop(*FAULTS, "quarantined")),
-            lambda: draft.write(QUARANTINED, screened.where("quarantined").drop("quarantined")),
+        draft.write_split(
+            screen_orders(raw).select("source.*", *FAULTS, "quarantined"),
+            F.when(F.col("quarantined"), QUARANTINED).otherwise(ACCEPTED),
+            {ACCEPTED: RAW_COLUMNS, QUARANTINED: (*RAW_COLUMNS, *FAULTS)},
         )
         total, accepted, held_back = in_parallel(
             store.spark, raw.count, draft.read(ACCEPTED).count, draft.read(QUARANTINED).count

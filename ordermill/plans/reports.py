@@ -6,33 +6,32 @@ from pyspark.sql import DataFrame
 
 from ordermill.operators import profiling, verification
 from ordermill.plans.warehouse import Warehouse
-from ordermill.sources.scratch import scratch_scope
+from ordermill.session import in_parallel
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import TableStore
 
 
 def explore_source(raw: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     """Publish the profiles of a raw snapshot together, and return them by name. No mart is needed."""
-    return _published(
-        store,
-        profile_source=profiling.profile_source(raw),
-        profile_top_phones=profiling.profile_top_phones(raw),
-        profile_products=profiling.profile_products(raw),
-        profile_winning_weeks=profiling.profile_winning_weeks(raw),
-    )
+    with scratch_scope(store.spark):
+        return _published(store, **profiling.source_profiles(raw))
 
 
 def accept_marts(warehouse: Warehouse, week: date) -> dict[str, DataFrame]:
     """Publish the acceptance reports on the stored marts to the audit store, and return them by name."""
     with scratch_scope(warehouse.spark):
         models = warehouse.models()
-        profiled_wins = profiling.profile_winning_weeks(models.raw_orders)
+        weekly, profiled_wins, leaderboard = in_parallel(
+            warehouse.spark,
+            lambda: models.agg_weekly_product,
+            lambda: materialize(profiling.profile_winning_weeks(models.raw_orders)),
+            lambda: verification.verify_week_leaderboard(models.fct_order_items, models.dim_product, week),
+        )
         return _published(
             warehouse.audit,
             verify_marts=verification.verify_marts(models),
-            verify_winning_weeks=verification.compare_winning_weeks(models.agg_weekly_product, profiled_wins),
-            verify_week_leaderboard=verification.verify_week_leaderboard(
-                models.fct_order_items, models.dim_product, week
-            ),
+            verify_winning_weeks=verification.compare_winning_weeks(weekly, profiled_wins),
+            verify_week_leaderboard=leaderboard,
         )
 
 

@@ -35,24 +35,22 @@ def large_file_parts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame
         lambda: materialize(_measured(_chunks_of_lines(spark, list(sizes)))),
         lambda: materialize(_fingerprints(spark, sizes)),
     )
-    placed = chunks.select(*_CHUNK_KEY, "text").join(materialize(_placements(chunks)), _CHUNK_KEY)
+    placements = materialize(_placements(chunks).join(files, "file_name"))
+    placed = chunks.select(*_CHUNK_KEY, "text").join(placements, _CHUNK_KEY)
 
     # What a chunk holds of a record begun earlier goes back to the chunk in which that record began.
     text = F.col("text")
     overhang = F.when(F.col("begins_part"), F.regexp_extract(text, _REST_OF_RECORD, 0)).otherwise(text)
     endings = (
         placed.where("starts_inside")
-        .select(
-            "file_name", F.col("previous_part").alias("chunk"), F.struct("chunk", overhang.alias("text")).alias("piece")
-        )
-        .groupBy(*_CHUNK_KEY)
+        .withColumn("piece", F.struct("chunk", overhang.alias("text")))
+        .groupBy("file_name", F.col("previous_part").alias("chunk"))
         .agg(F.sort_array(F.collect_list("piece"))["text"].alias("ending"))
     )
     own_text = F.when(F.col("starts_inside"), F.regexp_replace(text, _REST_OF_RECORD, "")).otherwise(text)
     return (
         placed.where("begins_part")
         .join(materialize(endings), _CHUNK_KEY, "left")
-        .join(files, "file_name")
         .select(*files.columns, "first_record", F.concat(own_text, F.concat_ws("", "ending")).alias("text"))
     )
 

@@ -12,13 +12,13 @@ readers are safe. One job at a time may write to a store; a second one is refuse
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,6 +83,16 @@ class Draft(Release):
         """Replace the table whole, or create it."""
         self._write(table, rows, kept_paths=[])
 
+    def write_split(self, rows: DataFrame, table_of_row: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass. Each row goes to the table it names, which has the given columns."""
+        rows.withColumn("table", table_of_row).write.partitionBy("table").parquet(str(self._folder), mode="append")
+        for table, names in columns.items():
+            shaped = rows.select(*names)
+            if (self._folder / f"table={table}").exists():
+                self._tables[table] = {"schema": shaped.schema.jsonValue(), "paths": [f"{self._name}/table={table}"]}
+            else:
+                self.write(table, shaped.limit(0))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to the table, or create it."""
         self._write(table, rows, self._entry(table)["paths"] if table in self else [])

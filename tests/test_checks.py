@@ -93,6 +93,13 @@ def test_ids_that_differ_as_text_clash_once_typed(spark):
     }
 
 
+def test_a_clean_snapshot_empties_the_quarantine(spark, store):
+    assert quarantine_orders(raw_frame(spark, order(1), order(1)), store).count() == 2
+    assert store.read(ACCEPTED).count() == 0
+    assert quarantine_orders(raw_frame(spark, order(1), order(2)), store).count() == 0
+    assert store.read(ACCEPTED).count() == 2
+
+
 def test_quarantine_gives_reasons_and_loses_no_row(spark, store):
     raw = raw_frame(
         spark,
