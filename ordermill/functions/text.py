@@ -10,6 +10,9 @@ from ordermill.schema import ID, MONEY, QUANTITY
 DECIMAL_NOTATION = r"\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*"
 CALENDAR_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# Numbers that come to zero, but whose exponent a cast would take for overflow or spend minutes on.
+VANISHING = r"\s*[+-]?(?=\.?[0-9])(?:0*+\.?0*+[eE][+-]?[0-9]+|[0-9]*+\.?[0-9]*+[eE]-0*+[0-9]{5,})\s*"
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -29,7 +32,8 @@ def trimmed(text: Column | str) -> Column:
 
 def to_decimal(text: Column | str, data_type: DecimalType) -> Column:
     """Read decimal notation, with halves going away from zero. Other text and overflow give null."""
-    return F.when(matches(text, DECIMAL_NOTATION), as_column(text).try_cast(data_type))
+    number = F.when(matches(text, DECIMAL_NOTATION), as_column(text).try_cast(data_type))
+    return F.coalesce(number, F.when(matches(text, VANISHING), F.lit(0).cast(data_type)))
 
 
 def to_id(text: Column | str) -> Column:

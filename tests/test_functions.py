@@ -1,7 +1,9 @@
 """The rules for single values. All contacts and corrupted texts here are made up for the tests."""
 
+import json
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ def test_ids_are_read_from_any_decimal_notation(assert_maps):
         "-6.5": -7,
         ".4": 0,
         "7e2": 700,
+        "7e-999999999": 0,
         "9" * 38: 10**38 - 1,
     }
     unreadable = dict.fromkeys([None, "", " ", "C7", "7 7", "1_0", "0x7", "NaN", "7d", "٧", "9" * 39, "1e999999999"])
@@ -55,6 +58,19 @@ def test_money_goes_to_the_cent_with_halves_away_from_zero(assert_maps):
     assert_maps(to_money("text"), cases)
 
 
+def test_money_agrees_with_the_standard_library_on_random_texts(assert_maps):
+    def by_standard_library(text: str) -> Decimal | None:
+        try:
+            return Decimal(text).quantize(Decimal("0.01"), context=Context(18, ROUND_HALF_UP))
+        except InvalidOperation:
+            return None
+
+    rng = random.Random(1)
+    texts = {"".join(rng.choices("00001145599999..+-e ,", k=rng.randint(1, 7))) for _ in range(5000)}
+    texts |= {"9" * rng.randint(14, 17) + text for text in texts if "e" not in text}
+    assert_maps(to_money("text"), {text: by_standard_library(text) for text in texts})
+
+
 def test_days_must_be_real_and_written_in_full(assert_maps):
     wrong = [
         "2023-02-29", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00", "0000-01-01", "", None
@@ -100,6 +116,25 @@ def test_json_must_be_exactly_one_standard_value(assert_maps):
     assert_maps(json_kind("order_items"), valid | dict.fromkeys(trailing + broken))
 
 
+def test_json_agrees_with_the_standard_library_on_random_texts(assert_maps):
+    def without_repeats(pairs: list) -> dict:
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    def by_standard_library(text: str) -> str | None:
+        try:
+            value = json.loads(text, object_pairs_hook=without_repeats)
+        except ValueError:
+            return None
+        return {list: "array", dict: "object"}.get(type(value), "scalar")
+
+    rng = random.Random(2)
+    tokens = [*'[[]]{},,:" \n\t\\-.e01', '{"a":1', ',"a":2', ',"b":[]}', "null", '"é"', "/**/", "\x00", "\xa0"]
+    texts = {"".join(rng.choices(tokens, k=rng.randint(1, 5))) for _ in range(20_000)}
+    assert_maps(json_kind("order_items"), {text: by_standard_library(text) for text in texts})
+
+
 def test_only_arrays_have_an_item_count(assert_maps):
     assert_maps(
         item_count("order_items"), {"[]": 0, "[null, 5, [1, 2]]": 3, '{"a": 1}': None, '"[1]"': None, "null": None}
