@@ -11,7 +11,7 @@ from ordermill.schema import LOADS_SCHEMA
 from ordermill.sources.csv_records import Deliveries, file_parts
 from ordermill.sources.large_csv import large_file_parts
 
-# Up to this size a file is read and parsed in one piece.
+# Up to this size a file is read by one task.
 WHOLE_FILE_BYTES = 64 << 20
 
 

@@ -18,12 +18,17 @@ from ordermill.schema import RAW_COLUMNS
 FILE_COLUMNS = ("file_id", "load_id", "file_name", "size_bytes", "sha256")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# A file above this size is cut into parts of so many records.
+ONE_PART_BYTES = 4 << 20
+RECORDS_PER_PART = 2000
+
 # The CSV dialect. A quote inside a bare field and a carriage return on its own are text. Every repetition is
 # possessive, so matching takes linear time and constant stack however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 FIELD = rf'(?>"{QUOTED_TEXT}"|{BARE_FIELD})'
 FIELDS = rf"{FIELD}(?:,{FIELD})*+"
+WHOLE_RECORD = rf"{FIELDS}\r?\n"
 RECORD_END = r"(?:\r?\n|\z)"
 
 
@@ -51,18 +56,24 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?!\z)(?:({FIELDS}){RECORD_END}|(?s:.++))"), 1)
 
 
-def file_parts(files: DataFrame) -> DataFrame:
-    """File parts from a table or stream of ``file_id``, ``load_id``, ``file_name`` and binary ``content``."""
+def file_parts(
+    files: DataFrame, one_part_bytes: int = ONE_PART_BYTES, records_per_part: int = RECORDS_PER_PART
+) -> DataFrame:
+    """File parts from a table of ``file_id``, ``load_id``, ``file_name`` and binary ``content``.
+
+    Ordinary files stay in the task that read them. In a large one, that task only finds where the runs of records
+    end, and the runs are dealt out, so that one file can't hold up its whole delivery.
+    """
     content = F.col("content")
     described = files.withColumns(
-        {
-            "size_bytes": F.octet_length(content).cast("bigint"),
-            "sha256": F.sha2(content, 256),
-            "first_record": F.lit(0).cast("bigint"),
-            "text": decoded(content),
-        }
+        {"size_bytes": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256), "text": decoded(content)}
     )
-    return described.select(*FILE_COLUMNS, "first_record", without_byte_order_mark(F.col("text")).alias("text"))
+    text, is_large = without_byte_order_mark(F.col("text")), F.col("size_bytes") > one_part_bytes
+    whole = described.where(~is_large).select(*FILE_COLUMNS, F.lit(0).alias("part"), text.alias("text"))
+    runs = F.regexp_extract_all(text, F.lit(rf"\G(?:(?:{WHOLE_RECORD}){{{records_per_part}}}+|(?s:.++))"), 0)
+    cut = described.where(is_large).select(*FILE_COLUMNS, F.posexplode_outer(runs).alias("part", "text"))
+    first_record = F.col("part").cast("bigint") * records_per_part
+    return whole.unionByName(cut.hint("rebalance")).select(*FILE_COLUMNS, first_record.alias("first_record"), "text")
 
 
 def records(parts: DataFrame) -> DataFrame:

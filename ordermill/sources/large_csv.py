@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from ordermill.frames import literal_rows
 from ordermill.functions.text import matches
 from ordermill.session import in_parallel
-from ordermill.sources.csv_records import FIELD, FIELDS, QUOTED_TEXT, decoded
+from ordermill.sources.csv_records import FIELD, QUOTED_TEXT, WHOLE_RECORD, decoded
 from ordermill.sources.filesystem import escape_glob
 from ordermill.sources.scratch import materialize
 
 _CHUNK_KEY = ["file_name", "chunk"]
-_WHOLE_RECORD = rf"{FIELDS}\r?\n"
 _OPEN_RECORD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 _REST_OF_RECORD = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\n'
 
@@ -90,11 +89,11 @@ def _measured(chunks: DataFrame) -> DataFrame:
     for start, text in (("between", F.col("text")), ("inside", F.concat(F.lit('"'), "text"))):
         rest = F.col(start)
         summary = F.struct(
-            F.regexp_count(text, F.lit(rf"\G{_WHOLE_RECORD}")).alias("records"),
+            F.regexp_count(text, F.lit(rf"\G{WHOLE_RECORD}")).alias("records"),
             (rest != "").alias("ends_inside"),
             ((rest != "") & ~matches(rest, _OPEN_RECORD)).alias("is_broken"),
         )
-        after_whole_records = F.regexp_replace(text, rf"\A(?:{_WHOLE_RECORD})*+", "")
+        after_whole_records = F.regexp_replace(text, rf"\A(?:{WHOLE_RECORD})*+", "")
         chunks = chunks.withColumn(start, after_whole_records).withColumn(start, summary)
     return chunks
 

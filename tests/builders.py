@@ -101,9 +101,11 @@ def delivery_rows(files_by_load: dict[int, list[bytes]], validate_only=()) -> tu
     return loads, files
 
 
-def deliveries(spark, files_by_load: dict[int, list[bytes]], validate_only=()) -> Deliveries:
+def deliveries(spark, files_by_load: dict[int, list[bytes]], validate_only=(), **cutting: int) -> Deliveries:
     loads, files = ([row.values() for row in rows] for rows in delivery_rows(files_by_load, validate_only))
-    return Deliveries(literal_rows(spark, loads, LOADS_SCHEMA), file_parts(literal_rows(spark, files, FILES_SCHEMA)))
+    return Deliveries(
+        literal_rows(spark, loads, LOADS_SCHEMA), file_parts(literal_rows(spark, files, FILES_SCHEMA), **cutting)
+    )
 
 
 def write_rows(data_dir: Path, table: str, rows: list[dict]) -> None:

@@ -103,9 +103,10 @@ def test_verdicts_in_order_of_precedence(spark):
     assert [row.sha256 for row in verdicts] == [hashlib.sha256(content).hexdigest() for content in cases]
 
 
-def test_verdicts_agree_with_the_standard_library_on_mutated_files(spark):
+@pytest.mark.parametrize("cutting", [{}, {"one_part_bytes": 0, "records_per_part": 2}], ids=["whole", "cut"])
+def test_verdicts_agree_with_the_standard_library_on_mutated_files(spark, cutting):
     files = mutated_files(seed=1, count=600)
-    verdicts = validate_snapshot(deliveries(spark, {0: files}).parts).orderBy("file_id").collect()
+    verdicts = validate_snapshot(deliveries(spark, {0: files}, **cutting).parts).orderBy("file_id").collect()
     assert [(row.verdict, row.bad_record, row.source_rows) for row in verdicts] == list(map(by_standard_library, files))
     assert {"ok", "encoding", "header", "malformed", "invalid_json"} <= {row.verdict for row in verdicts}
 
@@ -136,6 +137,13 @@ def test_all_structural_faults_are_counted_and_broken_quoting_counts_once(spark)
     }
 
 
+def test_a_large_landed_file_is_cut_without_renumbering_its_records(spark):
+    content = csv_bytes(*[order(n, customer_name="Two\nlines") for n in range(1, 30_001)])
+    parts = deliveries(spark, {0: [content]}).parts
+    assert parts.count() == 16
+    assert read_snapshot(parts).where("record_number = order_id").count() == 30_000
+
+
 def test_a_folder_includes_nested_and_empty_files_but_no_markers(spark, tmp_path):
     (tmp_path / "part two").mkdir()
     for name, content in {"a 1%.csv": text_file(HEADER, ROW), "part two/empty.csv": b"", "_SUCCESS": b""}.items():

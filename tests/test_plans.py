@@ -15,6 +15,7 @@ from ordermill.sources.tables import spread_for_parsing
 from tests.builders import settings
 
 # Queries that are a single lazy plan: how often it parses JSON, and how many shuffles it has.
+# One shuffle of each validation carries nothing but the parts of large files.
 EXPECTED = {
     "stg_orders": (1, 0),
     "stg_order_items": (1, 0),
@@ -26,9 +27,9 @@ EXPECTED = {
     "check_order_item_grain": (1, 1),
     "exact_total_gaps": (1, 0),
     "repeated_product_orders": (1, 0),
-    "validate_snapshot": (1, 1),
-    "validate_item_arrays": (1, 0),
-    "validate_structure": (0, 2),
+    "validate_snapshot": (1, 2),
+    "validate_item_arrays": (1, 1),
+    "validate_structure": (0, 3),
     "weekly_quality_trend": (1, 1),
     "profile_winning_weeks": (1, 3),
     "weekly_leader_margin": (1, 3),
