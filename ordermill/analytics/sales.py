@@ -148,6 +148,15 @@ def order_lines_wide(order_items: DataFrame, customers: DataFrame, products: Dat
     for table, keys in ((leaders, WEEKLY_KEY), (products, ["product_id"]), (customers, ["customer_id"])):
         wide = lookup(wide, table, keys)
     return wide.fillna(0, subset=["is_top_seller"]).select(
-        *("order_item_id", "order_date", "week_start", "customer_id", "customer_name", "customer_email"),
-        *("product_id", "product_name", "quantity", "line_revenue", "is_top_seller"),
+        "order_item_id",
+        "order_date",
+        "week_start",
+        "customer_id",
+        "customer_name",
+        "customer_email",
+        "product_id",
+        "product_name",
+        "quantity",
+        "line_revenue",
+        "is_top_seller",
     )

@@ -32,6 +32,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     return args.run(args)
 

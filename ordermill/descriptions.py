@@ -45,6 +45,7 @@ EXCEPTIONS = {
 
 
 def describe_column(relation: str, column: str) -> str:
+    """The catalog's comment on a column."""
     if relation == "raw_orders":
         return f"The export's {column} field, unchanged."
     return EXCEPTIONS.get((relation, column), COLUMNS[column])

@@ -63,7 +63,8 @@ def unusual_orders(raw: DataFrame, prior: DataFrame | None = None, threshold: fl
         *_ORDER_COLUMNS,
         "finding.score",
         (F.col("finding.score") >= threshold).alias("is_unusual"),
-        *("finding.reason", "finding.line.*"),
+        "finding.reason",
+        "finding.line.*",
     )
     current = _with_top_seller_effect(scored.where(~F.col("is_withdrawn")), lines.where(~F.col("is_withdrawn")))
     return current.unionByName(_with_top_seller_effect(scored.where("is_withdrawn"), lines))

@@ -23,6 +23,7 @@ def is_usable() -> Column:
 
 
 def is_upsert() -> Column:
+    """Whether a message carries a whole new version of its order."""
     return F.col("change_type") == UPSERT
 
 

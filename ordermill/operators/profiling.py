@@ -109,9 +109,20 @@ def profile_snapshot(raw: DataFrame) -> DataFrame:
     revenue = materialize(_weekly_revenue(_raw_lines(raw)))
     products = revenue.agg(F.count_distinct("product_id").alias("products"))
     return side_by_side(overview, per_order, products, _weekly_figures(revenue)).select(
-        *("orders", "distinct_orders", "customers", "products", "date_min", "date_max", "line_items"),
-        *("monday_weeks", "week_product_rows", "tied_weeks"),
-        *("exact_total_mismatches", "duplicate_product_orders", "invalid_emails", "phone_sentinels"),
+        "orders",
+        "distinct_orders",
+        "customers",
+        "products",
+        "date_min",
+        "date_max",
+        "line_items",
+        "monday_weeks",
+        "week_product_rows",
+        "tied_weeks",
+        "exact_total_mismatches",
+        "duplicate_product_orders",
+        "invalid_emails",
+        "phone_sentinels",
     )
 
 

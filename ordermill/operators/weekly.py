@@ -23,11 +23,14 @@ WEEKLY_SCHEMA = (
     "week_start date, product_id string, product_name string, units_sold decimal(28,0), order_count bigint, "
     "revenue decimal(30,2), is_top_seller int"
 )
+
+# As SQL text, which the catalog view uses too.
 WEEKLY_FIGURES = (
     "sum(quantity) AS units_sold",
     "count(DISTINCT order_id) AS order_count",
     "sum(line_revenue) AS revenue",
 )
+
 BY_REVENUE = {"is_top_seller": "revenue"}
 LEDGER_SUMS = ("units_sold", "order_count", "revenue", "lines", "lines_with_units", "lines_with_revenue")
 

@@ -36,6 +36,8 @@ class CountMismatchError(RuntimeError):
 
 
 class CandidateCounts(NamedTuple):
+    """A candidate's rows according to validation, to its writer and to a recount of its files."""
+
     expected_rows: int
     rows_written: int
     rows_read_back: int

@@ -76,9 +76,11 @@ def unapplied_winners(draft: Draft, messages: DataFrame) -> DataFrame:
 
 
 def record_versions(draft: Draft, winners: DataFrame) -> None:
+    """Note that the winners are now their orders' applied versions."""
     draft.replace_keys(ORDER_VERSIONS, winners.select("order_id"), winners.select("order_id", *feed.VERSION_ORDER))
 
 
 def set_aside_unusable(draft: Draft, messages: DataFrame) -> None:
+    """Keep the messages that can't be applied, once each, for someone to look at."""
     unusable = feed.unusable_messages(messages)
     draft.replace_keys(UNUSABLE_MESSAGES, unusable.select("feed_id"), unusable)

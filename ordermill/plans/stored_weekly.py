@@ -21,6 +21,7 @@ REFRESHED_WEEKS = "refreshed_weeks"
 
 
 def read_weekly_report(release: Release) -> DataFrame:
+    """The stored weekly report, with each product's current name."""
     return ledger_report(release.read(WEEKLY_LEDGER))
 
 

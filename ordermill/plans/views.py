@@ -42,9 +42,8 @@ def define_staging_views(catalog: Catalog) -> None:
     """
     for step in staging.line_steps():
         lines = f"SELECT *, {_select(list(step), step)} FROM ({lines})"
-    catalog.define_view(
-        "stg_order_items", staging.LINE_COLUMNS, f"SELECT {', '.join(staging.LINE_COLUMNS)} FROM ({lines})"
-    )
+    lines = f"SELECT {', '.join(staging.LINE_COLUMNS)} FROM ({lines})"
+    catalog.define_view("stg_order_items", staging.LINE_COLUMNS, lines)
 
 
 def define_weekly_view(catalog: Catalog) -> None:

@@ -27,23 +27,28 @@ def read_headers(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) ->
 
 
 def read_orders(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> DataFrame:
+    """A snapshot's staged orders."""
     return stg_orders(read_raw(spark, data_dir, snapshot))
 
 
 def read_lines(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> DataFrame:
+    """A snapshot's staged lines, which have all the columns of the line fact."""
     return stg_order_items(read_orders(spark, data_dir, snapshot))
 
 
 def read_models(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> Models:
+    """A snapshot's models, for a query that needs the lines and both dimensions."""
     return Models(read_raw(spark, data_dir, snapshot)).prepared("dim_product", "stg_customers")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The load requests and files of the two landing tables."""
     files = spread_for_parsing(read_table(spark, data_dir, "snapshot_files"))
     return Deliveries(read_table(spark, data_dir, "snapshot_loads"), file_parts(files))
 
 
 def open_store(spark: SparkSession, target: str | None) -> TableStore:
+    """The store at ``target``, or a new one in scratch space."""
     return TableStore(spark, target or scratch_path(spark, "store"))
 
 

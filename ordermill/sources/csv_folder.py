@@ -25,6 +25,7 @@ def delivery_at(
     """One request to load all files at ``source``, except the hidden ones, whose names begin with ``.`` or ``_``."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     files = scan.select(F.col("_metadata.file_path").alias("file_name"), "length", "content")
+    # Names and sizes only; no file is opened for this.
     sizes = dict(files.select("file_name", "length").collect())
     ids = {"file_id": F.xxhash64("file_name"), "load_id": F.lit(load_id).cast("bigint")}
 

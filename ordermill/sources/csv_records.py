@@ -45,6 +45,7 @@ def decoded(content: Column) -> Column:
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """Drop one leading byte-order mark. Any other is text."""
     return F.substr(text, F.when(text.startswith(BYTE_ORDER_MARK), 2).otherwise(1))
 
 

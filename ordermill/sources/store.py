@@ -110,6 +110,7 @@ class Draft(Release):
         rows = rows.to(stored.schema)
         located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
         holding_keys = join_null_safe(located, keys, keys.columns, "left_semi").select("_file").distinct()
+        # At most one name per file of the table, which is a list that Spark itself holds to plan any scan.
         touched = {_stored_path(row["_file"]) for row in holding_keys.collect()}
         if touched:
             survivors = join_null_safe(self._read_paths(table, sorted(touched)), keys, keys.columns, "left_anti")

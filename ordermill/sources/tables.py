@@ -11,6 +11,7 @@ SMALLEST_PARSE_TASK_BYTES = 192 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

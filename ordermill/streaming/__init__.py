@@ -4,4 +4,5 @@ Each function starts its query and returns it. Without an ``interval`` the query
 ends; with one, such as ``"1 minute"``, it keeps running. Starting it again on the same target resumes it.
 
 No job has a watermark: the feed promises no limit on lateness, and no message may be dropped for being late.
+Repeated deliveries are therefore recognized by state that holds every ``feed_id`` seen, and nothing else.
 """

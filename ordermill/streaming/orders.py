@@ -51,6 +51,7 @@ def stream_current_orders(messages: DataFrame, store: TableStore, interval: str
 
 
 def read_current_orders(store: TableStore) -> DataFrame:
+    """What :func:`stream_current_orders` has stored so far."""
     return store.read(CURRENT_ORDERS).drop("changed_at")
 
 
@@ -68,6 +69,7 @@ def stream_dim_customer(
 
 
 def read_current_customers(store: TableStore) -> DataFrame:
+    """What :func:`stream_dim_customer` has stored so far. ``feed_id`` is null where the snapshot still wins."""
     return store.read(CURRENT_CUSTOMERS).select("customer_id", *staging.CUSTOMER_ATTRIBUTES, "feed_id")
 
 

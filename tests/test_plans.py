@@ -62,6 +62,11 @@ def test_parses_and_shuffles(spark, data_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["monthly_top_sellers", "top_seller_streaks", "weekly_leader_margin"])
+def test_only_local_leaders_are_shuffled_to_their_period(spark, data_dir, name):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(named_queries()[name](spark, data_dir)))
+
+
 def test_unused_columns_and_item_fields_are_not_read(spark, data_dir):
     assert "order_items" not in plan_of(modelling.stg_customers(spark, data_dir))
     plan = plan_of(modelling.stg_order_items(spark, data_dir).select("quantity"))
