@@ -228,7 +228,7 @@ def _products(lines: DataFrame) -> DataFrame:
 
 def _winning_weeks(lines: DataFrame) -> DataFrame:
     leaders = top_sellers(having_values(_weekly_revenue(lines), *WEEKLY_KEY))
-    return leaders.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller"))
+    return leaders.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller")).orderBy("product_id")
 
 
 def _with_codes(orders: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def judge_loads(loads: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.count("*").alias("files"),
         F.count_if(F.col("verdict") != "ok").alias("bad_files"),
         F.sum("source_rows").alias("source_rows"),
-        _multiset_fingerprint("sha256").alias("fingerprint"),
+        delivery_fingerprint("sha256").alias("fingerprint"),
     )
     is_sound = (F.col("files") > 0) & (F.col("bad_files") == 0)
     is_published = is_sound & ~F.col("validate_only")
@@ -134,7 +134,7 @@ def judge_loads(loads: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _multiset_fingerprint(sha256: str) -> Column:
+def delivery_fingerprint(sha256: Column | str) -> Column:
     """Aggregate that is equal for groups with the same digests, in any order: it adds up their 32-bit words."""
     words = [F.conv(F.substring(sha256, start, 8), 16, 10).cast("bigint") for start in range(1, 64, 8)]
     return F.sha2(F.concat_ws(":", *[F.sum(word) for word in words]), 256)

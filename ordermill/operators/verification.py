@@ -51,7 +51,7 @@ def verify_marts(models: Models) -> DataFrame:
 def verify_winning_weeks(weekly: DataFrame) -> DataFrame:
     """How many weeks the weekly report flags for each product."""
     flagged = weekly.where(F.col("is_top_seller") == 1)
-    return flagged.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller"))
+    return flagged.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller")).orderBy("product_id")
 
 
 def compare_winning_weeks(weekly: DataFrame, profiled_wins: DataFrame) -> DataFrame:

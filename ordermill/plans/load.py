@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows
-from ordermill.operators.validation import LOAD_ORDER, data_records, judge_loads, validate_snapshot
+from ordermill.operators.validation import (
+    LOAD_ORDER,
+    data_records,
+    delivery_fingerprint,
+    judge_loads,
+    validate_snapshot,
+)
 from ordermill.plans.warehouse import RAW_TABLE, Warehouse
 from ordermill.schema import RAW_COLUMNS
 from ordermill.sources.csv_folder import delivery_at
@@ -35,6 +41,10 @@ class CountMismatchError(RuntimeError):
     """Rows were lost or gained between two steps that should both have had all of them."""
 
 
+class DeliveryChangedError(RuntimeError):
+    """A file was replaced between being validated and being loaded."""
+
+
 class CandidateCounts(NamedTuple):
     """A candidate's rows according to validation, to its writer and to a recount of its files."""
 
@@ -63,9 +73,6 @@ class SoundLoad:
         """Tells loads apart, and also two states of one load if its files have changed in between."""
         return f"{self.load_id}:{self.fingerprint}"
 
-    def records(self, deliveries: Deliveries) -> DataFrame:
-        return data_records(deliveries.parts.where(F.col("load_id") == self.load_id)).select(*RAW_COLUMNS)
-
 
 def stage_candidate(draft: Draft, records: DataFrame, expected_rows: int) -> CandidateCounts:
     """Write the raw table into a draft. Raises unless both the writer and a recount see ``expected_rows``."""
@@ -77,11 +84,22 @@ def stage_candidate(draft: Draft, records: DataFrame, expected_rows: int) -> Can
     return counts
 
 
-def publish_snapshot(store: TableStore, records: DataFrame, expected_rows: int, **marks: object) -> CandidateCounts:
-    """Replace the store's raw table whole by a reconciled candidate, or create it."""
+def stage_load(draft: Draft, load: SoundLoad, deliveries: Deliveries) -> CandidateCounts:
+    """:func:`stage_candidate` for a load's records. Also raises if its files aren't the ones that were validated."""
+    read = Observation()
+    fingerprint = delivery_fingerprint(F.when(F.col("first_record") == 0, F.col("sha256")))
+    parts = deliveries.parts.where(F.col("load_id") == load.load_id).observe(read, fingerprint.alias("fingerprint"))
+    counts = stage_candidate(draft, data_records(parts).select(*RAW_COLUMNS), load.source_rows)
+    if read.get["fingerprint"] != load.fingerprint:
+        raise DeliveryChangedError(f"The files of load {load.load_id} changed after they were validated")
+    return counts
+
+
+def publish_snapshot(store: TableStore, records: DataFrame, expected_rows: int) -> CandidateCounts:
+    """Replace the store's raw table whole by rows from any source, once their count is reconciled."""
     with store.draft() as draft:
         counts = stage_candidate(draft, records, expected_rows)
-        draft.publish(**marks)
+        draft.publish(load=None)
     return counts
 
 
@@ -105,7 +123,9 @@ def load_latest(deliveries: Deliveries, warehouse: Warehouse) -> list[SoundLoad]
     """
     sound = validate_loads(deliveries, warehouse.audit)
     if sound and warehouse.raw.current().marks.get("load") != sound[-1].key:
-        publish_snapshot(warehouse.raw, sound[-1].records(deliveries), sound[-1].source_rows, load=sound[-1].key)
+        with warehouse.raw.draft() as draft:
+            stage_load(draft, sound[-1], deliveries)
+            draft.publish(load=sound[-1].key)
     warehouse.register()
     return sound
 
@@ -122,7 +142,7 @@ def load_report(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     for position, load in enumerate(sound):
         if position > live or load.key not in recounts:
             with warehouse.raw.draft() as draft:
-                recounts[load.key] = stage_candidate(draft, load.records(deliveries), load.source_rows).rows_read_back
+                recounts[load.key] = stage_load(draft, load, deliveries).rows_read_back
                 if position > live:
                     draft.publish(load=load.key, recounts=recounts)
     warehouse.register()

@@ -9,7 +9,7 @@ from ordermill.operators.models import WEEKLY_VIEW
 from ordermill.operators.validation import LOAD_ORDER
 from ordermill.operators.weekly import WEEKLY_SCHEMA
 from ordermill.plans.build import write_marts
-from ordermill.plans.load import SoundLoad, load_latest, stage_candidate
+from ordermill.plans.load import SoundLoad, load_latest, stage_load
 from ordermill.plans.warehouse import RAW_TABLE, Warehouse
 from ordermill.sources.csv_records import Deliveries
 from ordermill.sources.scratch import materialize_observing, scratch_scope
@@ -50,7 +50,7 @@ def _build_and_test(load: SoundLoad, deliveries: Deliveries, warehouse: Warehous
     """Write a load's marts privately, test those very files, and publish them if they pass."""
     with scratch_scope(warehouse.spark), warehouse.raw.draft() as raw, warehouse.marts.draft() as marts:
         if raw.marks["load"] != load.key:
-            stage_candidate(raw, load.records(deliveries), load.source_rows)
+            stage_load(raw, load, deliveries)
         models = write_marts(marts, spread_for_parsing(raw.read(RAW_TABLE)))
         results, totals = materialize_observing(
             labelled(check_summary(models), load_id=F.lit(load.load_id).cast("bigint")).repartition(1),

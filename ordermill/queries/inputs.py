@@ -41,6 +41,11 @@ def read_models(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) ->
     return Models(read_raw(spark, data_dir, snapshot)).prepared("dim_product", "stg_customers")
 
 
+def read_unstored_models(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> Models:
+    """A snapshot's models, for a query that uses so little of the lines that parsing again beats storing them."""
+    return Models(read_raw(spark, data_dir, snapshot), stg_order_items=read_lines(spark, data_dir, snapshot))
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """The load requests and files of the two landing tables."""
     files = spread_for_parsing(read_table(spark, data_dir, "snapshot_files"))

@@ -39,7 +39,7 @@ def stage_candidate(spark: SparkSession, data_dir: str, target: str | None = Non
 def publish_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make the Parquet snapshot a warehouse's raw table in one step, and return it as SQL users see it."""
     raw, warehouse = read_table(spark, data_dir, CURRENT), open_warehouse(spark, target)
-    load.publish_snapshot(warehouse.raw, raw, raw.count(), load=None)
+    load.publish_snapshot(warehouse.raw, raw, raw.count())
     warehouse.register()
     return warehouse.table(RAW_TABLE)
 

@@ -5,10 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import profiling, verification
-from ordermill.operators.models import Models
 from ordermill.operators.weekly import weekly_flags, weekly_sales
 from ordermill.plans import build, reports
-from ordermill.queries.inputs import CURRENT, PRIOR, open_store, open_warehouse, read_lines, read_orders, read_raw
+from ordermill.queries.inputs import (
+    CURRENT,
+    PRIOR,
+    open_store,
+    open_warehouse,
+    read_lines,
+    read_orders,
+    read_raw,
+    read_unstored_models,
+)
 from ordermill.queries.modelling import stg_customers
 from ordermill.sources.tables import read_table, table_path
 
@@ -96,7 +104,7 @@ def repeated_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the raw snapshot and of its two dimensions and two facts."""
-    models = Models(read_raw(spark, data_dir), stg_order_items=read_lines(spark, data_dir))
+    models = read_unstored_models(spark, data_dir)
     return verification.verify_row_counts(models.prepared("dim_product", "dim_customer"))
 
 
@@ -118,5 +126,5 @@ def verify_winning_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_week_leaderboard(spark: SparkSession, data_dir: str, week: date = SPOT_CHECK_WEEK) -> DataFrame:
     """Show one week of the weekly report by descending revenue."""
-    models = Models(read_raw(spark, data_dir), stg_order_items=read_lines(spark, data_dir))
+    models = read_unstored_models(spark, data_dir)
     return verification.verify_week_leaderboard(models.fct_order_items, models.dim_product, week)

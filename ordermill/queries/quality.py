@@ -17,6 +17,7 @@ from ordermill.queries.inputs import (
     read_models,
     read_orders,
     read_raw,
+    read_unstored_models,
 )
 from ordermill.session import in_parallel
 from ordermill.sources.tables import read_table
@@ -34,13 +35,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every repeated value of a key that should be unique."""
-    return check_suite.repeated_keys(read_models(spark, data_dir))
+    return check_suite.repeated_keys(read_unstored_models(spark, data_dir).prepared("dim_product", "dim_customer"))
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the foreign keys that would have no parent if their parent table were still the prior snapshot's."""
     children = Models(read_raw(spark, data_dir))
-    parents = Models(read_raw(spark, data_dir, PRIOR), stg_order_items=read_lines(spark, data_dir, PRIOR))
+    parents = read_unstored_models(spark, data_dir, PRIOR)
     in_parallel(
         spark,
         lambda: children.prepared("agg_weekly_product"),

@@ -4,11 +4,20 @@ from unittest.mock import patch
 
 import pytest
 
-from ordermill.plans.load import CountMismatchError, load_report, load_snapshot, publish_snapshot
+from ordermill.plans.load import (
+    CountMismatchError,
+    DeliveryChangedError,
+    load_report,
+    load_snapshot,
+    publish_snapshot,
+    stage_load,
+    validate_loads,
+)
 from ordermill.plans.refresh import refresh_warehouse, serves_newest_request
 from ordermill.plans.warehouse import RAW_TABLE
 from ordermill.queries import loading
 from ordermill.queries.duckdb_sql import duckdb_sql
+from ordermill.sources.csv_folder import delivery_at
 from ordermill.sources.store import Draft
 from tests.builders import bag, csv_bytes, deliveries, item, order, raw_frame, stopping_at_publish
 from tests.duck import assert_matches_sql
@@ -46,6 +55,15 @@ def test_one_bad_file_rejects_the_folder_and_keeps_the_old_snapshot(warehouse, t
     assert live_ids(warehouse) == ["1"]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 30], ids=["cut while read", "cut after reading"])
+def test_a_file_in_many_parts_is_loaded_whole(spark, warehouse, tmp_path, whole_file_bytes):
+    source = tmp_path / "orders.csv"
+    source.write_bytes(csv_bytes(*[order(n, customer_name="Two\nlines") for n in range(30_000)]))
+    report = load_report(delivery_at(spark, str(source), whole_file_bytes=whole_file_bytes), warehouse)
+    assert bag(report, "status", "files", "rows_loaded") == {("published", 1, 30_000): 1}
+    assert live_ids(warehouse) == sorted(map(str, range(30_000)))
+
+
 def test_validating_only_writes_nothing(warehouse, tmp_path):
     (tmp_path / "orders.csv").write_bytes(NEW)
     outcome = load_snapshot(str(tmp_path / "orders.csv"), warehouse, validate_only=True)
@@ -65,6 +83,16 @@ def test_a_candidate_with_the_wrong_count_is_discarded(spark, store):
     assert len(store.data.child_names()) == 1
 
 
+def test_a_file_replaced_after_validation_is_not_loaded(spark, warehouse, tmp_path):
+    source = tmp_path / "orders.csv"
+    source.write_bytes(OLD)
+    delivery = delivery_at(spark, str(source))
+    (load,) = validate_loads(delivery, warehouse.audit)
+    source.write_bytes(OLD.replace(b"]", b"!"))
+    with pytest.raises(DeliveryChangedError), warehouse.raw.draft() as draft:
+        stage_load(draft, load, delivery)
+
+
 def test_load_report_follows_request_order_and_resumes_after_a_stop(spark, warehouse):
     requests = deliveries(
         spark, {9: [], 8: [OLD, NEW], 7: [UNREADABLE], 6: [NEW, OLD], 5: [NEW, OLD, OLD], 4: [OLD]}, validate_only=[4]

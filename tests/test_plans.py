@@ -31,7 +31,7 @@ EXPECTED = {
     "validate_item_arrays": (1, 1),
     "validate_structure": (0, 3),
     "weekly_quality_trend": (1, 1),
-    "profile_winning_weeks": (1, 3),
+    "profile_winning_weeks": (1, 4),
     "weekly_leader_margin": (1, 3),
     "top_seller_streaks": (1, 3),
     "product_price_history": (1, 3),
