@@ -158,8 +158,24 @@ def load_snapshot(source: str, warehouse: Warehouse, validate_only: bool = False
     With ``validate_only`` the files are judged in the same way, and nothing in the warehouse is written.
     """
     delivery = delivery_at(warehouse.spark, source, load_id, validate_only)
-    if not validate_only:
-        return LoadOutcome(load_report(delivery, warehouse), warehouse.audit.read("file_verdicts"))
-    verdicts = materialize(validate_snapshot(delivery.parts))
-    report = judge_loads(delivery.loads, verdicts).withColumn("rows_loaded", F.lit(None).cast("bigint"))
-    return LoadOutcome(report.select(*REPORT_COLUMNS), verdicts)
+    before = warehouse.raw.current().marks.get("load")
+    if validate_only:
+        files = materialize(validate_snapshot(delivery.parts))
+        report = judge_loads(delivery.loads, files).withColumn("rows_loaded", F.lit(None).cast("bigint"))
+    else:
+        report = load_report(delivery, warehouse)
+        files = warehouse.audit.read("file_verdicts")
+    if before:
+        report = _following(report, before, warehouse.raw.current().marks["load"])
+    return LoadOutcome(report.select(*REPORT_COLUMNS), files)
+
+
+def _following(report: DataFrame, key_before: str, key_after: str) -> DataFrame:
+    """Complete the report on a lone request with the load that was live when it came."""
+    load_id, fingerprint = key_before.split(":")
+    return report.withColumns(
+        {
+            "live_load_id": F.coalesce("live_load_id", F.lit(int(load_id))),
+            "is_repeat": (F.col("status") == "published") & F.lit(key_after.endswith(fingerprint)),
+        }
+    )

@@ -34,10 +34,11 @@ def live_ids(warehouse) -> list[str]:
 
 def test_loading_a_file_creates_then_replaces_the_table_and_a_repeat_adds_nothing(warehouse, tmp_path):
     source = tmp_path / "orders.csv"
-    for content, ids in ((OLD, ["1"]), (NEW, ["2", "3"]), (NEW, ["2", "3"]), (OLD, ["1"])):
+    for turn, (content, ids) in enumerate([(OLD, ["1"]), (NEW, ["2", "3"]), (NEW, ["2", "3"]), (OLD, ["1"])]):
         source.write_bytes(content)
         outcome = load_snapshot(str(source), warehouse)
         assert bag(outcome.report, "status", "source_rows", "rows_loaded") == {("published", len(ids), len(ids)): 1}
+        assert outcome.report.first().is_repeat == (turn == 2)
         assert outcome.files.first().sha256 == hashlib.sha256(content).hexdigest()
         assert live_ids(warehouse) == ids
     assert warehouse.raw.current().number == 3
@@ -48,10 +49,11 @@ def test_one_bad_file_rejects_the_folder_and_keeps_the_old_snapshot(warehouse, t
     source.mkdir()
     assert load_snapshot(str(source), warehouse).report.first().status == "rejected"
     (source / "1.csv").write_bytes(OLD)
-    load_snapshot(str(source), warehouse)
+    load_snapshot(str(source), warehouse, load_id=7)
     (source / "2.csv").write_bytes(NEW)
     (source / "3.csv").write_bytes(b"")
-    assert bag(load_snapshot(str(source), warehouse).report, "status", "files", "bad_files") == {("rejected", 3, 1): 1}
+    report = load_snapshot(str(source), warehouse, load_id=8).report
+    assert bag(report, "status", "files", "bad_files", "live_load_id") == {("rejected", 3, 1, 7): 1}
     assert live_ids(warehouse) == ["1"]
 
 
