@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import lookup
-from ordermill.sources.scratch import materialize, materialize_observing
+from ordermill.sources.scratch import materialize, materialize_observing, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps, idle_steps = cycle((_large_star, _small_star)), 0
     while idle_steps < 2:
         rewired = next(steps)(edges).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        edges, totals = materialize_observing(rewired, moved=F.count_if("moved"))
-        idle_steps = 0 if totals["moved"] else idle_steps + 1
+        rewired, totals = materialize_observing(rewired, moved=F.count_if("moved"))
+        release(edges)
+        edges, idle_steps = rewired, 0 if totals["moved"] else idle_steps + 1
     return edges.drop("moved")
 
 

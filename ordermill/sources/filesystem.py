@@ -26,6 +26,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with its special characters escaped, for readers other than Spark's."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -54,7 +58,7 @@ class SharedPath:
             stream.close()
 
     def rename_to_new(self, target: "SharedPath") -> bool:
-        """Give this file a name that nothing has yet. Returns false if the name is taken."""
+        """Give this file or folder a name that nothing has yet. Returns false if the name is taken."""
         self._fs.mkdirs(target._path.getParent())
         return not target.exists() and self._fs.rename(self._path, target._path)
 

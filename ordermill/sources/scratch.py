@@ -10,16 +10,22 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.sources.filesystem import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# So many rows of about a hundred bytes make a hash table of some 64 MB.
+BROADCAST_ROWS = 500_000
+
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
 _folders_lock = Lock()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +60,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a DataFrame now, once, and read the stored rows back in its own session or in ``reader``."""
     spark = reader or frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = OwnFolder(_open_scope.get() or _application_folder(spark), f"table-{uuid4().hex}")
+    frame.write.mode("append").parquet(str(folder))
+    stored = spark.read.schema(frame.schema).parquet(str(folder))
+    _table_folders[stored] = folder
+    return stored
 
 
 def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -66,6 +74,26 @@ def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def materialize_for_join(frame: DataFrame, row_weight: Column | None = None) -> DataFrame:
+    """Store the narrow side of a join, and have it broadcast if it turns out to be small. Otherwise it is shuffled.
+
+    Where rows vary in size, ``row_weight`` says how many narrow rows each is worth.
+    """
+    stored, seen = materialize_observing(frame, rows=F.count("*") if row_weight is None else F.sum(row_weight))
+    return broadcast_if_small(stored, seen["rows"] or 0)
+
+
+def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a frame with so many narrow rows for broadcast, unless they are too many."""
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the tables behind results of :func:`materialize` that nothing is going to read again."""
+    for frame in stored:
+        _table_folders.pop(frame).delete()
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     with _folders_lock:
         parent = shared_folder(spark)
