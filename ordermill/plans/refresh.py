@@ -13,7 +13,6 @@ from ordermill.plans.load import SoundLoad, load_latest, stage_load
 from ordermill.plans.warehouse import RAW_TABLE, Warehouse
 from ordermill.sources.csv_records import Deliveries
 from ordermill.sources.scratch import materialize_observing, scratch_scope
-from ordermill.sources.tables import spread_for_parsing
 
 
 def refresh_warehouse(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
@@ -51,7 +50,7 @@ def _build_and_test(load: SoundLoad, deliveries: Deliveries, warehouse: Warehous
     with scratch_scope(warehouse.spark), warehouse.raw.draft() as raw, warehouse.marts.draft() as marts:
         if raw.marks["load"] != load.key:
             stage_load(raw, load, deliveries)
-        models = write_marts(marts, spread_for_parsing(raw.read(RAW_TABLE)))
+        models = write_marts(marts, raw.read(RAW_TABLE))
         results, totals = materialize_observing(
             labelled(check_summary(models), load_id=F.lit(load.load_id).cast("bigint")).repartition(1),
             failures=F.sum("failures"),

@@ -9,7 +9,6 @@ from ordermill.schema import RAW_SCHEMA
 from ordermill.sources.catalog import Catalog
 from ordermill.sources.filesystem import SharedPath
 from ordermill.sources.store import TableStore
-from ordermill.sources.tables import spread_for_parsing
 
 RAW_TABLE = "raw_orders"
 
@@ -31,7 +30,7 @@ class Warehouse:
 
     def raw_orders(self) -> DataFrame:
         """The snapshot that readers see now."""
-        return spread_for_parsing(self.spark.read.schema(RAW_SCHEMA).parquet(self._raw_location()))
+        return self.spark.read.schema(RAW_SCHEMA).parquet(self._raw_location())
 
     def models(self) -> Models:
         """The live snapshot with the published mart tables, which may stem from an earlier one."""

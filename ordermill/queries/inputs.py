@@ -10,15 +10,15 @@ from ordermill.plans.warehouse import Warehouse
 from ordermill.sources.csv_records import Deliveries, file_parts
 from ordermill.sources.scratch import scratch_path
 from ordermill.sources.store import TableStore
-from ordermill.sources.tables import read_table, spread_for_parsing
+from ordermill.sources.tables import read_table
 
 CURRENT = "raw_orders"
 PRIOR = "raw_orders_prior"
 
 
 def read_raw(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> DataFrame:
-    """A raw snapshot whose items are going to be parsed."""
-    return spread_for_parsing(read_table(spark, data_dir, snapshot))
+    """A raw snapshot."""
+    return read_table(spark, data_dir, snapshot)
 
 
 def read_headers(spark: SparkSession, data_dir: str, snapshot: str = CURRENT) -> DataFrame:
@@ -48,7 +48,7 @@ def read_unstored_models(spark: SparkSession, data_dir: str, snapshot: str = CUR
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """The load requests and files of the two landing tables."""
-    files = spread_for_parsing(read_table(spark, data_dir, "snapshot_files"))
+    files = read_table(spark, data_dir, "snapshot_files")
     return Deliveries(read_table(spark, data_dir, "snapshot_loads"), file_parts(files))
 
 

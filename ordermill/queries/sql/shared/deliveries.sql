@@ -1,10 +1,10 @@
 -- The delivered files cut into records and fields, and the verdict on each file and load.
-dialect AS (SELECT '(?:"(?:[^"]|"")*"|[^",\n][^,\n]*|)' AS field),
+dialect AS (SELECT '(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)' AS field),
 texts AS (
     SELECT
         file_id, load_id, content, field,
         regexp_replace(try(decode(content)), '^\x{FEFF}', '') AS text,
-        field || '(?:,' || field || ')*(?:\r?\n|$)' AS record_pattern,
+        field || '(?:,' || field || ')*(?:\r\n?|\n|$)' AS record_pattern,
         list_filter(regexp_extract_all(text, record_pattern || '|(?s:.+)'), lambda record: record <> '') AS records
     FROM (SELECT *, (FROM dialect) AS field FROM snapshot_files)
 ),
@@ -14,7 +14,7 @@ split AS (
         list_transform(
             if(
                 regexp_full_match(record, record_pattern),
-                regexp_extract_all(',' || regexp_replace(record, '\r?\n$', ''), ',(' || field || ')', 1),
+                regexp_extract_all(',' || regexp_replace(record, '(\r\n?|\n)$', ''), ',(' || field || ')', 1),
                 []
             ),
             lambda cell: if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows, union_all
 from ordermill.schema import LOADS_SCHEMA
-from ordermill.sources.csv_records import Deliveries, file_parts
-from ordermill.sources.large_csv import large_file_parts
+from ordermill.sources.csv_records import Deliveries, whole_files
+from ordermill.sources.large_csv import CHUNK_BYTES, large_file_parts
 
-# Up to this size a file is read by one task.
+# Up to this size a file is read by one task. Either way its stored bytes are judged, by the same rules.
 WHOLE_FILE_BYTES = 64 << 20
 
 
@@ -21,6 +21,7 @@ def delivery_at(
     load_id: int = 0,
     validate_only: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Deliveries:
     """One request to load all files at ``source``, except the hidden ones, whose names begin with ``.`` or ``_``."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
@@ -34,9 +35,9 @@ def delivery_at(
     unscanned = [(name, b"") for name in scan.inputFiles() if _plain_path(name) not in scanned]
     empty = literal_rows(spark, unscanned, "file_name string, content binary")
     whole = union_all([files.where(F.col("length") <= whole_file_bytes), empty])
-    parts = [file_parts(whole.withColumns(ids))]
+    parts = [whole_files(whole.withColumns(ids))]
     if large := {name: size for name, size in sizes.items() if size > whole_file_bytes}:
-        parts.append(large_file_parts(spark, large).withColumns(ids))
+        parts.append(large_file_parts(spark, large, chunk_bytes).withColumns(ids))
 
     request = (load_id, datetime.now(UTC).replace(tzinfo=None), "local", None, validate_only)
     return Deliveries(literal_rows(spark, [request], LOADS_SCHEMA), union_all(parts))

@@ -22,14 +22,15 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ONE_PART_BYTES = 4 << 20
 RECORDS_PER_PART = 2000
 
-# The CSV dialect. A quote inside a bare field and a carriage return on its own are text. Every repetition is
+# The CSV dialect. A quote inside a bare field is text, and LF, CRLF or a lone CR ends a record. Every repetition is
 # possessive, so matching takes linear time and constant stack however long a field is.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
+BARE_FIELD = r'(?!")[^,\r\n]*+'
 FIELD = rf'(?>"{QUOTED_TEXT}"|{BARE_FIELD})'
 FIELDS = rf"{FIELD}(?:,{FIELD})*+"
-WHOLE_RECORD = rf"{FIELDS}\r?\n"
-RECORD_END = r"(?:\r?\n|\z)"
+LINE_END = r"(?:\r\n?+|\n)"
+WHOLE_RECORD = rf"{FIELDS}{LINE_END}"
+RECORD_END = rf"(?:{LINE_END}|\z)"
 
 
 class Deliveries(NamedTuple):
@@ -57,24 +58,29 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?!\z)(?:({FIELDS}){RECORD_END}|(?s:.++))"), 1)
 
 
+def whole_files(files: DataFrame) -> DataFrame:
+    """One part per row of a table of ``file_id``, ``load_id``, ``file_name`` and binary ``content``."""
+    content = F.col("content")
+    described = files.withColumns(
+        {"size_bytes": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256), "text": decoded(content)}
+    )
+    text = without_byte_order_mark(F.col("text"))
+    return described.select(*FILE_COLUMNS, F.lit(0).cast("bigint").alias("first_record"), text.alias("text"))
+
+
 def file_parts(
     files: DataFrame, one_part_bytes: int = ONE_PART_BYTES, records_per_part: int = RECORDS_PER_PART
 ) -> DataFrame:
-    """File parts from a table of ``file_id``, ``load_id``, ``file_name`` and binary ``content``.
+    """:func:`whole_files` for files of unknown and uneven sizes, from one scan.
 
-    Ordinary files stay in the task that read them. In a large one, that task only finds where the runs of records
-    end, and the runs are dealt out, so that one file can't hold up its whole delivery.
+    The task that reads a large file only finds where its runs of records end. The parts are then dealt out evenly,
+    so that one file can't hold up its whole delivery.
     """
-    content = F.col("content")
-    described = files.withColumns(
-        {"size_bytes": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256), "text": decoded(content)}
-    )
-    text, is_large = without_byte_order_mark(F.col("text")), F.col("size_bytes") > one_part_bytes
-    whole = described.where(~is_large).select(*FILE_COLUMNS, F.lit(0).alias("part"), text.alias("text"))
-    runs = F.regexp_extract_all(text, F.lit(rf"\G(?:(?:{WHOLE_RECORD}){{{records_per_part}}}+|(?s:.++))"), 0)
-    cut = described.where(is_large).select(*FILE_COLUMNS, F.posexplode_outer(runs).alias("part", "text"))
+    runs = F.regexp_extract_all("text", F.lit(rf"\G(?:(?:{WHOLE_RECORD}){{{records_per_part}}}+|(?s:.++))"), 0)
+    parts = F.when(F.col("size_bytes") > one_part_bytes, runs).otherwise(F.array("text"))
+    cut = whole_files(files).select(*FILE_COLUMNS, F.posexplode_outer(parts).alias("part", "text"))
     first_record = F.col("part").cast("bigint") * records_per_part
-    return whole.unionByName(cut.hint("rebalance")).select(*FILE_COLUMNS, first_record.alias("first_record"), "text")
+    return cut.hint("rebalance").select(*FILE_COLUMNS, first_record.alias("first_record"), "text")
 
 
 def records(parts: DataFrame) -> DataFrame:

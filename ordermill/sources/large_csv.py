@@ -7,32 +7,39 @@ the two-pass method of Ge et al., "Speculative Distributed CSV Data Parsing for
 """
 
 import hashlib
+import re
 from collections.abc import Iterator, Mapping
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import compute, fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import literal_rows
 from ordermill.functions.text import matches
 from ordermill.session import in_parallel
-from ordermill.sources.csv_records import FIELD, QUOTED_TEXT, WHOLE_RECORD, decoded
-from ordermill.sources.filesystem import escape_glob
+from ordermill.sources.csv_records import FIELD, LINE_END, QUOTED_TEXT, WHOLE_RECORD, decoded, without_byte_order_mark
 from ordermill.sources.scratch import materialize
+from ordermill.sources.task_files import open_file, require_access
+
+CHUNK_BYTES = 4 << 20
+CHUNKS_PER_TASK = 16
 
 _CHUNK_KEY = ["file_name", "chunk"]
 _OPEN_RECORD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
-_REST_OF_RECORD = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\n'
+_REST_OF_RECORD = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+{LINE_END}'
+_PROBE_BYTES = 1 << 16
 
 
-def large_file_parts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+def large_file_parts(spark: SparkSession, sizes: Mapping[str, int], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """File parts, still without file and load ids, for files given as URI and size in bytes."""
+    require_access(next(iter(sizes)))
+    listed = literal_rows(spark, sizes.items(), "file_name string, size_bytes bigint")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, sum(sizes.values()) // (CHUNK_BYTES * CHUNKS_PER_TASK))
     chunks, files = in_parallel(
         spark,
-        lambda: materialize(_measured(_chunks_of_lines(spark, list(sizes)))),
-        lambda: materialize(_fingerprints(spark, sizes)),
+        lambda: materialize(_measured(_chunks_of_lines(listed, chunk_bytes, tasks))),
+        lambda: materialize(_fingerprints(listed.repartition(min(len(sizes), cores)))),
     )
     placements = materialize(_placements(chunks).join(files, "file_name"))
     placed = chunks.select(*_CHUNK_KEY, "text").join(placements, _CHUNK_KEY)
@@ -54,33 +61,32 @@ def large_file_parts(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame
     )
 
 
-def _chunks_of_lines(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The files as texts of one Arrow batch of lines each, without a shuffle. ``chunk`` orders a file's texts."""
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            runs = (
-                pa.table(batch)
-                .group_by(["file_path", "file_block_start"], use_threads=False)
-                .aggregate([("line", "list")])
-            )
-            yield from pa.table(
-                {
-                    "file_name": runs["file_path"],
-                    "split": runs["file_block_start"],
-                    "batch": pa.repeat(number, len(runs)),
-                    "content": compute.binary_join(runs["line_list"], b"\n"),
-                }
-            ).to_batches()
-
-    # The line reader drops a leading byte-order mark, and leaves all other bytes as they are.
-    lines = spark.read.text([escape_glob(unquote(uri)) for uri in uris], lineSep="\n").select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("line")
-    )
-    return lines.mapInArrow(join_lines, "file_name string, split bigint, batch bigint, content binary").select(
-        "file_name",
-        F.struct("split", "batch").alias("chunk"),
-        F.concat(decoded(F.col("content")), F.lit("\n")).alias("text"),
+def _chunks_of_lines(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
+    """The files' stored bytes as texts, cut at the first line end after each multiple of ``chunk_bytes``."""
+
+    def line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+        """Where the first line that begins after ``offset`` does. The search is given up at ``limit``."""
+        for at in range(offset, min(limit, file.size()), _PROBE_BYTES):
+            if found := re.search(rb"[\r\n]", file.read_at(_PROBE_BYTES, at)):
+                return at + found.end() + (file.read_at(2, at + found.start()) == b"\r\n")
+        return file.size()
+
+    def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri, offset in zip(batch["file_name"].to_pylist(), batch["chunk"].to_pylist()):
+                with open_file(uri) as file:
+                    start = line_start(file, offset, offset + chunk_bytes) if offset else 0
+                    end = line_start(file, offset + chunk_bytes, file.size()) if start < file.size() else start
+                    if start < end:
+                        content = file.read_at(end - start, start)
+                        yield pa.record_batch({"file_name": [uri], "chunk": [offset], "content": [content]})
+
+    offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(chunk_bytes))
+    planned = files.select("file_name", F.explode(offsets).alias("chunk")).repartition(tasks)
+    chunks = planned.mapInArrow(read_chunks, "file_name string, chunk bigint, content binary")
+    text = F.col("text")
+    return chunks.select(*_CHUNK_KEY, decoded(F.col("content")).alias("text")).withColumn(
+        "text", F.when(F.col("chunk") == 0, without_byte_order_mark(text)).otherwise(text)
     )
 
 
@@ -128,15 +134,12 @@ def _placements(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprints(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+def _fingerprints(files: DataFrame) -> DataFrame:
     """Each file's SHA-256. That hash can't be split, so one task streams each file through it in constant memory."""
 
     @F.udf("string", useArrow=True)
     def sha256_of_file(uri: str) -> str:
-        filesystem, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with filesystem.open_input_stream(path, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
+        with open_file(uri) as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
 
-    files = literal_rows(spark, sizes.items(), "file_name string, size_bytes bigint")
-    tasks = min(len(sizes), spark.sparkContext.defaultParallelism)
-    return files.repartition(tasks).withColumn("sha256", sha256_of_file("file_name"))
+    return files.withColumn("sha256", sha256_of_file("file_name"))

@@ -5,10 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.schema import INPUT_SCHEMAS
 from ordermill.sources.filesystem import escape_glob
 
-# Spark cuts no scan finer than the first size, yet the second already holds enough text to be worth a task.
-SMALLEST_SCAN_SPLIT_BYTES = 4 << 20
-SMALLEST_PARSE_TASK_BYTES = 192 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -20,18 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_for_parsing(scan: DataFrame) -> DataFrame:
-    """Prepare a Parquet scan whose JSON or CSV is about to be parsed.
-
-    Parsing costs far more than scanning, so a table too small to give half of the cores a split is dealt
-    out first. A larger one is returned as it is, without a shuffle.
-    """
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    splits = size // SMALLEST_SCAN_SPLIT_BYTES + 1
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // SMALLEST_PARSE_TASK_BYTES)
-    return scan.repartition(tasks) if tasks >= 2 * splits else scan
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
     """Read an input table as a stream of its Parquet files, present and future, in micro-batches of bounded size."""
     # By default Spark would skip a file that is moved in with a modification time over a week old.

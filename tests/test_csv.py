@@ -2,6 +2,7 @@
 
 import codecs
 import csv
+import gzip
 import hashlib
 import io
 import json
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.validation import read_snapshot, validate_snapshot, validate_structure
 from ordermill.schema import RAW_COLUMNS
 from ordermill.sources.csv_folder import delivery_at
-from tests.builders import HEADER, bag, csv_bytes, deliveries, order, settings
+from ordermill.sources.large_csv import large_file_parts
+from tests.builders import HEADER, bag, csv_bytes, deliveries, order
 
 ROW = "1,Name,,,1,2024-01-01,1,[1]"
 AWKWARD_TEXTS = [
@@ -60,18 +62,18 @@ def mutated_files(seed: int, count: int) -> list[bytes]:
         rows = [
             order(
                 n,
-                customer_name=rng.choice(AWKWARD_TEXTS).replace("\r", ""),
-                order_items=rng.choice(["[1]", '[\n"a",\n2\n]']),
+                customer_name=rng.choice(AWKWARD_TEXTS),
+                order_items=rng.choice(["[1]", '[\n"a",\n2\n]', '[{"a":1,"a":2}]']),
             )
             for n in range(6)
         ]
         content = csv_bytes(*rows, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         for _ in range(rng.choice([0, 1, 1, 2])):
             at = rng.randrange(len(HEADER) - 5, len(content))
-            content = content[:at] + rng.choice([b'"', b'"', b'""', b",", b"\n", b"", b"x", b"\xe9"]) + content[
+            content = content[:at] + rng.choice([b'"', b'"', b'""', b",", b"\n", b"\r", b"", b"x", b"\xe9"]) + content[
                 at + rng.randrange(2) :
             ]
-        files.append(content.replace(b"\n", rng.choice([b"\n", b"\r\n"])))
+        files.append(content.replace(b"\n", rng.choice([b"\n", b"\r\n", b"\r"])))
     return files
 
 
@@ -79,7 +81,9 @@ def test_verdicts_in_order_of_precedence(spark):
     cases = {
         text_file(HEADER, ROW): ("ok", None, 1),
         codecs.BOM_UTF8 + text_file(HEADER, ROW, ROW, ""): ("ok", None, 2),
-        text_file(HEADER, ROW.replace("Name", 'a"b\rc')): ("ok", None, 1),
+        text_file(HEADER, ROW.replace("Name", 'a"b')): ("ok", None, 1),
+        f'{HEADER}\r{ROW}\r\n{ROW[:-3]}"[1]"\r'.encode(): ("ok", None, 2),
+        text_file(HEADER, ROW.replace("Name", "a\rb")): ("malformed", 1, None),
         b"wrong header \xe9": ("encoding", None, None),
         text_file(HEADER, ROW) + b"\xed\xa0\x80": ("encoding", None, None),
         b"": ("header", None, None),
@@ -151,22 +155,23 @@ def test_a_folder_includes_nested_and_empty_files_but_no_markers(spark, tmp_path
     assert bag(validate_snapshot(delivery_at(spark, str(tmp_path)).parts), "verdict") == {("ok",): 1, ("header",): 1}
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 3])
-def test_large_files_cut_anywhere_read_the_same_as_whole_ones(spark, tmp_path, lines_per_chunk):
+@pytest.mark.parametrize("chunk_bytes", [7, 100])
+def test_large_files_cut_anywhere_read_the_same_as_whole_ones(spark, tmp_path, chunk_bytes):
     long_file = csv_bytes(*[dict.fromkeys(RAW_COLUMNS, text) | {"order_items": "[1]"} for text in AWKWARD_TEXTS * 20])
+    unended = csv_bytes(order())[:-1]
     files = [
-        *mutated_files(seed=lines_per_chunk, count=60), codecs.BOM_UTF8 + long_file, long_file[:-1], text_file(HEADER)
+        gzip.compress(unended),
+        *mutated_files(seed=chunk_bytes, count=60),
+        *(unended + ending for ending in (b"", b"\r", b"\r\r", b"\r\n", b"\n\r")),
+        *(codecs.BOM_UTF8 + rest for rest in (b"", long_file, codecs.BOM_UTF8 + unended)),
+        long_file[:-1],
+        long_file.replace(b"\n", b"\r"),
+        text_file(HEADER),
     ]
     for number, content in enumerate(files):
-        (tmp_path / f"export [{number}].csv").write_bytes(content)
+        (tmp_path / f"export [{number}].csv{'' if number else '.gz'}").write_bytes(content)
     whole = delivery_at(spark, str(tmp_path)).parts
-    tiny_chunks = {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_chunk),
-        "spark.sql.files.maxPartitionBytes": "2000",
-        "spark.sql.files.openCostInBytes": "0",
-    }
-    with settings(spark, tiny_chunks):
-        cut = delivery_at(spark, str(tmp_path), whole_file_bytes=0).parts
+    cut = delivery_at(spark, str(tmp_path), whole_file_bytes=0, chunk_bytes=chunk_bytes).parts
     assert cut.groupBy("file_id").count().agg(F.max("count")).first()[0] > 100
     verdicts = validate_snapshot(cut)
     assert bag(verdicts, "verdict", "bad_record", "source_rows") == Counter(map(by_standard_library, files))
@@ -174,3 +179,8 @@ def test_large_files_cut_anywhere_read_the_same_as_whole_ones(spark, tmp_path, l
     assert bag(read_snapshot(cut)) == bag(read_snapshot(whole))
     loads = deliveries(spark, {0: []}).loads
     assert bag(validate_structure(loads, cut)) == bag(validate_structure(loads, whole))
+
+
+def test_a_large_file_that_tasks_could_not_open_fails_early_with_the_reason(spark):
+    with pytest.raises(OSError, match="through PyArrow"):
+        large_file_parts(spark, {"unheard-of://store/orders.csv": 1 << 30})

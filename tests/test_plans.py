@@ -10,12 +10,10 @@ from ordermill.cli import named_queries
 from ordermill.frames import lookup
 from ordermill.operators.verification import lines_of_week
 from ordermill.queries import modelling
-from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import spread_for_parsing
 from tests.builders import settings
 
 # Queries that are a single lazy plan: how often it parses JSON, and how many shuffles it has.
-# One shuffle of each validation carries nothing but the parts of large files.
+# One shuffle of each validation deals out the parts of the files.
 EXPECTED = {
     "stg_orders": (1, 0),
     "stg_order_items": (1, 0),
@@ -57,7 +55,7 @@ def data_dir(data_root) -> str:
 @pytest.mark.parametrize("name", EXPECTED)
 def test_parses_and_shuffles(spark, data_dir, name):
     plan = plan_of(named_queries()[name](spark, data_dir))
-    assert (plan.count("parseJson"), len(re.findall(r"\bExchange", plan))) == EXPECTED[name]
+    assert (plan.count("parseJson(concat(["), len(re.findall(r"\bExchange", plan))) == EXPECTED[name]
     assert plan.count("$.product_id") <= 1
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
@@ -96,10 +94,10 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_only_small_scans_are_spread(spark):
-    def shuffled(rows: int) -> bool:
-        scan = materialize(spark.range(rows).select(F.xxhash64("id").alias("noise")))
-        return "Exchange" in plan_of(spread_for_parsing(scan))
+@pytest.mark.parametrize("name", ["validate_snapshot", "validate_structure", "read_snapshot"])
+def test_a_pass_over_landed_files_scans_their_bytes_once(spark, data_dir, name):
+    assert plan_of(named_queries()[name](spark, data_dir)).count("content:binary") == 1
 
-    cores = spark.sparkContext.defaultParallelism
-    assert [shuffled(rows) for rows in (10, 200_000, cores * 300_000)] == [False, cores > 1, False]
+
+def test_a_larger_input_gets_the_same_plan(spark, data_root):
+    assert "Exchange" not in plan_of(modelling.stg_order_items(spark, str(data_root / "sf0.1")))
