@@ -9,6 +9,16 @@ from ordermill.schema import LINE_REVENUE
 
 _WIDEST_MONEY = DecimalType(38, 2)
 
+# Spark's parser would turn a number with an exponent or 38 digits into a double, and refuse one with 1,000 digits.
+# Such a number is therefore parsed as a string that starts with this mark, which casts skip as white space.
+_NUMBER_MARK = "\f" * 8
+_MAY_HAVE_WIDE_NUMBER = r"[0-9](?:[eE]|[0-9.]{37})"
+_UP_TO_WIDE_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9.]{1,37}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_sealed(text: Column | str) -> Column:
     """First half of a strict parse: the variant of ``[<text>,<hash of text>]``.
@@ -16,8 +26,13 @@ def parse_sealed(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores what follows it. The hash comes out as the
     second element only if the text is exactly one value, so a single parse also exposes trailing text.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_parse_json(_sealed(text))
+
+
+def is_one_json_value(text: Column | str) -> Column:
+    """Whether a text is exactly one standard JSON value, in which keys may be repeated. Never null."""
+    seal = F.get(F.from_json(_sealed(text), "array<string>", _STANDARD_JSON), 1)
+    return seal.eqNullSafe(F.xxhash64(text).cast("string"))
 
 
 def unseal(sealed: Column | str, text: Column | str) -> Column:
@@ -48,6 +63,7 @@ def json_kind(value: Column | str) -> Column:
 def item_text(item: Column | str, key: str) -> Column:
     """The untrimmed text of an item's value. Null for JSON's null, a missing key or an item that is no object.
 
+    The text is ready for a cast to a number; to show or compare it, pass it through :func:`intact_label`.
     This is the costliest step after the parse itself, so each key has an expression of its own that Catalyst can
     drop when nothing uses it.
     """
@@ -60,20 +76,57 @@ def item_texts(items: Column | str, *keys: str) -> Column:
     return F.try_variant_get(items, "$", f"array<struct<{fields}>>")
 
 
-def intact_label(label: Column | str, source: Column | str, position: Column | str, key: str) -> Column:
-    """A text that was taken from a variant, read again from the JSON ``source`` if it may have been garbled.
+def is_wide_number(value: Column | str) -> Column:
+    """Whether an :func:`item_text` stems from a JSON number with an exponent or very many digits."""
+    return as_column(value).startswith(_NUMBER_MARK)
+
+
+def in_digits(value: Column | str) -> Column:
+    """An :func:`item_text` with a wide number written out exactly, as other numbers are: ``1.50e2`` is ``150``.
+
+    A number whose exponent doesn't fit 16 bits stays as it was written.
+    """
+    value = as_column(value)
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(value, pattern, 1)
+
+    def zeros(count: Column) -> Column:
+        return F.repeat(F.lit("0"), count)
+
+    whole, written_exponent = part("([0-9]+)"), F.regexp_extract(F.concat(value, F.lit("e0")), "[eE]([^e]+)", 1)
+    exponent = written_exponent.try_cast("smallint").cast("int")
+    digits = F.concat(zeros(-exponent), whole, part(r"\.([0-9]+)"), zeros(exponent))
+    pointed = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(exponent, F.lit(0)) + 1, 0)
+    plain = F.concat(part(r"\f(-)"), F.regexp_extract(pointed, r"0*([0-9]+(?=\.)(?:\.[0-9]*[1-9])?)", 1))
+    return F.when(is_wide_number(value), F.coalesce(plain, part(r"(\S+)"))).otherwise(value)
+
+
+def spare_elements(source: Column | str) -> Column:
+    """The JSON texts of an array's elements, if this JVM is going to garble some of their strings. Otherwise null.
 
     Spark 4.1 decodes a variant's strings in the JVM's default charset. On Java 17 in a container without a locale
     that is ASCII, and every other character comes out as the replacement character.
     """
-    from_source = F.call_function("get_json_object", source, F.format_string(f"$[%d].{key}", position))
-    return F.when(as_column(label).contains("\N{REPLACEMENT CHARACTER}"), from_source).otherwise(as_column(label))
+    source = as_column(source)
+    beyond_ascii = (F.octet_length(source) > F.length(source)) | source.contains("\\u")
+    # The probe depends on the row, so that it is evaluated on the executor and not folded into the plan.
+    probe = F.concat(F.lit('"é'), F.substring(source, 1, 0), F.lit('"'))
+    garbles = F.try_parse_json(probe).cast("string") != "é"
+    return F.when(beyond_ascii & garbles, F.from_json(_with_marked_numbers(source), "array<string>"))
+
+
+def intact_label(label: Column | str, element: Column, key: str) -> Column:
+    """An :func:`item_text` as it was meant: in digits, or read again from its one of :func:`spare_elements`."""
+    label = as_column(label)
+    is_suspect = (F.octet_length(label) > F.length(label)) & element.isNotNull()
+    return F.when(is_suspect, F.get_json_object(element, f"$['{key}']")).otherwise(in_digits(label))
 
 
 def item_codes(items: Column | str, source: Column | str) -> Column:
     """The untrimmed product codes of a parsed array, whose JSON text is ``source``."""
-    codes = item_texts(items, "product_id")["product_id"]
-    return F.transform(codes, lambda code, position: intact_label(code, source, position, "product_id"))
+    codes, elements = item_texts(items, "product_id")["product_id"], F.coalesce(spare_elements(source), F.array())
+    return F.zip_with(codes, elements, lambda code, element: intact_label(code, element, "product_id"))
 
 
 def line_revenue(quantity: Column | str, unit_price: Column | str) -> Column:
@@ -97,5 +150,24 @@ def own_item_total(texts: Column | str) -> Column:
 
     The sum is kept wide, so that an absurd line shows up as a mismatch instead of stopping a screening job.
     """
-    amounts = F.transform(texts, lambda item: to_quantity(item["quantity"]) * to_money(item["price"]))
-    return array_sum(amounts, _WIDEST_MONEY)
+    return array_sum(_own_amounts(texts), _WIDEST_MONEY)
+
+
+def has_overflowing_line(texts: Column | str) -> Column:
+    """Whether :func:`line_revenue` would fail on one of a row's items, even if another one cancels it out."""
+    overflows = F.exists(_own_amounts(texts), lambda amount: amount.isNotNull() & amount.try_cast(LINE_REVENUE).isNull())
+    return F.coalesce(overflows, F.lit(False))
+
+
+def _own_amounts(texts: Column | str) -> Column:
+    return F.transform(texts, lambda item: to_quantity(item["quantity"]) * to_money(item["price"]))
+
+
+def _sealed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), _with_marked_numbers(text), F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+
+
+def _with_marked_numbers(text: Column | str) -> Column:
+    escaped_mark = r"\\f" * len(_NUMBER_MARK)
+    marked = F.regexp_replace(text, _UP_TO_WIDE_NUMBER, f'$1"{escaped_mark}$2"')
+    return F.when(as_column(text).rlike(_MAY_HAVE_WIDE_NUMBER), marked).otherwise(as_column(text))

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.functions.items import item_texts
+from ordermill.functions.items import in_digits, is_one_json_value, is_wide_number, item_texts
 from ordermill.functions.text import as_column, matches, to_day, trimmed
 from ordermill.schema import ITEM_KEYS, MONEY, QUANTITY
 
@@ -20,7 +20,7 @@ QUANTITY_PATTERN = r"[0-9]+([.]0+)?"
 TOTAL_TOLERANCE = Decimal("0.01")
 
 # How the text of a JSON number, boolean, array or object can begin.
-_LIKE_OTHER_JSON = r"\A(?:[-0-9\[{]|true|false|Infinity)"
+_LIKE_OTHER_JSON = r"\A(?:[-0-9\[{]|true|false)"
 
 
 def has_bad_header() -> Column:
@@ -40,9 +40,13 @@ def has_no_items(items: Column | str) -> Column:
     return F.try_variant_get(items, "$[0]", "variant").isNull()
 
 
-def items_fault(items: Column | str) -> Column:
-    """Why the loader refuses a parsed value: ``invalid_json`` or ``not_array``. Null if it doesn't."""
-    return F.when(as_column(items).isNull(), "invalid_json").when(has_no_items(items), "not_array")
+def items_fault(items: Column | str, source: Column | str) -> Column:
+    """Why the loader refuses a parsed value: ``invalid_json`` or ``not_array``. Null if it doesn't.
+
+    A repeated key fails the parse but is left for the data checks, so such a ``source`` gets a second look.
+    """
+    is_valid = as_column(items).isNotNull() | is_one_json_value(source)
+    return F.when(~is_valid, "invalid_json").when(~as_column(source).rlike(r"\A\s*+\[\s*+[^\]]"), "not_array")
 
 
 def bad_item_flags(items: Column | str, texts: Column | str | None = None) -> Column:
@@ -55,18 +59,13 @@ def bad_item_flags(items: Column | str, texts: Column | str | None = None) -> Co
     """
 
     def is_bad(item: Column, position: Column) -> Column:
-        def has_type(key: str, json_type: str) -> Column:
-            value = F.try_variant_get(items, F.format_string(f"$[%d].{key}", position), "variant")
-            return F.schema_of_variant(value) == json_type
-
         def is_label(key: str) -> Column:
-            return (F.trim(item[key]) != "") & (~item[key].rlike(_LIKE_OTHER_JSON) | has_type(key, "STRING"))
+            value = F.try_variant_get(items, F.format_string(f"$[%d].{key}", position), "variant")
+            is_string = ~item[key].rlike(_LIKE_OTHER_JSON) | (F.schema_of_variant(value) == "STRING")
+            return (F.trim(item[key]) != "") & ~is_wide_number(item[key]) & is_string
 
         def number(key: str, pattern: str, data_type: DecimalType) -> Column:
-            # Spark prints a JSON number such as 1e7 with its exponent, so those are judged by their value.
-            value = item[key].try_cast(data_type)
-            fits_exactly = has_type(key, "DOUBLE") & (value == item[key].try_cast("double"))
-            return F.when(matches(item[key], pattern) | fits_exactly, value)
+            return F.when(matches(in_digits(item[key]), pattern), item[key].try_cast(data_type))
 
         is_sound = (
             is_label("product_id")

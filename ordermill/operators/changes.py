@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import join_null_safe, labelled, lookup, union_all
-from ordermill.functions.items import intact_label, item_texts
+from ordermill.functions.items import item_codes, item_texts
 from ordermill.functions.periods import week_start
 from ordermill.functions.text import digest, to_day, to_id, to_money, to_quantity, trimmed
 from ordermill.operators.staging import CUSTOMER_ATTRIBUTES, line_key, stg_orders
@@ -94,11 +94,10 @@ def line_key_drift(prior: DataFrame, current: DataFrame) -> DataFrame:
     rewritten = versions.groupBy("typed_id").agg(is_rewritten.alias("rewritten")).where("rewritten")
     orders = stg_orders(lookup(rows, materialize(rewritten.select("typed_id")), ["typed_id"], "left_semi"))
 
-    def typed(item: Column, position: Column) -> Column:
-        code = trimmed(intact_label(item["product_id"], "items_text", position, "product_id"))
-        return F.struct(code.alias("product_id"), to_quantity(item["quantity"]), to_money(item["price"]))
+    def typed(code: Column, item: Column) -> Column:
+        return F.struct(trimmed(code).alias("product_id"), to_quantity(item["quantity"]), to_money(item["price"]))
 
-    lines = F.transform(item_texts("order_items", "product_id", "quantity", "price"), typed)
+    lines = F.zip_with(item_codes("order_items", "items_text"), item_texts("order_items", "quantity", "price"), typed)
     paired = (
         orders.select("order_id", "is_current", lines.alias("lines"))
         .groupBy("order_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import filter_in_place, having_values, labelled, literal_rows, side_by_side, union_all
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import array_sum, intact_label, item_codes, item_count, item_texts, own_item_total
+from ordermill.functions.items import array_sum, item_codes, item_count, item_texts, own_item_total
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import totals_disagree
 from ordermill.functions.text import digest, to_day, to_money, to_quantity, trimmed
@@ -145,14 +145,14 @@ def repeated_product_orders(orders: DataFrame) -> DataFrame:
     Sorting an order's items by code brings the repeats together within the row, so nothing is shuffled.
     """
 
-    def keyed(item: Column, position: Column) -> Column:
-        code = intact_label(item["product_id"], "items_text", position, "product_id")
-        return F.struct(trimmed(code).alias("code"), position.alias("position"), item.alias("item"))
+    def keyed(line: Column, position: Column) -> Column:
+        return F.struct(trimmed(line["code"]).alias("code"), position.alias("position"), line["item"].alias("item"))
 
     def code_at(index: Column) -> Column:
         return F.get("lines", index)["code"]
 
-    lines = F.transform(item_texts("order_items", "product_id", "quantity", "price"), keyed)
+    codes, items = item_codes("order_items", "items_text"), item_texts("order_items", "quantity", "price")
+    lines = F.transform(F.arrays_zip(codes.alias("code"), items.alias("item")), keyed)
     indexes = F.sequence(F.lit(0), F.array_size("lines"))
     boundaries = F.filter(indexes, lambda index: ~code_at(index).eqNullSafe(code_at(index - 1)))
     ends = F.slice("boundaries", 2, F.array_size("boundaries"))

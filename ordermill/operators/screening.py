@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import lookup
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import item_texts, own_item_total
+from ordermill.functions.items import has_overflowing_line, item_texts, own_item_total
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import bad_item_count, has_bad_header, has_no_items, totals_disagree
 from ordermill.functions.text import to_id
@@ -37,7 +37,7 @@ def screen_orders(raw: DataFrame) -> DataFrame:
         {
             "no_items": has_no_items("order_items"),
             "bad_item": bad_item_count("order_items", "texts") > 0,
-            "bad_total": totals_disagree("order_total", own_item_total("texts")),
+            "bad_total": totals_disagree("order_total", own_item_total("texts")) | has_overflowing_line("texts"),
         }
     )
     return flagged.withColumn("quarantined", F.greatest(*FAULTS)).drop("texts")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import latest_by
 from ordermill.functions.contacts import clean_email, clean_phone
-from ordermill.functions.items import intact_label, item_list, item_text, line_revenue, parse_sealed, unseal
+from ordermill.functions.items import (
+    intact_label,
+    item_list,
+    item_text,
+    line_revenue,
+    parse_sealed,
+    spare_elements,
+    unseal,
+)
 from ordermill.functions.text import to_day, to_id, to_money, to_quantity, trimmed
 from ordermill.schema import ITEM_KEYS
 
@@ -49,11 +57,12 @@ def cleaned_contacts() -> dict[str, Column]:
 
 def line_steps() -> list[dict[str, Column]]:
     """The columns that turn an ``item`` into a line: its texts, their typed values, and what follows from those."""
+    element = F.get("elements", F.col("line_number"))
     return [
         {f"item_{key}": item_text("item", key) for key in ITEM_KEYS},
         {
-            "raw_product_id": intact_label("item_product_id", "items_text", "line_number", "product_id"),
-            "raw_product_name": intact_label("item_product_name", "items_text", "line_number", "product_name"),
+            "raw_product_id": intact_label("item_product_id", element, "product_id"),
+            "raw_product_name": intact_label("item_product_name", element, "product_name"),
         },
         {
             "product_id": trimmed("raw_product_id"),
@@ -106,6 +115,7 @@ def stg_customers(orders: DataFrame) -> DataFrame:
 
 def explode_items(orders: DataFrame) -> DataFrame:
     """One row per element of the parsed ``order_items``, with ``line_number`` and all of :func:`line_steps`."""
+    orders = orders.withColumn("elements", spare_elements("items_text"))
     lines = orders.select("*", F.posexplode(item_list("order_items")).alias("line_number", "item"))
     for step in line_steps():
         lines = lines.withColumns(step)

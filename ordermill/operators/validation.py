@@ -23,7 +23,7 @@ def inspect_files(parts: DataFrame) -> DataFrame:
     is_malformed = is_data & ~F.col("well_formed")
     has_column_names = F.concat_ws(",", *RAW_COLUMNS) == ",".join(RAW_COLUMNS)
     is_header = (F.col("record_number") == 0) & F.col("well_formed") & has_column_names
-    fault_of_record = F.when(is_malformed, "malformed").when(is_data, items_fault("order_items"))
+    fault_of_record = F.when(is_malformed, "malformed").when(is_data, items_fault("order_items", "items_text"))
     rows = records(parts.withColumn("is_utf8", F.col("text").isNotNull())).withColumn("is_header", is_header)
     rows = parse_items(rows).withColumn("fault", fault_of_record)
     return rows.groupBy(*FILE_COLUMNS).agg(
@@ -79,7 +79,7 @@ def read_snapshot(parts: DataFrame) -> DataFrame:
 
 def validate_item_arrays(raw: DataFrame) -> DataFrame:
     """Every raw row whose items the loader refuses, with the ``reason`` and their ``items_text``."""
-    judged = parse_items(raw).withColumn("reason", items_fault("order_items")).drop("order_items")
+    judged = parse_items(raw).withColumn("reason", items_fault("order_items", "items_text")).drop("order_items")
     return filter_in_place(judged, F.col("reason").isNotNull())
 
 

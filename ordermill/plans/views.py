@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 
-from ordermill.functions.items import item_list, parse_sealed, unseal
+from ordermill.functions.items import item_list, parse_sealed, spare_elements, unseal
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import top_seller_flag
 from ordermill.operators import staging, weekly
@@ -37,7 +37,7 @@ def define_staging_views(catalog: Catalog) -> None:
     catalog.define_view("stg_customers", ("customer_id", *staging.CUSTOMER_ATTRIBUTES), customers)
 
     lines = f"""
-        SELECT * FROM {catalog.name("stg_orders")}
+        SELECT * FROM (SELECT *, {_sql(spare_elements("items_text"))} AS elements FROM {catalog.name("stg_orders")})
         LATERAL VIEW posexplode({_sql(item_list("order_items"))}) items AS line_number, item
     """
     for step in staging.line_steps():

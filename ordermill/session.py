@@ -17,7 +17,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spare executors the slow workaround for Spark's decoding of variants; see ``functions.items.intact_label``.
+    # Spare executors the slow workaround for Spark's decoding of variants; see ``functions.items.spare_elements``.
     "spark.executorEnv.LC_CTYPE": "C.UTF-8",
     # A check run has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -111,6 +111,7 @@ def test_quarantine_gives_reasons_and_loses_no_row(spark, store):
         order("6"),
         order("06"),
         order(7, item(quantity=10**17, price=1000), order_total="1"),
+        order(8, item(quantity=10**17, price=1000), item(quantity=-(10**17), price=1000)),
     )
     held_back = quarantine_orders(raw, store)
     assert {row.order_id: [fault for fault in FAULTS if row[fault]] for row in held_back.collect()} == {
@@ -121,5 +122,6 @@ def test_quarantine_gives_reasons_and_loses_no_row(spark, store):
         "6": ["repeated_id"],
         "06": ["repeated_id"],
         "7": ["bad_total"],
+        "8": ["bad_item", "bad_total"],
     }
     assert bag(store.read(ACCEPTED)) + bag(held_back, *RAW_COLUMNS) == bag(raw)

@@ -143,7 +143,11 @@ def test_only_arrays_have_an_item_count(assert_maps):
 
 def test_the_loader_looks_at_the_array_but_not_into_it(assert_maps):
     refused = {"[": "invalid_json", "": "invalid_json", "[]": "not_array", '{"0": 1}': "not_array", "null": "not_array"}
-    assert_maps(items_fault("order_items"), refused | {"[5]": None, "[null]": None})
+    repeated = '{"a": 1, "a": 2}'
+    tails = ("] x", "],[1]", ",]", ",NaN]", ",'b']", ",01]", ',"\t"]', ',"\\x"]', ",{1e5: 1}]")
+    refused |= {repeated: "not_array"} | {f"[{repeated}{tail}": "invalid_json" for tail in tails}
+    passed = dict.fromkeys(["[5]", "[null]", f"[{repeated}]", f"[{repeated}, {'9' * 2000}]"])
+    assert_maps(items_fault("order_items", "items_text"), refused | passed)
 
 
 def test_item_contract(assert_maps):
@@ -159,7 +163,7 @@ def test_item_contract(assert_maps):
     offending = [
         *(items(quantity=text) for text in ("0", "-1", "1.5", '" 1"', '"1e7"', "true", "null", "", "1" + "0" * 18)),
         *(items(price=text) for text in ("1.005", "-1", '"1.500"', '"1."', "1e-7", "[1]", "1" + "0" * 16)),
-        *(items(product_id=text) for text in ("7", '" "', "null", "")),
+        *(items(product_id=text) for text in ("7", "7e1", '" "', "null", "")),
         items(product_name="", Product_Name='"Alpha"'),
         "[5]",
         "[null]",
