@@ -8,9 +8,9 @@ from ordermill.operators.graphs import connected_components
 from ordermill.operators.staging import contacts_used
 from ordermill.sources.scratch import materialize
 
-# Fewer characters than these say too little for one slip to be told from another value.
-SHORTEST_NAME = 5
-SHORTEST_CONTACT = 7
+# With fewer characters than these, a value that is one slip away is probably just another value.
+SLIPS_FROM_NAME_LENGTH = 5
+SLIPS_FROM_CONTACT_LENGTH = 7
 
 
 def customer_identity_clusters(staged_orders: DataFrame, placeholder_above: int = 20) -> DataFrame:
@@ -34,11 +34,18 @@ def customer_identity_clusters(staged_orders: DataFrame, placeholder_above: int
     return lookup(clustered, sizes, ["cluster_id"]).fillna(1, subset=["cluster_size"])
 
 
-def match_similar_customers(staged_orders: DataFrame) -> DataFrame:
+def match_similar_customers(
+    staged_orders: DataFrame,
+    slips_from_name_length: int = SLIPS_FROM_NAME_LENGTH,
+    slips_from_contact_length: int = SLIPS_FROM_CONTACT_LENGTH,
+) -> DataFrame:
     """Accounts whose name, and also whose phone or email, are a typing slip away from an earlier account's.
 
     Two values count as alike if dropping at most one character from each makes them equal, which covers an
     added, a lost, a wrong and two swapped characters. Case, punctuation and "Surname, Name" don't matter.
+    Nothing is dropped from a value below the given lengths, so two short names must be equal. A name without
+    letters or digits, and a phone without two different digits, is no evidence.
+
     Each match comes with the values that it rests on. Accounts that have used the same name and the very same contact
     are left to :func:`customer_identity_clusters`.
 
@@ -46,9 +53,10 @@ def match_similar_customers(staged_orders: DataFrame) -> DataFrame:
     by definition, and are all matched to the one among them with the smallest id.
     """
     profiles = materialize(_profiles(staged_orders))
+    contact_keys = materialize(_contact_keys(profiles, slips_from_contact_length))
     blocks = materialize(
-        lookup(profiles, materialize(_contact_keys(profiles)), ["contact_id"], "inner")
-        .withColumn("name_key", F.explode(_slip_keys("plain_name")))
+        lookup(profiles, contact_keys, ["contact_id"], "inner")
+        .withColumn("name_key", F.explode(_slip_keys("plain_name", slips_from_name_length)))
         .select("account", "name_key", F.explode("contact_keys").alias("contact_key"))
     )
     earliest = blocks.groupBy("contact_key", "name_key").agg(F.min("account").alias("match"))
@@ -70,17 +78,13 @@ def _profiles(staged_orders: DataFrame) -> DataFrame:
             "plain_contact": F.coalesce(digits, "contact"),
         }
     )
-    is_telling = (
-        (F.length("plain_name") >= SHORTEST_NAME)
-        & (F.length("plain_contact") >= SHORTEST_CONTACT)
-        & ~F.col("plain_contact").rlike(r"^(.)\1*+$")
-    )
+    is_telling = (F.col("plain_name") != "") & ~F.col("plain_contact").rlike(r"^(.?)\1*+$")
     # These short ids go through the shuffles in place of the texts.
     account = F.struct("customer_id", F.xxhash64("customer_name", "contact_kind", "contact").alias("profile"))
     return plain.where(is_telling).withColumns({"account": account, "contact_id": F.xxhash64("plain_contact")})
 
 
-def _contact_keys(profiles: DataFrame) -> DataFrame:
+def _contact_keys(profiles: DataFrame, slips_from_length: int) -> DataFrame:
     """For the few contacts that are shared or like another, the keys under which they meet."""
     contacts = profiles.groupBy("contact_id", "plain_contact").agg(
         (F.min("customer_id") < F.max("customer_id")).alias("is_shared")
@@ -88,16 +92,17 @@ def _contact_keys(profiles: DataFrame) -> DataFrame:
     shared = contacts.where("is_shared").select("contact_id", F.col("contact_id").alias("key"))
     # These are distinct texts, so only as many can share a key as there are ways to insert one character.
     alike = (
-        contacts.select("contact_id", F.explode(_slip_keys("plain_contact")).alias("key"))
+        contacts.select("contact_id", F.explode(_slip_keys("plain_contact", slips_from_length)).alias("key"))
         .withColumn("contacts", F.count("*").over(Window.partitionBy("key")))
         .where(F.col("contacts") > 1)
     )
     return union_all([shared, alike]).groupBy("contact_id").agg(F.collect_set("key").alias("contact_keys"))
 
 
-def _slip_keys(text: str) -> Column:
-    """Hashes of the text as it is and without each one of its characters."""
-    positions = F.sequence(F.lit(1), F.length(text) + 1)
+def _slip_keys(text: str, slips_from_length: int) -> Column:
+    """Hashes of the text as it is and, if it is long enough, without each one of its characters."""
+    past_end = F.length(text) + 1
+    positions = F.sequence(F.when(past_end > slips_from_length, 1).otherwise(past_end), past_end)
     return F.array_distinct(F.transform(positions, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1))))
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ordermill.frames import filter_in_place
 from ordermill.schema import QUANTITY_SUM
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize_observing
 
-HISTORY_WEEKS = 52
+# A product gets a forecast if it was sold within so many weeks.
+ACTIVE_WEEKS = 52
 
 # How much a week weighs compared with the one after it. A backtest picks among these.
 DECAYS = (0.8, 0.9, 0.95)
@@ -23,23 +24,23 @@ DECAYS = (0.8, 0.9, 0.95)
 def forecast_weekly_units(order_items: DataFrame, first_week: date, horizon: int = 4) -> DataFrame:
     """Forecast ``horizon`` weeks from the Monday ``first_week``, for each product sold in the year before it.
 
-    Only earlier lines are learned from. ``actual_units`` and last week's ``naive_units`` are there to judge by.
+    All earlier lines are learned from. ``actual_units`` and last week's ``naive_units`` are there to judge by.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
-    earliest, end = first_week - timedelta(weeks=HISTORY_WEEKS + horizon), first_week + timedelta(weeks=horizon)
     day = F.col("order_date")
-    sales = materialize(
-        filter_in_place(
-            order_items.where((day >= earliest) & (day < end)), F.isnotnull("product_id") & (F.col("quantity") > 0)
-        )
+    known = order_items.where(day < first_week + timedelta(weeks=horizon))
+    sales, seen = materialize_observing(
+        filter_in_place(known, F.isnotnull("product_id") & (F.col("quantity") > 0))
         .groupBy("product_id", F.floor(F.datediff(day, F.lit(first_week)) / 7).cast("int").alias("week"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum("quantity").alias("units")),
+        earliest=F.min("week"),
     )
-    backtest = _forecast(sales.withColumn("week", F.col("week") + horizon), horizon, DECAYS)
+    history = -(seen["earliest"] or 0)
+    backtest = _forecast(sales.withColumn("week", F.col("week") + horizon), history - horizon, horizon, DECAYS)
     errors = backtest.groupBy("decay").agg(F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("error"))
     _, best_decay = min(errors.select("error", "decay").collect(), default=(0, DECAYS[1]))
-    return _forecast(sales, horizon, [best_decay]).select(
+    return _forecast(sales, history, horizon, [best_decay]).select(
         "product_id",
         F.date_add(F.lit(first_week), 7 * F.col("week")).alias("week_start"),
         F.col("forecast_units").cast("double"),
@@ -48,11 +49,10 @@ def forecast_weekly_units(order_items: DataFrame, first_week: date, horizon: int
     )
 
 
-def _forecast(sales: DataFrame, horizon: int, decays: Sequence[float]) -> DataFrame:
-    """Per product, decay and week from 0: the forecast from the weeks below 0, and what was sold."""
+def _forecast(sales: DataFrame, history: int, horizon: int, decays: Sequence[float]) -> DataFrame:
+    """Per product, decay and week from 0: the forecast from the ``history`` weeks below 0, and what was sold."""
     week, units, decay = F.col("week"), F.col("units"), F.col("decay")
-    is_history = week.between(-HISTORY_WEEKS, -1)
-    share = F.when(is_history, (1 - decay) * F.pow(decay, -1 - week) / (1 - F.pow(decay, HISTORY_WEEKS)))
+    share = F.when(week < 0, (1 - decay) * F.pow(decay, -1 - week) / (1 - F.pow(decay, max(history, 1))))
     # Going down from the best week needs no rows for the weeks without sales: they would come last.
     share_at_least = F.sum(share).over(Window.partitionBy("product_id", "decay").orderBy(units.desc()))
     weighed = sales.withColumn("decay", F.explode(F.lit(list(decays)))).withColumn("share_at_least", share_at_least)
@@ -61,7 +61,7 @@ def _forecast(sales: DataFrame, horizon: int, decays: Sequence[float]) -> DataFr
         return F.coalesce(F.max(F.when(condition, units)), F.lit(0)).cast(QUANTITY_SUM)
 
     products = weighed.groupBy("product_id", "decay").agg(
-        F.bool_or(is_history).alias("was_sold"),
+        F.bool_or(week.between(-ACTIVE_WEEKS, -1)).alias("was_sold"),
         units_where(F.col("share_at_least") > 0.5).alias("forecast_units"),
         units_where(week == -1).alias("naive_units"),
         F.array(*[units_where(week == ahead) for ahead in range(horizon)]).alias("actuals"),

@@ -59,6 +59,15 @@ def test_forecast_covers_the_products_of_the_last_364_days_and_ignores_a_spike(s
     }
 
 
+def test_weeks_long_ago_can_tip_a_forecast(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.learning.forecast.DECAYS", (0.95, 0.95))
+    monday, recent = date(2025, 6, 2), range(1, 14)
+    sold = {"newcomer": recent, "returning": [*recent, *range(57, 120)]}
+    rows = [order(1, item(name, 4), day=monday - timedelta(weeks=n)) for name, weeks in sold.items() for n in weeks]
+    forecast = forecast_weekly_units(lines_frame(spark, *rows), monday)
+    assert bag(forecast, "product_id", "forecast_units") == {("newcomer", 0): 4, ("returning", 4): 4}
+
+
 def test_repeat_scores_rank_and_calibrate_without_seeing_the_future(spark, data_dir):
     scores = learning.repeat_purchase_scores(spark, data_dir).orderBy("customer_id").toPandas()
     outcomes = scores.ordered_again
