@@ -11,11 +11,12 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import having_values, literal_rows, lookup, union_all
-from ordermill.operators.graphs import PooledGraph
+from ordermill.operators.graphs import CliqueGraph
+from ordermill.session import in_parallel
 from ordermill.sources.scratch import materialize, materialize_observing
 
 # A large basket is cut into blocks of about this many products, and each two blocks go to a task of their own.
@@ -25,10 +26,10 @@ _SETS_SCHEMA = "products string, set_size int, baskets bigint, support double"
 
 
 class Baskets:
-    """The baskets of a line fact, stored once for the several passes that each report needs."""
+    """Stored, distinct rows of ``order_id`` and ``product_id``, with each product's home."""
 
-    def __init__(self, order_items: DataFrame):
-        self.items = _basket_items(order_items)
+    def __init__(self, items: DataFrame):
+        self.items = items
         sizes, totals = materialize_observing(self.items.groupBy("order_id").count(), baskets=F.count("*"))
         self.count = totals["baskets"]
         # Baskets compare by size, then by id.
@@ -58,7 +59,7 @@ class Baskets:
 
 def product_pairs(order_items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pairs of products in at least two baskets together, with their lift over independent buying."""
-    baskets = Baskets(order_items)
+    baskets = Baskets(_basket_items(order_items))
     pairs = baskets.meetings(block_size).withColumn("together", F.col("away") + F.col("share_home").cast("int"))
     lift = F.col("together").cast("double") * baskets.count / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.where(F.col("together") >= 2).select(
@@ -67,15 +68,16 @@ def product_pairs(order_items: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
 
 
 def product_centrality(order_items: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each co-purchased product's number of neighbours, and its PageRank with shared baskets as weights."""
-    graph = _co_purchase_graph(Baskets(order_items))
-    sizes = graph.pools.groupBy("pool").count()
-    neighbours = (
-        lookup(graph.links, sizes, ["pool"])
-        .groupBy("node")
-        .agg(F.sum(F.col("unit_weight") * F.col("count")).alias("neighbours"))
+    """Each co-purchased product's number of neighbours, and its PageRank with shared baskets as weights.
+
+    Scores flow through the baskets, so an iteration is linear in the lines.
+    """
+    items = _basket_items(order_items)
+    graph = CliqueGraph(items.select(F.col("product_id").alias("node"), F.col("order_id").alias("clique")))
+    neighbours, scores = in_parallel(
+        items.sparkSession, lambda: materialize(_neighbour_counts(items)), lambda: graph.page_rank(damping)
     )
-    return neighbours.join(graph.page_rank(damping), "node").withColumnRenamed("node", "product_id")
+    return neighbours.join(scores.withColumnRenamed("node", "product_id"), "product_id")
 
 
 def frequent_product_sets(order_items: DataFrame, min_share: float = 0.002, min_baskets: int = 5) -> DataFrame:
@@ -130,36 +132,28 @@ def _count_pairs(visits: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _co_purchase_graph(baskets: Baskets) -> PooledGraph:
-    """The products as a graph in which each shared basket adds one to an edge's weight.
+def _neighbour_counts(items: DataFrame) -> DataFrame:
+    """How many other products each product shares a basket with.
 
-    Two products meet in the home of the one, in the home of the other, or away from both, and only the last has to
-    be listed pair by pair. ``unit_weight`` is a link's weight if each neighbour is to count just once.
+    Products that are in the very same baskets, going by a 128-bit digest, are twins, and one stands for them all.
+    Two of those meet in the home of the one, in the home of the other, or only away from both.
     """
-    residents = baskets.products.select("product_id", "home.order_id")
-    visits = baskets.visits().select("product_id", "basket.order_id")
-    visitors = materialize(lookup(visits, residents.select("order_id").distinct(), ["order_id"], "left_semi"))
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2)]
+    kinds = materialize(items.groupBy("product_id").agg(F.array(*digests).alias("kind")))
+    twins = materialize(kinds.groupBy("kind").agg(F.min("product_id").alias("product_id"), F.count("*").alias("n")))
+    sized = materialize(lookup(items, twins.drop("kind"), ["product_id"], "inner"))
+    baskets = Baskets(sized.drop("n"))
+    homes = baskets.products.select("product_id", "home.order_id")
 
-    def pool(kind: str, key: str) -> Column:
-        return F.concat(F.lit(f"{kind} "), F.col(key).cast("string")).alias("pool")
+    def per_basket(members: DataFrame) -> DataFrame:
+        return members.groupBy("order_id").agg(F.sum("n").alias("n"))
 
-    def link(node: str, to: Column, weight: Column | int = 1, unit_weight: Column | int = 1) -> Column:
-        return F.struct(
-            F.col(node).alias("node"), to, F.lit(weight).alias("weight"), F.lit(unit_weight).alias("unit_weight")
-        )
-
-    itself, everyone, at_home = pool("product", "product_id"), pool("basket", "order_id"), pool("residents", "order_id")
-    pools = [
-        residents.select("product_id", F.explode(F.array(itself, everyone, at_home)).alias("pool")),
-        visitors.select("product_id", everyone),
-    ]
-    only_away = (~F.col("share_home")).cast("int")
-    both_ways = [
-        link(f"product_{a}", pool("product", f"product_{b}"), F.col("away"), only_away) for a, b in ("ab", "ba")
-    ]
-    links = [
-        residents.select(F.inline(F.array(link("product_id", everyone), link("product_id", itself, -1, -1)))),
-        visitors.select(F.inline(F.array(link("product_id", at_home)))),
-        baskets.meetings().select(F.inline(F.array(*both_ways))),
-    ]
-    return PooledGraph(materialize(union_all(pools).toDF("node", "pool")), materialize(union_all(links)))
+    at_home = lookup(homes, per_basket(sized), ["order_id"])
+    visits = baskets.visits().select("product_id", "basket.order_id")
+    at_theirs = lookup(visits, per_basket(homes.join(twins, "product_id")), ["order_id"], "inner")
+    both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_id", "other")
+    others = twins.select(F.col("product_id").alias("other"), "n")
+    away = lookup(baskets.meetings().where(~F.col("share_home")).select(both_ways), others, ["other"])
+    met = union_all([at_home, at_theirs, away]).groupBy("product_id").agg((F.sum("n") - 1).alias("neighbours"))
+    per_kind = met.join(twins, "product_id").select("kind", "neighbours")
+    return lookup(kinds, per_kind, ["kind"]).select("product_id", "neighbours")

@@ -28,23 +28,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.drop("moved")
 
 
-class PooledGraph(NamedTuple):
-    """An undirected weighted graph that can hold large cliques without listing their edges.
+class CliqueGraph(NamedTuple):
+    """An undirected graph given by its cliques, whose edges are never listed.
 
-    ``pools`` names sets of nodes, in rows of ``node`` and ``pool``. A row of ``links`` adds its ``weight`` to the
-    edges from its ``node`` to every member of its ``pool``. Both should be stored, as they are read many times.
+    ``members`` has distinct rows of ``node`` and ``clique``, and should be stored. An edge weighs as much as there
+    are cliques that hold both of its ends.
     """
 
-    pools: DataFrame
-    links: DataFrame
+    members: DataFrame
 
     def inflow(self, values: DataFrame, name: str) -> DataFrame:
-        """Per node, the sum of its neighbours' values, each times the weight of their edge."""
-        pooled = (
-            lookup(self.pools, values.select("node", name), ["node"]).groupBy("pool").agg(F.sum(name).alias("total"))
-        )
-        received = lookup(self.links, pooled, ["pool"])
-        return received.groupBy("node").agg(F.sum(F.col("weight") * F.col("total")).alias("inflow"))
+        """Add each node's weighted sum of its neighbours' values: over its cliques, their totals less its own."""
+        valued = lookup(self.members, values.select("node", name), ["node"])
+        totals = valued.groupBy("clique").agg(F.sum(name).alias("total"))
+        received = lookup(self.members, totals, ["clique"]).groupBy("node")
+        sums = values.join(received.agg(F.sum("total").alias("total"), F.count("*").alias("cliques")), "node")
+        return sums.select(*values.columns, (F.col("total") - F.col("cliques") * F.col(name)).alias("inflow"))
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
         """The PageRank ``score`` of each node that has an edge.
@@ -55,14 +54,14 @@ class PooledGraph(NamedTuple):
         """
         weight, solution, residual = F.col("weight"), F.col("solution"), F.col("residual")
         direction, effect = F.col("direction"), F.col("effect")
-        ones = self.pools.select("node", F.lit(1).alias("one")).distinct()
-        nodes = self.inflow(ones, "one").toDF("node", "weight").where(weight > 0)
+        ones = self.members.select("node", F.lit(1).alias("one")).distinct()
+        nodes = self.inflow(ones, "one").select("node", F.col("inflow").alias("weight")).where(weight > 0)
         state, start = materialize_observing(
             nodes.withColumns({"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight}),
             nodes=F.count("*"),
             error=F.sum(1 / weight),
         )
-        error = start["error"] or 0.0
+        stored, error = state, start["error"] or 0.0
         small_enough = error * tolerance**2
         measures = {
             "error": F.sum(residual * residual / weight),
@@ -71,9 +70,11 @@ class PooledGraph(NamedTuple):
             "effect": F.sum(effect * effect / weight),
         }
         while error > small_enough:
-            moved = state.join(self.inflow(state, "direction"), "node")
+            moved = self.inflow(state, "direction")
             moved = moved.withColumn("effect", weight * direction - damping * F.col("inflow")).drop("inflow")
             state, sums = materialize_observing(moved, **measures)
+            release(stored)
+            stored = state
             if sums["error"] <= small_enough:
                 break
             step = sums["error"] / sums["curvature"]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ordermill.analytics import baskets
 from ordermill.analytics.identity import customer_identity_clusters, match_similar_customers
 from ordermill.frames import literal_rows
-from ordermill.operators.graphs import connected_components
+from ordermill.operators.graphs import CliqueGraph, connected_components
 from ordermill.operators.ranking import with_sums_before
+from ordermill.sources.filesystem import SharedPath
+from ordermill.sources.scratch import scratch_path, scratch_scope
 from tests.builders import bag, order, orders_frame, settings
 
 
@@ -71,6 +73,21 @@ def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     assert dict(neighbours.collect()) == {99_999: 99_998, 100_000: 2, 2: 1}
 
 
+def test_two_equal_large_baskets_are_never_expanded(spark):
+    catalogue = [f"p{n}" for n in range(20_000)]
+    result = baskets.product_centrality(basket_lines(spark, [catalogue, catalogue, ["x", "y"]])).collect()
+    assert Counter(row.neighbours for row in result) == {19_999: 20_000, 1: 2}
+    assert [row.score for row in result] == pytest.approx([1 / 20_002] * 20_002, rel=1e-7)
+
+
+def test_iterations_keep_their_last_table_only(spark):
+    path = literal_rows(spark, [(n + end, n) for n in range(6) for end in (0, 1)], "node int, clique int")
+    with scratch_scope(spark):
+        CliqueGraph(path).page_rank()
+        connected_components(path)
+        assert len(SharedPath(spark, scratch_path(spark, "probe").rpartition("/")[0]).child_names()) == 2
+
+
 @pytest.mark.parametrize("share, needed", [(0.002, 5), (0.07, 14)])
 def test_frequent_product_sets(spark, share, needed):
     rng = random.Random(5)
@@ -126,6 +143,29 @@ def test_similar_customers_need_both_a_like_name_and_a_like_contact(spark):
     assert all(0.85 < row.similarity < 1 for row in matches)
 
 
+def test_short_names_match_if_equal_and_only_with_a_like_contact(spark):
+    # These people are made up for the test.
+    people = {
+        1: ("Li Na", "", "lina88@post.example"),
+        2: ("Li Na", "", "lina8@post.example"),
+        3: ("王小明", "", "xiaoming@post.example"),
+        4: ("王小明", "", "xiaomign@post.example"),
+        5: ("王小明", "", "someone.else@post.example"),
+        6: ("王小红", "", "xiaoming@post.example"),
+        7: ("Mira Okonkwo", "4711", ""),
+        8: ("Mira Okonkw", "4711", ""),
+        9: ("Mira Okonkwo", "4712", ""),
+        10: ("Li Na", "none", ""),
+        11: ("LI-NA", "unknown", ""),
+    }
+    rows = [
+        order(n, customer=n, customer_name=name, customer_phone=phone, customer_email=email)
+        for n, (name, phone, email) in people.items()
+    ]
+    matches = bag(match_similar_customers(orders_frame(spark, *rows)), "customer_id", "matched_customer_id")
+    assert sorted(matches) == [(2, 1), (4, 3), (8, 7)]
+
+
 def test_sums_before_carry_over_from_range_to_range(spark):
     values = random.Random(7).sample(range(1000), 200)
     frame = literal_rows(spark, [(value % 2, value) for value in values], "parity int, value int")
