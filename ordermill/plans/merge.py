@@ -42,7 +42,10 @@ def start_facts(store: TableStore, raw: DataFrame, facts: Sequence[str] = tuple(
     """Fill an empty store with a snapshot's facts, for :func:`merge_feed`. A store in use is left alone."""
     orders = staging.stg_orders(raw).withColumn("feed_id", F.lit(None).cast("bigint"))
     if store.is_empty():
-        store.replace(**{fact: FACT_ROWS[fact](orders) for fact in facts})
+        with store.draft() as draft:
+            writes = [partial(draft.write, fact, FACT_ROWS[fact](orders), "order_id") for fact in facts]
+            in_parallel(store.spark, *writes)
+            draft.publish()
 
 
 def merge_feed(store: TableStore, messages: DataFrame) -> None:
@@ -69,10 +72,10 @@ def merge_feed(store: TableStore, messages: DataFrame) -> None:
 
 def unapplied_winners(draft: Draft, messages: DataFrame) -> DataFrame:
     """Each order's latest usable message, unless the store has already seen that one or a later one."""
-    winners = feed.winning_messages(messages)
-    if ORDER_VERSIONS in draft.base:
-        winners = feed.newer_than(winners, draft.base.read(ORDER_VERSIONS))
-    return materialize(winners)
+    winners = materialize(feed.winning_messages(messages))
+    if ORDER_VERSIONS not in draft.base:
+        return winners
+    return materialize(feed.newer_than(winners, draft.base.matching(ORDER_VERSIONS, winners.select("order_id"))))
 
 
 def record_versions(draft: Draft, winners: DataFrame) -> None:

@@ -28,11 +28,11 @@ def read_weekly_report(release: Release) -> DataFrame:
 def write_weeks(draft: Draft, ledger: DataFrame, replacing: DataFrame | None = None) -> None:
     """Store the ledger of whole weeks, in place of the weeks listed in ``replacing`` or else of all.
 
-    Weeks are kept together in files, so that later refreshes can leave most files alone.
+    The table is laid out by week, so that later refreshes can leave most of it alone.
     """
-    rows = flag_top_sellers(materialize(ledger)).hint("rebalance", "week_start")
+    rows = flag_top_sellers(materialize(ledger))
     if replacing is None:
-        draft.write(WEEKLY_LEDGER, rows)
+        draft.write(WEEKLY_LEDGER, rows, "week_start")
     else:
         draft.replace_keys(WEEKLY_LEDGER, replacing, rows)
 

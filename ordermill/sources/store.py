@@ -7,23 +7,28 @@ says where each table's rows are. Readers follow the highest-numbered release::
     <root>/releases/0000000002.json
     <root>/data/<draft>/<table>/part-....parquet
 
+A table that is updated by key has one folder per range of that key, and an update replaces only the folders of
+its ranges.
+
 A job that stops before publishing has changed nothing. Published files are never deleted, so running
 readers are safe. One job at a time may write to a store; a second one is refused when it publishes.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.frames import join_null_safe
 from ordermill.session import in_parallel
+from ordermill.sources import key_ranges
 from ordermill.sources.filesystem import OwnFolder, SharedPath, escape_glob
 
 
@@ -46,6 +51,18 @@ class Release:
     def read(self, table: str) -> DataFrame:
         return self._read_paths(table, self._entry(table)["paths"])
 
+    def matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in the one column of ``keys``; null matches null. ``keys`` should be stored or cheap.
+
+        Of a table that is laid out by that key, only the ranges with such keys are read.
+        """
+        (key,), entry = keys.columns, self._entry(table)
+        paths = entry["paths"]
+        if entry.get("key") == key:
+            wanted = key_ranges.ranges_of(keys, key, entry["cuts"])
+            paths = [path for number, path in zip(entry["ranges"], paths) if number in wanted]
+        return join_null_safe(self._read_paths(table, paths), keys, [key], "left_semi")
+
     def location(self, table: str) -> str:
         """Where the table's rows are: a folder, or a glob once merges have spread them over several."""
         paths = self._entry(table)["paths"]
@@ -79,9 +96,19 @@ class Draft(Release):
         self._folder = OwnFolder(self._store.data, self._name)
         self._may_be_live = False
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Replace the table whole, or create it."""
-        self._write(table, rows, kept_paths=[])
+    def write(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Replace the table whole, or create it. With a ``key``, a number or date, it is laid out by ranges of that."""
+        if key:
+            self._write_ranges(table, rows, key, cuts=[], kept={})
+        else:
+            self._write(table, rows, kept_paths=[])
+
+    def write_wider(self, table: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace the table by some ``columns`` of the rows, but store all columns and return them as stored."""
+        self.write(table, rows)
+        stored = self.read(table)
+        self._tables[table]["schema"] = rows.select(*columns).schema.jsonValue()
+        return stored
 
     def write_split(self, rows: DataFrame, table_of_row: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass. Each row goes to the table it names, which has the given columns."""
@@ -98,25 +125,23 @@ class Draft(Release):
         self._write(table, rows, self._entry(table)["paths"] if table in self else [])
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove every row that matches a row of ``keys`` (null matches null), then add ``rows``.
+        """Remove every row whose key is in the one column of ``keys``, then add ``rows``, which have no other keys.
 
-        Only files that hold one of the keys are rewritten, and finding them reads just the key columns.
-        ``keys`` is read twice, so it should be stored or cheap.
+        Only the ranges with such keys are read and rewritten. A table that isn't laid out by that key yet is
+        rewritten whole, this once. Null matches null. ``keys`` is read twice, so it should be stored or cheap.
         """
+        (key,) = keys.columns
         if table not in self:
-            self.write(table, rows)
+            self.write(table, rows, key)
             return
-        stored = self.read(table)
-        rows = rows.to(stored.schema)
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        holding_keys = join_null_safe(located, keys, keys.columns, "left_semi").select("_file").distinct()
-        # At most one name per file of the table, which is a list that Spark itself holds to plan any scan.
-        touched = {_stored_path(row["_file"]) for row in holding_keys.collect()}
-        if touched:
-            survivors = join_null_safe(self._read_paths(table, sorted(touched)), keys, keys.columns, "left_anti")
-            rows = survivors.unionByName(rows)
-        untouched = {_stored_path(file) for file in stored.inputFiles()} - touched
-        self._write(table, rows, sorted(untouched))
+        entry, cuts, kept = self._entry(table), [], {}
+        if entry.get("key") == key:
+            cuts = entry["cuts"]
+            touched = key_ranges.ranges_of(keys, key, cuts)
+            kept = {number: path for number, path in zip(entry["ranges"], entry["paths"]) if number not in touched}
+        stored = self._read_paths(table, sorted(set(entry["paths"]) - set(kept.values())))
+        survivors = join_null_safe(stored, keys, [key], "left_anti")
+        self._write_ranges(table, survivors.unionByName(rows.to(stored.schema)), key, cuts, kept)
 
     def publish(self, **marks: Any) -> None:
         """Make all changes and the given marks visible at once."""
@@ -137,6 +162,36 @@ class Draft(Release):
         rows.write.parquet(f"{self._folder}/{table}")
         self._tables[table] = {"schema": rows.schema.jsonValue(), "paths": [*kept_paths, f"{self._name}/{table}"]}
 
+    def _write_ranges(self, table: str, rows: DataFrame, key: str, cuts: list[float], kept: dict[int, str]) -> None:
+        """Store ``rows`` as the ranges other than the ``kept`` ones. If any turn out too full, cut and write again."""
+        written, first_try = Observation(), OwnFolder(self._folder, table)
+        paths = self._write_by_range(rows.observe(written, F.count("*").alias("rows")), table, key, cuts)
+        if paths.keys() & kept.keys():
+            raise ValueError(f"Some rows for {table} have a {key} that isn't among those to replace")
+        self._set_ranges(table, rows, key, cuts, kept | paths)
+        if paths and written.get["rows"] >= 2 * key_ranges.ROWS_PER_RANGE:
+            fresh = self._read_paths(table, list(paths.values()))
+            if further := key_ranges.further_cuts(fresh, key, cuts):
+                finer = sorted({*cuts, *further})
+                renumbered = {number and bisect_right(finer, cuts[number - 1]): path for number, path in kept.items()}
+                paths = self._write_by_range(fresh, f"{table}-cut", key, finer)
+                self._set_ranges(table, rows, key, finer, renumbered | paths)
+                first_try.delete()
+
+    def _write_by_range(self, rows: DataFrame, name: str, key: str, cuts: list[float]) -> dict[int, str]:
+        column, folder = key_ranges.RANGE_COLUMN, self._folder / name
+        placed = key_ranges.with_range(rows, key, cuts)
+        placed = placed.hint("rebalance", column) if cuts else placed
+        placed.write.partitionBy(column).parquet(str(folder), mode="append")
+        children = [child for child in folder.child_names() if child.startswith(f"{column}=")]
+        return {int(child.partition("=")[2]): f"{self._name}/{name}/{child}" for child in children}
+
+    def _set_ranges(self, table: str, rows: DataFrame, key: str, cuts: list[float], paths: dict[int, str]) -> None:
+        layout = {"key": key, "cuts": cuts, "ranges": sorted(paths)}
+        # A table without rows is at its empty folder.
+        listed = [paths[number] for number in layout["ranges"]] or [f"{self._name}/{table}"]
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "paths": listed, **layout}
+
 
 class TableStore:
     """A folder of tables that are published together."""
@@ -173,7 +228,7 @@ class TableStore:
     def compact(self, table: str) -> None:
         """Rewrite a table that many small merges or appends have scattered, without changing its rows."""
         with self.draft() as draft:
-            draft.write(table, draft.read(table).hint("rebalance"))
+            draft.write(table, draft.read(table).hint("rebalance"), draft._entry(table).get("key"))
             draft.publish()
 
     def superseded_folders(self) -> list[str]:
@@ -193,8 +248,3 @@ class TableStore:
             yield draft
         finally:
             draft.discard_unless_published()
-
-
-def _stored_path(file_uri: str) -> str:
-    """``<draft>/<table>/<file>``: relative, so that a store can be copied or mounted elsewhere."""
-    return "/".join(file_uri.split("/")[-3:])

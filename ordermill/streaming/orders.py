@@ -64,7 +64,9 @@ def stream_dim_customer(
     """
     if store.is_empty():
         unversioned = staging.stg_orders(union_all([raw, no_rows_of(messages)]))
-        store.replace(**{CURRENT_CUSTOMERS: _latest_observations(_observations(unversioned))})
+        with store.draft() as draft:
+            draft.write(CURRENT_CUSTOMERS, _latest_observations(_observations(unversioned)), "customer_id")
+            draft.publish()
     return start_into_store(messages, store, _upsert_customers, interval)
 
 
@@ -96,7 +98,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 def _upsert(draft: Draft, table: str, key: str, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Combine the arrived rows with the stored ones of the same keys, and store the outcome in their place."""
     arrived = materialize(combine(arrived))
-    known = draft.read(table).join(arrived, key, "left_semi")
+    known = draft.matching(table, arrived.select(key))
     draft.replace_keys(table, arrived.select(key), combine(known.unionByName(arrived)))
 
 

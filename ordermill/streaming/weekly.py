@@ -1,8 +1,9 @@
 """The weekly top-seller report, kept live by entering new order versions and taking back the old ones.
 
 The snapshot's lines are written once and never changed. An order that the feed has touched is hidden among
-them by its row in ``order_versions``, and has its current lines, if any, in ``feed_lines``. So what a batch
-writes and aggregates follows the size of the change, not that of the snapshot.
+them by its row in ``order_versions``, and has its current lines, if any, in ``feed_lines``. These tables are laid out
+by order id. Narrower copies of both, laid out by week, hold what names a product. So what a batch reads and writes
+follows the orders and weeks that it changes, not the size of the snapshot.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.frames import join_null_safe, lookup, union_all
 from ordermill.functions.periods import week_start
 from ordermill.operators import feed, weekly
+from ordermill.operators.marts import PRODUCT_PREFERENCE
 from ordermill.operators.staging import stg_order_items, stg_orders
 from ordermill.plans.merge import ORDER_VERSIONS, record_versions, unapplied_winners
-from ordermill.plans.stored_weekly import WEEKLY_LEDGER, in_weeks, write_weeks
+from ordermill.plans.stored_weekly import WEEKLY_LEDGER, write_weeks
 from ordermill.session import in_parallel
 from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import Draft, Release, TableStore
@@ -22,6 +24,10 @@ from ordermill.streaming.runner import start_into_store
 
 SNAPSHOT_LINES = "snapshot_lines"
 FEED_LINES = "feed_lines"
+SNAPSHOT_NAMES = "snapshot_names"
+FEED_NAMES = "feed_names"
+
+_NAME_COLUMNS = (*weekly.WEEKLY_KEY, *PRODUCT_PREFERENCE)
 
 
 def stream_weekly_product(
@@ -30,8 +36,13 @@ def stream_weekly_product(
     """Start from a snapshot's weekly report and follow the feed. Read it with ``read_weekly_report``."""
     if store.is_empty():
         with scratch_scope(store.spark), store.draft() as draft:
-            draft.write(SNAPSHOT_LINES, _report_lines(stg_orders(raw)))
-            write_weeks(draft, weekly.weekly_ledger(draft.read(SNAPSHOT_LINES)))
+            draft.write(SNAPSHOT_LINES, _report_lines(stg_orders(raw)), "order_id")
+            lines = draft.read(SNAPSHOT_LINES)
+            in_parallel(
+                store.spark,
+                lambda: draft.write(SNAPSHOT_NAMES, lines.select(*_NAME_COLUMNS), "week_start"),
+                lambda: write_weeks(draft, weekly.weekly_ledger(lines)),
+            )
             draft.publish()
     return start_into_store(messages, store, _apply_messages, interval)
 
@@ -41,16 +52,31 @@ def _report_lines(orders: DataFrame) -> DataFrame:
     return lines.withColumn("week_start", week_start("order_date"))
 
 
-def _current_lines(release: Release, keys: DataFrame) -> DataFrame:
-    """The live lines that match a row of ``keys``. They are picked first, so that the others are never shuffled."""
+def _current_lines(release: Release, orders: DataFrame) -> DataFrame:
+    """The live lines of some orders."""
+    from_snapshot = release.matching(SNAPSHOT_LINES, orders)
+    if ORDER_VERSIONS not in release:
+        return from_snapshot
+    untouched = from_snapshot.join(release.matching(ORDER_VERSIONS, orders), "order_id", "left_anti")
+    return untouched.unionByName(release.matching(FEED_LINES, orders))
+
+
+def _current_names(release: Release, keys: DataFrame) -> DataFrame:
+    """The live lines of some weeks and products, with the columns that decide a product's name."""
 
     def picked(table: str) -> DataFrame:
-        return join_null_safe(release.read(table), keys, keys.columns, "left_semi")
+        return join_null_safe(release.matching(table, keys.select("week_start")), keys, weekly.WEEKLY_KEY, "left_semi")
 
-    if ORDER_VERSIONS not in release:
-        return picked(SNAPSHOT_LINES)
-    untouched = picked(SNAPSHOT_LINES).join(release.read(ORDER_VERSIONS), "order_id", "left_anti")
-    return untouched.unionByName(picked(FEED_LINES))
+    from_snapshot = materialize(picked(SNAPSHOT_NAMES))
+    touched = release.matching(ORDER_VERSIONS, from_snapshot.select("order_id"))
+    return from_snapshot.join(touched, "order_id", "left_anti").unionByName(picked(FEED_NAMES))
+
+
+def _replace_feed_names(draft: Draft, weeks: DataFrame, changed_orders: DataFrame) -> None:
+    names = draft.matching(FEED_LINES, changed_orders).dropna(subset=["product_id"]).select(*_NAME_COLUMNS)
+    if FEED_NAMES in draft:
+        names = names.unionByName(draft.matching(FEED_NAMES, weeks).join(changed_orders, "order_id", "left_anti"))
+    draft.replace_keys(FEED_NAMES, weeks, names)
 
 
 def _apply_messages(draft: Draft, messages: DataFrame) -> None:
@@ -66,7 +92,8 @@ def _apply_messages(draft: Draft, messages: DataFrame) -> None:
         lambda: draft.replace_keys(FEED_LINES, changed_orders, new_lines),
     )
     weeks = entries.select("week_start").distinct()
-    stored = _with_live_latest_lines(in_weeks(draft.read(WEEKLY_LEDGER), weeks), changed_orders, draft)
+    _replace_feed_names(draft, weeks, changed_orders)
+    stored = _with_live_latest_lines(draft.matching(WEEKLY_LEDGER, weeks), changed_orders, draft)
     write_weeks(draft, weekly.net_ledger(union_all([stored, entries])), replacing=weeks)
 
 
@@ -78,5 +105,5 @@ def _with_live_latest_lines(ledger: DataFrame, changed_orders: DataFrame, draft:
     owned = ledger.withColumn("order_id", F.col("latest_line.order_id"))
     marked = materialize(lookup(owned, changed_orders.withColumn("is_stale", F.lit(True)), ["order_id"]))
     kept = marked.withColumn("latest_line", F.when(F.isnull("is_stale"), F.col("latest_line"))).select(*ledger.columns)
-    contenders = _current_lines(draft, materialize(marked.where("is_stale").select(*weekly.WEEKLY_KEY)))
+    contenders = _current_names(draft, materialize(marked.where("is_stale").select(*weekly.WEEKLY_KEY)))
     return union_all([kept, contenders.groupBy(*weekly.WEEKLY_KEY).agg(weekly.latest_line())])

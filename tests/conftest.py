@@ -9,6 +9,7 @@ import pytest
 from ordermill.cli import named_queries
 from ordermill.plans.warehouse import Warehouse
 from ordermill.session import build_session
+from ordermill.sources import key_ranges
 from ordermill.sources.store import TableStore
 
 
@@ -69,3 +70,9 @@ def store(spark, tmp_path) -> TableStore:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"), prefix=f"test_{uuid4().hex[:8]}_")
+
+
+@pytest.fixture
+def small_ranges(monkeypatch) -> None:
+    """Have even a few rows stored in many key ranges, as a large table is."""
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 5)

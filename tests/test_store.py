@@ -1,3 +1,4 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,12 @@ def rows(spark):
     return lambda *pairs: literal_rows(spark, pairs, "key int, value string").coalesce(1)
 
 
+def replace_keys(store, keys, rows) -> None:
+    with store.draft() as draft:
+        draft.replace_keys("t", keys.select("key"), rows)
+        draft.publish()
+
+
 def test_nothing_shows_before_publishing_and_everything_after(store, rows):
     store.replace(a=rows((1, "old")), b=rows((1, "old")))
     running_reader = store.read("a")
@@ -46,17 +53,32 @@ def test_the_second_of_two_concurrent_writers_is_refused(store, rows):
     assert len(store.data.child_names()) == 1
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(store, rows):
+def test_replacing_keys_takes_all_their_rows_and_null_too(store, rows):
     for batch in (rows((1, "a"), (2, "b")), rows((3, "c"), (3, "c"), (4, "d"), (None, "e"))):
         with store.draft() as draft:
             draft.append("t", batch)
             draft.publish()
-    before = set(store.read("t").inputFiles())
-    with store.draft() as draft:
-        draft.replace_keys("t", rows((3, ""), (None, ""), (9, "")).select("key"), rows((3, "new"), (5, "new")))
-        draft.publish()
+    replace_keys(store, rows((3, ""), (None, ""), (5, ""), (9, "")), rows((3, "new"), (5, "new")))
     assert sorted(bag(store.read("t")).elements()) == [(1, "a"), (2, "b"), (3, "new"), (4, "d"), (5, "new")]
-    assert len(before & set(store.read("t").inputFiles())) == 1
+    replace_keys(store, store.read("t"), rows())
+    assert store.read("t").count() == store.current().matching("t", rows((1, "")).select("key")).count() == 0
+
+
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_growing_table(store, rows, small_ranges):
+    expected = dict.fromkeys([None, *range(0, 2000, 10)], "old")
+    replace_keys(store, rows(*expected.items()), rows(*expected.items()))
+    for batch in ({500: "new", 510: "new", 9999: "new"}, dict.fromkeys(range(700, 730), "dense"), {None: "x", 1990: "y"}):
+        before, changes = set(store.read("t").inputFiles()), rows(*batch.items())
+        known = store.current().matching("t", changes.select("key"))
+        assert dict(known.collect()) == {key: expected[key] for key in batch.keys() & expected.keys()}
+        replace_keys(store, changes, changes)
+        expected |= batch
+        assert bag(store.read("t")) == Counter(expected.items())
+        assert len(before) >= 40
+        assert len(known.inputFiles()) == len(before - set(store.read("t").inputFiles())) <= 3
+    assert ".parquet" not in store.release_file(store.current().number).read_text()
+    with pytest.raises(ValueError, match="isn't among"):
+        replace_keys(store, rows((0, "")), rows((1500, "stray")))
 
 
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(store, rows):

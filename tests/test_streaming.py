@@ -1,17 +1,19 @@
 """Streams give the batch answer whatever the arrival order, and lose or double nothing when they are stopped."""
 
 import random
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordermill.cli import named_queries
-from ordermill.plans.merge import UNUSABLE_MESSAGES
+from ordermill.plans.merge import ORDER_VERSIONS, UNUSABLE_MESSAGES
 from ordermill.queries import streams
 from ordermill.queries.duckdb_sql import duckdb_sql, with_models
+from ordermill.sources.store import Release
 from ordermill.sources.tables import stream_table
-from ordermill.streaming import orders
+from ordermill.streaming import orders, weekly
 from ordermill.streaming.deliveries import BAD_FILES
 from tests.builders import bag, item, message, order, stopping_at_publish, write_dirty_tables, write_rows
 from tests.duck import assert_matches_sql
@@ -104,3 +106,23 @@ def test_weekly_stream_takes_back_sales_names_and_flags(spark, store, tmp_path):
     assert report_after(message(3, order(3), "delete")) == {(first, "Old", None, 0), (first, "Bee", 5, 1)}
     late, moved = message(2, order(3, item("A"))), message(4, order(2, item("B", name="Bee"), day=second))
     assert report_after(late, moved) == {(first, "Old", None, 0), (second, "Bee", 10, 1)}
+
+
+def test_a_small_batch_of_the_weekly_stream_reads_few_of_the_ranges(spark, store, tmp_path, small_ranges, monkeypatch):
+    days = [date(2024, 1, 1) + timedelta(days=3 * n) for n in range(100)]
+    write_rows(tmp_path, "raw_orders", [order(n, item("A", name=f"A{n}"), day=day) for n, day in enumerate(days)])
+    write_rows(tmp_path, "order_feed", [message(n, order(n, item("A", 2), day=days[n])) for n in range(0, 100, 2)])
+    streams.stream_weekly_product(spark, str(tmp_path), str(store.root))
+
+    read, read_paths = defaultdict(set), Release._read_paths
+
+    def recording(release, table, paths):
+        read[table].update(paths)
+        return read_paths(release, table, paths)
+
+    write_rows(tmp_path, "order_feed", [message(200, order(99), "delete")])
+    monkeypatch.setattr(Release, "_read_paths", recording)
+    report = streams.stream_weekly_product(spark, str(tmp_path), str(store.root))
+    assert_matches_sql(report, tmp_path, duckdb_sql("stream_weekly_product"))
+    tables = weekly.SNAPSHOT_LINES, weekly.SNAPSHOT_NAMES, weekly.FEED_LINES, weekly.FEED_NAMES, ORDER_VERSIONS
+    assert all(1 <= len(read[table]) <= 2 for table in tables)

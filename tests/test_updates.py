@@ -12,7 +12,7 @@ from ordermill.plans.load import publish_snapshot
 from ordermill.queries import updates
 from ordermill.queries.duckdb_sql import duckdb_sql, with_models
 from ordermill.sources.tables import read_table
-from tests.builders import bag, item, lines_frame, order, raw_frame, settings, stopping_at_publish, write_dirty_tables
+from tests.builders import bag, item, lines_frame, order, raw_frame, stopping_at_publish, write_dirty_tables
 from tests.duck import assert_matches_sql
 
 
@@ -37,7 +37,7 @@ def test_snapshot_diff_compares_multisets_of_exact_texts(spark):
     ]
 
 
-def test_feed_merged_in_pieces_out_of_order_and_twice_gives_the_same_facts(spark, store, data_dir):
+def test_feed_merged_in_pieces_out_of_order_and_twice_gives_the_same_facts(spark, store, data_dir, small_ranges):
     feed = read_table(spark, str(data_dir), "order_feed")
     merge.start_facts(store, read_table(spark, str(data_dir), "raw_orders"))
     snapshot_orders = bag(store.read("fct_orders"))
@@ -62,11 +62,10 @@ def test_merged_dimension_equals_a_rebuild_and_a_second_merge_keeps_all(spark, s
     assert_matches_sql(store.read("dim_customer"), data_dir, duckdb_sql("dim_customer"))
 
 
-def test_the_catalog_follows_a_merge_into_a_warehouse(spark, warehouse):
+def test_the_catalog_follows_a_merge_into_a_warehouse(spark, warehouse, small_ranges):
     rows = [order(n, customer=n) for n in range(40)]
     publish_snapshot(warehouse.raw, raw_frame(spark, *rows), len(rows))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        materialize_marts(warehouse)
+    materialize_marts(warehouse)
     customers = Models(raw_frame(spark, *rows[1:], order(99, customer=99))).dim_customer
     merge.merge_dim_customer(warehouse.marts, customers)
     warehouse.register()
@@ -74,12 +73,11 @@ def test_the_catalog_follows_a_merge_into_a_warehouse(spark, warehouse):
     assert bag(warehouse.table("dim_customer")) == bag(customers)
 
 
-def test_incremental_refresh_renames_everywhere_but_rewrites_touched_weeks_only(spark, store):
+def test_incremental_refresh_renames_everywhere_but_rewrites_touched_weeks_only(spark, store, small_ranges):
     untouched = [order(month, item("A", name="Old"), day=f"2023-{month:02d}-15") for month in range(1, 13)]
     prior = [*untouched, order(20, item("B"), day="2024-01-03"), order(21, item("B"), day=None)]
     current = [*untouched, order(20, item("A", name="New"), day="2024-02-07"), order(21, item("B", 2), day=None)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored_weekly.start_weekly_report(store, raw_frame(spark, *prior))
+    stored_weekly.start_weekly_report(store, raw_frame(spark, *prior))
     files_before = set(store.read(stored_weekly.WEEKLY_LEDGER).inputFiles())
 
     snapshots = raw_frame(spark, *prior), raw_frame(spark, *current)
