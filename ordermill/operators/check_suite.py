@@ -1,7 +1,6 @@
 """The 65 data checks that a snapshot and its models must pass, as listings of failures and as a summary."""
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from itertools import starmap
 from typing import NamedTuple
@@ -9,15 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import having_values, labelled, union_all
-from ordermill.functions.rules import bad_item_count, has_bad_header, has_no_items
-from ordermill.operators import checks
+from ordermill.frames import filter_in_place, labelled, literal_rows, lookup, union_all
+from ordermill.functions.items import item_count
+from ordermill.functions.rules import bad_item_count, has_bad_header, has_no_items, totals_disagree
+from ordermill.operators import checks, marts
 from ordermill.operators.marts import LINE_FACT_COLUMNS, ORDER_FACT_COLUMNS
 from ordermill.operators.models import WEEKLY_VIEW, Models
-from ordermill.operators.staging import LINE_COLUMNS
+from ordermill.operators.staging import LINE_COLUMNS, line_key
 from ordermill.operators.weekly import WEEKLY_COLUMNS
 from ordermill.session import in_parallel
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_observing
 
 # The declared column checks: required columns, unique keys, foreign keys and lists of allowed values.
 REQUIRED_COLUMNS = {
@@ -53,6 +53,11 @@ ACCEPTED_VALUES = {("agg_weekly_product", "is_top_seller"): (0, 1)}
 # What identifies a row of each relation in a listing.
 ROW_KEYS = {**UNIQUE_KEYS, "agg_weekly_product": "product_id"}
 
+OFFENDERS_SCHEMA = (
+    "relation string, check_name string, column_name string, row_key string, line_number int, week_start date, "
+    "offender string"
+)
+
 
 class Check(NamedTuple):
     """What a row of the summary is about. ``*`` stands for more than one column."""
@@ -104,86 +109,203 @@ def as_listing(offenders: DataFrame, relation: str, column: str, value_name: str
     return labelled(as_text, relation=relation, column_name=column)
 
 
+def offending_rows(models: Models, failed: Iterable[Check]) -> DataFrame:
+    """One row for each failure that :func:`check_summary` counts for the given checks.
+
+    ``row_key`` names the offender, with ``line_number`` or ``week_start`` where the check is about a position or a
+    week. ``offender`` has every column that the check selects, as JSON.
+    """
+
+    def listing(check: Check) -> DataFrame:
+        rows, key, places = _offenders(models, check)
+        as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        listed = rows.select(F.col(key).cast("string").alias("row_key"), *places, as_json.alias("offender"))
+        return labelled(listed, **check._asdict())
+
+    return union_all([literal_rows(models.raw_orders.sparkSession, [], OFFENDERS_SCHEMA), *map(listing, failed)])
+
+
+def failed_checks(summary: DataFrame) -> list[Check]:
+    """The checks that a summary reports failures of."""
+    return sorted(starmap(Check, summary.where(F.col("failures") > 0).select(*Check._fields).collect()))
+
+
 def check_summary(models: Models) -> DataFrame:
     """One row per check, with its number of ``failures`` and its ``status``. All checks are always evaluated.
 
-    The rules about single rows share one scan per relation, and those about keys one shuffle per key.
+    The orders are typed and parsed once. The line fact is scanned three times: for its nulls and foreign keys, for
+    its own keys and totals, and to recompute the weekly figures. Staged lines in the same files share those scans.
     """
-    groups = (_raw_and_order_results, _other_row_results, _key_results, _line_results, _weekly_results)
 
     def evaluate(group: Callable[[Models], list[DataFrame]]) -> DataFrame:
         return materialize(union_all(group(models)).coalesce(1))
 
+    groups = (_raw_results, _dimension_results, _order_and_line_results, _weekly_results)
     results = union_all(in_parallel(models.raw_orders.sparkSession, *[partial(evaluate, group) for group in groups]))
     return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def _raw_and_order_results(models: Models) -> list[DataFrame]:
-    """Everything that needs the orders' JSON, in a single parse."""
-    order_rules = {
-        **_not_null_rules("stg_orders"),
-        Check("stg_orders", "items_are_arrays"): F.count_if(has_no_items("order_items")),
-        Check("stg_orders", "item_contract"): F.sum(bad_item_count("order_items")),
-    }
-    scan = materialize(models.stg_orders.agg(_as_results(order_rules).alias("results"), *checks.source_figures()))
-    counts = checks.reconcile_counts(scan, models.fct_orders, models.fct_order_items)
-    raw_rules = {**_not_null_rules("raw_orders"), Check("raw_orders", "raw_contract"): F.count_if(has_bad_header())}
-    return [
-        scan.select(F.inline("results")),
-        _results(models.raw_orders, raw_rules),
-        _counted(counts.where("failed"), Check("raw_orders", "source_counts")),
-    ]
+class _LineCensus(NamedTuple):
+    """What the checks need to know of a table of lines.
+
+    ``uses`` has a row per customer and a row per product, with its ``lines`` and their ``null_<column>`` counts.
+    ``orders`` has a row per order id. ``repeated_keys`` sums to the number of line keys that occur more than once.
+    """
 
+    uses: DataFrame
+    orders: DataFrame
+    repeated_keys: DataFrame
 
-def _other_row_results(models: Models) -> list[DataFrame]:
-    relations = [relation for relation in REQUIRED_COLUMNS if relation not in ("raw_orders", "stg_orders")]
-    return [_results(models[relation], _not_null_rules(relation)) for relation in relations]
+    @classmethod
+    def of(cls, lines: DataFrame) -> "_LineCensus":
+        nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in lines.columns]
+        parented = lines.withColumns({"customer": F.col("customer_id"), "product": F.col("product_id")})
+        uses = parented.groupingSets([["customer"], ["product"]], "customer", "product").agg(
+            F.grouping("customer").alias("of_product"), F.count("*").alias("lines"), *nulls
+        )
+        positions = lines.groupBy("order_id", "line_number").agg(
+            F.count("*").alias("lines"),
+            F.sum("line_revenue").alias("item_total"),
+            F.count_if(~F.col("order_item_id").eqNullSafe(line_key())).alias("odd_keys"),
+        )
+        orders = positions.groupBy("order_id").agg(
+            *[F.sum(name).alias(name) for name in ("lines", "item_total", "odd_keys")],
+            F.count_if(F.col("lines") > 1).alias("repeats"),
+        )
+        uses, (orders, seen) = in_parallel(
+            lines.sparkSession,
+            partial(materialize, uses),
+            partial(materialize_observing, orders, odd_keys=F.sum("odd_keys")),
+        )
+        # As long as every key spells its order and position, the repeated keys are the repeated positions.
+        if seen["odd_keys"]:
+            return cls(uses, orders, checks.check_unique(lines, "order_item_id").withColumn("repeats", F.lit(1)))
+        return cls(uses, orders, orders.dropna(subset=["order_id"]))
+
+    def column_results(self, relation: str) -> list[DataFrame]:
+        nulls = {Check(relation, "not_null", name): F.sum(f"null_{name}") for name in REQUIRED_COLUMNS[relation]}
+        return [
+            _results(self.uses.where(F.col("of_product") == 1), nulls),
+            _results(self.repeated_keys, {Check(relation, "unique", "order_item_id"): F.sum("repeats")}),
+        ]
 
 
-def _key_results(models: Models) -> list[DataFrame]:
-    """Count each key's rows in all the relations that hold it, and read uniqueness and parentage off those counts."""
-    holders, rules = defaultdict(set), defaultdict(dict)
-    for relation, column in UNIQUE_KEYS.items():
-        key = column, models[relation].schema[column].dataType
-        holders[key].add(relation)
-        rules[key][Check(relation, "unique", column)] = F.count_if(F.col(relation) > 1)
-    for (child, column), parent in FOREIGN_KEYS.items():
-        key = column, models[child].schema[column].dataType
-        holders[key] |= {child, parent}
-        rules[key][Check(child, "relationships", column)] = F.sum(F.when(F.col(parent) == 0, F.col(child)))
+def _raw_results(models: Models) -> list[DataFrame]:
+    flagged = models.raw_orders.select("order_id", has_bad_header().alias("is_bad"))
+    return [_keyed_results("raw_orders", flagged, {Check("raw_orders", "raw_contract"): F.count_if("is_bad")})]
 
-    def census(column: str, relations: list[str]) -> DataFrame:
-        uses = union_all(labelled(models[relation].select(column), holder=n) for n, relation in enumerate(relations))
-        counts = [F.count_if(F.col("holder") == n).alias(relation) for n, relation in enumerate(relations)]
-        return having_values(uses, column).groupBy(column).agg(*counts)
 
-    return [_results(census(key[0], sorted(holders[key])), rules[key]) for key in rules]
+def _dimension_results(models: Models) -> list[DataFrame]:
+    return [_keyed_results(name, models[name]) for name in ("stg_customers", "dim_customer", "dim_product")]
 
 
-def _line_results(models: Models) -> list[DataFrame]:
+def _order_and_line_results(models: Models) -> list[DataFrame]:
+    """Everything about orders and lines. A fact that is just its staged model's columns isn't read again."""
+    items = {
+        "no_items": has_no_items("order_items"),
+        "bad_items": bad_item_count("order_items"),
+        "order_items": F.when(F.isnotnull("order_items"), True),
+        "item_count": item_count("order_items"),
+        "order_items": F.when(F.isnotnull("order_items"), True),
+    }
+    staged, staged_lines = in_parallel(
+        models.raw_orders.sparkSession,
+        lambda: materialize(models.stg_orders.withColumns(items).select(*ORDER_FACT_COLUMNS, "customer_name", *items)),
+        lambda: _LineCensus.of(models.stg_order_items),
+    )
+    orders, lines = models.fct_orders, staged_lines
+    if orders.sameSemantics(marts.fct_orders(models.stg_orders)):
+        orders = marts.fct_orders(staged)
+    if not models.fct_order_items.sameSemantics(marts.fct_order_items(models.stg_order_items)):
+        lines = _LineCensus.of(models.fct_order_items)
+
+    item_rules = {
+        Check("stg_orders", "items_are_arrays"): F.count_if("no_items"),
+        Check("stg_orders", "item_contract"): F.sum("bad_items"),
+    }
+    counts = checks.reconcile_counts(
+        staged.agg(*checks.source_figures(F.col("item_count"))), orders, lines.orders, F.col("lines")
+    )
+    compared = lookup(orders, lines.orders, ["order_id"])
+    uses = {
+        ("fct_orders", "customer_id"): orders.withColumn("lines", F.lit(1)),
+        ("fct_order_items", "order_id"): lines.orders,
+        ("fct_order_items", "customer_id"): lines.uses.withColumnRenamed("customer", "customer_id"),
+        ("fct_order_items", "product_id"): lines.uses.withColumnRenamed("product", "product_id"),
+    }
+    parents = {"fct_orders": orders, "dim_customer": models.dim_customer, "dim_product": models.dim_product}
     return [
-        _counted(
-            checks.check_order_totals(models.fct_orders, models.fct_order_items), Check("fct_orders", "order_totals")
-        ),
-        _counted(checks.check_order_item_grain(models.fct_order_items), Check("fct_order_items", "order_item_grain")),
+        _keyed_results("stg_orders", staged, item_rules),
+        _keyed_results("fct_orders", orders),
+        *staged_lines.column_results("stg_order_items"),
+        *lines.column_results("fct_order_items"),
+        *(_orphan_results(*key, rows, parents[FOREIGN_KEYS[key]]) for key, rows in uses.items()),
+        _results(lines.orders, {Check("fct_order_items", "order_item_grain"): F.sum("repeats")}),
+        _counted(compared.where(totals_disagree("order_total", "item_total")), Check("fct_orders", "order_totals")),
+        _counted(counts.where("failed"), Check("raw_orders", "source_counts")),
     ]
 
 
 def _weekly_results(models: Models) -> list[DataFrame]:
     weekly = models.agg_weekly_product
+    listed = [Check(WEEKLY_VIEW, "weekly_grain"), Check(WEEKLY_VIEW, "weekly_results")]
+    listed += [Check(relation, "accepted_values", column) for relation, column in ACCEPTED_VALUES]
     return [
-        _counted(checks.check_weekly_grain(weekly), Check(WEEKLY_VIEW, "weekly_grain")),
-        _counted(checks.check_weekly_results(models.fct_order_items, weekly), Check(WEEKLY_VIEW, "weekly_results")),
-        *(
-            _counted(
-                checks.check_accepted_values(models[relation], column, values),
-                Check(relation, "accepted_values", column),
-            )
-            for (relation, column), values in ACCEPTED_VALUES.items()
-        ),
+        _results(weekly, _not_null_rules(WEEKLY_VIEW)),
+        _orphan_results(WEEKLY_VIEW, "product_id", weekly.withColumn("lines", F.lit(1)), models.dim_product),
+        *(_counted(_offenders(models, check)[0], check) for check in listed),
     ]
 
 
+def _keyed_results(relation: str, rows: DataFrame, more: Mapping[Check, Column] | None = None) -> DataFrame:
+    """A relation's required columns, its unique key and ``more`` rules about single rows, in one pass."""
+    key, rules = UNIQUE_KEYS[relation], {**_not_null_rules(relation), **(more or {})}
+    per_key = rows.groupBy(key).agg(F.count(key).alias("n"), F.array(*rules.values()).alias("failures"))
+    totals = {check: F.sum(F.col("failures")[number]) for number, check in enumerate(rules)}
+    return _results(per_key, {**totals, Check(relation, "unique", key): F.count_if(F.col("n") > 1)})
+
+
+def _orphan_results(child: str, column: str, uses: DataFrame, parent: DataFrame) -> DataFrame:
+    """The child rows without a parent, where each row of ``uses`` stands for so many ``lines`` of them."""
+    both = union_all([uses.select(column, "lines"), parent.select(column, F.lit(True).alias("is_known"))])
+    keys = both.dropna(subset=[column]).groupBy(column).agg(F.sum("lines").alias("lines"), F.count("is_known").alias("n"))
+    return _results(keys.where(F.col("n") == 0), {Check(child, "relationships", column): F.sum("lines")})
+
+
+def _offenders(models: Models, check: Check) -> tuple[DataFrame, str, tuple[str, ...]]:
+    """The rows that a check selects, the column that names each, and those that place it."""
+    relation, column = check.relation, check.column_name
+    rows = models[relation]
+    match check.check_name:
+        case "not_null":
+            return filter_in_place(rows, F.isnull(column)), ROW_KEYS[relation], ()
+        case "unique":
+            return checks.check_unique(rows, column), column, ()
+        case "relationships":
+            orphans = checks.check_relationship(rows, column, models[FOREIGN_KEYS[relation, column]])
+            return lookup(rows, orphans, [column], "left_semi"), column, ()
+        case "accepted_values":
+            return checks.check_accepted_values(rows, column, ACCEPTED_VALUES[relation, column]), column, ()
+        case "raw_contract":
+            return checks.check_raw_contract(rows), "order_id", ()
+        case "source_counts":
+            counts = checks.check_source_counts(models.stg_orders, models.fct_orders, models.fct_order_items)
+            return counts.where("failed"), "entity", ()
+        case "items_are_arrays":
+            return checks.check_items_are_arrays(rows), "order_id", ()
+        case "item_contract":
+            return checks.check_item_contract(rows), "order_id", ("line_number",)
+        case "order_item_grain":
+            return checks.check_order_item_grain(rows), "order_id", ("line_number",)
+        case "order_totals":
+            return checks.check_order_totals(rows, models.fct_order_items), "order_id", ()
+        case "weekly_grain":
+            return checks.check_weekly_grain(rows), "product_id", ("week_start",)
+        case "weekly_results":
+            return checks.check_weekly_results(models.fct_order_items, rows), "product_id", ("week_start",)
+    raise ValueError(f"No such check: {check}")
+
+
 def _not_null_rules(relation: str) -> dict[Check, Column]:
     return {Check(relation, "not_null", column): F.count_if(F.isnull(column)) for column in REQUIRED_COLUMNS[relation]}
 

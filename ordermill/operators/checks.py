@@ -78,18 +78,20 @@ def check_order_totals(orders: DataFrame, order_items: DataFrame, tolerance: Dec
     return compared.where(totals_disagree("order_total", "item_total", tolerance))
 
 
-def source_figures() -> list[Column]:
+def source_figures(items_per_order: Column | None = None) -> list[Column]:
     """The aggregates over staged orders that :func:`reconcile_counts` holds the facts against."""
-    items = F.coalesce(F.sum(item_count("order_items")), F.lit(0))
-    return [F.count("*").alias("source_orders"), items.alias("source_items")]
+    items = F.sum(item_count("order_items") if items_per_order is None else items_per_order)
+    return [F.count("*").alias("source_orders"), F.coalesce(items, F.lit(0)).alias("source_items")]
 
 
-def reconcile_counts(source: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def reconcile_counts(
+    source: DataFrame, orders: DataFrame, order_items: DataFrame, lines_per_row: Column | int = 1
+) -> DataFrame:
     """:func:`check_source_counts` for a caller that already has the row of :func:`source_figures`."""
     counts = side_by_side(
         source.select("source_orders", "source_items"),
         orders.agg(F.count("*").alias("fact_orders")),
-        order_items.agg(F.count("*").alias("fact_items")),
+        order_items.agg(F.coalesce(F.sum(F.lit(lines_per_row)), F.lit(0)).alias("fact_items")),
     )
     entities = F.stack(
         F.lit(3),

@@ -91,7 +91,8 @@ def agg_weekly_product(order_items: DataFrame, products: DataFrame) -> DataFrame
 
     Past weeks show the current name. A product missing from the dimension can't lead a week.
     """
-    return flag_top_sellers(weekly_sales(order_items).join(products, "product_id")).select(*WEEKLY_COLUMNS)
+    named = materialize(weekly_sales(order_items).join(products, "product_id"))
+    return flag_top_sellers(named).select(*WEEKLY_COLUMNS)
 
 
 def latest_line() -> Column:

@@ -1,12 +1,13 @@
 """Rebuilding the star schema in full, which takes corrected and withdrawn orders along for free."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import labelled, union_all
+from ordermill.functions.periods import week_start
+from ordermill.operators.marts import LINE_FACT_COLUMNS, dim_customer, dim_product, fct_order_items
 from ordermill.operators.models import MART_TABLES, MODELS, Models
+from ordermill.operators.staging import stg_customers, stg_order_items
 from ordermill.plans.warehouse import Warehouse
 from ordermill.session import in_parallel
 from ordermill.sources.scratch import scratch_scope
@@ -14,14 +15,28 @@ from ordermill.sources.store import Draft
 
 
 def write_marts(draft: Draft, raw: DataFrame) -> Models:
-    """Write the four mart tables into a draft. Returns the models as they will be if it is published."""
-    models = Models(raw)
+    """Write the four mart tables into a draft. Returns the models as they will be if it is published.
 
-    def write(table: str) -> None:
-        draft.write(table, models[table])
+    The lines are written once, clustered by date so that a report on some weeks skips the others. Their files also
+    hold the product names, which aren't a column of the fact, and so stand in for the staged lines.
+    """
+    models = Models(raw)
 
-    in_parallel(raw.sparkSession, *[partial(write, table) for table in MART_TABLES])
-    return models.replacing(**{table: draft.read(table) for table in MART_TABLES})
+    def write_lines_and_products() -> DataFrame:
+        by_week = stg_order_items(models.stg_orders).withColumn("week", week_start("order_date"))
+        clustered = by_week.hint("rebalance", "week").drop("week").sortWithinPartitions("order_date")
+        lines = draft.write_wider("fct_order_items", clustered, LINE_FACT_COLUMNS)
+        draft.write("dim_product", dim_product(lines))
+        return lines
+
+    lines, *_ = in_parallel(
+        raw.sparkSession,
+        write_lines_and_products,
+        lambda: draft.write("dim_customer", dim_customer(stg_customers(models.stg_orders))),
+        lambda: draft.write("fct_orders", models.fct_orders),
+    )
+    stored = {table: draft.read(table) for table in MART_TABLES} | {"fct_order_items": fct_order_items(lines)}
+    return models.replacing(stg_order_items=lines, stg_customers=stored["dim_customer"], **stored)
 
 
 def publish_marts(warehouse: Warehouse) -> None:

@@ -47,7 +47,12 @@ def define_staging_views(catalog: Catalog) -> None:
 
 
 def define_weekly_view(catalog: Catalog) -> None:
-    """Define ``agg_weekly_product`` over the catalog's line fact and product dimension."""
+    """Define ``agg_weekly_product`` over the catalog's line fact and product dimension.
+
+    Both sides of the last join compare all three figures, although revenue alone decides. Neither is then pruned
+    differently from the other, and Spark scans and aggregates the fact once for the two.
+    """
+    figures = "struct(revenue, units_sold, order_count)"
     query = f"""
         WITH sales AS (
             SELECT {_sql(week_start("order_date"))} AS week_start, product_id, {", ".join(weekly.WEEKLY_FIGURES)}
@@ -55,9 +60,9 @@ def define_weekly_view(catalog: Catalog) -> None:
             GROUP BY ALL
         ),
         named AS (SELECT * FROM sales JOIN {catalog.name("dim_product")} USING (product_id)),
-        weeks AS (SELECT week_start AS monday, max(revenue) AS best FROM named GROUP BY week_start)
-        SELECT {_select(weekly.WEEKLY_COLUMNS, {"is_top_seller": top_seller_flag("revenue", "best")})}
-        FROM named LEFT JOIN weeks ON week_start <=> monday
+        weeks AS (SELECT week_start AS monday, max({figures}) AS best FROM named GROUP BY week_start)
+        SELECT {_select(weekly.WEEKLY_COLUMNS, {"is_top_seller": top_seller_flag("revenue", "best.revenue")})}
+        FROM named LEFT JOIN weeks ON week_start <=> monday AND {figures} <= best
     """
     catalog.define_view("agg_weekly_product", weekly.WEEKLY_COLUMNS, query)
 

@@ -20,6 +20,7 @@ from ordermill.queries.inputs import (
     read_unstored_models,
 )
 from ordermill.session import in_parallel
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import read_table
 
 
@@ -35,7 +36,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every repeated value of a key that should be unique."""
-    return check_suite.repeated_keys(read_unstored_models(spark, data_dir).prepared("dim_product", "dim_customer"))
+    return check_suite.repeated_keys(read_models(spark, data_dir))
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +86,11 @@ def check_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the snapshot's row counts against its own facts and against the prior snapshot's, which are stale."""
-    source = read_orders(spark, data_dir)
+    source = materialize(read_orders(spark, data_dir).agg(*checks.source_figures()))
 
     def against(snapshot: str) -> DataFrame:
         facts = read_headers(spark, data_dir, snapshot), read_lines(spark, data_dir, snapshot)
-        return checks.check_source_counts(source, *facts)
+        return checks.reconcile_counts(source, *facts)
 
     return labelled(against(CURRENT), facts="current").unionByName(labelled(against(PRIOR), facts="prior"))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import checks
-from ordermill.operators.check_suite import check_summary
+from ordermill.operators.check_suite import check_summary, failed_checks, offending_rows
 from ordermill.operators.models import Models
 from ordermill.operators.screening import FAULTS
 from ordermill.operators.weekly import agg_weekly_product
@@ -25,7 +25,10 @@ def clean(spark) -> Models:
 
 
 def failing(models: Models) -> dict:
-    results = check_summary(models).collect()
+    summary = check_summary(models)
+    results = summary.collect()
+    listed = bag(offending_rows(models, failed_checks(summary)), "relation", "check_name", "column_name")
+    assert listed == {row[:3]: row.failures for row in results if row.failures}
     assert len({result[:3] for result in results}) == len(results) == 65
     return {
         f"{row.relation}.{row.column_name} {row.check_name}": row.failures for row in results if row.status == "fail"
@@ -63,6 +66,11 @@ def test_damaged_marts_fail_the_checks_that_guard_the_build(clean):
     }
 
 
+def test_line_keys_that_do_not_spell_their_position_are_still_checked(clean):
+    rekeyed = clean.replacing(fct_order_items=clean.fct_order_items.withColumn("order_item_id", F.lit("same")))
+    assert failing(rekeyed) == {"fct_order_items.order_item_id unique": 1}
+
+
 def test_a_doubled_product_doubles_its_weekly_rows(clean):
     doubled = clean.dim_product.union(clean.dim_product.where("product_id = 'C'"))
     assert bag(checks.check_weekly_grain(agg_weekly_product(clean.fct_order_items, doubled))) == {

@@ -4,13 +4,17 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill.cli import named_queries
 from ordermill.frames import lookup
+from ordermill.operators.check_suite import check_summary
 from ordermill.operators.verification import lines_of_week
+from ordermill.plans.build import materialize_marts, write_marts
+from ordermill.plans.load import publish_snapshot
 from ordermill.queries import modelling
-from tests.builders import settings
+from tests.builders import item, order, raw_frame, settings
 
 # Queries that are a single lazy plan: how often it parses JSON, and how many shuffles it has.
 # One shuffle of each validation deals out the parts of the files.
@@ -101,3 +105,31 @@ def test_a_pass_over_landed_files_scans_their_bytes_once(spark, data_dir, name):
 
 def test_a_larger_input_gets_the_same_plan(spark, data_root):
     assert "Exchange" not in plan_of(modelling.stg_order_items(spark, str(data_root / "sf0.1")))
+
+
+def test_a_read_of_the_weekly_view_scans_the_fact_once(spark, warehouse):
+    publish_snapshot(warehouse.raw, raw_frame(spark, order(1, item("A"), item("B", 2))), 1)
+    materialize_marts(warehouse)
+    for columns in (["*"], ["product_id", "is_top_seller"]):
+        report = warehouse.table("agg_weekly_product").select(*columns)
+        assert sorted(row.is_top_seller for row in report.collect()) == [0, 1]
+        executed = plan_of(report).partition("Initial Plan")[0]
+        assert len(re.findall(r"FileScan parquet \S*fct_order_items", executed)) == 1
+
+
+def test_a_build_writes_the_lines_once_and_a_check_run_scans_them_four_times(spark, store, data_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append((writer._df.columns, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), store.draft() as draft:
+        models = write_marts(draft, spark.read.parquet(f"{data_dir}/raw_orders.parquet"))
+        built = len(plans)
+        check_summary(models)
+    assert sum("line_revenue" in columns for columns, _ in plans) == 1
+    checks = "".join(plan for _, plan in plans[built:])
+    assert (checks.count("/fct_order_items]"), checks.count("/raw_orders.parquet]")) == (4, 2)
+    assert checks.count("parseJson(concat([") == 1
