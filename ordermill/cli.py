@@ -9,14 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.check_suite import check_summary
+from ordermill.operators.check_suite import check_summary, failed_checks, offending_rows
 from ordermill.operators.models import Models
-from ordermill.plans import build, load, refresh, reports
+from ordermill.operators.profiling import profile_snapshot
+from ordermill.plans import audit, build, load, refresh, reports
 from ordermill.plans.warehouse import Warehouse
 from ordermill.queries import analytics, learning, loading, modelling, profiles, quality, streams, updates
 from ordermill.queries.inputs import read_deliveries
 from ordermill.session import build_session
 from ordermill.sources.csv_folder import delivery_at
+from ordermill.sources.csv_records import Deliveries
+from ordermill.sources.store import TableStore
 
 QUERY_MODULES = (loading, modelling, quality, profiles, updates, streams, analytics, learning)
 
@@ -49,19 +52,29 @@ def _load(args: argparse.Namespace) -> int:
 def _refresh(args: argparse.Namespace) -> int:
     """Load, rebuild and test. The marts are replaced only if every check passes."""
     warehouse = _warehouse(args)
-    if args.landing_tables:
-        deliveries = read_deliveries(warehouse.spark, args.source)
-    else:
-        deliveries = delivery_at(warehouse.spark, args.source, args.load_id)
-    served = refresh.refresh_warehouse(deliveries, warehouse)
-    audit = warehouse.audit.current()
-    shown = {"loads": audit.read("loads").select("load_id", "status", "files", "bad_files", "source_rows")}
-    if "check_results" in audit:
-        shown["failed checks"] = audit.read("check_results").where(F.col("status") == "fail")
+    served = refresh.refresh_warehouse(_deliveries(args), warehouse)
+    findings = warehouse.audit.current()
+    shown = {"loads": findings.read("loads").select("load_id", "status", "files", "bad_files", "source_rows")}
+    if refresh.CHECK_RESULTS in findings:
+        shown["failed checks"] = findings.read(refresh.CHECK_RESULTS).where(F.col("status") == "fail")
     _show({**shown, "weekly view": served}, args)
     return int(not refresh.serves_newest_request(warehouse))
 
 
+def _audit(args: argparse.Namespace) -> int:
+    """Load deliveries, and keep the rows behind each one's failed checks. The marts stay as they are."""
+    failures = audit.audit_check_failures(_deliveries(args), _warehouse(args))
+    _show({audit.CHECK_FAILURES: failures.orderBy(F.desc("load_id"), "relation", "check_name")}, args)
+    return 0
+
+
+def _control(args: argparse.Namespace) -> int:
+    """Write the control profile of a CSV file or folder, without loading it."""
+    profile = audit.profile_delivery(args.source, TableStore(_session(), args.target), args.week)
+    _show(profile, args)
+    return int({row.verdict for row in profile[audit.CONTROL_FILES].select("verdict").distinct().collect()} != {"ok"})
+
+
 def _build(args: argparse.Namespace) -> int:
     """Rebuild all models from the raw table, whatever the checks would say."""
     _show({"models": build.materialize_marts(_warehouse(args))}, args)
@@ -72,7 +85,10 @@ def _check(args: argparse.Namespace) -> int:
     """Run the 65 data checks on the raw table and the stored marts, or those it would give if there are none."""
     warehouse = _warehouse(args)
     models = Models(warehouse.raw_orders()) if warehouse.marts.is_empty() else warehouse.models()
-    results = check_summary(models).collect()
+    summary = check_summary(models)
+    if args.failures:
+        offending_rows(models, failed_checks(summary)).write.parquet(args.failures)
+    results = summary.collect()
     for result in sorted(results, key=lambda result: (result.status == "fail", *result)):
         print(f"{result.status}  {result.relation}.{result.column_name}  {result.check_name}  {result.failures}")
     failed = sum(result.status == "fail" for result in results)
@@ -81,9 +97,10 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _profile(args: argparse.Namespace) -> int:
-    """Explore the raw table."""
+    """Explore the raw table, and take its control figures."""
     warehouse = _warehouse(args)
-    _show(reports.explore_source(warehouse.raw_orders(), warehouse.audit), args)
+    raw = warehouse.raw_orders()
+    _show(reports.explore_source(raw, warehouse.audit, profile_snapshot=profile_snapshot(raw)), args)
     return 0
 
 
@@ -122,29 +139,31 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run, raw=None)
         return added
 
-    loader, refresher, builder, checker, profiler, verifier = map(
-        command, (_load, _refresh, _build, _check, _profile, _verify)
+    loader, refresher, auditor, controller, builder, checker, profiler, verifier = map(
+        command, (_load, _refresh, _audit, _control, _build, _check, _profile, _verify)
     )
     runner = command(_query)
     command(_list)
 
-    for added in (loader, refresher):
+    for added in (loader, refresher, auditor, controller):
         added.add_argument("source", help="a CSV file, or a folder of them")
+    for added in (loader, refresher, auditor):
         added.add_argument("--load-id", type=int, default=0, help="the number that reports know this load by")
-    for added in (loader, refresher, builder, checker, profiler, verifier):
+    for added in (loader, refresher, auditor, builder, checker, profiler, verifier):
         added.add_argument("warehouse", help="the warehouse's folder")
         added.add_argument("--prefix", default="", help="put before the names of the catalog namespaces")
     for added in (builder, checker, profiler, verifier):
         added.add_argument("--raw", help="a Parquet snapshot to use instead of the warehouse's raw table")
-    for added in (loader, refresher, builder, profiler, verifier, runner):
+    for added in (loader, refresher, auditor, controller, builder, profiler, verifier, runner):
         added.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of a result to print")
     loader.add_argument("--validate-only", action="store_true", help="judge the files and change nothing")
-    refresher.add_argument(
-        "--landing-tables",
-        action="store_true",
-        help="the source holds snapshot_loads and snapshot_files, not CSV files",
-    )
-    verifier.add_argument("--week", type=date.fromisoformat, required=True, help="a day of the week to show in full")
+    for added in (refresher, auditor):
+        landed = "the source holds snapshot_loads and snapshot_files, not CSV files"
+        added.add_argument("--landing-tables", action="store_true", help=landed)
+    for added in (controller, verifier):
+        added.add_argument("--week", type=date.fromisoformat, required=True, help="a day of the week to show in full")
+    controller.add_argument("target", help="the folder that keeps the profile")
+    checker.add_argument("--failures", metavar="FOLDER", help="a new folder to write every offending row to")
     runner.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the command 'list'")
     runner.add_argument("data_dir", help="the folder that holds the input tables")
     runner.add_argument("--target", help="where a query that stores tables keeps them")
@@ -156,6 +175,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _deliveries(args: argparse.Namespace) -> Deliveries:
+    if args.landing_tables:
+        return read_deliveries(_session(), args.source)
+    return delivery_at(_session(), args.source, args.load_id)
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.prefix, args.raw)
 

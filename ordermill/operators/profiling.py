@@ -5,6 +5,7 @@ Unless a function says otherwise, ids and product codes are compared as the text
 """
 
 from collections.abc import Mapping
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ NO_TOLERANCE = Decimal(0)
 # Texts longer than a digest are counted by their digest, so that item lists aren't shuffled.
 DIGEST_BYTES = 32
 
+CONTROL_PROFILES = ("control_figures", "control_winning_weeks", "control_example_week")
+
 
 def profile_overview(raw: DataFrame) -> DataFrame:
     """One row: how many rows, orders and customers there are, and the range of valid dates."""
@@ -66,7 +69,7 @@ def profile_products(raw: DataFrame) -> DataFrame:
 
 def profile_winning_weeks(raw: DataFrame) -> DataFrame:
     """How many weeks each code had the highest revenue. A tie is a full win for each leader."""
-    return _winning_weeks(_raw_lines(raw))
+    return _winning_weeks(_weekly_revenue(_raw_lines(raw)))
 
 
 def source_profiles(raw: DataFrame) -> dict[str, DataFrame]:
@@ -77,7 +80,7 @@ def source_profiles(raw: DataFrame) -> dict[str, DataFrame]:
         "profile_source": side_by_side(*figures),
         "profile_top_phones": profile_top_phones(raw),
         "profile_products": _products(lines),
-        "profile_winning_weeks": _winning_weeks(lines),
+        "profile_winning_weeks": _winning_weeks(_weekly_revenue(lines)),
     }
 
 
@@ -98,32 +101,14 @@ def profile_tied_weeks(raw: DataFrame) -> DataFrame:
 
 def profile_snapshot(raw: DataFrame) -> DataFrame:
     """All control figures of a snapshot in one row."""
-    overview = profile_overview(raw).toDF("orders", "distinct_orders", "customers", "date_min", "date_max")
-    per_order = _with_codes(stg_orders(raw)).agg(
-        F.coalesce(F.sum(item_count("order_items")), F.lit(0)).alias("line_items"),
-        _exact_total_mismatches(),
-        _duplicate_product_orders(),
-        _invalid_emails(),
-        F.count_if(clean_phone("customer_phone").isNull()).alias("phone_sentinels"),
-    )
+    return _control_figures(raw, materialize(_weekly_revenue(_raw_lines(raw))))
+
+
+def control_profiles(raw: DataFrame, week: date) -> dict[str, DataFrame]:
+    """The ``CONTROL_PROFILES``: :func:`profile_snapshot`, the winning weeks, and each code's revenue in one week."""
     revenue = materialize(_weekly_revenue(_raw_lines(raw)))
-    products = revenue.agg(F.count_distinct("product_id").alias("products"))
-    return side_by_side(overview, per_order, products, _weekly_figures(revenue)).select(
-        "orders",
-        "distinct_orders",
-        "customers",
-        "products",
-        "date_min",
-        "date_max",
-        "line_items",
-        "monday_weeks",
-        "week_product_rows",
-        "tied_weeks",
-        "exact_total_mismatches",
-        "duplicate_product_orders",
-        "invalid_emails",
-        "phone_sentinels",
-    )
+    example = revenue.where(F.col("week_start") == week_start(F.lit(week))).dropna(subset=["product_id"])
+    return dict(zip(CONTROL_PROFILES, (materialize(_control_figures(raw, revenue)), _winning_weeks(revenue), example)))
 
 
 def exact_total_gaps(orders: DataFrame) -> DataFrame:
@@ -203,6 +188,34 @@ def profile_columns(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     return all_columns.join(profiles, ["relation", "column_name"], "left").fillna(0, subset=list(counts))
 
 
+def _control_figures(raw: DataFrame, revenue: DataFrame) -> DataFrame:
+    overview = profile_overview(raw).toDF("orders", "distinct_orders", "customers", "date_min", "date_max")
+    per_order = _with_codes(stg_orders(raw)).agg(
+        F.coalesce(F.sum(item_count("order_items")), F.lit(0)).alias("line_items"),
+        _exact_total_mismatches(),
+        _duplicate_product_orders(),
+        _invalid_emails(),
+        F.count_if(clean_phone("customer_phone").isNull()).alias("phone_sentinels"),
+    )
+    products = revenue.agg(F.count_distinct("product_id").alias("products"))
+    return side_by_side(overview, per_order, products, _weekly_figures(revenue)).select(
+        "orders",
+        "distinct_orders",
+        "customers",
+        "products",
+        "date_min",
+        "date_max",
+        "line_items",
+        "monday_weeks",
+        "week_product_rows",
+        "tied_weeks",
+        "exact_total_mismatches",
+        "duplicate_product_orders",
+        "invalid_emails",
+        "phone_sentinels",
+    )
+
+
 def _raw_lines(raw: DataFrame) -> DataFrame:
     """Lines with typed dates and amounts, whose order id, code and name are the delivered texts."""
     return explode_items(parse_items(raw.withColumn("week_start", week_start(to_day("order_date"))))).select(
@@ -226,8 +239,8 @@ def _products(lines: DataFrame) -> DataFrame:
     )
 
 
-def _winning_weeks(lines: DataFrame) -> DataFrame:
-    leaders = top_sellers(having_values(_weekly_revenue(lines), *WEEKLY_KEY))
+def _winning_weeks(revenue: DataFrame) -> DataFrame:
+    leaders = top_sellers(having_values(revenue, *WEEKLY_KEY))
     return leaders.groupBy("product_id").agg(F.count("*").alias("weeks_as_top_seller")).orderBy("product_id")
 
 

@@ -1,14 +1,18 @@
 """The acceptance report on built marts: the figures that a person compares with the source's profile."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.frames import join_null_safe, labelled, union_all
+from ordermill.functions.periods import week_start
 from ordermill.operators.models import Models
+from ordermill.operators.profiling import CONTROL_PROFILES
 from ordermill.operators.ranking import with_sums_before
 from ordermill.operators.weekly import WEEKLY_COLUMNS, agg_weekly_product
+from ordermill.schema import REVENUE_SUM
 from ordermill.sources.scratch import materialize
 
 COUNTED_RELATIONS = {
@@ -19,6 +23,19 @@ COUNTED_RELATIONS = {
     "items": "fct_order_items",
 }
 
+# Each figure of the marts that has a control figure, and that one's name.
+CONTROLLED_FIGURES = {
+    "orders": "orders",
+    "customers": "customers",
+    "products": "products",
+    "week_product_rows": "week_product_rows",
+    "items": "line_items",
+    "weeks": "monday_weeks",
+}
+COMPARISON_SCHEMA = (
+    "figure string, product_id string, control_value decimal(30,2), mart_value decimal(30,2), agrees boolean"
+)
+
 
 def verify_row_counts(models: Models) -> DataFrame:
     """The row counts of the raw table and the four mart tables."""
@@ -61,6 +78,34 @@ def compare_winning_weeks(weekly: DataFrame, profiled_wins: DataFrame) -> DataFr
     return both.withColumn("agrees", F.col("weeks_as_top_seller") == F.col("raw_weeks"))
 
 
+def compare_with_controls(models: Models, profiles: Mapping[str, DataFrame], week: date) -> DataFrame:
+    """Set the marts' counts, winning weeks and one week's revenues beside those of ``profiling.control_profiles``.
+
+    A side that has nothing for a product shows 0.
+    """
+    counts, wins, example = (profiles[name] for name in CONTROL_PROFILES)
+    weekly = models.agg_weekly_product
+
+    def side(value: str, figures: DataFrame, won: DataFrame, in_week: DataFrame) -> DataFrame:
+        return union_all(
+            [
+                figures.toDF("figure", value),
+                labelled(won.toDF("product_id", value), figure="top_revenue_weeks"),
+                labelled(in_week.select("product_id", F.col("revenue").alias(value)), figure="example_week"),
+            ]
+        )
+
+    mart_counts = verify_marts(models).where(F.col("figure").isin(*CONTROLLED_FIGURES)).replace(CONTROLLED_FIGURES)
+    mart_week = weekly.where(F.col("week_start") == week_start(F.lit(week)))
+    sides = {
+        "control_value": (counts.unpivot([], list(CONTROLLED_FIGURES.values()), "figure", "n"), wins, example),
+        "mart_value": (mart_counts, verify_winning_weeks(weekly), mart_week),
+    }
+    paired = union_all(side(value, *parts) for value, parts in sides.items()).groupBy("figure", "product_id")
+    values = paired.agg(*[F.coalesce(F.max(value), F.lit(0)).cast(REVENUE_SUM).alias(value) for value in sides])
+    return values.withColumn("agrees", F.col("control_value") == F.col("mart_value"))
+
+
 def lines_of_week(order_items: DataFrame, day: date) -> DataFrame:
     """The lines of the week that holds ``day``, as a range of dates that the scan can skip files by."""
     monday = day - timedelta(days=day.weekday())

@@ -3,6 +3,8 @@
 Publishing is the last step and a single one, so whatever goes wrong before it leaves the old snapshot live.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ from ordermill.plans.warehouse import RAW_TABLE, Warehouse
 from ordermill.schema import RAW_COLUMNS
 from ordermill.sources.csv_folder import delivery_at
 from ordermill.sources.csv_records import Deliveries
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import Draft, TableStore
 
 REPORT_COLUMNS = (
@@ -116,38 +118,44 @@ def validate_loads(deliveries: Deliveries, audit: TableStore) -> list[SoundLoad]
     return [SoundLoad(*row) for row in publishable.select("load_id", "source_rows", "fingerprint").collect()]
 
 
-def load_latest(deliveries: Deliveries, warehouse: Warehouse) -> list[SoundLoad]:
-    """Make the newest sound load the live snapshot, and return all sound loads, oldest first.
+def apply_loads(
+    deliveries: Deliveries, warehouse: Warehouse, then: Callable[[SoundLoad, list[SoundLoad]], None] | None = None
+) -> dict[SoundLoad, int]:
+    """Publish every sound load in turn, oldest first, and return each one's recounted rows.
 
-    Each load replaces the table whole, so publishing the ones before it would be wasted work.
-    """
-    sound = validate_loads(deliveries, warehouse.audit)
-    if sound and warehouse.raw.current().marks.get("load") != sound[-1].key:
-        with warehouse.raw.draft() as draft:
-            stage_load(draft, sound[-1], deliveries)
-            draft.publish(load=sound[-1].key)
-    warehouse.register()
-    return sound
-
-
-def load_report(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
-    """Publish every sound load in turn, and report on each request with the recount of its candidate.
-
-    A rerun goes on where the last one stopped, and never puts an older snapshot in place of a newer one.
+    After each load, ``then`` is called with it and those still to come. A rerun goes on where the last one stopped,
+    and never puts an older snapshot in place of a newer one. If a load can't be staged, the one before it is live.
     """
     sound = validate_loads(deliveries, warehouse.audit)
     marks = warehouse.raw.current().marks
     recounts = dict(marks.get("recounts", {}))
     live = next((position for position, load in enumerate(sound) if load.key == marks.get("load")), -1)
-    for position, load in enumerate(sound):
-        if position > live or load.key not in recounts:
-            with warehouse.raw.draft() as draft:
-                recounts[load.key] = stage_load(draft, load, deliveries).rows_read_back
-                if position > live:
-                    draft.publish(load=load.key, recounts=recounts)
-    warehouse.register()
-
-    rows_loaded = [(load.load_id, recounts[load.key]) for load in sound]
+    try:
+        for position, load in enumerate(sound):
+            if position > live or load.key not in recounts:
+                with warehouse.raw.draft() as draft:
+                    recounts[load.key] = stage_load(draft, load, deliveries).rows_read_back
+                    if position > live:
+                        draft.publish(load=load.key, recounts=recounts)
+            if then:
+                then(load, sound[position + 1 :])
+    finally:
+        warehouse.register()
+    return {load: recounts[load.key] for load in sound}
+
+
+@contextmanager
+def records_of(load: SoundLoad, deliveries: Deliveries, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """A load's records for the length of a block: the raw table if it is live, or else a private candidate."""
+    with scratch_scope(warehouse.spark), warehouse.raw.draft() as draft:
+        if draft.marks.get("load") != load.key:
+            stage_load(draft, load, deliveries)
+        yield draft.read(RAW_TABLE)
+
+
+def load_report(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
+    """:func:`apply_loads`, and a report on each request with the recount of its candidate."""
+    rows_loaded = [(load.load_id, rows) for load, rows in apply_loads(deliveries, warehouse).items()]
     loaded = literal_rows(warehouse.spark, rows_loaded, "load_id bigint, rows_loaded bigint")
     return warehouse.audit.read("loads").join(loaded, "load_id", "left").select(*REPORT_COLUMNS)
 

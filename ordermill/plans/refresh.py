@@ -1,33 +1,32 @@
 """The whole flow: load the deliveries, rebuild the star, test it, and serve it only if every check passes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import labelled, literal_rows
-from ordermill.operators.check_suite import check_summary
+from ordermill.frames import literal_rows
+from ordermill.operators.check_suite import check_summary, failed_checks
 from ordermill.operators.models import WEEKLY_VIEW
 from ordermill.operators.validation import LOAD_ORDER
 from ordermill.operators.weekly import WEEKLY_SCHEMA
 from ordermill.plans.build import write_marts
-from ordermill.plans.load import SoundLoad, load_latest, stage_load
-from ordermill.plans.warehouse import RAW_TABLE, Warehouse
+from ordermill.plans.findings import Findings
+from ordermill.plans.load import SoundLoad, apply_loads, records_of
+from ordermill.plans.warehouse import Warehouse
 from ordermill.sources.csv_records import Deliveries
-from ordermill.sources.scratch import materialize_observing, scratch_scope
+
+CHECK_RESULTS = "check_results"
 
 
 def refresh_warehouse(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Bring a warehouse up to date with its deliveries, and return the weekly view with its ``load_id``.
 
-    The raw table gets the newest sound load, and the marts the newest one that also passes all checks. Trying
-    them newest first ends in the same state as applying each in turn, without building marts that would be
-    replaced at once. Check results are kept per load in the audit table ``check_results``.
+    Each sound load in turn becomes the raw table, is modelled and is tested. Its marts are served if it passes every
+    check. Its 65 results are kept in the audit table ``check_results``. A byte-identical repeat takes over the
+    results and the marts that there are, and a rerun repeats no build that was finished.
     """
-    served = warehouse.marts.current().marks.get("checked_load")
-    failed = warehouse.audit.current().marks.get("failed_loads", [])
-    for load in reversed(load_latest(deliveries, warehouse)):
-        if load.key == served or (load.key not in failed and _build_and_test(load, deliveries, warehouse)):
-            break
-    warehouse.register()
+    apply_loads(deliveries, warehouse, then=partial(_test_and_serve, deliveries, warehouse))
     return served_weekly_view(warehouse)
 
 
@@ -45,20 +44,18 @@ def serves_newest_request(warehouse: Warehouse) -> bool:
     return newest is None or SoundLoad(*newest).key == warehouse.marts.current().marks.get("checked_load")
 
 
-def _build_and_test(load: SoundLoad, deliveries: Deliveries, warehouse: Warehouse) -> bool:
-    """Write a load's marts privately, test those very files, and publish them if they pass."""
-    with scratch_scope(warehouse.spark), warehouse.raw.draft() as raw, warehouse.marts.draft() as marts:
-        if raw.marks["load"] != load.key:
-            stage_load(raw, load, deliveries)
-        models = write_marts(marts, raw.read(RAW_TABLE))
-        results, totals = materialize_observing(
-            labelled(check_summary(models), load_id=F.lit(load.load_id).cast("bigint")).repartition(1),
-            failures=F.sum("failures"),
-        )
-        passed = totals["failures"] == 0
-        with warehouse.audit.draft() as audit:
-            audit.replace_keys("check_results", results.select("load_id"), results)
-            audit.publish(failed_loads=audit.marks.get("failed_loads", []) + ([] if passed else [load.key]))
-        if passed:
+def _test_and_serve(deliveries: Deliveries, warehouse: Warehouse, load: SoundLoad, later: list[SoundLoad]) -> None:
+    """Write a load's marts privately, test those very files, and publish them if they pass and aren't outdated."""
+    results = Findings(warehouse.audit, CHECK_RESULTS)
+    with warehouse.marts.draft() as marts:
+        served = marts.marks.get("checked_load") or ""
+        is_wanted = served not in [each.key for each in (load, *later)]
+
+        def is_to_be_served() -> bool:
+            return is_wanted and not failed_checks(results.of_load(CHECK_RESULTS, load.load_id))
+
+        if not results.recall(load) or (is_to_be_served() and not served.endswith(load.fingerprint)):
+            with records_of(load, deliveries, warehouse) as records:
+                results.record(load, {CHECK_RESULTS: check_summary(write_marts(marts, records)).coalesce(1)})
+        if is_to_be_served():
             marts.publish(checked_load=load.key, load_id=load.load_id)
-        return passed

@@ -11,10 +11,10 @@ from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import TableStore
 
 
-def explore_source(raw: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    """Publish the profiles of a raw snapshot together, and return them by name. No mart is needed."""
+def explore_source(raw: DataFrame, store: TableStore, **more: DataFrame) -> dict[str, DataFrame]:
+    """Publish the profiles of a raw snapshot together with ``more``, and return them by name. No mart is needed."""
     with scratch_scope(store.spark):
-        return _published(store, **profiling.source_profiles(raw))
+        return _published(store, **profiling.source_profiles(raw), **more)
 
 
 def accept_marts(warehouse: Warehouse, week: date) -> dict[str, DataFrame]:

@@ -1,12 +1,15 @@
 """Validating and loading the CSV files of ``snapshot_files``, as requested in ``snapshot_loads``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.frames import literal_rows
 from ordermill.operators import validation
-from ordermill.plans import load, refresh
+from ordermill.plans import audit, load, refresh
 from ordermill.plans.warehouse import RAW_TABLE
 from ordermill.queries.inputs import CURRENT, open_store, open_warehouse, read_deliveries
+from ordermill.queries.profiles import SPOT_CHECK_WEEK
 from ordermill.schema import RAW_SCHEMA
 from ordermill.sources.tables import read_table
 
@@ -17,9 +20,9 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def load_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the raw table by the last sound delivery, and return what it then holds."""
+    """Replace the raw table by each sound delivery in turn, and return what it then holds."""
     warehouse = open_warehouse(spark, target)
-    load.load_latest(read_deliveries(spark, data_dir), warehouse)
+    load.apply_loads(read_deliveries(spark, data_dir), warehouse)
     return literal_rows(spark, [], RAW_SCHEMA) if warehouse.raw.is_empty() else warehouse.raw.read(RAW_TABLE)
 
 
@@ -28,6 +31,18 @@ def load_report(spark: SparkSession, data_dir: str, target: str | None = None) -
     return load.load_report(read_deliveries(spark, data_dir), open_warehouse(spark, target))
 
 
+def audit_check_failures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the rows behind every failed check of each published load, and list them by their keys."""
+    return audit.audit_check_failures(read_deliveries(spark, data_dir), open_warehouse(spark, target)).drop("offender")
+
+
+def delivery_control_profile(
+    spark: SparkSession, data_dir: str, target: str | None = None, week: date = SPOT_CHECK_WEEK
+) -> DataFrame:
+    """Take control figures straight from each sound delivery's files, and set those of its marts beside them."""
+    return audit.delivery_control_profile(read_deliveries(spark, data_dir), open_warehouse(spark, target), week)
+
+
 def stage_candidate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rehearse loading the raw snapshot: write a candidate, reconcile its three counts, and discard it."""
     raw = read_table(spark, data_dir, CURRENT)

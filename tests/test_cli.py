@@ -1,10 +1,11 @@
+import hashlib
 import json
 from uuid import uuid4
 
 import pytest
 
 from ordermill.cli import main, named_queries
-from tests.builders import csv_bytes, item, order
+from tests.builders import bag, csv_bytes, item, order
 
 
 @pytest.fixture
@@ -19,7 +20,7 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_step_by_step_from_a_csv_file_to_checked_marts(run, tmp_path):
+def test_step_by_step_from_a_csv_file_to_checked_marts(spark, run, tmp_path):
     source = tmp_path / "orders.csv"
     source.write_bytes(b"no header")
     assert run("load", source)[0] == 1
@@ -27,8 +28,11 @@ def test_step_by_step_from_a_csv_file_to_checked_marts(run, tmp_path):
     source.write_bytes(csv_bytes(order(1, item("LAMP")), order(2, order_total="99")))
     code, output = run("load", source)
     assert (code, json.loads(output.splitlines()[-1])["rows_loaded"]) == (0, 2)
-    assert run("check")[0] == 1
-    for command in (["profile"], ["build"], ["verify", "--week", "2024-01-03"]):
+    assert run("check", "--failures", tmp_path / "failures")[0] == 1
+    assert bag(spark.read.parquet(str(tmp_path / "failures")), "check_name", "row_key") == {("order_totals", "2"): 1}
+    code, output = run("profile")
+    assert code == 0 and "exact_total_mismatches" in output
+    for command in (["build"], ["verify", "--week", "2024-01-03"]):
         code, output = run(*command)
         assert code == 0
     assert "Product LAMP" in output
@@ -45,6 +49,15 @@ def test_refresh_fails_unless_the_delivery_ends_up_served(run, tmp_path):
         assert "Product LAMP" in output
 
 
+def test_a_delivery_is_profiled_without_a_warehouse(store, tmp_path):
+    content = csv_bytes(order(1, item("LAMP", 2)), order(2, day="2024-02-01"))
+    (tmp_path / "orders.csv").write_bytes(content)
+    assert main(["control", str(tmp_path / "orders.csv"), str(store.root), "--week", "2024-01-03"]) == 0
+    assert bag(store.read("control_figures"), "orders", "products", "monday_weeks") == {(2, 2, 2): 1}
+    assert bag(store.read("control_example_week"), "product_id", "revenue") == {("LAMP", 20): 1}
+    assert store.read("control_files").first().sha256 == hashlib.sha256(content).hexdigest()
+
+
 def test_a_query_writes_its_whole_result(spark, data_root, tmp_path):
     assert main(["query", "profile_top_phones", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20

@@ -1,12 +1,15 @@
 import hashlib
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
 
+from ordermill.plans import refresh
 from ordermill.plans.load import (
     CountMismatchError,
     DeliveryChangedError,
+    apply_loads,
     load_report,
     load_snapshot,
     publish_snapshot,
@@ -18,7 +21,7 @@ from ordermill.plans.warehouse import RAW_TABLE
 from ordermill.queries import loading
 from ordermill.queries.duckdb_sql import duckdb_sql
 from ordermill.sources.csv_folder import delivery_at
-from ordermill.sources.store import Draft
+from ordermill.sources.store import Draft, TableStore
 from tests.builders import bag, csv_bytes, deliveries, item, order, raw_frame, stopping_at_publish
 from tests.duck import assert_matches_sql
 
@@ -134,23 +137,37 @@ def test_marts_are_replaced_only_by_a_load_that_passes_every_check(spark, wareho
     assert len(warehouse.marts.data.child_names()) == 1
 
 
-def test_refresh_resumes_after_a_stop_at_each_step(spark, warehouse):
-    requests = deliveries(spark, {1: [OLD], 2: [NEW], 3: [FAILS_CHECKS]})
+def test_refresh_tests_every_load_in_turn_and_resumes_after_a_stop_at_each_step(spark, warehouse):
+    requests = deliveries(spark, {1: [NEW], 2: [NEW], 3: [FAILS_CHECKS]})
     # Every run first publishes its verdicts. Each then gets one step further than the run before it.
-    for _ in ("raw table", "results of load 3", "results of load 2"):
+    for step in ("raw table", "results"):
         with stopping_at_publish(2, after=True):
             refresh_warehouse(requests, warehouse)
-        assert warehouse.marts.is_empty()
-    for _ in range(2):
-        assert bag(refresh_warehouse(requests, warehouse), "load_id", "product_id", "order_count") == {(2, "NEW", 2): 1}
-    assert bag(warehouse.audit.read("check_results"), "load_id") == {(2,): 65, (3,): 65}
-    assert (warehouse.raw.current().number, warehouse.marts.current().number) == (1, 1)
-    assert len(warehouse.raw.data.child_names()) == 1
+        assert warehouse.marts.is_empty(), step
+    with patch.object(refresh, "write_marts", wraps=refresh.write_marts) as builds:
+        for _ in range(2):
+            served = refresh_warehouse(requests, warehouse)
+            assert bag(served, "load_id", "product_id", "order_count") == {(2, "NEW", 2): 1}
+            assert builds.call_count == 2
+    assert bag(warehouse.audit.read("check_results"), "load_id") == {(1,): 65, (2,): 65, (3,): 65}
+    assert (warehouse.raw.current().number, warehouse.marts.current().number) == (3, 2)
+
+
+def test_a_newest_load_that_cannot_be_staged_leaves_the_one_before_it_live(spark, warehouse):
+    def stage_all_but_the_newest(draft, load, requests):
+        return stage_load(draft, replace(load, source_rows=load.source_rows + (load.load_id == 2)), requests)
+
+    with patch("ordermill.plans.load.stage_load", stage_all_but_the_newest), pytest.raises(CountMismatchError):
+        apply_loads(deliveries(spark, {1: [OLD], 2: [NEW]}), warehouse)
+    assert live_ids(warehouse) == ["1"]
 
 
 def test_refreshed_sample_serves_the_weekly_report_of_its_load(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
-    served = loading.refresh_warehouse(spark, data_dir)
+    served = loading.refresh_warehouse(spark, data_dir, str(tmp_path / "warehouse"))
+    audit = TableStore(spark, str(tmp_path / "warehouse" / "audit"))
+    published = bag(audit.read("loads").where("status = 'published'"), "load_id")
+    assert bag(audit.read("check_results"), "load_id") == dict.fromkeys(published, 65)
     ((load_id,),) = bag(served, "load_id")
     records = loading.read_snapshot(spark, data_dir).where(f"load_id = {load_id}")
     records.write.parquet(str(tmp_path / "raw_orders.parquet"))
