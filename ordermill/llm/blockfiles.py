@@ -14,7 +14,6 @@ from itertools import chain, count
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from xxhash import xxh3_64
 
 from ordermill.sources.filesystem import OwnFolder, SharedPath, escape_glob
 from ordermill.sources.scratch import materialize
+from ordermill.sources.task_files import locate, open_file
 
 INDEX = "index.parquet"
 FILE_BYTES = 1 << 30
@@ -57,7 +57,7 @@ def write_blocks(
     arrow_schema = to_arrow_schema(schema)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _locate(root_uri)
+        system, path = locate(root_uri)
         task, numbers, blocks = TaskContext.get().partitionId(), count(), encode(batches)
         for file_number, first in enumerate(blocks):
             draft, digest, entries = f"{path}/{run_name}/.{uuid4().hex}", xxh3_64(), []
@@ -105,14 +105,3 @@ def read_blocks(
                 yield from decode(file.get_stream(entry["offset"], entry["length"]), entry)
 
     return index.repartitionByRange(max(tasks, 1), "file", "offset").mapInArrow(read_partition, schema)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reads at any position."""
-    system, path = _locate(uri)
-    return system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

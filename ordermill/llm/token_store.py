@@ -22,6 +22,7 @@ from ordermill.llm import blockfiles, dac
 from ordermill.llm.documents import keyed
 from ordermill.llm.textbatch import text_batches, utf8
 from ordermill.operators.ranking import with_sums_before
+from ordermill.sources.task_files import open_file
 
 MAGIC = b"TOKENS01"
 SEGMENT_TOKENS = 1 << 21
@@ -124,7 +125,7 @@ def tokens_at(wanted: DataFrame, folder: str) -> DataFrame:
 
     def read_segment(rows: pa.Table) -> pa.Table:
         entry = rows.slice(0, 1).to_pylist()[0]
-        with blockfiles.open_file(entry["file"]) as file:
+        with open_file(entry["file"]) as file:
             ids = _codes(FileWords(file, entry["offset"])).take(rows["position"].to_numpy() - entry["start"])
         return pa.table({"position": rows["position"], "token_id": ids.astype(np.int64)})
 
