@@ -99,16 +99,18 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     The HTML is read once and never shuffled. Hosts are summed before their shuffle, and the join back is
     broadcast or split, so one host may hold any share of the pages.
     """
-    spark, languages = pages.sparkSession, model.languages
     visible = F.regexp_replace("html", _MARKUP, " ")
-    evidence = materialize(
-        pages.select(
-            "page_id",
-            _host("url").alias("host"),
-            _declared("html").alias("declared_lang"),
-            model.belief(spark, visible).alias("belief"),
-        )
-    )
+    return _fused(pages, "page_id", visible, _declared("html"), _host("url"), model)
+
+
+def identify_document_languages(docs: DataFrame, model: TextModel) -> DataFrame:
+    """:func:`identify_languages` by ``doc_id``, for plain texts. They declare nothing, and ``source`` is the host."""
+    return _fused(docs, "doc_id", F.col("text"), F.lit(None).cast("string"), F.col("source"), model)
+
+
+def _fused(rows: DataFrame, key: str, text: Column, declared: Column, host: Column, model: TextModel) -> DataFrame:
+    languages, belief = model.languages, model.belief(rows.sparkSession, text)
+    evidence = materialize(rows.select(key, host.alias("host"), declared.alias("declared_lang"), belief.alias("belief")))
     crawl_prior, declarations = _declaration_likelihoods(evidence, languages)
     joined = lookup(evidence, _address_counts(evidence, len(languages)), ["host"])
     joined = joined.join(F.broadcast(declarations), "declared_lang", "left").withColumn("prior", F.lit(crawl_prior))
@@ -123,7 +125,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         product = F.zip_with(product, F.coalesce(factor, neutral), lambda one, other: one * other)
     posterior = joined.withColumn("posterior", product).withColumn("posterior", _shares("posterior"))
     return posterior.select(
-        "page_id",
+        key,
         _likeliest("posterior", languages).alias("lang"),
         F.array_max("posterior").alias("probability"),
         F.when(has_letters, _likeliest("belief", languages)).alias("text_lang"),

@@ -7,6 +7,7 @@ writes to scratch space. ``sql/`` restates the exact ones for DuckDB, as an inde
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.frames import union_all
 from ordermill.llm import (
     decontamination,
     language,
@@ -23,6 +24,7 @@ from ordermill.llm import (
 from ordermill.llm.documents import with_ids
 from ordermill.llm.standard import read_table
 from ordermill.llm.warc_format import DIGEST_LABEL
+from ordermill.session import in_parallel
 from ordermill.sources.scratch import materialize, scratch_path
 
 
@@ -89,10 +91,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, from its text, markup and address. The documents teach the text model."""
-    model = language.train_text_model(read_table(spark, data_dir, "documents"))
-    return language.identify_languages(read_table(spark, data_dir, "pages"), model)
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, by ``page_id``, and of every document, by ``doc_id``.
+
+    The labels of the documents that aren't held out teach the text model.
+    """
+    docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    model = language.train_text_model(docs.where(~standard.is_held_out()))
+    identified = in_parallel(
+        spark,
+        lambda: language.identify_document_languages(docs, model),
+        lambda: language.identify_languages(pages, model),
+    )
+    return union_all(identified).select("doc_id", "page_id", *identified[0].columns[1:])
 
 
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

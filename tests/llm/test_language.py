@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.language import identify_languages, train_text_model
-from ordermill.llm.standard import read_table
+from ordermill.llm import queries
+from ordermill.llm.language import identify_document_languages, identify_languages, train_text_model
+from ordermill.llm.standard import is_held_out, read_table
 from tests.builders import bag
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
@@ -45,6 +46,12 @@ def test_a_declaration_that_every_page_carries_counts_for_little(spark, model):
     assert languages(spark, model, [*crawl, (1, None, '<html lang="en">')])[1] == "de"
 
 
+def test_a_document_without_letters_takes_the_language_of_its_source(spark, model):
+    rows = [(0, TEXTS["fr"], "gazette")] * 30 + [(0, TEXTS["en"], None)] * 60 + [(*row, "gazette") for row in ODD_ROWS]
+    docs = with_clashing_columns(documents(spark, rows, "doc_id long, text string, source string"))
+    assert bag(identify_document_languages(docs, model).where("doc_id IN (1, 2, 3)"), "lang") == {("fr",): 3}
+
+
 def test_odd_rows_ties_and_no_rows(spark, model):
     rows = [(doc_id, text, text) for doc_id, text in ODD_ROWS] + [(0, "//", "<script <!-- <html " * 50_000)]
     result = identify_languages(with_clashing_columns(documents(spark, rows, PAGES)), model).collect()
@@ -62,3 +69,9 @@ def test_sample_pages_are_identified_without_their_declarations(spark, sample):
     found = identify_languages(pages.withColumn("html", F.regexp_replace("html", declared, "<html>")), model)
     outcomes = bag(found.join(truth, "page_id").select(F.col("lang") == F.col("truth")))
     assert outcomes[False,] < 0.03 * outcomes[True,]
+
+
+def test_held_out_documents_of_the_sample(spark, sample):
+    truth = read_table(spark, str(sample), "documents").where(is_held_out()).selectExpr("doc_id", "lang AS truth")
+    outcomes = bag(queries.identified_languages(spark, str(sample)).join(truth, "doc_id").selectExpr("lang = truth"))
+    assert outcomes[False,] < 0.03 * outcomes[True,]

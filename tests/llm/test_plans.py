@@ -15,7 +15,7 @@ EXPECTED = {
     "quality_verdicts": (0, 1),
     "source_mix": (0, 0),
     "benchmark_overlap": (1, 0),
-    "page_languages": (0, 0),
+    "identified_languages": (0, 0),
     "declared_licenses": (3, 0),
 }
 
