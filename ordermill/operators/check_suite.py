@@ -201,16 +201,17 @@ def _dimension_results(models: Models) -> list[DataFrame]:
 
 def _order_and_line_results(models: Models) -> list[DataFrame]:
     """Everything about orders and lines. A fact that is just its staged model's columns isn't read again."""
-    items = {
-        "no_items": has_no_items("order_items"),
-        "bad_items": bad_item_count("order_items"),
-        "order_items": F.when(F.isnotnull("order_items"), True),
-        "item_count": item_count("order_items"),
-        "order_items": F.when(F.isnotnull("order_items"), True),
-    }
+    judged = models.stg_orders.select(
+        *ORDER_FACT_COLUMNS,
+        "customer_name",
+        has_no_items("order_items").alias("no_items"),
+        bad_item_count("order_items").alias("bad_items"),
+        item_count("order_items").alias("item_count"),
+        F.when(F.isnotnull("order_items"), True).alias("order_items"),
+    )
     staged, staged_lines = in_parallel(
         models.raw_orders.sparkSession,
-        lambda: materialize(models.stg_orders.withColumns(items).select(*ORDER_FACT_COLUMNS, "customer_name", *items)),
+        lambda: materialize(judged),
         lambda: _LineCensus.of(models.stg_order_items),
     )
     orders, lines = models.fct_orders, staged_lines
