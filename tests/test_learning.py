@@ -174,3 +174,20 @@ def test_unusual_orders_are_judged_against_their_customer_and_products(spark):
     assert flagged == {3000: ("quantity", 1, True), 3001: ("price", 0, False)}
     assert scored[3002].score > scored[2000].score + 2
     assert len(scored) == 1534
+
+
+def test_withdrawn_orders_are_scored_as_if_they_were_still_there(spark):
+    rng = random.Random(9)
+    usual = [order(n, item("A", rng.randint(1, 2), 100), customer=n % 20) for n in range(600)]
+    swollen = order(700, *[item("A", 1, 100)] * 40)
+    prior = raw_frame(spark, *usual, order(800, item("B", 111_111)), order(801, item("A", 1, 100)))
+    scored = unusual_orders(raw_frame(spark, *usual[1:], order("00", item("A", 1, 100)), swollen), prior)
+    assert bag(scored.where("is_withdrawn"), "order_id") == {(800,): 1, (801,): 1}
+    assert bag(scored.where("is_unusual"), "order_id", "is_withdrawn", "reason", "decides_top_seller") == {
+        (700, False, "basket_size", False): 1, (800, True, "quantity", True): 1
+    }
+
+
+def test_the_highest_scores_of_the_sample_are_mostly_orders_that_were_withdrawn(spark, data_root):
+    highest = learning.unusual_orders(spark, str(data_root / "sf0.1")).orderBy(F.desc("score")).take(50)
+    assert sum(row.is_withdrawn for row in highest) >= 30
