@@ -155,7 +155,7 @@ def own_item_total(texts: Column | str) -> Column:
 
 def has_overflowing_line(texts: Column | str) -> Column:
     """Whether :func:`line_revenue` would fail on one of a row's items, even if another one cancels it out."""
-    overflows = F.exists(_own_amounts(texts), lambda amount: amount.isNotNull() & amount.try_cast(LINE_REVENUE).isNull())
+    overflows = F.exists(_own_amounts(texts), lambda line: line.isNotNull() & line.try_cast(LINE_REVENUE).isNull())
     return F.coalesce(overflows, F.lit(False))
 
 

@@ -269,8 +269,9 @@ def _keyed_results(relation: str, rows: DataFrame, more: Mapping[Check, Column]
 def _orphan_results(child: str, column: str, uses: DataFrame, parent: DataFrame) -> DataFrame:
     """The child rows without a parent, where each row of ``uses`` stands for so many ``lines`` of them."""
     both = union_all([uses.select(column, "lines"), parent.select(column, F.lit(True).alias("is_known"))])
-    keys = both.dropna(subset=[column]).groupBy(column).agg(F.sum("lines").alias("lines"), F.count("is_known").alias("n"))
-    return _results(keys.where(F.col("n") == 0), {Check(child, "relationships", column): F.sum("lines")})
+    keys = both.groupBy(column).agg(F.sum("lines").alias("lines"), F.count("is_known").alias("parents"))
+    orphans = keys.where(F.isnotnull(column) & (F.col("parents") == 0))
+    return _results(orphans, {Check(child, "relationships", column): F.sum("lines")})
 
 
 def _offenders(models: Models, check: Check) -> tuple[DataFrame, str, tuple[str, ...]]:

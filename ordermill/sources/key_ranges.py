@@ -17,7 +17,7 @@ _POSITION = "_position"
 
 
 def with_range(rows: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame:
-    """Add each row's ``key_range``: how many of the ascending ``cuts`` its number or date reaches. Null reaches none."""
+    """Add each row's ``key_range``: how many of the ascending ``cuts`` its number or date reaches. For null, 0."""
     if not cuts:
         return rows.withColumn(RANGE_COLUMN, F.lit(0))
     search = Bucketizer(splits=[-inf, *cuts, inf], inputCol=_POSITION, outputCol=RANGE_COLUMN)

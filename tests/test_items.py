@@ -17,10 +17,8 @@ def values_of(spark, key: str, literals: list[str], column: str) -> list:
 def test_numeric_codes_are_written_in_exact_digits(spark):
     rng = random.Random(1)
     literals = ["1e7", "1e2", "1" + "0" * 39, "1" + "0" * 38 + "1", "0." + "0" * 50 + "1", "0e5", "12.50"]
-    literals += [
-        rng.choice(["1", "-20", "0.5", "105.0400", "-0.007"]) + rng.choice(["e", "E+", "e-", "e0"]) + str(rng.randrange(9))
-        for _ in range(200)
-    ]
+    mantissas, exponents = ["1", "-20", "0.5", "105.0400", "-0.007"], ["e", "E+", "e-", "e0"]
+    literals += [f"{rng.choice(mantissas)}{rng.choice(exponents)}{rng.randrange(9)}" for _ in range(200)]
     plain = [f"{Decimal(literal):f}" for literal in literals]
     expected = [text.rstrip("0").rstrip(".") if "." in text else text for text in plain]
     as_written = ["1e999999", '"1e7"']

@@ -112,7 +112,8 @@ def test_weekly_product_trend(report):
 
 def test_weekly_restatement(report):
     prior = weekly({0: [item("A", 2), item("B")], 1: [item("A")], 2: [item("A")], 3: [item("A", 5)]})
-    current = weekly({0: [item("A"), item("B")], 1: [item("A", name="Renamed")], 3: [item("A", 4), item("C")], 9: [item()]})
+    current = weekly({0: [item("A"), item("B")], 1: [item("A", name="Renamed")], 3: [item("A", 4), item("C")]})
+    current += weekly({9: [item("A")]})
     assert report("weekly_restatement", current, prior) == Counter(
         [(week(0), 1, 30, 20, "A", "A|B", True), (week(2), 1, 10, 0, "A", "", True)]
         + [(week(3), 2, 50, 50, "A", "A", False)]

@@ -67,7 +67,8 @@ def test_replacing_keys_takes_all_their_rows_and_null_too(store, rows):
 def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_growing_table(store, rows, small_ranges):
     expected = dict.fromkeys([None, *range(0, 2000, 10)], "old")
     replace_keys(store, rows(*expected.items()), rows(*expected.items()))
-    for batch in ({500: "new", 510: "new", 9999: "new"}, dict.fromkeys(range(700, 730), "dense"), {None: "x", 1990: "y"}):
+    dense = dict.fromkeys(range(700, 730), "dense")
+    for batch in ({500: "new", 510: "new", 9999: "new"}, dense, {None: "x", 1990: "y"}):
         before, changes = set(store.read("t").inputFiles()), rows(*batch.items())
         known = store.current().matching("t", changes.select("key"))
         assert dict(known.collect()) == {key: expected[key] for key in batch.keys() & expected.keys()}
