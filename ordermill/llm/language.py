@@ -110,7 +110,7 @@ def identify_document_languages(docs: DataFrame, model: TextModel) -> DataFrame:
 
 def _fused(rows: DataFrame, key: str, text: Column, declared: Column, host: Column, model: TextModel) -> DataFrame:
     languages, belief = model.languages, model.belief(rows.sparkSession, text)
-    evidence = materialize(rows.select(key, host.alias("host"), declared.alias("declared_lang"), belief.alias("belief")))
+    evidence = materialize(rows.select(key, host, declared, belief).toDF(key, "host", "declared_lang", "belief"))
     crawl_prior, declarations = _declaration_likelihoods(evidence, languages)
     joined = lookup(evidence, _address_counts(evidence, len(languages)), ["host"])
     joined = joined.join(F.broadcast(declarations), "declared_lang", "left").withColumn("prior", F.lit(crawl_prior))

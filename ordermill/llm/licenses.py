@@ -184,4 +184,5 @@ def _shingle_count(words: str) -> Column:
 
 
 def _shingles(words: str) -> Column:
-    return F.transform(positions(_shingle_count(words)), lambda i: F.array_join(F.slice(words, i + 1, SHINGLE_WORDS), " "))
+    starts = positions(_shingle_count(words))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, SHINGLE_WORDS), " "))

@@ -24,9 +24,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     spans = repeated_spans(docs, window_lines)
     joined = join_null_safe(keyed(docs, whole_row()), spans, DOCUMENT_KEY, "left")
     text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed_spans")
-    split = joined.select(
-        "row", F.split(text, "\n").alias("lines"), F.coalesce(removed, F.array().cast(SPANS_TYPE)).alias("removed_spans")
-    )
+    no_spans = F.array().cast(SPANS_TYPE)
+    split = joined.withColumns({"lines": F.split(text, "\n"), "removed_spans": F.coalesce(removed, no_spans)})
     rewritten = (
         F.col("row")
         .withField("text", F.when(F.size(removed) > 0, F.array_join(outside(lines, removed), "\n")).otherwise(text))

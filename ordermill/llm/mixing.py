@@ -1,7 +1,7 @@
 """Mixing sources to target weights, without repeating any source more than a given number of epochs.
 
-Everything here is a built-in Spark expression. Texts are counted once and never shuffled, and no step assumes
-that the sources are few or of similar size.
+Everything here is a built-in Spark expression. No step assumes that the sources are few or of similar size.
+Words are counted once, and texts are shuffled only if the sources are too many to broadcast.
 """
 
 from collections.abc import Callable, Mapping
@@ -73,7 +73,8 @@ def allot_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     each, and are taken or left together. Null is a source of its own. A source without words is left out.
     """
     sizes = _sizes(docs, recipe.seed)
-    return _with_copies(sizes, _plan(sizes, recipe)).select("doc_id", "source", "size", "source_size", "target", "copies")
+    allotted = _with_copies(sizes, _plan(sizes, recipe))
+    return allotted.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def water_fill(sources: DataFrame, total_words: float, max_epochs: float) -> DataFrame:
@@ -136,4 +137,5 @@ def _cutoffs(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
 def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     draw, cutoff = F.col("draw"), F.col("cutoff")
     once_more = F.when((draw < cutoff) | ((draw == cutoff) & F.col("takes_cutoff")), 1).otherwise(0)
-    return join_null_safe(rows, plan, ["source"], "inner").withColumn("copies", (F.col("whole") + once_more).cast("int"))
+    copies = (F.col("whole") + once_more).cast("int")
+    return join_null_safe(rows, plan, ["source"], "inner").withColumn("copies", copies)

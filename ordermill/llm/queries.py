@@ -17,7 +17,6 @@ from ordermill.llm import (
     quality,
     simhash,
     standard,
-    token_store,
     toxicity,
     warc,
 )

@@ -59,14 +59,16 @@ def deduplicate(captures: DataFrame, smallest_shared_bytes: int = SMALLEST_SHARE
     records = captures.select("page_id", "url", "date", "http_head", "payload", digest.alias("payload_digest"))
     records = records.withColumn("record_id", _record_id("page_id", "url", "date", "payload_digest"))
     identity = ["record_id", "page_id", "url", "date", "payload_digest", F.length("payload").alias("size")]
-    headers = materialize(records.groupBy(*identity).agg(F.min("http_head").alias("http_head"), F.count("*").alias("n")))
+    distinct = records.groupBy(*identity).agg(F.min("http_head").alias("http_head"), F.count("*").alias("n"))
+    headers = materialize(distinct)
 
     large = headers.where(F.col("size") >= smallest_shared_bytes)
     originals = large.groupBy("payload_digest").agg(
         F.min(precedence("page_id", "date", "record_id", "url")).alias("original"), F.count("*").alias("captures")
     )
     shared = lookup(large, originals.where(F.col("captures") > 1), ["payload_digest"], "inner")
-    revisits = materialize(shared.where(F.col("record_id") != F.col("original.record_id")).drop("size", "n", "captures"))
+    is_revisit = F.col("record_id") != F.col("original.record_id")
+    revisits = materialize(shared.where(is_revisit).drop("size", "n", "captures"))
 
     repeated = headers.where(F.col("n") > 1).select("record_id", F.lit(True).alias("spare_one"))
     struck = repeated.unionByName(revisits.select("record_id", F.lit(False).alias("spare_one")))

@@ -25,7 +25,8 @@ def languages(spark, model, rows) -> dict:
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_missing(spark, either_join, model):
-    sites = {"big.example": ("en", 200), "www.shop.test": ("de", 60), "fr.shop.test": ("fr", 30), "a.fr.test": ("fr", 20)}
+    sites = {"big.example": ("en", 200), "www.shop.test": ("de", 60), "fr.shop.test": ("fr", 30)}
+    sites["a.fr.test"] = "fr", 20
     crawl = [(0, f"https://{host}/", TEXTS[lang]) for host, (lang, pages) in sites.items() for _ in range(pages)]
     cases = {
         "text over all else": ("http://big.example", f"<html lang=en>{TEXTS['fr']}<style>{TEXTS['en'] * 9}", "fr"),

@@ -72,7 +72,7 @@ def test_the_sample_has_a_licence_exactly_where_it_mentions_one(spark, sample):
 
 def test_odd_rows_and_no_rows(spark):
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} CC BY 4.0"), (None, "CC BY 4.0 " * 3000)]
-    result = {row.doc_id: row.licenses for row in scan_licenses(with_clashing_columns(documents(spark, rows))).collect()}
+    result = dict(scan_licenses(with_clashing_columns(documents(spark, rows))).drop("matches").collect())
     assert result == {doc_id: ["CC-BY-4.0"] * (doc_id in (10, None)) for doc_id, _ in rows}
     assert licenses_of(spark, []) == []
     with pytest.raises(ValueError, match="3 to 256 words"):

@@ -26,7 +26,8 @@ def test_water_filling_over_several_rounds(spark, total):
     weights = {"a": 9.0, "b": 5.0, "c": 2.0, "d": 1.0, "e": 0.5, "wordless": 1.0, "unwanted": 0.0}
     rows = [(source, size, weights[source]) for source, size in sizes.items()]
     filled = water_fill(documents(spark, rows, "source string, source_size long, weight double"), total, 3)
-    assert dict(filled.select("source", "target").collect()) == pytest.approx(by_redistribution(sizes, weights, total, 3))
+    targets = dict(filled.select("source", "target").collect())
+    assert targets == pytest.approx(by_redistribution(sizes, weights, total, 3))
 
 
 def test_every_source_comes_within_half_a_document_of_its_target(spark, either_join):

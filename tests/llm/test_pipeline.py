@@ -25,7 +25,7 @@ def test_planted_cases_go_at_their_stage_and_a_stopped_run_resumes(spark, tmp_pa
     rng, target = random.Random(1), tmp_path / "out"
     texts = {n: prose(rng, 60) + " grumph" * (n % 8 == 0) for n in range(100, 500)}
     long_text = prose(rng, 5000)
-    planted = {601: texts[101].upper(), 602: long_text, 603: f"{long_text} more", 604: f"Quiz: {PASSAGE}?", 605: "Grumph"}
+    planted = {601: texts[101].upper(), 602: long_text, 603: f"{long_text} more", 604: f"Q: {PASSAGE}?", 605: "Grumph"}
     rows = [(n, text, "abb"[n % 3]) for n, text in (texts | planted).items()] + [(*row, None) for row in ODD_ROWS]
     write_tables(spark, tmp_path, rows, [(n, int(n % 8 == 0)) for n in texts], [(1, PASSAGE)])
 

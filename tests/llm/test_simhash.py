@@ -68,7 +68,7 @@ def test_no_link_is_lost_when_full_buckets_are_split(spark, max_distance, bucket
 def test_the_sample_against_brute_force(spark, sample):
     ids, texts = zip(*rows_by_sql(sample, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
     codes = list(map(plain_simhash, texts))
-    expected = [(doc_id, f"{code:016x}", ids[first]) for doc_id, code, first in zip(ids, codes, first_reached(codes, 2))]
+    expected = [(own, f"{code:016x}", ids[first]) for own, code, first in zip(ids, codes, first_reached(codes, 2))]
     assert bag(queries.near_duplicates(spark, str(sample))) == Counter(expected)
 
 

@@ -91,7 +91,8 @@ def test_archives_from_elsewhere_are_resolved_and_rewritten(spark, tmp_path):
 def test_a_damaged_record_is_refused(damage):
     record = dict.fromkeys(("original", "record_id", "date", "url", "page_id"))
     digest = f"sha256:{hashlib.sha256(b'hello there').hexdigest()}"
-    written = warc_format.capture_record(record | {"http_head": b"", "payload": b"hello there", "payload_digest": digest})
+    record |= {"http_head": b"", "payload": b"hello there", "payload_digest": digest}
+    written = warc_format.capture_record(record)
     with pytest.raises(ValueError):
         list(warc_format.read_captures(io.BytesIO(damage(gzip.decompress(written)))))
 
