@@ -11,18 +11,24 @@ from pyspark.sql.types import DateType
 RANGE_COLUMN = "key_range"
 
 # A range that grows to twice this many rows is cut into ranges of this many.
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 4_000_000
+# Cuts need not be exact, so they are placed from so many keys for each range.
+KEYS_PER_CUT = 200
 
 _POSITION = "_position"
 
 
 def with_range(rows: DataFrame, key: str, cuts: Sequence[float]) -> DataFrame:
-    """Add each row's ``key_range``: how many of the ascending ``cuts`` its number or date reaches. For null, 0."""
+    """Add each row's ``key_range``: how many of the ascending ``cuts`` its number or date reaches.
+
+    Once there are cuts, null has range -1 to itself, because dirty data touches it in almost every batch.
+    """
     if not cuts:
         return rows.withColumn(RANGE_COLUMN, F.lit(0))
     search = Bucketizer(splits=[-inf, *cuts, inf], inputCol=_POSITION, outputCol=RANGE_COLUMN)
-    placed = search.transform(rows.withColumn(_POSITION, F.coalesce(_position(rows, key), F.lit(-inf))))
-    return placed.select(*rows.columns, F.col(RANGE_COLUMN).cast("int").alias(RANGE_COLUMN, metadata={}))
+    placed = search.transform(rows.withColumn(_POSITION, F.coalesce(_position(rows, key), F.lit(0.0))))
+    number = F.when(F.isnull(key), -1).otherwise(F.col(RANGE_COLUMN).cast("int"))
+    return placed.select(*rows.columns, number.alias(RANGE_COLUMN))
 
 
 def ranges_of(rows: DataFrame, key: str, cuts: Sequence[float]) -> set[int]:
@@ -34,13 +40,14 @@ def ranges_of(rows: DataFrame, key: str, cuts: Sequence[float]) -> set[int]:
 
 def further_cuts(rows: DataFrame, key: str, cuts: Sequence[float]) -> set[float]:
     """Where to cut the ranges that hold too many of ``rows``. Only the key is read, and one key is never divided."""
-    placed = with_range(rows.select(key), key, cuts)
+    placed = with_range(rows.select(key).dropna(), key, cuts)
     full = dict(placed.groupBy(RANGE_COLUMN).count().where(F.col("count") >= 2 * ROWS_PER_RANGE).collect())
     if not full:
         return set()
     pieces = sum(full.values()) // ROWS_PER_RANGE
     crowded = placed.where(F.col(RANGE_COLUMN).isin(*full)).select(_position(rows, key).alias(_POSITION))
-    return set(crowded.approxQuantile(_POSITION, [n / pieces for n in range(1, pieces)], 0.1 / pieces)) - set(cuts)
+    sample = crowded.sample(min(KEYS_PER_CUT / ROWS_PER_RANGE, 1.0), seed=0)
+    return set(sample.approxQuantile(_POSITION, [n / pieces for n in range(1, pieces)], 0.1 / pieces)) - set(cuts)
 
 
 def _position(rows: DataFrame, key: str) -> Column:

@@ -173,7 +173,7 @@ class Draft(Release):
             fresh = self._read_paths(table, list(paths.values()))
             if further := key_ranges.further_cuts(fresh, key, cuts):
                 finer = sorted({*cuts, *further})
-                renumbered = {number and bisect_right(finer, cuts[number - 1]): path for number, path in kept.items()}
+                renumbered = {bisect_right(finer, cuts[n - 1]) if n > 0 else n: path for n, path in kept.items()}
                 paths = self._write_by_range(fresh, f"{table}-cut", key, finer)
                 self._set_ranges(table, rows, key, finer, renumbered | paths)
                 first_try.delete()

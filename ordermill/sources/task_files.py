@@ -1,4 +1,4 @@
-"""Access to files from inside Python tasks. It goes through PyArrow, which has its own drivers and credentials."""
+"""Access to files from inside Python tasks. It goes through PyArrow, which has its own connectors and credentials."""
 
 import sys
 
