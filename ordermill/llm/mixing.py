@@ -81,7 +81,7 @@ def water_fill(sources: DataFrame, total_words: float, max_epochs: float) -> Dat
     """Add each source's ``target``: its weight's share of the words, but at most ``max_epochs`` times its size.
 
     What a clamped source can't take is shared again among the others, until no further source is over its cap. If
-    all of them are, the mix is smaller than asked. ``sources`` is read once per round, so it should be stored.
+    all of them are, the mix is smaller than asked. ``sources`` is read once per pass, so it should be stored.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     level = 0.0

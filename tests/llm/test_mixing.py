@@ -21,7 +21,7 @@ def by_redistribution(sizes: dict, weights: dict, total: float, epochs: float) -
 
 
 @pytest.mark.parametrize("total", [0, 100, 3000, 10**6])
-def test_water_filling_over_several_rounds(spark, total):
+def test_water_filling_over_several_passes(spark, total):
     sizes = {"a": 1, "b": 10, "c": 100, "d": 300, "e": 2000, "wordless": 0, "unwanted": 50}
     weights = {"a": 9.0, "b": 5.0, "c": 2.0, "d": 1.0, "e": 0.5, "wordless": 1.0, "unwanted": 0.0}
     rows = [(source, size, weights[source]) for source, size in sizes.items()]
