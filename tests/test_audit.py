@@ -4,8 +4,12 @@ import json
 from collections import Counter
 from datetime import date
 
+from ordermill.operators.verification import CONTROLLED_FIGURES
 from ordermill.plans.audit import CONTROL_FILES, audit_check_failures, delivery_control_profile
+from ordermill.queries import loading
+from ordermill.queries.duckdb_sql import duckdb_sql
 from tests.builders import bag, csv_bytes, deliveries, item, order
+from tests.duck import run_sql
 
 SOUND = csv_bytes(order(1))
 
@@ -53,3 +57,23 @@ def test_control_figures_show_where_typing_merges_ids_and_codes(spark, warehouse
     assert bag(compared) == Counter((load, *row, row[2] == row[3]) for load in (1, 2) for row in figures)
     assert bag(warehouse.audit.read(CONTROL_FILES), "load_id", "source_rows") == {(1, 2): 1, (2, 2): 1}
     assert warehouse.raw.is_empty() and warehouse.marts.is_empty()
+
+
+def test_each_load_of_the_sample_agrees_with_the_sql_of_its_own_records(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    failures = bag(loading.audit_check_failures(spark, data_dir), "load_id", "relation", "check_name", "column_name")
+    compared = {row[:3]: row[3:5] for row in loading.delivery_control_profile(spark, data_dir).collect()}
+    expected = Counter()
+    for load_id in {key[0] for key in compared}:
+        folder = tmp_path / str(load_id)
+        records = loading.read_snapshot(spark, data_dir).where(f"load_id = {load_id}")
+        records.write.parquet(str(folder / "raw_orders.parquet"))
+        summary = run_sql(folder, duckdb_sql("check_summary")).fetchall()
+        expected.update({(load_id, *row[:3]): row[3] for row in summary})
+        control = run_sql(folder, duckdb_sql("profile_snapshot")).df().iloc[0]
+        built = dict(run_sql(folder, duckdb_sql("verify_marts")).fetchall())
+        for name, figure in CONTROLLED_FIGURES.items():
+            assert compared[load_id, figure, None] == (int(control[figure]), built[name])
+        for product, in_marts, in_files, _ in run_sql(folder, duckdb_sql("verify_winning_weeks")).fetchall():
+            assert compared[load_id, "top_revenue_weeks", product] == (in_files, in_marts)
+    assert failures == +expected != {}
