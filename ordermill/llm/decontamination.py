@@ -7,7 +7,6 @@ hashes misses no shared window. Each meeting is then extended word by word, whic
 Everything here is a built-in Spark expression.
 """
 
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,10 @@ from ordermill.sources.scratch import materialize_for_join, materialize_observin
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
+# The sieve is a Bloom filter of at most so many 64-bit cells, and is broadcast. With the three million fingerprints
+# of ten million benchmark words, it lets one other fingerprint in 200 through.
+SIEVE_CELLS = 1 << 20
+
 # Words are separated by the ASCII characters other than digits and letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -42,8 +45,8 @@ def find_contamination(
     Items without words hit nothing. An item with a null id hits, but isn't listed. Repeats of a document, or of an
     item, count once.
 
-    The corpus is scanned once. While the benchmark's fingerprints fit a broadcast, one small row per document is
-    shuffled; beyond that, the fingerprints of both sides are, each with the few words around it.
+    The corpus is scanned once, and one small row per document is shuffled. If the benchmark's fingerprints are too
+    many to broadcast, so are the few of the corpus that pass a sieve, each with the words around it.
     """
     gram_words = min(gram_words, window_words)
     words = F.col("words")
@@ -60,10 +63,11 @@ def find_contamination(
     context_bytes = F.octet_length(F.concat_ws(" ", "item_before", "item_onward"))
     marks = materialize_for_join(marks.distinct(), 3 + context_bytes / 100)
 
-    texts = _with_widths(keyed(docs, _words("text").alias("words")), sorted(seen["widths"]) or [window_words])
-    met = _winnow(texts, window_words, gram_words).join(marks, "fingerprint", "left")
+    widths = F.explode(F.lit(sorted(seen["widths"]) or [window_words]))
+    texts = keyed(docs, _words("text").alias("words")).withColumn("width", widths)
     # The first window stands for its document, so that clean ones are reported without a second scan.
-    met = met.where(F.isnotnull("needed") | (F.col("window") == 0))
+    likely = _sieved(_winnow(texts, window_words, gram_words), marks, always=F.col("window") == 0)
+    met = likely.join(marks, "fingerprint", "left")
     start = F.col("position") - _common_prefix("before", "item_before")
     end = F.col("position") + _common_prefix("onward", "item_onward")
     extended = met.select(*DOCUMENT_KEY, "n_words", "item_id", "needed", span(start, end).alias("shared"))
@@ -83,8 +87,19 @@ def _words(name: str) -> Column:
     return F.array_remove(F.split(folded, _SEPARATORS), "")
 
 
-def _with_widths(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    return texts.withColumn("width", F.explode(F.lit(list(widths))))
+def _sieved(rows: DataFrame, marks: DataFrame, always: Column) -> DataFrame:
+    """The rows whose fingerprint may be among those of ``marks``, and those for which ``always`` holds."""
+
+    def field(shift: int, size: int) -> Column:
+        return F.shiftright("fingerprint", shift).bitwiseAND(size - 1).cast("int")
+
+    # The middle bits are used, since the high ones of a minimum are skewed and the low ones are cleared.
+    cell = field(26, SIEVE_CELLS)
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), field(n, 64)) for n in (8, 14, 20))
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    sieve = marks.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    probed = rows.join(F.broadcast(sieve), cell == F.col("cell"), "left")
+    return probed.where(always | (F.col("set_bits").bitwiseAND(bits) == bits)).select(*rows.columns)
 
 
 def _winnow(texts: DataFrame, window_words: int, gram_words: int) -> DataFrame:

@@ -8,13 +8,14 @@ from ordermill.llm import queries
 from tests.test_plans import plan_of
 
 # In the lazy last part of each query: its shuffles, and its passes through Python.
+# One shuffle of the benchmark overlap builds the sieve, from the benchmark alone.
 EXPECTED = {
     "deduplicated_lines": (0, 0),
     "toxicity_scores": (0, 1),
     "near_duplicates": (0, 0),
     "quality_verdicts": (0, 1),
     "source_mix": (0, 0),
-    "benchmark_overlap": (1, 0),
+    "benchmark_overlap": (2, 0),
     "identified_languages": (0, 0),
     "declared_licenses": (3, 0),
 }
