@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import mixing, token_store, toxicity
+from ordermill.llm.tokenizing import Vocabulary
 from ordermill.sources.scratch import scratch_path
 from ordermill.sources.tables import table_path
 
@@ -32,10 +33,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def vocabulary(tokenizer_dir: str | None = None) -> token_store.Vocabulary:
+def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The word-level BPE vocabulary in ``tokenizer_dir``, which defaults to the environment's ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_store.Vocabulary(path, END_OF_DOCUMENT, by_word=True)
+    return Vocabulary(path, END_OF_DOCUMENT, by_word=True)
 
 
 def store_tokens(docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:

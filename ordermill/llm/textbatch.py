@@ -99,13 +99,15 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def text_batches(column: pa.Array, clean: Callable[[bytes], bytes] = bytes) -> Iterator[TextBatch]:
-    """Cut a column of :func:`utf8` texts into batches of about ``BATCH_BYTES``. A longer text stays whole."""
+def text_batches(
+    column: pa.Array, clean: Callable[[bytes], bytes] = bytes, batch_bytes: int = BATCH_BYTES
+) -> Iterator[TextBatch]:
+    """Cut a column of :func:`utf8` texts into batches of about ``batch_bytes``. A longer text stays whole."""
     texts, size = [], 0
     for value in column:
         texts.append(clean(value.as_py()))
         size += len(texts[-1])
-        if size >= BATCH_BYTES:
+        if size >= batch_bytes:
             yield TextBatch(texts)
             texts, size = [], 0
     if texts:

@@ -9,69 +9,48 @@ id is null; and then the token ids as directly addressable codes (see ``dac``).
 import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
-from typing import NamedTuple
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ordermill.llm import blockfiles, dac
 from ordermill.llm.documents import keyed
 from ordermill.llm.textbatch import text_batches, utf8
+from ordermill.llm.tokenizing import TOKEN, TextEncoder, Vocabulary, WordEncoder
 from ordermill.operators.ranking import with_sums_before
 from ordermill.sources.task_files import open_file
 
 MAGIC = b"TOKENS01"
 SEGMENT_TOKENS = 1 << 21
-TOKEN = np.dtype("<u4")
-
-# Each Python worker remembers the ids of at most so many words, of at most so many bytes: some 150 MB.
-REMEMBERED_WORDS = 1 << 20
-REMEMBERED_WORD_BYTES = 48
 
+_ENCODED_AT_ONCE_BYTES = 4 << 20
 _PAGE_WORDS = 512
 
 
-class Vocabulary(NamedTuple):
-    """A file of the ``tokenizers`` library, and the id that ends every document.
-
-    Set ``by_word`` for a tokenizer that drops white space and joins nothing across it. Each distinct word is then
-    encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    path: str
-    end_id: int
-    by_word: bool = False
-
-
 def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Encode every row's text, without special tokens but for the end id, and store all in order of ``doc_id``.
 
     A null or empty text is the end id alone. Repeats of a row are stored again, and different texts with one id are
     ordered by their hash. The texts are shuffled once, into ranges of ids; a task holds one segment at a time.
     """
-    tokenizer = Tokenizer.from_file(vocabulary.path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe = [b" one two\n\nthree, four "]
-    if vocabulary.by_word and _encode_words(probe, tokenizer, {}) != _encode_whole(probe, tokenizer):
+    definition = Path(vocabulary.path).read_text(encoding="utf-8")
+    make_encoder, probe = WordEncoder if vocabulary.by_word else TextEncoder, [b" one two\n\nthree, four "]
+    if make_encoder(definition).encode(probe) != TextEncoder(definition).encode(probe):
         raise ValueError(f"{vocabulary.path} encodes white space, so it can't be applied word by word")
-    # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # A worker keeps a broadcast value between tasks, and in it the encoder with the words that it has seen.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = np.array([vocabulary.end_id], TOKEN).tobytes()
 
     def encoded(rows: pa.RecordBatch) -> Iterator[bytes]:
-        # A task has one core, so the library's thread pool would only compete with other tasks.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = shared.value
-        for batch in text_batches(rows["text"]):
-            if vocabulary.by_word:
-                yield from _encode_words(batch.texts, tokenizer, known)
-            else:
-                yield from _encode_whole(batch.texts, tokenizer)
+        if "encoder" not in shared.value:
+            # A task has one core, so the library's thread pool would only compete with other tasks.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            shared.value["encoder"] = make_encoder(shared.value["definition"])
+        for batch in text_batches(rows["text"], batch_bytes=_ENCODED_AT_ONCE_BYTES):
+            yield from shared.value["encoder"].encode(batch.texts)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[blockfiles.Block]:
         held, size = [], 0
@@ -129,8 +108,8 @@ def tokens_at(wanted: DataFrame, folder: str) -> DataFrame:
             ids = _codes(FileWords(file, entry["offset"])).take(rows["position"].to_numpy() - entry["start"])
         return pa.table({"position": rows["position"], "token_id": ids.astype(np.int64)})
 
-    by_segment = placed.select("file", "offset", "start", "position").groupBy("file", "offset")
-    return by_segment.applyInArrow(read_segment, "position long, token_id long")
+    stretches = placed.select("file", "offset", "start", "position", F.shiftright(position, 16).alias("stretch"))
+    return stretches.groupBy("file", "offset", "stretch").applyInArrow(read_segment, "position long, token_id long")
 
 
 class FileWords:
@@ -160,25 +139,3 @@ def _codes(segment: dac.Words) -> dac.Codes:
     if head[:1].tobytes() != MAGIC:
         raise ValueError("Not a segment of token ids")
     return dac.Codes(segment, 2 + 2 * int(head[1]))
-
-
-def _encode_whole(texts: Sequence[bytes], tokenizer: Tokenizer) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-
-
-def _encode_words(texts: Sequence[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
-    """Encode texts through ``known``, which maps words to their ids. Only new words reach the tokenizer."""
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-    words = split.flatten().view(pa.large_binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(known.get, distinct))
-    new = [number for number, ids in enumerate(encoded) if ids is None]
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-    for number, ids in zip(new, _encode_whole([distinct[number] for number in new], tokenizer)):
-        encoded[number] = ids
-        if len(distinct[number]) <= REMEMBERED_WORD_BYTES:
-            known[distinct[number]] = ids
-    pieces = pa.ListArray.from_arrays(split.offsets, pa.array(encoded, pa.large_binary()).take(words.indices))
-    return pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()

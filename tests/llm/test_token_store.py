@@ -2,6 +2,7 @@ import os
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ordermill.llm import dac, queries, standard
-from ordermill.llm.token_store import Vocabulary, read_documents, tokens_at, write_tokens
+from ordermill.llm.token_store import read_documents, tokens_at, write_tokens
+from ordermill.llm.tokenizing import TextEncoder, Vocabulary, WordEncoder
 from tests.builders import bag
 from tests.llm.corpus import ODD_ROWS, documents, rows_by_sql, with_clashing_columns
 
@@ -52,7 +54,8 @@ def test_small_values_take_few_bits_and_one_value_takes_few_reads():
 
 @pytest.mark.parametrize("file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_round_trip_in_order_and_any_token_can_be_read(spark, either_join, tmp_path, file, by_word):
-    vocabulary, folder = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/{file}", 70_000, by_word), str(tmp_path / "to kens%")
+    vocabulary = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/{file}", 70_000, by_word)
+    folder = str(tmp_path / "to kens%")
     rows, encode = [*ODD_ROWS, *enumerate(AWKWARD, 10)], encoder(vocabulary)
     write_tokens(with_clashing_columns(documents(spark, rows)), folder, vocabulary, segment_tokens=20)
     stored = read_documents(spark, folder).orderBy("start").collect()
@@ -67,6 +70,20 @@ def test_odd_rows_round_trip_in_order_and_any_token_can_be_read(spark, either_jo
     assert bag(tokens_at(wanted, folder)) == {(position, sequence[position]): 1 for position in inside}
 
 
+def test_encoding_by_word_equals_encoding_whole_also_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr("ordermill.llm.tokenizing.REMEMBERED_BYTES", 2000)
+    definition = Path(standard.vocabulary().path).read_text(encoding="utf-8")
+    by_word, whole = WordEncoder(definition), TextEncoder(definition)
+    pieces = st.one_of(st.text(max_size=3), st.sampled_from([*AWKWARD, *" \t\n\x0b\x0c\r"]))
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(pieces).map("".join).map(str.encode), min_size=1))
+    def compare(texts):
+        assert by_word.encode(texts) == whole.encode(texts)
+
+    compare()
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word(spark, tmp_path):
     vocabulary = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 0, by_word=True)
     with pytest.raises(ValueError, match="white space"):
