@@ -86,20 +86,16 @@ def in_digits(value: Column | str) -> Column:
 
     A number whose exponent doesn't fit 16 bits stays as it was written.
     """
+    # Plain string functions, where possible, keep the generated code small enough for the JVM to compile.
     value = as_column(value)
-
-    def part(pattern: str) -> Column:
-        return F.regexp_extract(value, pattern, 1)
-
-    def zeros(count: Column) -> Column:
-        return F.repeat(F.lit("0"), count)
-
-    whole, written_exponent = part("([0-9]+)"), F.regexp_extract(F.concat(value, F.lit("e0")), "[eE]([^e]+)", 1)
-    exponent = written_exponent.try_cast("smallint").cast("int")
-    digits = F.concat(zeros(-exponent), whole, part(r"\.([0-9]+)"), zeros(exponent))
-    pointed = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(exponent, F.lit(0)) + 1, 0)
-    plain = F.concat(part(r"\f(-)"), F.regexp_extract(pointed, r"0*([0-9]+(?=\.)(?:\.[0-9]*[1-9])?)", 1))
-    return F.when(is_wide_number(value), F.coalesce(plain, part(r"(\S+)"))).otherwise(value)
+    mantissa = F.substring_index(F.lower(F.btrim(value, F.lit("\f-"))), "e", 1)
+    written_exponent = F.substring_index(F.substring_index(F.concat(F.lower(value), F.lit("e0")), "e", 2), "e", -1)
+    exponent, zero = written_exponent.try_cast("smallint").cast("int"), F.lit("0")
+    digits = F.concat(F.repeat(zero, -exponent), F.replace(mantissa, F.lit(".")), F.repeat(zero, exponent))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + F.greatest(exponent, F.lit(0)) + 1
+    plain = F.regexp_extract(F.overlay(digits, F.lit("."), point, 0), r"0*([0-9]+(?=\.)(?:\.[0-9]*[1-9])?)", 1)
+    signed = F.concat(F.when(value.contains("\f-"), "-").otherwise(""), plain)
+    return F.when(is_wide_number(value), F.coalesce(signed, F.btrim(value, F.lit("\f")))).otherwise(value)
 
 
 def spare_elements(source: Column | str) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.schema import INPUT_SCHEMAS
 from ordermill.sources.filesystem import escape_glob
 
+PARSE_TASKS_SETTING = "spark.ordermill.parseTasks"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -16,6 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_for_parsing(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to ``spark.ordermill.parseTasks`` tasks, if the session sets that. By default, do nothing.
+
+    Parsing costs far more than scanning, so it pays for a table that has fewer row groups than there are cores.
+    """
+    tasks = scan.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return scan.repartition(int(tasks)) if tasks else scan
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
     """Read an input table as a stream of its Parquet files, present and future, in micro-batches of bounded size."""
     # By default Spark would skip a file that is moved in with a modification time over a week old.

@@ -103,8 +103,10 @@ def test_a_pass_over_landed_files_scans_their_bytes_once(spark, data_dir, name):
     assert plan_of(named_queries()[name](spark, data_dir)).count("content:binary") == 1
 
 
-def test_a_larger_input_gets_the_same_plan(spark, data_root):
+def test_a_scan_is_dealt_out_only_if_the_session_asks_for_it(spark, data_root):
     assert "Exchange" not in plan_of(modelling.stg_order_items(spark, str(data_root / "sf0.1")))
+    with settings(spark, {"spark.ordermill.parseTasks": "3"}):
+        assert "RoundRobinPartitioning(3)" in plan_of(modelling.stg_order_items(spark, str(data_root / "sf0.001")))
 
 
 def test_a_read_of_the_weekly_view_scans_the_fact_once(spark, warehouse):
