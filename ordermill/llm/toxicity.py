@@ -3,11 +3,14 @@
 FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013) gives each feature a learning
 rate of its own, and its L1 term leaves all but a few of the millions of weights at exactly zero. Tasks learn from
 shards of the labelled rows side by side, and their weights are averaged. Scoring is one scan, without a shuffle.
+
+With few labels, a toxic text's chance words would explain it as well as its insults do. So while learning, each
+feature is scaled by its log-count ratio in the other texts, after Wang and Manning, "Baselines and Bigrams" (2012).
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -28,11 +31,15 @@ PAIR_DISTANCES = (1, 2)
 BIAS = (1 << WORD_BITS) + len(PAIR_DISTANCES) * (1 << PAIR_BITS)
 
 # A word also counts by its first bytes, so that its inflections share what is learned.
-STEM_BYTES = (5, 6)
+STEM_BYTES = (4, 5, 6, 7)
 
 # Feature values, relative to a word's. A pair needs more evidence than its words to get past the L1 term.
 PAIR_VALUE, BIAS_VALUE = 0.25, 4.0
 TYPICAL_WORDS = 300
+SATURATING_COUNT = 4
+
+# So many imagined texts of either kind have every feature, which pulls the ratio of a rare one towards 1.
+PRIOR_TEXTS = 4
 
 _WORD_BYTES = byte_classes((ascii_lowercase + digits).encode() + NON_ASCII)
 # The UTF-8 of Latin-1 signs, general punctuation and CJK punctuation.
@@ -44,7 +51,7 @@ class Training(NamedTuple):
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 1.0
     l2: float = 0.0
     epochs: int = 8
     max_rows: int = 50_000
@@ -64,8 +71,8 @@ class ToxicityModel(NamedTuple):
 
         def of_batch(batch: TextBatch) -> pa.Array:
             features, weights = shared.value
-            owners, present, scales = _features(batch, among=features)
-            terms = weights[np.searchsorted(features, present)] * _values(present, scales[owners])
+            owners, present, values = _features(batch, among=features)
+            terms = weights[np.searchsorted(features, present)] * values
             return pa.array(_sigmoid(np.bincount(owners, terms, len(batch))))
 
         return per_text(F.lower(text), of_batch, "double", _plain)
@@ -86,38 +93,43 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from the whole texts of the documents that ``labels`` gives a ``toxic`` of 0 or 1, by ``doc_id``.
 
     Of more than ``training.max_rows`` labels, those with the smallest seeded hash of the id are used. Null ids
-    and labels are skipped, and a document labelled both ways is toxic. Repeats of a row count once. Unless there
-    are examples of both kinds, the model gives every text the smoothed share of toxic ones, which is below 0.5
+    and other labels are skipped, and a document labelled both ways is toxic. Repeats of a row count once. Unless
+    there are examples of both kinds, the model gives every text the smoothed share of toxic ones, which is below 0.5
     if there are none. The model doesn't depend on how the rows are partitioned.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
+    verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.max_rows)
     examples = docs.select("doc_id", "text").join(materialize_for_join(sample), "doc_id")
     examples, seen = materialize_observing(
         examples.select(
             F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"),
             utf8(F.lower("text")).alias("text"),
-            F.col("toxic").cast("int").alias("toxic"),
+            "toxic",
         ).distinct(),
         rows=F.count("*"),
         toxic=F.count_if(F.col("toxic") == 1),
         size=F.sum(F.length("text") + 1),
     )
+    base_margin = math.log((seen["toxic"] + 0.5) / (seen["rows"] - seen["toxic"] + 1))
     if 0 < seen["toxic"] < seen["rows"]:
-        model = _learn(examples, math.ceil(seen["size"] / training.shard_bytes), training)
+        model = _learn(examples, math.ceil(seen["size"] / training.shard_bytes), base_margin, training)
     else:
-        odds = (seen["toxic"] + 0.5) / (seen["rows"] - seen["toxic"] + 1)
-        model = ToxicityModel(np.array([BIAS]), np.array([math.log(odds) / BIAS_VALUE]))
+        model = ToxicityModel(np.array([BIAS]), np.array([base_margin / BIAS_VALUE]))
     release(examples)
     return model
 
 
 class Ftrl:
-    """The state of FTRL-proximal: per feature, the adjusted sum of gradients and the root of their squares' sum."""
+    """The state of FTRL-proximal: per feature, the adjusted sum of gradients and the root of their squares' sum.
+
+    The weights add to ``base_margin``, so that the L1 term shrinks scores towards the base rate and not towards 0.5.
+    """
 
-    def __init__(self, size: int, training: Training):
+    def __init__(self, size: int, training: Training, base_margin: float = 0.0):
         self._state = np.zeros((size, 2), np.float32)
         self._training = training
+        self._base_margin = base_margin
 
     def weights(self, features: np.ndarray) -> np.ndarray:
         """The current weights of some features."""
@@ -131,7 +143,7 @@ class Ftrl:
         """Take one step, on an example with distinct features."""
         pull, spread = self._state.take(features, axis=0).T
         weights = self._proximal(pull, spread)
-        gradient = (_sigmoid((weights * values).sum()) - label) * values
+        gradient = (_sigmoid(self._base_margin + (weights * values).sum()) - label) * values
         wider = np.sqrt(spread * spread + gradient * gradient)
         self._state[features, 0] = pull + gradient - (wider - spread) / self._training.alpha * weights
         self._state[features, 1] = wider
@@ -142,17 +154,46 @@ class Ftrl:
         return (pull.clip(-training.l1, training.l1) - pull) / inverse_rate
 
 
-def _learn(examples: DataFrame, shards: int, training: Training) -> ToxicityModel:
+class _Leanings:
+    """How much more often toxic texts have each feature than clean ones do."""
+
+    def __init__(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], labels: Iterable[int]):
+        self._texts = np.zeros((2, BIAS + 1), np.int32)
+        for (features, _), label in zip(vectors, labels):
+            self._texts[label, features] += 1
+        totals = self._texts.sum(axis=1, keepdims=True) + 1
+        self._shares = totals / totals.sum()
+
+    def suspects(self) -> np.ndarray:
+        """The bias, and the features that some toxic text has."""
+        return np.append(np.flatnonzero(self._texts[1, :BIAS]), BIAS)
+
+    def of(self, features: np.ndarray, own_label: int | None = None) -> np.ndarray:
+        """Half the log-count ratios, leaving out the text with ``own_label`` that the features come from.
+
+        A feature that is commoner in clean texts gets 0, since harmless words don't excuse an insult.
+        """
+        texts = self._texts[:, features]
+        if own_label is not None:
+            texts[own_label] -= 1
+        clean, toxic = texts / self._shares + PRIOR_TEXTS
+        return np.where(features == BIAS, 1, np.log(toxic / clean).clip(0) / 2).astype(np.float32)
+
+
+def _learn(examples: DataFrame, shards: int, base_margin: float, training: Training) -> ToxicityModel:
     def learn_shard(shard: pa.Table) -> pa.Table:
-        vectors = list(_vectors(shard["text"]))
         labels, order = shard["toxic"].to_pylist(), np.argsort(shard["draw"].to_numpy())
-        learner, random = Ftrl(BIAS + 1, training), np.random.default_rng(training.seed)
+        leanings, vectors = _Leanings(_vectors(shard["text"]), labels), []
+        for (features, values), label in zip(_vectors(shard["text"], leanings.suspects()), labels):
+            scaled = values * leanings.of(features, label)
+            vectors.append((features[scaled > 0], scaled[scaled > 0]))
+        learner, random = Ftrl(BIAS + 1, training, base_margin), np.random.default_rng(training.seed)
         for _ in range(training.epochs):
             for row in random.permutation(order):
-                features, scale = vectors[row]
-                learner.learn(features, _values(features, scale), labels[row])
-        active = learner.active()
-        return pa.table({"feature": active, "weight": learner.weights(active).astype(np.float64)})
+                learner.learn(*vectors[row], labels[row])
+        active = np.union1d(learner.active(), [BIAS])
+        weights = learner.weights(active) * leanings.of(active) + (active == BIAS) * (base_margin / BIAS_VALUE)
+        return pa.table({"feature": active[weights != 0], "weight": weights[weights != 0]})
 
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
     learned = sharded.groupBy("shard").applyInArrow(learn_shard, "feature long, weight double")
@@ -163,10 +204,10 @@ def _learn(examples: DataFrame, shards: int, training: Training) -> ToxicityMode
 
 
 def _features(batch: TextBatch, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (text number, feature) pairs of a batch, in order, and each text's scale for its values.
+    """The distinct (text number, feature) pairs of a batch, in order, and their values.
 
-    A feature counts once however often it occurs. The scale shrinks slowly with length, so that the chance features
-    of a long text don't add up to a verdict, while a few insults in it still do.
+    A value grows with the feature's occurrences up to ``SATURATING_COUNT``. It shrinks slowly with the text's length,
+    so that the chance features of a long text don't add up to a verdict, while a few insults in it still do.
     """
     starts, ends, owners = batch.tokens(_WORD_BYTES)
     words = batch.hashes(starts, ends)
@@ -184,22 +225,20 @@ def _features(batch: TextBatch, among: np.ndarray | None = None) -> tuple[np.nda
         wanted = np.flatnonzero(is_wanted[features])
         features, holders = features[wanted], holders[wanted]
     keys = np.sort(holders << 32 | features)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    counts = np.minimum(np.diff(firsts, append=len(keys)), SATURATING_COUNT)
+    holders, features = keys[firsts] >> 32, keys[firsts].astype(np.int32)
     scales = (TYPICAL_WORDS / (np.bincount(owners, minlength=len(batch)) + TYPICAL_WORDS / 10)) ** 0.25
-    return keys >> 32, keys.astype(np.int32), scales.astype(np.float32)
+    values = counts * scales[holders] * np.where(features < 1 << WORD_BITS, 1, PAIR_VALUE)
+    return holders, features, np.where(features == BIAS, BIAS_VALUE, values).astype(np.float32)
 
 
-def _vectors(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.float32]]:
-    """Each text's features and scale."""
+def _vectors(texts: pa.ChunkedArray, among: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's features and their values."""
     for batch in text_batches(texts, _plain):
-        owners, features, scales = _features(batch)
-        yield from zip(np.split(features, np.flatnonzero(np.diff(owners)) + 1), scales)
-
-
-def _values(features: np.ndarray, scale: np.ndarray | np.float32) -> np.ndarray:
-    values = np.where(features < 1 << WORD_BITS, scale, scale * PAIR_VALUE)
-    values[features == BIAS] = BIAS_VALUE
-    return values
+        owners, features, values = _features(batch, among)
+        cuts = np.flatnonzero(np.diff(owners)) + 1
+        yield from zip(np.split(features, cuts), np.split(values, cuts))
 
 
 def _plain(text: bytes) -> bytes:

@@ -61,7 +61,7 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
 
 def test_partitioning_repeats_and_null_labels_do_not_change_the_model(spark, labelled, model):
     docs, labels = labelled
-    unusable = documents(spark, [(None, 1), (5, None), (9999, 1)], LABELS)
+    unusable = documents(spark, [(None, 1), (5, None), (6, 2), (9999, 1)], LABELS)
     again = train_toxicity(docs.union(docs).repartition(5), labels.union(labels).union(unusable), IN_SHARDS)
     assert (again.features.tolist(), again.weights.tolist()) == (model.features.tolist(), model.weights.tolist())
 
@@ -87,3 +87,18 @@ def test_held_out_documents_of_the_sample(spark, data_root):
     outcomes = bag(scored.join(read_table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] > 0.8 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
+
+
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark, data_root):
+    docs, labels = (read_table(spark, str(data_root / "sf0.1"), table) for table in ("documents", "labels"))
+    few = train_toxicity(docs, labels.where("doc_id % 10 = 0"))
+    unseen = score_toxicity(docs, few).join(labels.where("doc_id % 10 != 0"), "doc_id")
+    outcomes = bag(unseen, "toxic", "predicted")
+    assert outcomes[1, 1] > 0.8 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
+
+
+def test_insults_at_the_end_of_a_long_clean_text_count(spark, model):
+    padding = prose(random.Random(4), 5000)
+    rows = [(0, padding), (1, f"{padding} grumph, you old turnip, grumph, odd duck, grumph")]
+    assert bag(score_toxicity(documents(spark, rows), model), "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}
