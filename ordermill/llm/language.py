@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.frames import literal_rows, lookup
+from ordermill.frames import literal_rows
 from ordermill.llm import textbatch
 from ordermill.llm.textbatch import TextBatch
-from ordermill.sources.scratch import materialize, materialize_for_join
+from ordermill.operators.hot_keys import join_by_load, weight_of_texts
+from ordermill.sources.scratch import materialize
 
 # These two bound the broadcast model at 64 MB.
 BUCKET_BITS = 16
@@ -96,8 +97,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     declaration of a language that the model knows. With none at all, the crawl's commonest language wins. Ties go
     to the first code in alphabetical order. A page doesn't count towards its own host prior, but its repeats do.
 
-    The HTML is read once and never shuffled. Hosts are summed before their shuffle, and the join back is
-    broadcast or split, so one host may hold any share of the pages.
+    The HTML is read once and never shuffled. Hosts are summed before their shuffle, and the sums of the large ones
+    are broadcast back, so one host may hold any share of the pages.
     """
     visible = F.regexp_replace("html", _MARKUP, " ")
     return _fused(pages, "page_id", visible, _declared("html"), _host("url"), model)
@@ -112,7 +113,7 @@ def _fused(rows: DataFrame, key: str, text: Column, declared: Column, host: Colu
     languages, belief = model.languages, model.belief(rows.sparkSession, text)
     evidence = materialize(rows.select(key, host, declared, belief).toDF(key, "host", "declared_lang", "belief"))
     crawl_prior, declarations = _declaration_likelihoods(evidence, languages)
-    joined = lookup(evidence, _address_counts(evidence, len(languages)), ["host"])
+    joined = _with_address_counts(evidence, len(languages))
     joined = joined.join(F.broadcast(declarations), "declared_lang", "left").withColumn("prior", F.lit(crawl_prior))
     for level in _LEVELS:
         others = F.zip_with(f"{level}_pages", "belief", lambda pages, own: F.greatest(pages - own, F.lit(0.0)))
@@ -150,14 +151,22 @@ def _declaration_likelihoods(evidence: DataFrame, languages: Sequence[str]) -> t
     return (crawl / crawl.sum()).tolist(), table
 
 
-def _address_counts(evidence: DataFrame, size: int) -> DataFrame:
-    """Per host, the fractional pages in each language of the host, of its domain and of its suffix."""
-    hosts = evidence.dropna(subset=["host"]).groupBy("host").agg(_summed("belief", size).alias("host_pages"))
+def _with_address_counts(evidence: DataFrame, size: int) -> DataFrame:
+    """Add the fractional pages in each language of a row's host, of its domain and of its suffix, if it has them."""
+
+    def pages(level: str, beliefs: str) -> Column:
+        return F.when(F.isnotnull(level), _summed(beliefs, size)).alias(f"{level}_pages")
+
+    def joined(rows: DataFrame, sums: DataFrame, level: str, load: str) -> DataFrame:
+        return join_by_load(rows, sums, [level], F.col(load), row_weight=weight_of_texts(level) + size / 4).drop(load)
+
+    hosts = evidence.groupBy("host").agg(pages("host", "belief"), F.count("*").alias("rows"))
     names = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
     counts = hosts = materialize(hosts.withColumns(names))
     for level in names:
-        counts = lookup(counts, hosts.groupBy(level).agg(_summed("host_pages", size).alias(f"{level}_pages")), [level])
-    return materialize_for_join(counts.drop(*names), F.lit(3 + size / 4))
+        sums = hosts.groupBy(level).agg(pages(level, "host_pages"), F.count("*").alias("hosts"))
+        counts = joined(counts, sums, level, "hosts")
+    return joined(evidence, counts.drop(*names), "host", "rows")
 
 
 def _trigrams(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:

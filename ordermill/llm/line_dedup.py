@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import join_null_safe, lookup
+from ordermill.frames import join_null_safe
 from ordermill.llm.documents import DOCUMENT_KEY, keyed, precedence, whole_row
 from ordermill.llm.spans import SPANS_TYPE, covered, merged_spans, outside, positions, span
+from ordermill.operators.hot_keys import join_by_load
 from ordermill.sources.scratch import materialize, materialize_for_join, release
 
 WINDOW_LINES = 3
@@ -45,12 +46,12 @@ def repeated_spans(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
     with one id, a hash of the text decides. Repeats of a whole row are one document, and share its result.
 
     Only hashes and positions are shuffled. Occurrences are reduced before the shuffle that finds the first, and
-    the join that follows is broadcast or split, so a window that a third of the corpus shares makes no large task.
+    the commonest windows are broadcast back, so one that a third of the corpus shares makes no large task.
     """
     windows = materialize(_windows(docs, window_lines))
     place = precedence(*DOCUMENT_KEY, "start")
     firsts = windows.groupBy(*_WINDOW_KEY).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = lookup(windows, firsts.where(F.col("occurrences") > 1), _WINDOW_KEY, "inner")
+    repeated = join_by_load(windows, firsts.where(F.col("occurrences") > 1), _WINDOW_KEY, F.col("occurrences"))
     later = repeated.where(place != F.col("first")).groupBy(*DOCUMENT_KEY)
     spans = later.agg(merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("removed_spans"))
     spans = materialize_for_join(spans, F.size("removed_spans"))

@@ -1,7 +1,7 @@
 """Mixing sources to target weights, without repeating any source more than a given number of epochs.
 
 Everything here is a built-in Spark expression. No step assumes that the sources are few or of similar size.
-Words are counted once, and texts are shuffled only if the sources are too many to broadcast.
+Words are counted once. Texts are shuffled only if the sources are too many to broadcast, and a large source's never.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ordermill.frames import join_null_safe, literal_rows
 from ordermill.llm.documents import whole_row
 from ordermill.llm.spans import positions
+from ordermill.operators.hot_keys import join_by_load, weight_of_texts
 from ordermill.operators.ranking import with_sums_before
-from ordermill.sources.scratch import materialize, materialize_for_join, materialize_observing, release
+from ordermill.sources.scratch import materialize, materialize_observing, release
 
 # Adds a ``weight`` to each row of ``source`` and ``source_size``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -58,9 +59,8 @@ def cycling_weights(*cycle: float) -> Weigher:
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs``, each as many times as :func:`allot_copies` says. Copies keep their ``doc_id``."""
     sizes = _sizes(docs, recipe.seed)
-    plan = _plan(sizes, recipe)
+    rows = _with_copies(docs.select(whole_row(), "source", _draw(recipe.seed)), _plan(sizes, recipe))
     release(sizes)
-    rows = _with_copies(docs.select(whole_row(), "source", _draw(recipe.seed)), plan)
     return rows.select("row", F.explode(positions(F.col("copies")))).select("row.*")
 
 
@@ -105,15 +105,14 @@ def _sizes(docs: DataFrame, seed: int) -> DataFrame:
 
 def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size and target, its ``whole`` epochs, and the cutoff for one more copy."""
-    sources, seen = materialize_observing(
-        sizes.groupBy("source").agg(F.sum("size").alias("source_size")), words=F.sum("source_size")
-    )
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    sources, seen = materialize_observing(sources, words=F.sum("source_size"))
     total_words = (seen["words"] or 0) if recipe.total_words is None else recipe.total_words
     targets = water_fill(materialize(recipe.weigh(sources)), total_words, recipe.max_epochs)
     goal, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     targets = targets.withColumns({"whole": F.call_function("div", goal, epoch), "wanted": goal % epoch})
-    cutoffs = _cutoffs(sizes, targets.where(F.col("wanted") > 0).select("source", "wanted"))
-    return materialize_for_join(join_null_safe(targets.drop("weight", "wanted"), cutoffs, ["source"], "left"))
+    cutoffs = _cutoffs(sizes, targets.where(F.col("wanted") > 0).select("source", "documents", "wanted"))
+    return join_null_safe(targets.drop("weight", "wanted"), cutoffs, ["source"], "left")
 
 
 def _cutoffs(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -124,9 +123,9 @@ def _cutoffs(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     search, in_question = wanted, F.lit(True)
     for bits_left in _BITS_LEFT:
-        rows = join_null_safe(sizes, materialize_for_join(search), ["source"], "inner").where(in_question)
+        rows = _with_source(sizes, search).where(in_question)
         cell = F.shiftright("draw", bits_left)
-        cells = rows.groupBy("source", "wanted", cell.alias("cell")).agg(F.sum("size").alias("words"))
+        cells = rows.groupBy("source", "documents", "wanted", cell.alias("cell")).agg(F.sum("size").alias("words"))
         before = F.sum("words").over(Window.partitionBy("source").orderBy("cell")) - F.col("words")
         left = F.col("wanted")
         search = cells.withColumn("wanted", left - before).where((left >= 0) & (left < F.col("words")))
@@ -138,4 +137,8 @@ def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     draw, cutoff = F.col("draw"), F.col("cutoff")
     once_more = F.when((draw < cutoff) | ((draw == cutoff) & F.col("takes_cutoff")), 1).otherwise(0)
     copies = (F.col("whole") + once_more).cast("int")
-    return join_null_safe(rows, plan, ["source"], "inner").withColumn("copies", copies)
+    return _with_source(rows, plan).withColumn("copies", copies)
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return join_by_load(rows, sources, ["source"], F.col("documents"), row_weight=weight_of_texts("source"))

@@ -20,7 +20,8 @@ from ordermill.llm.documents import DOCUMENT_KEY, keyed, precedence, strike_out,
 from ordermill.llm.gray_index import GrayIndex, gray_rank
 from ordermill.llm.textbatch import TextBatch, per_text
 from ordermill.operators.graphs import connected_components
-from ordermill.sources.scratch import broadcast_if_small, materialize, materialize_for_join, materialize_observing
+from ordermill.operators.hot_keys import join_by_load
+from ordermill.sources.scratch import broadcast_if_small, materialize, materialize_observing
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -58,13 +59,15 @@ def near_duplicate_groups(
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("rows")))
     roots = link_fingerprints(distinct.select("fingerprint"), max_distance, bucket_rows)
     rooted = lookup(distinct, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-    shared = lookup(rooted.select("fingerprint", "root"), groups.where(F.col("rows") > 1), ["root"], "inner")
+    groups = rooted.groupBy("root").agg(
+        F.min("first").alias("first"), F.sum("rows").alias("group_size"), F.count("*").alias("variants")
+    )
+    shared = join_by_load(rooted.drop("first"), groups.where(F.col("group_size") > 1), ["root"], F.col("variants"))
     first = F.coalesce("first", own)
-    return lookup(prints, materialize_for_join(shared.drop("root")), ["fingerprint"]).select(
+    return join_by_load(prints, shared.drop("root", "variants"), ["fingerprint"], F.col("rows"), "left").select(
         *prints.columns,
         first["doc_id"].alias("component_id"),
-        F.coalesce("rows", F.lit(1)).alias("group_size"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (first == own).alias("is_first"),
     )
 

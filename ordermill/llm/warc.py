@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermill.frames import lookup, union_all
+from ordermill.frames import union_all
 from ordermill.llm import blockfiles, warc_format
 from ordermill.llm.documents import precedence, strike_out
+from ordermill.operators.hot_keys import join_by_load, weight_of_texts
 from ordermill.sources.filesystem import SharedPath
 from ordermill.sources.scratch import materialize, release
 
@@ -66,7 +67,8 @@ def deduplicate(captures: DataFrame, smallest_shared_bytes: int = SMALLEST_SHARE
     originals = large.groupBy("payload_digest").agg(
         F.min(precedence("page_id", "date", "record_id", "url")).alias("original"), F.count("*").alias("captures")
     )
-    shared = lookup(large, originals.where(F.col("captures") > 1), ["payload_digest"], "inner")
+    load, weight = F.col("captures"), weight_of_texts("payload_digest", "original.record_id", "original.url")
+    shared = join_by_load(large, originals.where(load > 1), ["payload_digest"], load, row_weight=weight)
     is_revisit = F.col("record_id") != F.col("original.record_id")
     revisits = materialize(shared.where(is_revisit).drop("size", "n", "captures"))
 
@@ -123,16 +125,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the size, and if they were read the payload, of the first response with its digest.
 
     Adds ``refers_to``, that response's ``page_id``, which is null for responses. A revisit without such a response
-    keeps its nulls. ``records`` is read three times, so it should be stored.
+    keeps its nulls. ``records`` is read several times, so it should be stored.
     """
     borrowed = [name for name in ("payload_bytes", "payload") if name in records.columns]
     is_response = F.col("record_type") == "response"
-    responses = records.where(is_response)
-    firsts = responses.groupBy("payload_digest").agg(F.min(precedence("page_id", "date", *borrowed)).alias("first"))
-    originals = firsts.select(
-        "payload_digest", F.col("first.page_id").alias("refers_to"), *[f"first.{name}" for name in borrowed]
+    offered = F.when(is_response & F.isnotnull("payload_digest"), precedence("page_id", "date", *borrowed))
+    digests = records.groupBy("payload_digest").agg(F.min(offered).alias("first"), F.count_if(~is_response).alias("_n"))
+    originals = digests.where(F.col("_n") > 0).select(
+        "payload_digest", "_n", F.col("first.page_id").alias("refers_to"), *[f"first.{name}" for name in borrowed]
     )
-    return union_all([responses, lookup(records.where(~is_response).drop(*borrowed), originals, ["payload_digest"])])
+    weight = weight_of_texts(*[name for name in ("payload_digest", "payload") if name in records.columns])
+    revisits = records.where(~is_response).drop(*borrowed)
+    resolved = join_by_load(revisits, originals, ["payload_digest"], F.col("_n"), "left", weight)
+    return union_all([records.where(is_response), resolved.drop("_n")])
 
 
 def _record_id(*columns: str) -> Column:

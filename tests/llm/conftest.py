@@ -1,16 +1,18 @@
 import pytest
 
+from ordermill.operators import hot_keys
 from ordermill.sources import scratch
 from tests.builders import settings
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark, monkeypatch):
-    """Run a test as small data does, and again as if no side of a join were small enough to broadcast."""
+    """Run a test as small data does, and again as if only a few hot keys of a join could be broadcast."""
     if request.param == "broadcast":
         yield
         return
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", 8)
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
