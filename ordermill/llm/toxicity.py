@@ -10,7 +10,7 @@ feature is scaled by its log-count ratio in the other texts, after Wang and Mann
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -155,48 +155,47 @@ class Ftrl:
 
 
 class _Leanings:
-    """How much more often toxic texts have each feature than clean ones do."""
+    """How much more often toxic texts than clean ones have the ``suspects``: their features, and last the bias."""
 
-    def __init__(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], labels: Iterable[int]):
-        self._texts = np.zeros((2, BIAS + 1), np.int32)
+    def __init__(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], labels: Sequence[int]):
+        texts = np.zeros((2, BIAS + 1), np.min_scalar_type(len(labels)))
         for (features, _), label in zip(vectors, labels):
-            self._texts[label, features] += 1
-        totals = self._texts.sum(axis=1, keepdims=True) + 1
-        self._shares = totals / totals.sum()
+            texts[label, features] += 1
+        totals = texts.sum(axis=1, keepdims=True) + 1
+        self.suspects = np.append(np.flatnonzero(texts[1, :BIAS]), BIAS).astype(np.int32)
+        self._texts, self._shares = texts[:, self.suspects], totals / totals.sum()
 
-    def suspects(self) -> np.ndarray:
-        """The bias, and the features that some toxic text has."""
-        return np.append(np.flatnonzero(self._texts[1, :BIAS]), BIAS)
-
-    def of(self, features: np.ndarray, own_label: int | None = None) -> np.ndarray:
-        """Half the log-count ratios, leaving out the text with ``own_label`` that the features come from.
+    def of(self, places: np.ndarray, own_label: int | None = None) -> np.ndarray:
+        """Half the log-count ratios of the suspects at some places, leaving out the text that they come from.
 
         A feature that is commoner in clean texts gets 0, since harmless words don't excuse an insult.
         """
-        texts = self._texts[:, features]
+        texts = self._texts[:, places]
         if own_label is not None:
             texts[own_label] -= 1
         clean, toxic = texts / self._shares + PRIOR_TEXTS
-        return np.where(features == BIAS, 1, np.log(toxic / clean).clip(0) / 2).astype(np.float32)
+        return np.where(self.suspects[places] == BIAS, 1, np.log(toxic / clean).clip(0) / 2).astype(np.float32)
 
 
 def _learn(examples: DataFrame, shards: int, base_margin: float, training: Training) -> ToxicityModel:
     def learn_shard(shard: pa.Table) -> pa.Table:
         labels, order = shard["toxic"].to_pylist(), np.argsort(shard["draw"].to_numpy())
         leanings, vectors = _Leanings(_vectors(shard["text"]), labels), []
-        for (features, values), label in zip(_vectors(shard["text"], leanings.suspects()), labels):
-            scaled = values * leanings.of(features, label)
-            vectors.append((features[scaled > 0], scaled[scaled > 0]))
-        learner, random = Ftrl(BIAS + 1, training, base_margin), np.random.default_rng(training.seed)
+        for (features, values), label in zip(_vectors(shard["text"], leanings.suspects), labels):
+            places = np.searchsorted(leanings.suspects, features).astype(np.int32)
+            scaled = values * leanings.of(places, label)
+            vectors.append((places[scaled > 0], scaled[scaled > 0]))
+        learner, random = Ftrl(len(leanings.suspects), training, base_margin), np.random.default_rng(training.seed)
         for _ in range(training.epochs):
             for row in random.permutation(order):
                 learner.learn(*vectors[row], labels[row])
-        active = np.union1d(learner.active(), [BIAS])
-        weights = learner.weights(active) * leanings.of(active) + (active == BIAS) * (base_margin / BIAS_VALUE)
-        return pa.table({"feature": active[weights != 0], "weight": weights[weights != 0]})
+        active = np.union1d(learner.active(), [len(leanings.suspects) - 1])
+        weights = learner.weights(active).astype(np.float64) * leanings.of(active)
+        weights[-1] += base_margin / BIAS_VALUE
+        return pa.table({"feature": leanings.suspects[active[weights != 0]], "weight": weights[weights != 0]})
 
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
-    learned = sharded.groupBy("shard").applyInArrow(learn_shard, "feature long, weight double")
+    learned = sharded.groupBy("shard").applyInArrow(learn_shard, "feature int, weight double")
     # Summing decimals gives the same result in any order. There is at most one row per hashed feature.
     total = F.sum(F.col("weight").cast("decimal(24,12)")).cast("double")
     averaged = learned.groupBy("feature").agg((total / shards).alias("weight")).toArrow().sort_by("feature")
