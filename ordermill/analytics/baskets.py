@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.frames import having_values, literal_rows, lookup, union_all
 from ordermill.operators.graphs import CliqueGraph
 from ordermill.session import in_parallel
-from ordermill.sources.scratch import materialize, materialize_observing
+from ordermill.sources.scratch import broadcast_if_small, materialize, materialize_observing, release
 
 # A large basket is cut into blocks of about this many products, and each two blocks go to a task of their own.
 BLOCK_SIZE = 256
@@ -47,7 +47,10 @@ class Baskets:
 
     def meetings(self, block_size: int = BLOCK_SIZE) -> DataFrame:
         """The pairs that share a basket which is home to neither: how many (``away``), and ``share_home``."""
-        pairs = _count_pairs(self.visits(), block_size)
+        return self.describe(_count_pairs(self.visits(), block_size))
+
+    def describe(self, pairs: DataFrame) -> DataFrame:
+        """Add ``orders_a``, ``orders_b`` and ``share_home`` to pairs of ``product_a`` and ``product_b``."""
         for side in "ab":
             described = self.products.toDF(f"product_{side}", f"orders_{side}", f"home_{side}")
             pairs = lookup(pairs, described, [f"product_{side}"])
@@ -70,12 +73,14 @@ def product_pairs(order_items: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
 def product_centrality(order_items: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each co-purchased product's number of neighbours, and its PageRank with shared baskets as weights.
 
-    Scores flow through the baskets, so an iteration is linear in the lines.
+    Small baskets are summed up once, as weighted pairs. Scores flow along those and through the large baskets, so an
+    iteration is at most linear in the lines, and a pair that is bought again and again adds nothing to it.
     """
     items = _basket_items(order_items)
-    graph = CliqueGraph(items.select(F.col("product_id").alias("node"), F.col("order_id").alias("clique")))
+    graph = CliqueGraph.compact(items.select(F.col("product_id").alias("node"), F.col("order_id").alias("clique")))
+    release(items)
     neighbours, scores = in_parallel(
-        items.sparkSession, lambda: materialize(_neighbour_counts(items)), lambda: graph.page_rank(damping)
+        order_items.sparkSession, lambda: materialize(_neighbour_counts(graph)), lambda: graph.page_rank(damping)
     )
     return neighbours.join(scores.withColumnRenamed("node", "product_id"), "product_id")
 
@@ -132,12 +137,13 @@ def _count_pairs(visits: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _neighbour_counts(items: DataFrame) -> DataFrame:
-    """How many other products each product shares a basket with.
+def _neighbour_counts(graph: CliqueGraph) -> DataFrame:
+    """How many other products each product meets: in large baskets, plus in small ones, less those it meets in both.
 
-    Products that are in the very same baskets, going by a 128-bit digest, are twins, and one stands for them all.
+    Products that are in the very same large baskets, going by a 128-bit digest, are twins, and one stands for them all.
     Two of those meet in the home of the one, in the home of the other, or only away from both.
     """
+    items = graph.members.select(F.col("clique").alias("order_id"), F.col("node").alias("product_id"))
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2)]
     kinds = materialize(items.groupBy("product_id").agg(F.array(*digests).alias("kind")))
     twins = materialize(kinds.groupBy("kind").agg(F.min("product_id").alias("product_id"), F.count("*").alias("n")))
@@ -153,7 +159,21 @@ def _neighbour_counts(items: DataFrame) -> DataFrame:
     at_theirs = lookup(visits, per_basket(homes.join(twins, "product_id")), ["order_id"], "inner")
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_id", "other")
     others = twins.select(F.col("product_id").alias("other"), "n")
-    away = lookup(baskets.meetings().where(~F.col("share_home")).select(both_ways), others, ["other"])
-    met = union_all([at_home, at_theirs, away]).groupBy("product_id").agg((F.sum("n") - 1).alias("neighbours"))
-    per_kind = met.join(twins, "product_id").select("kind", "neighbours")
-    return lookup(kinds, per_kind, ["kind"]).select("product_id", "neighbours")
+    only_away = materialize(baskets.meetings().where(~F.col("share_home")).select("product_a", "product_b", "away"))
+    away = lookup(only_away.select(both_ways), others, ["other"])
+    met = union_all([at_home, at_theirs, away]).groupBy("product_id").agg((F.sum("n") - 1).alias("n"))
+    per_kind = met.join(twins.drop("n"), "product_id").withColumnRenamed("product_id", "twin")
+    in_large, seen = materialize_observing(lookup(kinds, per_kind, ["kind"]).drop("kind"), products=F.count("*"))
+
+    pairs, stand_ins = graph.edges, broadcast_if_small(in_large.select("product_id", "twin"), seen["products"])
+    for end in ("low", "high"):
+        pairs = lookup(pairs, stand_ins.toDF(end, f"twin_{end}"), [end], "inner")
+    key = {"product_a": F.least("twin_low", "twin_high"), "product_b": F.greatest("twin_low", "twin_high")}
+    pairs = lookup(baskets.describe(pairs.withColumns(key)), only_away, list(key))
+    in_both = pairs.where(F.col("share_home") | F.isnotnull("away"))
+
+    def at_both_ends(edges: DataFrame, n: int) -> DataFrame:
+        return edges.select(F.explode(F.array("low", "high")).alias("product_id"), F.lit(n).alias("n"))
+
+    counts = union_all([in_large.drop("twin"), at_both_ends(graph.edges, 1), at_both_ends(in_both, -1)])
+    return counts.groupBy("product_id").agg(F.sum("n").alias("neighbours"))

@@ -6,8 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.frames import lookup
-from ordermill.sources.scratch import materialize, materialize_observing, release
+from ordermill.frames import lookup, union_all
+from ordermill.session import in_parallel
+from ordermill.sources.scratch import broadcast_if_small, materialize, materialize_observing, release
+
+# Up to this size a clique's edges cost about as much as a pass through its members, even if none of them recurs.
+SMALL_CLIQUE = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,20 +33,62 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 class CliqueGraph(NamedTuple):
-    """An undirected graph given by its cliques, whose edges are never listed.
+    """An undirected graph given by its cliques. An edge weighs as much as there are cliques that hold both its ends.
 
-    ``members`` has distinct rows of ``node`` and ``clique``, and should be stored. An edge weighs as much as there
-    are cliques that hold both of its ends.
+    ``members`` has distinct rows of ``node`` and ``clique``. ``edges`` may sum up further cliques, with one row for
+    each pair of a ``low`` and a ``high`` node, and the number of them that the two have ``shared``. Both should be
+    stored.
     """
 
     members: DataFrame
+    edges: DataFrame | None = None
+
+    @classmethod
+    def compact(cls, members: DataFrame) -> "CliqueGraph":
+        """The graph of ``members``, stored with its small cliques summed up as edges. Large ones are never expanded.
 
-    def inflow(self, values: DataFrame, name: str) -> DataFrame:
-        """Add each node's weighted sum of its neighbours' values: over its cliques, their totals less its own."""
-        valued = lookup(self.members, values.select("node", name), ["node"])
-        totals = valued.groupBy("clique").agg(F.sum(name).alias("total"))
-        received = lookup(self.members, totals, ["clique"]).groupBy("node")
-        sums = values.join(received.agg(F.sum("total").alias("total"), F.count("*").alias("cliques")), "node")
+        A pair that recurs in many small cliques then costs each iteration one row.
+        """
+        sizes = members.groupBy("clique").count()
+        large, seen = materialize_observing(sizes.where(F.col("count") > SMALL_CLIQUE), cliques=F.count("*"))
+        keys = broadcast_if_small(large.select("clique"), seen["cliques"])
+        # Shuffling first spares the scan a sort of all its rows, which would hardly shrink groups this small.
+        small = lookup(members, keys, ["clique"], "left_anti").repartition("clique")
+        edges = (
+            small.groupBy("clique")
+            .agg(F.collect_list("node").alias("nodes"))
+            .withColumn("low", F.explode("nodes"))
+            .withColumn("high", F.explode("nodes"))
+            .where(F.col("low") < F.col("high"))
+            .groupBy("low", "high")
+            .agg(F.count("*").alias("shared"))
+        )
+        kept = lookup(members, keys, ["clique"], "left_semi")
+        graph = cls(*in_parallel(members.sparkSession, lambda: materialize(kept), lambda: materialize(edges)))
+        release(large)
+        return graph
+
+    def weights(self) -> DataFrame:
+        """The total ``weight`` of the edges of each node that has any."""
+        sized = lookup(self.members, self.members.groupBy("clique").count(), ["clique"])
+        parts = [sized.select("node", (F.col("count") - 1).alias("shared"))]
+        if self.edges is not None:
+            parts.append(_both_ways(self.edges).select("node", "shared"))
+        return union_all(parts).groupBy("node").agg(F.sum("shared").alias("weight")).where(F.col("weight") > 0)
+
+    def inflow(self, values: DataFrame, name: str, nodes: int) -> DataFrame:
+        """Add to the ``values`` of so many ``nodes`` each one's weighted sum of its neighbours' values.
+
+        What a clique brings a member is its total less the member's own value.
+        """
+        sent = broadcast_if_small(values.select("node", name), nodes)
+        totals = lookup(self.members, sent, ["node"]).groupBy("clique").agg(F.sum(name).alias("total"))
+        parts = [lookup(self.members, totals, ["clique"]).select("node", "total", F.lit(1).alias("cliques"))]
+        if self.edges is not None:
+            along = lookup(_both_ways(self.edges), sent, ["node"])
+            parts.append(along.select(F.col("other").alias("node"), (F.col("shared") * F.col(name)).alias("total")))
+        received = union_all(parts).groupBy("node")
+        sums = values.join(received.agg(F.sum("total").alias("total"), F.count("cliques").alias("cliques")), "node")
         return sums.select(*values.columns, (F.col("total") - F.col("cliques") * F.col(name)).alias("inflow"))
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -54,10 +100,8 @@ class CliqueGraph(NamedTuple):
         """
         weight, solution, residual = F.col("weight"), F.col("solution"), F.col("residual")
         direction, effect = F.col("direction"), F.col("effect")
-        ones = self.members.select("node", F.lit(1).alias("one")).distinct()
-        nodes = self.inflow(ones, "one").select("node", F.col("inflow").alias("weight")).where(weight > 0)
         state, start = materialize_observing(
-            nodes.withColumns({"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight}),
+            self.weights().withColumns({"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight}),
             nodes=F.count("*"),
             error=F.sum(1 / weight),
         )
@@ -70,7 +114,7 @@ class CliqueGraph(NamedTuple):
             "effect": F.sum(effect * effect / weight),
         }
         while error > small_enough:
-            moved = self.inflow(state, "direction")
+            moved = self.inflow(state, "direction", start["nodes"])
             moved = moved.withColumn("effect", weight * direction - damping * F.col("inflow")).drop("inflow")
             state, sums = materialize_observing(moved, **measures)
             release(stored)
@@ -84,6 +128,11 @@ class CliqueGraph(NamedTuple):
         return state.select("node", (solution * weight * (1 - damping) / start["nodes"]).alias("score"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("low", "high"), ("high", "low"))]
+    return edges.select(F.inline(F.array(*ends)), "shared")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ordermill.analytics import baskets
 from ordermill.analytics.identity import customer_identity_clusters, match_similar_customers
 from ordermill.frames import literal_rows
+from ordermill.operators import graphs
 from ordermill.operators.graphs import CliqueGraph, connected_components
 from ordermill.operators.ranking import with_sums_before
+from ordermill.sources import scratch
 from ordermill.sources.filesystem import SharedPath
 from ordermill.sources.scratch import scratch_path, scratch_scope
 from tests.builders import bag, order, orders_frame, settings
@@ -65,6 +67,34 @@ def test_product_centrality(spark, contents):
     assert [row.score for row in result] == pytest.approx(scores, rel=1e-7)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, scratch.BROADCAST_ROWS])
+def test_products_that_meet_in_small_and_large_baskets_count_once(spark, monkeypatch, broadcast_rows):
+    def padded(size: int, *products: str) -> list[str]:
+        return [*products, *[f"{size}-{n}" for n in range(size - len(products))]]
+
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", broadcast_rows)
+    large = [padded(20, "a", "z", "c"), padded(15, "b", "d"), padded(9, "a", "z", "b")]
+    twins, at_home, away, never = ["a", "z"], ["z", "c"], ["z", "b"], ["c", "d"]
+    small = [twins, at_home, away, away, never, ["a", "9-0"], padded(8, "a", "b", "d"), ["c"]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        test_product_centrality(spark, large + small)
+
+
+def test_iterations_read_a_recurring_pair_once(spark, monkeypatch):
+    rows_read = []
+
+    def recording(frame, **metrics):
+        if "curvature" in metrics:
+            rows_read.append(spark.read.parquet(*frame.inputFiles()).count())
+        return scratch.materialize_observing(frame, **metrics)
+
+    monkeypatch.setattr(graphs, "materialize_observing", recording)
+    result = baskets.product_centrality(basket_lines(spark, [["a", "b", "c"], ["c", "d"], ["e"]] * 500))
+    assert {row.product_id: row.neighbours for row in result.collect()} == {"a": 2, "b": 2, "c": 3, "d": 1}
+    products, pairs = 4, 4
+    assert set(rows_read) == {products + pairs}
+
+
 def test_a_basket_with_the_whole_catalogue_is_never_expanded(spark):
     catalogue = [f"p{n}" for n in range(100_000)]
     lines = basket_lines(spark, [catalogue, ["p1", "p2", "new"]])
