@@ -78,11 +78,17 @@ def null_values(models: Models) -> DataFrame:
 
 
 def repeated_keys(models: Models) -> DataFrame:
-    """Every repeated value of a unique key."""
-    return union_all(
-        as_listing(checks.check_unique(models[relation], column), relation, column, "key_value")
-        for relation, column in UNIQUE_KEYS.items()
-    )
+    """Every repeated value of a unique key.
+
+    Each key is counted in a job of its own, and only its repeats are stored. In one plan, adaptive execution would
+    share the cores out among the keys, and leave all values of the largest in the memory of one or two tasks.
+    """
+
+    def listing(relation: str, column: str) -> DataFrame:
+        return as_listing(materialize(checks.check_unique(models[relation], column)), relation, column, "key_value")
+
+    listings = [partial(listing, relation, column) for relation, column in UNIQUE_KEYS.items()]
+    return union_all(in_parallel(models.raw_orders.sparkSession, *listings))
 
 
 def orphaned_keys(children: Models, parents: Models) -> DataFrame:
@@ -275,14 +281,17 @@ def _orphan_results(child: str, column: str, uses: DataFrame, parent: DataFrame)
 
 
 def _offenders(models: Models, check: Check) -> tuple[DataFrame, str, tuple[str, ...]]:
-    """The rows that a check selects, the column that names each, and those that place it."""
+    """The rows that a check selects, the column that names each, and those that place it.
+
+    Keys of orders and lines are counted in a job of their own, as in :func:`repeated_keys`.
+    """
     relation, column = check.relation, check.column_name
     rows = models[relation]
     match check.check_name:
         case "not_null":
             return filter_in_place(rows, F.isnull(column)), ROW_KEYS[relation], ()
         case "unique":
-            return checks.check_unique(rows, column), column, ()
+            return materialize(checks.check_unique(rows, column)), column, ()
         case "relationships":
             orphans = checks.check_relationship(rows, column, models[FOREIGN_KEYS[relation, column]])
             return lookup(rows, orphans, [column], "left_semi"), column, ()
@@ -298,7 +307,7 @@ def _offenders(models: Models, check: Check) -> tuple[DataFrame, str, tuple[str,
         case "item_contract":
             return checks.check_item_contract(rows), "order_id", ("line_number",)
         case "order_item_grain":
-            return checks.check_order_item_grain(rows), "order_id", ("line_number",)
+            return materialize(checks.check_order_item_grain(rows)), "order_id", ("line_number",)
         case "order_totals":
             return checks.check_order_totals(rows, models.fct_order_items), "order_id", ()
         case "weekly_grain":

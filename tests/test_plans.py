@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ordermill.cli import named_queries
 from ordermill.frames import lookup
-from ordermill.operators.check_suite import check_summary
+from ordermill.operators.check_suite import UNIQUE_KEYS, Check, check_summary, offending_rows, repeated_keys
+from ordermill.operators.models import Models
 from ordermill.operators.verification import lines_of_week
 from ordermill.plans.build import materialize_marts, write_marts
 from ordermill.plans.load import publish_snapshot
 from ordermill.queries import modelling
-from tests.builders import item, order, raw_frame, settings
+from tests.builders import bag, item, order, raw_frame, settings
 
 # Queries that are a single lazy plan: how often it parses JSON, and how many shuffles it has.
 # One shuffle of each validation deals out the parts of the files.
@@ -98,6 +99,26 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def unique_key_offenders(models: Models):
+    return offending_rows(models, [Check(relation, "unique", column) for relation, column in UNIQUE_KEYS.items()])
+
+
+@pytest.mark.parametrize("listing", [repeated_keys, unique_key_offenders])
+def test_each_unique_key_is_counted_by_all_cores(spark, listing):
+    models = Models(raw_frame(spark, *[order(number, item("A"), item("B")) for number in range(1000)] * 2))
+    as_if_large_on_eight_cores = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with settings(spark, as_if_large_on_eight_cores):
+        found = bag(listing(models).withColumn("task", F.spark_partition_id()), "relation", "task")
+    for name, repeats in {"raw_orders": 1000, "fct_orders": 1000, "fct_order_items": 2000}.items():
+        per_task = [n for (relation, _), n in found.items() if relation == name]
+        assert sum(per_task) == repeats
+        assert max(per_task) < repeats / 4
+
+
 @pytest.mark.parametrize("name", ["validate_snapshot", "validate_structure", "read_snapshot"])
 def test_a_pass_over_landed_files_scans_their_bytes_once(spark, data_dir, name):
     assert plan_of(named_queries()[name](spark, data_dir)).count("content:binary") == 1
