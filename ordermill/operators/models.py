audit_check_failures: share scans between checks of the same rows

Symptom: Auditing 17 MB of deliveries read 14.6 million rows in 208 scans and 250 stages.
Evidence: The failure listing scanned a relation once per failed check (50 scans, 6.1 million rows), and each load's summary reread its order tables in 19 scans, for the staged model and again for its mart.
Fix: Check a mart together with the staged model it selects from, and a key together with its foreign keys. List a relation's nulls in one scan, add up line counts while they are written, and reuse repeated keys and weekly disagreements.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2625 -> 2094 s, shuffle 1.82 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.93 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7430 -> 5054 s, shuffle 11.06 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 21.24 -> 11.67 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2563 -> 1372 s, shuffle 1.82 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.94 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,5 +1,6 @@
 """All models of one snapshot under their names, for the jobs that need several of them."""
 
+from collections.abc import Callable, Hashable, Iterable
 from functools import cached_property, partial
 from threading import Lock
 
@@ -14,6 +15,13 @@ MART_TABLES = ("dim_customer", "dim_product", "fct_orders", "fct_order_items")
 WEEKLY_VIEW = "agg_weekly_product"
 MODELS = (*STAGING_VIEWS, *MART_TABLES, WEEKLY_VIEW)
 
+# The marts that only select columns of a staged model.
+_PROJECTIONS = {
+    "dim_customer": ("stg_customers", marts.dim_customer),
+    "fct_orders": ("stg_orders", marts.fct_orders),
+    "fct_order_items": ("stg_order_items", marts.fct_order_items),
+}
+
 
 class _Derived(cached_property):
     """A cached model that is derived only once even if several threads ask for it at the same time."""
@@ -38,6 +46,7 @@ class Models:
             raise ValueError(f"No such models: {sorted(unknown)}")
         self.raw_orders = raw_orders
         self._locks = {name: Lock() for name in MODELS}
+        self._stored: dict[Hashable, DataFrame] = {}
         vars(self).update(given)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,6 +62,26 @@ class Models:
         derived = {name: model for name, model in vars(self).items() if name in MODELS}
         return Models(self.raw_orders, **{**derived, **given})
 
+    def origin(self, name: str) -> str:
+        """The staged model of which a mart is just some columns. Any other, such as a stored mart, is its own."""
+        if name not in _PROJECTIONS:
+            return name
+        staged, project = _PROJECTIONS[name]
+        return staged if self[name].sameSemantics(project(self[staged])) else name
+
+    def by_origin(self, names: Iterable[str]) -> dict[str, list[str]]:
+        """The named models under their :meth:`origin`, one scan of which serves them all."""
+        groups = {}
+        for name in names:
+            groups.setdefault(self.origin(name), []).append(name)
+        return groups
+
+    def stored(self, key: Hashable, derive: Callable[[], DataFrame]) -> DataFrame:
+        """A result over these models that several steps read. It goes to scratch space when first asked for."""
+        if key not in self._stored:
+            self._stored[key] = materialize(derive())
+        return self._stored[key]
+
     @_Derived
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.raw_orders)

@@ -1,13 +1,15 @@
 """Each kind of check is silent on clean data and finds exactly the fault that is planted for it."""
 
+import json
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import checks
-from ordermill.operators.check_suite import check_summary, failed_checks, offending_rows
+from ordermill.operators.check_suite import REQUIRED_COLUMNS, Check, check_summary, failed_checks, offending_rows
 from ordermill.operators.models import Models
 from ordermill.operators.screening import FAULTS
 from ordermill.operators.weekly import agg_weekly_product
@@ -71,6 +73,39 @@ def test_line_keys_that_do_not_spell_their_position_are_still_checked(clean):
     assert failing(rekeyed) == {"fct_order_items.order_item_id unique": 1}
 
 
+def test_null_and_repeated_ids_fail_in_a_staged_model_and_in_its_mart(spark):
+    failures = failing(Models(raw_frame(spark, order(1), order(1), *[order(None, customer="x")] * 2)))
+    nulls = {"order_id not_null": 2, "customer_id not_null": 2}
+    of_orders = {**nulls, "order_id unique": 1}
+    of_lines = {**nulls, "order_item_id not_null": 2, "order_item_id unique": 1}
+    assert failures == {
+        **{f"{layer}_orders.{check}": n for layer in ("stg", "fct") for check, n in of_orders.items()},
+        **{f"{layer}_order_items.{check}": n for layer in ("stg", "fct") for check, n in of_lines.items()},
+        "raw_orders.order_id not_null": 2,
+        "raw_orders.order_id unique": 1,
+        "raw_orders.* raw_contract": 2,
+        "stg_customers.customer_id not_null": 1,
+        "dim_customer.customer_id not_null": 1,
+        "fct_orders.* order_totals": 4,
+        "fct_order_items.* order_item_grain": 2,
+    }
+
+
+def test_a_null_is_listed_with_the_columns_of_each_relation_that_was_asked_for(spark):
+    models = Models(raw_frame(spark, *[order(1, day=None, customer="x")] * 2))
+    asked = [
+        Check("stg_order_items", "not_null", "order_date"),
+        Check("fct_order_items", "not_null", "order_date"),
+        Check("fct_order_items", "not_null", "customer_id"),
+    ]
+    listed = offending_rows(models, asked).collect()
+    assert Counter((*row[:4], tuple(json.loads(row.offender))) for row in listed) == {
+        (*check, "1:0", REQUIRED_COLUMNS[check.relation]): 2 for check in asked
+    }
+    dated = models.replacing(fct_order_items=models.fct_order_items.withColumn("order_date", F.lit(date(2024, 1, 3))))
+    assert bag(offending_rows(dated, asked), *Check._fields) == {asked[0]: 2, asked[2]: 2}
+
+
 def test_a_doubled_product_doubles_its_weekly_rows(clean):
     doubled = clean.dim_product.union(clean.dim_product.where("product_id = 'C'"))
     assert bag(checks.check_weekly_grain(agg_weekly_product(clean.fct_order_items, doubled))) == {

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermill.cli import named_queries
 from ordermill.frames import lookup
-from ordermill.operators.check_suite import UNIQUE_KEYS, Check, check_summary, offending_rows, repeated_keys
+from ordermill.operators.check_suite import (
+    REQUIRED_COLUMNS,
+    UNIQUE_KEYS,
+    Check,
+    check_summary,
+    offending_rows,
+    repeated_keys,
+)
 from ordermill.operators.models import Models
 from ordermill.operators.verification import lines_of_week
 from ordermill.plans.build import materialize_marts, write_marts
@@ -57,6 +64,19 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The frames that are written as Parquet during a test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.mark.parametrize("name", EXPECTED)
 def test_parses_and_shuffles(spark, data_dir, name):
     plan = plan_of(named_queries()[name](spark, data_dir))
@@ -156,3 +176,20 @@ def test_a_build_writes_the_lines_once_and_a_check_run_scans_them_four_times(spa
     checks = "".join(plan for _, plan in plans[built:])
     assert (checks.count("/fct_order_items]"), checks.count("/raw_orders.parquet]")) == (4, 2)
     assert checks.count("parseJson(concat([") == 1
+
+
+def test_the_nulls_of_a_staged_model_and_its_mart_are_listed_from_one_scan(spark, data_dir):
+    required = [Check(relation, "not_null", name) for relation, names in REQUIRED_COLUMNS.items() for name in names]
+    plan = plan_of(offending_rows(Models(spark.read.parquet(f"{data_dir}/raw_orders.parquet")), required))
+    assert (plan.count("FileScan"), plan.count("parseJson(concat([")) == (6, 1)
+
+
+def test_the_summary_and_the_listing_share_their_scans_and_results(spark, written):
+    models = Models(raw_frame(spark, order(1), order(1), order(2, day=None)))
+    check_summary(models)
+    assert sum(plan_of(frame).count("FileScan") for frame in written if "failures" in frame.columns) <= 16
+    written.clear()
+    failed = [Check(relation, "unique", "order_item_id") for relation in ("stg_order_items", "fct_order_items")]
+    listed = offending_rows(models, [*failed, Check("agg_weekly_product", "weekly_results")])
+    assert bag(listed, "row_key") == {("1:0",): 2, ("A",): 2}
+    assert [frame.columns for frame in written] == [["order_item_id", "n"]]
