sales_rollup: make the rows that carry ids narrow

Symptom: 27 MB of orders caused 217 MB of shuffle.
Evidence: Two shuffles of 2.9 million id rows made 197 MB of it. Each row carried line, unit and revenue sums beside a 38-digit decimal id, although the sums are only needed per month and product.
Fix: Give the amounts an entry of their own, so they are summed before the shuffle. Group ids as bigint, with text for those that don't fit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 732 -> 675 s, shuffle 2.30 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 3492 -> 2977 s, shuffle 12.79 -> 7.93 GB, spill 4.20 -> 3.21 GB, read 1.00 -> 1.00 GB, longest task 92 -> 76 s, peak JVM execution memory of a task 1309 -> 1225 MB; with hot keys, at 1 GB of input CPU 683 -> 667 s, shuffle 2.18 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import having_values, join_null_safe, lookup
+from ordermill.functions.ids import has_id, id_keys
 from ordermill.functions.periods import month_start, week_start
 from ordermill.operators.weekly import WEEKLY_KEY, top_sellers, weekly_figures, weekly_revenue
 from ordermill.schema import QUANTITY_SUM, REVENUE_SUM
@@ -42,40 +43,53 @@ def sales_rollup(order_items: DataFrame) -> DataFrame:
 
     Distinct orders and customers don't add up over months, but *first appearances* in the year or ever do. Marking
     those once gives every period its exact counts, where grouping sets would shuffle each line 18 times.
+
+    A line makes three entries: its order, its customer and its amounts. The amounts have no id, so they are summed
+    per month and product before the shuffle instead of travelling with every id.
     """
     lines = having_values(order_items, "order_date", "product_id").withColumn("month", month_start("order_date"))
+    none = F.lit(None)
+    entries = F.stack(
+        F.lit(3),
+        *(F.lit(True), "order_id", none, none, none),
+        *(F.lit(False), "customer_id", none, none, none),
+        *(none, none, F.lit(1), "quantity", "line_revenue"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("lines", "units", "revenue")]
+    ids = id_keys("id")
     appearances = (
-        lines.unpivot(["month", "product_id", "quantity", "line_revenue"], ["order_id", "customer_id"], "of", "id")
-        .withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
-        .groupBy((F.col("of") == "order_id").alias("is_order"), "id", "product_id", "month")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
+        lines.select("month", "product_id", entries.alias("is_order", "id", "lines", "units", "revenue"))
+        .withColumns(ids)
+        .withColumn("product_id", F.explode(F.array("product_id", none)))
+        .groupBy("short_id", "month", "is_order", "product_id", "long_id")
+        .agg(*sums)
     )
-    last_seen = F.lag("month").over(Window.partitionBy("id", "product_id", "is_order").orderBy("month"))
+    last_seen = F.lag("month").over(Window.partitionBy(*ids, "product_id", "is_order").orderBy("month"))
     # The longest of the three periods below in which this is the id's first month.
     first_in = F.when(last_seen.isNull(), 2).when(F.year(last_seen) < F.year("month"), 1).otherwise(0)
+    is_order = F.col("is_order")
     months = (
         appearances.withColumn("first_in", first_in)
-        .groupBy("month", "product_id", "is_order", "first_in")
-        .agg(F.count("id").alias("ids"), *[F.sum(name).alias(name) for name in ("lines", "units", "revenue")])
+        .groupBy("month", "product_id", "first_in")
+        .agg(F.count_if(has_id() & is_order).alias("orders"), F.count_if(has_id() & ~is_order).alias("buyers"), *sums)
     )
     starts = F.array("month", F.trunc("month", "year"), F.lit(None))
     grains = F.when(F.isnull("product_id"), F.lit(["month", "year", "all"])).otherwise(
         F.lit(["month_product", "year_product", "product"])
     )
-    is_order, is_first = F.col("is_order"), F.col("first_in") >= F.col("period")
 
-    def total(name: str, where: Column) -> Column:
-        return F.sum(F.when(where, F.col(name)))
+    def distinct(name: str) -> Column:
+        return F.sum(F.when(F.col("first_in") >= F.col("period"), F.col(name)))
 
     return (
         months.select("*", F.posexplode(starts).alias("period", "period_start"))
         .groupBy(F.get(grains, "period").alias("grain"), "period_start", "product_id")
         .agg(
-            total("lines", is_order).alias("lines"),
-            total("units", is_order).cast(QUANTITY_SUM).alias("units_sold"),
-            total("revenue", is_order).cast(REVENUE_SUM).alias("revenue"),
-            total("ids", is_order & is_first).alias("order_count"),
-            total("ids", ~is_order & is_first).alias("customer_count"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").cast(QUANTITY_SUM).alias("units_sold"),
+            F.sum("revenue").cast(REVENUE_SUM).alias("revenue"),
+            distinct("orders").alias("order_count"),
+            distinct("buyers").alias("customer_count"),
         )
     )
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ordermill.analytics.sales import sales_rollup
 from ordermill.cli import named_queries
 from ordermill.frames import lookup
 from ordermill.operators.check_suite import (
@@ -22,7 +23,8 @@ from ordermill.operators.verification import lines_of_week
 from ordermill.plans.build import materialize_marts, write_marts
 from ordermill.plans.load import publish_snapshot
 from ordermill.queries import modelling
-from tests.builders import bag, item, order, raw_frame, settings
+from ordermill.schema import LINE_REVENUE
+from tests.builders import bag, item, lines_frame, order, raw_frame, settings
 
 # Queries that are a single lazy plan: how often it parses JSON, and how many shuffles it has.
 # One shuffle of each validation deals out the parts of the files.
@@ -59,6 +61,19 @@ def plan_of(frame) -> str:
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(frame, metric: str) -> int:
+    """Run a frame, and add up one of Spark's metrics over its shuffles."""
+
+    def total(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(number)) for number in range(node.children().size()))
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = frame.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return total(plan)
+
+
 @pytest.fixture
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
@@ -193,3 +208,10 @@ def test_the_summary_and_the_listing_share_their_scans_and_results(spark, writte
     listed = offending_rows(models, [*failed, Check("agg_weekly_product", "weekly_results")])
     assert bag(listed, "row_key") == {("1:0",): 2, ("A",): 2}
     assert [frame.columns for frame in written] == [["order_item_id", "n"]]
+
+
+def test_the_rollup_does_not_shuffle_amounts_with_every_id(spark):
+    lines = lines_frame(spark, *[order(number, customer=number) for number in range(5000)])
+    varied = lines.withColumn("line_revenue", (F.xxhash64("order_id") % 10**15).cast(LINE_REVENUE))
+    plain_bytes, varied_bytes = (shuffled(sales_rollup(rows), "shuffleBytesWritten") for rows in (lines, varied))
+    assert varied_bytes < 1.1 * plain_bytes

@@ -67,6 +67,37 @@ def test_sales_rollup(report):
     )
 
 
+def test_sales_rollup_with_null_repeated_and_very_long_ids(report):
+    long_id = 2**64 + 1
+    days = ["2023-12-31", "2024-01-01", "2024-01-01", "2024-03-01"]
+    rows = [order(long_id, customer=long_id, day=day) for day in days] + [
+        order(1, day="2024-01-02"),
+        order(long_id + 1, customer="x", day="2024-01-03"),
+        order(None, item("B", quantity=None), customer="x", day="2024-02-01", order_total="0"),
+        order(2, item(None)),
+    ]
+    of_a = [
+        ("year", date(2023, 1, 1), 1, 1, 10, 1, 1),
+        ("month", date(2023, 12, 1), 1, 1, 10, 1, 1),
+        ("month", date(2024, 1, 1), 4, 4, 40, 3, 2),
+        ("month", date(2024, 3, 1), 1, 1, 10, 1, 1),
+    ]
+    assert report("sales_rollup", rows) == Counter(
+        [
+            *[(grain, start, None, *figures) for grain, start, *figures in of_a],
+            *[(f"{grain}_product", start, "A", *figures) for grain, start, *figures in of_a],
+            ("all", None, None, 7, 6, 60, 3, 2),
+            ("year", date(2024, 1, 1), None, 6, 5, 50, 3, 2),
+            ("month", date(2024, 2, 1), None, 1, None, None, 0, 0),
+            ("product", None, "A", 6, 6, 60, 3, 2),
+            ("product", None, "B", 1, None, None, 0, 0),
+            ("year_product", date(2024, 1, 1), "A", 5, 5, 50, 3, 2),
+            ("year_product", date(2024, 1, 1), "B", 1, None, None, 0, 0),
+            ("month_product", date(2024, 2, 1), "B", 1, None, None, 0, 0),
+        ]
+    )
+
+
 def test_product_price_history(report):
     prices = {0: [10, 10, 8], 3: [10], 4: [10, 12], 5: [10]}
     rows = weekly({number: [item(price=price) for price in paid] for number, paid in prices.items()})
