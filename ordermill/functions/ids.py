@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.schema import ID
+
 
 def id_keys(typed_id: str) -> dict[str, Column]:
     """Two columns that tell ids apart exactly: ``short_id`` if the id fits a bigint, or else ``long_id`` as text.
@@ -16,3 +18,8 @@ def id_keys(typed_id: str) -> dict[str, Column]:
 def has_id() -> Column:
     """Whether the :func:`id_keys` of a row stand for an id rather than for null."""
     return F.isnotnull("short_id") | F.isnotnull("long_id")
+
+
+def restored_id() -> Column:
+    """The typed id that the :func:`id_keys` of a row stand for."""
+    return F.coalesce(F.col("short_id").cast(ID), F.col("long_id").cast(ID))

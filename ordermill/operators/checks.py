@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import filter_in_place, join_null_safe, lookup, side_by_side
+from ordermill.functions.ids import id_keys
 from ordermill.functions.items import item_count
 from ordermill.functions.rules import TOTAL_TOLERANCE, bad_item_flags, has_bad_header, has_no_items, totals_disagree
-from ordermill.operators.weekly import WEEKLY_KEY, weekly_figures
+from ordermill.operators.weekly import WEEKLY_KEY, subtotals, weekly_figures
 from ordermill.sources.scratch import materialize
 
 
@@ -116,9 +117,17 @@ def check_weekly_results(order_items: DataFrame, weekly: DataFrame) -> DataFrame
 
     Weeks and leaders are worked out in other ways than the report's, so that one mistake can't hide in both.
     A null week or product matches nothing and is therefore always reported. Names aren't compared.
+
+    Order ids cross the shuffle as sets, not as a row each. They are dealt by hash into one share per shuffle partition,
+    so a hot product is spread over the tasks and the sizes of its sets add up.
     """
     monday = F.date_sub("order_date", F.weekday("order_date"))
-    sales = materialize(order_items.groupBy(monday.alias("week_start"), "product_id").agg(*weekly_figures()))
+    ids = id_keys("order_id")
+    lines = order_items.withColumns({"week_start": monday, **ids})
+    share = F.pmod(F.xxhash64(*ids), F.lit(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    orders = sum(F.size(F.collect_set(key)) for key in ids)
+    shares = lines.groupBy("product_id", "week_start", share).agg(*subtotals(), orders.alias("orders"))
+    sales = materialize(shares.groupBy(*WEEKLY_KEY).agg(*weekly_figures(F.sum("orders"))))
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc_nulls_last("revenue")))
     first = sales.withColumn("place", place).where(F.col("place") == 1)
     to_beat = first.select("week_start", F.col("revenue").alias("to_beat"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.frames import having_values, join_null_safe
+from ordermill.functions.ids import id_keys, restored_id
 from ordermill.functions.periods import week_start
 from ordermill.functions.rules import top_seller_flag
 from ordermill.operators.marts import PRODUCT_PREFERENCE
@@ -58,22 +59,43 @@ def top_sellers(sales: DataFrame, measure: str = "revenue", within: Sequence[str
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
-def weekly_figures() -> list[Column]:
-    """The aggregates over lines that the report shows."""
-    return [F.expr(figure) for figure in WEEKLY_FIGURES]
+def weekly_figures(order_count: Column | None = None) -> list[Column]:
+    """The aggregates over lines that the report shows.
+
+    For subtotals of lines, no two of which share an order, give the aggregate that adds up their ``order_count``.
+    """
+    if order_count is None:
+        return [F.expr(figure) for figure in WEEKLY_FIGURES]
+    return [
+        F.sum("quantity").cast(QUANTITY_SUM).alias("units_sold"),
+        order_count.alias("order_count"),
+        F.sum("line_revenue").cast(REVENUE_SUM).alias("revenue"),
+    ]
+
+
+def subtotals() -> list[Column]:
+    """The amounts of a group of lines, under the names that :func:`weekly_figures` reads."""
+    return [F.sum(name).alias(name) for name in ("quantity", "line_revenue")]
 
 
-def weekly_sales(lines: DataFrame, *more_figures: Column) -> DataFrame:
+def weekly_sales(lines: DataFrame, *more_figures: Column, per_order: Sequence[Column] = ()) -> DataFrame:
     """Units, distinct orders and revenue per week and product.
 
     Lines without a date form one null week; lines without a product are left out. Order counts can't be
     added across products. Selecting only some figures drops the work for the others.
+
+    Counting orders shuffles a row per product and order, with the state of every figure. Where less will do,
+    ``per_order`` names the aggregates that those rows carry, and ``more_figures`` are then taken over those.
     """
-    return (
-        having_values(lines, "product_id")
-        .groupBy(week_start("order_date").alias("week_start"), "product_id")
-        .agg(*weekly_figures(), *more_figures)
-    )
+    sold = having_values(lines, "product_id").withColumn("week_start", week_start("order_date"))
+    if not per_order:
+        return sold.groupBy(*WEEKLY_KEY).agg(*weekly_figures(), *more_figures)
+    # With the product first, a sorted aggregate sends equal codes and names in runs, which compress well.
+    key = ("product_id", "week_start")
+    orders = sold.withColumns(id_keys("order_id")).groupBy(*key, "long_id", "short_id").agg(*subtotals(), *per_order)
+    weeks = orders.withColumn("order_id", restored_id()).groupBy(*key)
+    sales = weeks.agg(*weekly_figures(F.count("order_id")), *more_figures)
+    return sales.select(*WEEKLY_KEY, *sales.columns[len(key) :])
 
 
 def weekly_revenue(lines: DataFrame) -> DataFrame:
@@ -102,13 +124,13 @@ def latest_line() -> Column:
 
 def weekly_ledger(lines: DataFrame) -> DataFrame:
     """:func:`weekly_sales` of staged lines, with each row's latest line and the counts behind its sums."""
-    return weekly_sales(
-        lines,
-        F.count("*").alias("lines"),
-        F.count("quantity").alias("lines_with_units"),
-        F.count("line_revenue").alias("lines_with_revenue"),
-        latest_line(),
-    )
+    counted = {"lines": "*", "lines_with_units": "quantity", "lines_with_revenue": "line_revenue"}
+    counts = [F.count(column).alias(name) for name, column in counted.items()]
+    # Among the lines of one order its id decides nothing, so it isn't shuffled a second time.
+    preference = [name for name in PRODUCT_PREFERENCE if name != "order_id"]
+    last_line = [F.max(F.struct(*preference))[name].alias(name) for name in preference]
+    totals = [F.sum(name).alias(name) for name in counted]
+    return weekly_sales(lines, *totals, latest_line(), per_order=[*counts, *last_line])
 
 
 def reversed_entries(ledger: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from ordermill.operators import checks
 from ordermill.operators.check_suite import REQUIRED_COLUMNS, Check, check_summary, failed_checks, offending_rows
 from ordermill.operators.models import Models
 from ordermill.operators.screening import FAULTS
-from ordermill.operators.weekly import agg_weekly_product
+from ordermill.operators.weekly import agg_weekly_product, weekly_report
 from ordermill.plans.quarantine import ACCEPTED, quarantine_orders
 from ordermill.schema import RAW_COLUMNS
-from tests.builders import bag, item, order, random_order, raw_frame
+from tests.builders import bag, item, lines_frame, order, random_order, raw_frame
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +126,27 @@ def test_weekly_results_notices_each_figure_but_not_the_name(clean, figure):
     assert problems == {("A", "differs"): 1, ("C", "missing"): 1, ("X", "unexpected"): 1}
 
 
+def test_weekly_results_with_null_repeated_and_very_long_ids(spark):
+    long_id, monday = 2**64 + 1, date(2024, 1, 1)
+    lines = lines_frame(
+        spark,
+        *[order(number, day=day) for number in (1, long_id, None) for day in ("2024-01-01", "2024-01-03")],
+        order(long_id + 1, item(name="Second last"), item(name="Last")),
+        order(None, item("B", quantity=None), order_total="0"),
+        order(2, day=None),
+        order(3, item(None)),
+    ).repartition(3)
+    report = weekly_report(lines)
+    assert bag(report) == {
+        (monday, "A", "Last", 8, 3, 80, 1): 1,
+        (monday, "B", "Product B", None, 0, None, 0): 1,
+        (None, "A", "Last", 1, 1, 10, 1): 1,
+    }
+    assert bag(checks.check_weekly_results(lines, report)) == Counter(
+        [(None, "A", "missing"), (None, "A", "unexpected"), (monday, None, "missing")]
+    )
+
+
 def test_ids_that_differ_as_text_clash_once_typed(spark):
     models = Models(raw_frame(spark, order("7"), order("007"), order(None), order(None)))
     assert bag(checks.check_unique(models.raw_orders, "order_id")) == {}

@@ -18,8 +18,10 @@ from ordermill.operators.check_suite import (
     offending_rows,
     repeated_keys,
 )
+from ordermill.operators.checks import check_weekly_results
 from ordermill.operators.models import Models
 from ordermill.operators.verification import lines_of_week
+from ordermill.operators.weekly import weekly_ledger, weekly_report
 from ordermill.plans.build import materialize_marts, write_marts
 from ordermill.plans.load import publish_snapshot
 from ordermill.queries import modelling
@@ -215,3 +217,20 @@ def test_the_rollup_does_not_shuffle_amounts_with_every_id(spark):
     varied = lines.withColumn("line_revenue", (F.xxhash64("order_id") % 10**15).cast(LINE_REVENUE))
     plain_bytes, varied_bytes = (shuffled(sales_rollup(rows), "shuffleBytesWritten") for rows in (lines, varied))
     assert varied_bytes < 1.1 * plain_bytes
+
+
+@pytest.mark.parametrize("partitions", [4, 16])
+def test_the_weekly_check_shuffles_a_hot_product_as_one_row_per_partition(spark, written, partitions):
+    lines = lines_frame(spark, *[order(number) for number in range(1000)])
+    report = weekly_report(lines)
+    two_tasks = {"spark.sql.leafNodeDefaultParallelism": "2", "spark.sql.shuffle.partitions": str(partitions)}
+    with settings(spark, two_tasks):
+        assert check_weekly_results(lines, report).isEmpty()
+        assert 2 * partitions < shuffled(written[-1], "shuffleRecordsWritten") <= 3 * partitions
+
+
+def test_the_ledger_shuffles_each_order_id_once_and_needs_no_further_sort(spark, data_dir):
+    plan = plan_of(weekly_ledger(modelling.stg_order_items(spark, data_dir)))
+    per_order = plan.rpartition("Exchange")[2]
+    assert "order_id" not in re.search(r"partial_max\(struct\(.*?\)", per_order)[0]
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 3)
